@@ -15,7 +15,7 @@ from tidemark.sources.history import History
 from tidemark.sources.online_store import OnlineStore
 from tidemark.sources.quarantine import Quarantine
 from tidemark.sources.topics import Topic
-from tidemark.streaming.fanout import to_history, to_log, to_online_store
+from tidemark.streaming.fanout import to_console, to_history, to_log, to_online_store
 from tidemark.streaming.ingest import Ingest, on_wall_clock
 from tidemark.streaming.runner import DRAIN, BatchWriter, Schedule
 
@@ -29,10 +29,11 @@ class Outputs:
     history_root: str | None = None
     online_store: OnlineStore | None = None
     log_folder: str | None = None
+    console: bool = False
 
     def writers(self, spark: SparkSession) -> list[BatchWriter]:
         """One writer per output, in the order in which a batch reaches them."""
-        writers = []
+        writers = [to_console()] if self.console else []
         if self.log_folder is not None:
             writers.append(to_log(spark, self.log_folder))
         if self.online_store is not None:

@@ -1,13 +1,25 @@
 """Fill the online store and answer requests from it, whether it is a server or a folder."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.hashes import store_key
+from tidemark.functions.hashes import KEY_PREFIX
 from tidemark.operators.latest import last_write_per_entity, newest_per_key
-from tidemark.operators.lookups import answer_batch_requests, answer_single_requests, encode_store, requested_ids
+from tidemark.operators.lookups import (
+    answer_batch_requests,
+    answer_single_requests,
+    encode_store,
+    look_up,
+    requested_ids,
+)
+from tidemark.reports.serving import side_by_side
 from tidemark.schemas import FEATURE_COLUMNS
-from tidemark.sources.online_store import OnlineStore
+from tidemark.sources.online_store import HashSource, OnlineStore
+from tidemark.sources.scratch import materialize
+
+_REPAIRABLE = ("offline_only", "unreadable", "online_behind", "values_differ")
 
 
 def apply_updates(updates: DataFrame, store: OnlineStore) -> None:
@@ -20,15 +32,29 @@ def rebuild_store(history: DataFrame, store: OnlineStore) -> None:
     store.write(encode_store(newest_per_key(history.select(*FEATURE_COLUMNS))))
 
 
-def serve_single_requests(requests: DataFrame, store: OnlineStore) -> DataFrame:
-    """One answer per single-entity request."""
-    return answer_single_requests(requests, _hashes_of(requests, store))
+def repair_store(history: DataFrame, store: OnlineStore) -> DataFrame:
+    """Rewrite the hashes that the history shows to be wrong. Returns the rows written and their former ``status``.
 
+    Unlike a rebuild, this spares the hashes that are right, and those that are ahead of the history.
+    """
+    wrong = side_by_side(store.fetch(history), history).where(F.col("status").isin(*_REPAIRABLE))
+    repairs = materialize(wrong.dropna(subset=["offline"]).select("entity_id", "status", "offline.*"), "repairs")
+    store.write(encode_store(repairs))
+    return repairs
 
-def serve_batch_requests(requests: DataFrame, store: OnlineStore) -> DataFrame:
-    """One answer per batch request, with a record for each id in request order."""
-    return answer_batch_requests(requests, _hashes_of(requested_ids(requests), store))
+
+def serve_entities(spark: SparkSession, entity_ids: Sequence[str], store: HashSource) -> DataFrame:
+    """The answers for a few entities, in the order given. The filter on their keys reaches the store's files."""
+    asked = spark.range(1).select(F.posexplode(F.lit(list(entity_ids)).cast("array<string>")).alias("pos", "entity_id"))
+    hashes = store.fetch(asked).where(F.col("store_key").isin([KEY_PREFIX + entity_id for entity_id in entity_ids]))
+    return look_up(asked, hashes).orderBy("pos").drop("pos")
 
 
-def _hashes_of(entities: DataFrame, store: OnlineStore) -> DataFrame:
-    return store.fetch(entities.select(store_key(F.col("entity_id")).alias("store_key")))
+def serve_single_requests(requests: DataFrame, store: HashSource) -> DataFrame:
+    """One answer per single-entity request."""
+    return answer_single_requests(requests, store.fetch(requests))
+
+
+def serve_batch_requests(requests: DataFrame, store: HashSource) -> DataFrame:
+    """One answer per batch request, with a record for each id in request order."""
+    return answer_batch_requests(requests, store.fetch(requested_ids(requests)))

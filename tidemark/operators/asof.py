@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.ordered import running_max, scan
+from tidemark.operators.ordered import running_max, with_running
 from tidemark.schemas import ENTITY
 
 KNOWN_FROM = "known_from"
@@ -21,12 +21,13 @@ def asof_join(
     keys: Sequence[str] = ENTITY,
     label_time: str = "label_ts",
     feature_time: str = "feature_timestamp",
+    max_age_ms: int | None = None,
 ) -> DataFrame:
-    """Give each label the newest feature row of its key at or before its time, however old.
+    """Give each label the newest feature row of its key at or before its time, by default however old.
 
     Every label row comes out exactly once. Its feature columns all stem from one row, and are null if there is
-    none or if its key or time is null. Among feature rows of equal time, the one with the largest values wins,
-    comparing the columns from left to right.
+    none, if that row is more than ``max_age_ms`` old, or if the label's key or time is null. Among feature rows of
+    equal time, the one with the largest values wins, comparing the columns from left to right.
     """
     attached = [name for name in features.columns if name not in keys]
     clashes = sorted(set(attached) & set(labels.columns))
@@ -36,7 +37,10 @@ def asof_join(
     row = F.struct(time, *[name for name in attached if name != feature_time])
     candidates = features.select(*keys, time.alias(KNOWN_FROM), F.when(time.isNotNull(), row).alias("_match"))
     matched = attach_known(labels, label_time, candidates, keys)
-    return matched.select(*labels.columns, *[F.col("_match")[name].alias(name) for name in attached])
+    match = F.col("_match")
+    if max_age_ms is not None:
+        match = F.when(F.col(label_time) - match[feature_time] <= max_age_ms, match)
+    return matched.select(*labels.columns, *[match[name].alias(name) for name in attached])
 
 
 def attach_known(
@@ -58,5 +62,5 @@ def attach_known(
     asking = rows.withColumns({KNOWN_FROM: F.col(at), "_asks": F.lit(True)})
     timeline = asking.unionByName(candidates.dropna(subset=list(keys)), allowMissingColumns=True)
     outline = asking.select(*keys, KNOWN_FROM).union((candidates if like is None else like).select(*keys, KNOWN_FROM))
-    resolved = scan(timeline, keys, [KNOWN_FROM], {name: running_max(F.col(name)) for name in values}, outline)
-    return resolved.where("_asks").select(*rows.columns, *values)
+    best = {name: running_max(F.col(name)) for name in values}
+    return with_running(timeline, keys, KNOWN_FROM, best, outline).where("_asks").select(*rows.columns, *values)

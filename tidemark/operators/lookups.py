@@ -65,12 +65,6 @@ def look_up(asked: DataFrame, hashes: DataFrame) -> DataFrame:
     )
 
 
-def look_up_entity(hashes: DataFrame, entity_id: str) -> DataFrame:
-    """The answer for one entity, always one row. The filter on its key reaches the scan of the store."""
-    asked = hashes.sparkSession.range(1).select(F.lit(entity_id).alias("entity_id"))
-    return look_up(asked, hashes.where(F.col("store_key") == store_key(F.lit(entity_id))))
-
-
 def answer_single_requests(requests: DataFrame, hashes: DataFrame) -> DataFrame:
     """One answer per request, also if it was logged twice. A failed one has null values."""
     return look_up(requests.select("request_id", "entity_id"), hashes).drop("in_store").distinct()

@@ -1,7 +1,7 @@
 """Window functions over ordered groups that may be far too large for one task.
 
-Without hot keys, :func:`scan` is a plain Spark window. With them, each hot key is cut into slices, the window
-runs within every slice, and a small table of one summary per slice supplies what the other slices contribute.
+Without hot keys, :func:`with_running` is a plain Spark window. With them, each hot key is cut into slices, the
+window runs within every slice, and a small table of one summary per slice supplies what the others contribute.
 Either way the rows are shuffled once.
 """
 
@@ -63,14 +63,10 @@ def following(value: Column) -> Running:
     )
 
 
-def scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    columns: Mapping[str, Running],
-    like: DataFrame | None = None,
+def with_running(
+    rows: DataFrame, keys: Sequence[str], order_by: str, columns: Mapping[str, Running], like: DataFrame | None = None
 ) -> DataFrame:
-    """Add window columns computed per key in ascending order, nulls first.
+    """Add window columns computed per key in ascending order of one column, nulls first.
 
     The input is counted at once. If it is large it is also sampled, and if it has hot keys it is read twice, so
     rows that are costly to compute should be materialized first. Alternatively ``like`` gives cheaper rows with
@@ -78,15 +74,14 @@ def scan(
     """
     cuts = plan_cuts(rows if like is None else like, keys, order_by)
     if cuts is None:
-        group = Window.partitionBy(*keys).orderBy(*order_by)
+        group = Window.partitionBy(*keys).orderBy(order_by)
         return rows.withColumns({name: column.local(group) for name, column in columns.items()})
 
-    position = F.struct(*order_by)
     slices = Window.partitionBy("_group").orderBy(SLICE)
     carries = (
-        cuts.with_slice(cuts.hot_rows(rows))
-        .groupBy(F.struct(*keys).alias("_group"), SLICE)
-        .agg(*[column.summary(position).alias(name) for name, column in columns.items()])
+        cuts.with_slice(rows, hot_only=True)
+        .groupBy(SLICE, F.struct(*keys).alias("_group"))
+        .agg(*[column.summary(F.col(order_by)).alias(name) for name, column in columns.items()])
         .select(
             "_group",
             SLICE,
@@ -94,7 +89,7 @@ def scan(
         )
     )
     # Tied rows need nothing from each other, so they stay as spread out as they came in.
-    part = Window.partitionBy(*keys, SLICE, "_origin").orderBy(*order_by)
+    part = Window.partitionBy(*keys, SLICE, "_origin").orderBy(order_by)
     return (
         cuts.with_slice(rows)
         .withColumn("_origin", F.when(on_cut(), F.spark_partition_id()))

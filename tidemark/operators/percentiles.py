@@ -1,29 +1,76 @@
-"""Exact percentiles of groups of any size."""
+"""Exact percentiles of groups of any size.
 
-from collections.abc import Mapping, Sequence
+Many small groups are simply sorted. A few huge ones are not: a histogram shows which narrow ranges of values hold
+the wanted ranks, and only the values in those ranges are shuffled.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.ordered import group_sum, running_sum, scan
+from tidemark.operators.ordered import group_sum, running_sum, with_running
+from tidemark.operators.skew import task_rows
+from tidemark.sources.scratch import materialize
+
+# Bins are 1.6% wide, so a group has a few thousand of them over all the magnitudes that a bigint can take.
+_BINS_PER_LOG_UNIT = 64
+# The wanted bins are broadcast as one hash each, if they are no more than this.
+_MAX_WANTED_BINS = 1_000_000
 
 
 def exact_percentiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    percentiles: Mapping[str, int],
-    aggregates: Sequence[Column] = (),
+    rows: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, int], **counts: Column
 ) -> DataFrame:
-    """One row per group: its keys, the further ``aggregates``, and one column for each named percentile.
+    """One row per group: its keys, how many rows meet each condition in ``counts``, and the named percentiles.
 
-    Percentile p of n values is the one at ascending rank ceil(p * n / 100), so it is always an observed value
-    and 100 is the maximum. Null values are not ranked, and a group with no others gets nulls.
+    Percentile p of n values is the one at ascending rank ceil(p * n / 100), so it is always an observed value; 0 is
+    the minimum and 100 the maximum. Null values are not ranked, and a group with no others gets nulls.
     """
-    present = F.col(value).isNotNull().cast("bigint")
-    ranked = scan(rows, keys, [value], {"_rank": running_sum(present), "_values": group_sum(present)})
+    conditions = {"_weight": F.col(value).isNotNull(), **counts}
+    tallies = rows.select(*keys, value, *[F.when(met, 1).otherwise(0).alias(name) for name, met in conditions.items()])
+    if _groups_are_huge(rows, keys):
+        tallies = _condensed(tallies, keys, value, percentiles.values())
+
+    weight = F.col("_weight")
+    ranked = with_running(tallies, keys, value, {"_rank": running_sum(weight), "_values": group_sum(weight)})
     picks = [
-        F.min(F.when(100 * F.col("_rank") >= percent * F.col("_values"), F.col(value))).alias(name)
+        F.min(F.when(F.col("_rank") >= _wanted_rank(percent), F.col(value))).alias(name)
         for name, percent in percentiles.items()
     ]
-    return ranked.groupBy(*keys).agg(*aggregates, *picks)
+    return ranked.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts], *picks)
+
+
+def _wanted_rank(percent: int) -> Column:
+    return F.expr(f"greatest(1, ({percent:d} * _values + 99) div 100)")
+
+
+def _groups_are_huge(rows: DataFrame, keys: Sequence[str]) -> bool:
+    total, least = rows.count(), task_rows(rows.sparkSession)
+    if total <= 10 * least:
+        return False
+    groups = rows.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0]
+    return total / groups >= least / 10
+
+
+def _condensed(tallies: DataFrame, keys: Sequence[str], value: str, percents: Collection[int]) -> DataFrame:
+    """Fewer tallies with the same percentiles: a bin that hides no wanted rank becomes one row, its largest value."""
+    sums = [F.sum(name).alias(name) for name in tallies.columns if name not in (*keys, value)]
+    size = F.col(value).cast("double")
+    binned = tallies.withColumn("_bin", F.rint(F.signum(size) * F.log1p(F.abs(size)) * _BINS_PER_LOG_UNIT))
+    bins = materialize(binned.groupBy(*keys, "_bin").agg(F.max(value).alias(value), *sums), "bins")
+
+    group = Window.partitionBy(*keys)
+    first_rank, last_rank, bin_hash = F.col("_rank") - F.col("_weight") + 1, F.col("_rank"), F.xxhash64(*keys, "_bin")
+    hidden = F.array(*[_wanted_rank(percent).between(first_rank, last_rank - 1) for percent in percents])
+    wanted = (
+        bins.withColumn("_rank", F.sum("_weight").over(group.orderBy("_bin")))
+        .withColumn("_values", F.sum("_weight").over(group))
+        .where(F.array_contains(hidden, True))
+        .select(bin_hash.alias("_wanted"))
+    )
+    if wanted.count() > _MAX_WANTED_BINS:
+        return tallies
+    inside = binned.join(F.broadcast(wanted), bin_hash == F.col("_wanted"), "left_semi")
+    outside = bins.join(F.broadcast(wanted), bin_hash == F.col("_wanted"), "left_anti")
+    return materialize(inside.groupBy(*keys, value).agg(*sums).unionByName(outside.drop("_bin")), "tallies")

@@ -1,27 +1,27 @@
 """Find the keys that hold too many rows for one task, and spread their rows over many.
 
 A sample of fixed size shows which keys are hot. It decides only where rows are sent: every row is processed,
-and the results are the same for any sample. The findings are written to shared storage, so that a task that is
+and the results are the same for any sample. The findings become constants of the plan, so that a task that is
 run again sends its rows to the same places.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.scratch import materialize
-
 TASK_ROWS_SETTING = "spark.tidemark.taskRows"
-DEFAULT_TASK_ROWS = 250_000
+DEFAULT_TASK_ROWS = 100_000
 
-# An input of any size is cut into at most this many slices. That bounds the sample to about a million rows,
-# and every table that is broadcast to a few rows per slice.
+# An input of any size is cut into about this many slices at most. That bounds the sample to a million rows, and
+# whatever is collected or broadcast to a few rows per slice.
 MAX_SLICES = 65_536
 _SAMPLES_PER_SLICE = 16
 _SLICES_PER_PARTITION = 8
-_FAN_OUT = 16
+# A key is hot from half a shuffle partition's worth of rows.
+_SLICES_OF_A_HOT_KEY = 4
 
 SLICE = "_slice"
 _KEY = "_key_hash"
@@ -41,16 +41,16 @@ def lookup_join(
     Spark. The salt is the number of the input partition, which a task keeps when it is run again. ``like`` gives
     cheaper rows with a similar spread of keys, among which the hot ones are looked for instead.
     """
-    marks = _slice_marks(rows if like is None else like, keys, F.lit(0))
-    if marks is None:
+    found = _find_hot_keys(rows if like is None else like, keys, F.lit(0))
+    if found is None:
         return rows.join(table, list(keys), how)
-    hot_keys = materialize(marks.groupBy(_KEY).agg((F.count("*") + 1).alias("_salts")), "hot-keys")
+    hot_keys = rows.sparkSession.createDataFrame(found.select([_KEY, "_slices"]))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        sized = side.withColumn(_KEY, F.xxhash64(*keys)).join(F.broadcast(hot_keys), _KEY, "left")
+        sized = side.join(F.broadcast(hot_keys), F.xxhash64(*keys) == F.col(_KEY), "left")
         return sized.select(*side.columns, salt.alias("_salt"))
 
-    salts = F.coalesce("_salts", F.lit(1))
+    salts = F.coalesce("_slices", F.lit(1))
     # Equal keys hash alike only if they are of one type.
     table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
     spread = salted(rows, F.pmod(F.spark_partition_id(), salts))
@@ -62,46 +62,36 @@ def lookup_join(
 class Cuts:
     """Positions that cut each hot key's ordered rows into slices of about equal size.
 
-    Slice 0 lies before a key's first cut, slice 1 exactly on it, slice 2 between it and the next, and so on.
-    An odd slice thus holds only rows that tie in the order, and any large heap of ties becomes one, since the
-    sample is bound to hit it. Rows of other keys are all in slice 0.
+    Slice 0 lies before a key's first cut, slice 1 exactly on it, slice 2 between it and the next, and so on; null
+    positions make up slice -1. An odd slice thus holds only rows that tie in the order, and any large heap of ties
+    becomes one, since the sample is bound to hit it. Rows of other keys are all in slice 0.
+
+    ``positions`` is one array of all cuts. ``hot_keys`` tells where in it each key's cuts start and end.
     """
 
     keys: Sequence[str]
-    order_by: Sequence[str]
-    table: DataFrame
+    order_by: str
+    hot_keys: DataFrame
+    positions: Column
     most_per_key: int
 
-    def hot_rows(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key has cuts."""
-        hot_keys = self.table.where(F.col("_cut_no") == 1).select(_KEY)
-        return rows.join(F.broadcast(hot_keys), F.xxhash64(*self.keys) == F.col(_KEY), "left_semi")
-
-    def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice number, found by descending a search tree with one broadcast join per level."""
-        position, number = F.struct(*self.order_by), F.col("_cut_no")
-        located = rows.withColumns({_KEY: F.xxhash64(*self.keys), "_passed": F.lit(0), "_on_cut": F.lit(False)})
-        for stride in self._strides():
-            place = F.pmod(number, F.lit(stride * _FAN_OUT))
-            nodes = (
-                self.table.where((place > 0) & (F.pmod(place, F.lit(stride)) == 0))
-                .groupBy(_KEY, (number - place).alias("_passed"))
-                .agg(F.sort_array(F.collect_list("_cut")).alias("_node"))
-            )
-            passed = sum(F.when(F.get("_node", i) <= position, stride).otherwise(0) for i in range(_FAN_OUT - 1))
-            on_cut = F.coalesce(F.array_contains("_node", position), F.lit(False))
-            located = (
-                located.join(F.broadcast(nodes), [_KEY, "_passed"], "left")
-                .withColumns({"_passed": F.col("_passed") + passed, "_on_cut": F.col("_on_cut") | on_cut})
-                .drop("_node")
-            )
-        return located.select(*rows.columns, (2 * F.col("_passed") - F.col("_on_cut").cast("int")).alias(SLICE))
-
-    def _strides(self) -> list[int]:
-        strides = [1]
-        while strides[0] * _FAN_OUT <= self.most_per_key:
-            strides.insert(0, strides[0] * _FAN_OUT)
-        return strides
+    def with_slice(self, rows: DataFrame, hot_only: bool = False) -> DataFrame:
+        """Add each row's slice number, found by a binary search among its key's cuts."""
+        position, start, reached = F.col(self.order_by), F.col("_start"), F.col("_reached")
+        is_hot = F.xxhash64(*self.keys) == F.col(_KEY)
+        located = rows.join(F.broadcast(self.hot_keys), is_hot, "inner" if hot_only else "left")
+        located = located.withColumn("_reached", start)
+        for bit in reversed(range(self.most_per_key.bit_length())):
+            further = reached + 2**bit
+            passed = (further <= F.col("_end")) & (F.get(self.positions, further - 1) <= position)
+            located = located.withColumn("_reached", F.when(passed, further).otherwise(reached))
+        number = (
+            F.when(start.isNull(), 0)
+            .when(position.isNull(), -1)
+            .when((reached > start) & (F.get(self.positions, reached - 1) == position), 2 * (reached - start) - 1)
+            .otherwise(2 * (reached - start))
+        )
+        return located.select(*rows.columns, number.alias(SLICE))
 
 
 def on_cut() -> Column:
@@ -109,30 +99,37 @@ def on_cut() -> Column:
     return F.col(SLICE).bitwiseAND(1) == 1
 
 
-def plan_cuts(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Cuts | None:
+def plan_cuts(rows: DataFrame, keys: Sequence[str], order_by: str) -> Cuts | None:
     """The cuts for the hot keys among the rows, or None if every key fits one task."""
-    marks = _slice_marks(rows, keys, F.struct(*order_by))
-    if marks is None:
+    found = _find_hot_keys(rows, keys, F.col(order_by))
+    if found is None:
         return None
-    numbered = marks.distinct().withColumn("_cut_no", F.row_number().over(Window.partitionBy(_KEY).orderBy("_cut")))
-    table = materialize(numbered, "cuts")
-    most_per_key = table.agg(F.max("_cut_no")).first()[0]
-    return Cuts(keys, order_by, table, most_per_key) if most_per_key else None
+    spark, cuts = rows.sparkSession, found["_cuts"].combine_chunks()
+    hot_keys = pa.table({_KEY: found[_KEY], "_start": cuts.offsets[:-1], "_end": cuts.offsets[1:]})
+    positions = pa.table({"_cuts": pa.ListArray.from_arrays([0, len(cuts.values)], cuts.values)})
+    most_per_key = max(cuts.value_lengths().to_pylist())
+    return Cuts(keys, order_by, spark.createDataFrame(hot_keys), spark.createDataFrame(positions).scalar(), most_per_key)
 
 
-def _slice_marks(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame | None:
-    """One position for each slice's worth of rows that a key holds; None if the whole input is small."""
+def _find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column) -> pa.Table | None:
+    """Each hot key's hash, the number of slices that it fills and the positions between them; None without any."""
     spark = rows.sparkSession
     total, least = rows.count(), task_rows(spark)
     if total <= 2 * least:
         return None
     slices = min(MAX_SLICES, _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    slice_rows = max(least, total // slices)
-    samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    positions = rows.select(F.xxhash64(*keys).alias(_KEY), position.alias("_cut"))
-    return (
-        positions.sample(samples_per_slice / slice_rows, seed=0)
-        .withColumn("_seen", F.row_number().over(Window.partitionBy(_KEY).orderBy("_cut")))
-        .where(F.pmod("_seen", F.lit(samples_per_slice)) == 0)
-        .drop("_seen")
+    slice_rows = max(least // _SLICES_OF_A_HOT_KEY, total // slices, 1)
+    per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
+    sampled = F.sort_array(F.collect_list("_position"))
+    found = (
+        rows.select(F.xxhash64(*keys).alias(_KEY), position.alias("_position"))
+        .sample(per_slice / slice_rows, seed=0)
+        .groupBy(_KEY)
+        .agg(
+            (F.count("*") / per_slice).cast("int").alias("_slices"),
+            F.filter(sampled, lambda _, place: (place + 1) % per_slice == 0).alias("_cuts"),
+        )
+        .where(F.col("_slices") >= _SLICES_OF_A_HOT_KEY)
+        .toArrow()
     )
+    return found if found.num_rows else None

@@ -13,9 +13,9 @@ from tidemark.operators.windows import windows_by_grain
 from tidemark.schemas import ENTITY, FEATURE_COLUMNS, FEATURE_VALUES, LABEL_COLUMNS, RECENCY
 
 
-def training_rows(labels: DataFrame, history: DataFrame) -> DataFrame:
+def training_rows(labels: DataFrame, history: DataFrame, max_age_ms: int | None = None) -> DataFrame:
     """The point-in-time training set: each label with the features that its entity had at label time."""
-    return asof_join(labels.select(*LABEL_COLUMNS), history.select(*FEATURE_COLUMNS))
+    return asof_join(labels.select(*LABEL_COLUMNS), history.select(*FEATURE_COLUMNS), max_age_ms=max_age_ms)
 
 
 def time_ranges(history: DataFrame) -> DataFrame:

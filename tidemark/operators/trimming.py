@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.ordered import running_sum, scan
-from tidemark.operators.skew import lookup_join
+from tidemark.operators.ordered import running_sum, with_running
+from tidemark.operators.skew import lookup_join, task_rows
 from tidemark.sources.scratch import materialize
 
 _SIGMAS = 3
@@ -30,13 +30,15 @@ def trim_outliers(rows: DataFrame, keys: Sequence[str], value: str, page: int =
         reached = materialize(_walk(ahead, keys, page), "trimmed")
         ends.append(reached.where(~F.col("reached.has_outlier")))
         unfinished = reached.where("reached.has_outlier")
-        if unfinished.isEmpty():
+        groups_left = unfinished.count()
+        if not groups_left:
             break
-        ahead = (
-            lookup_join(prefixes, unfinished, keys, "inner")
-            .where(~_is_outlier(F.col("prefix.largest"), F.col("reached")))
-            .withColumn("rounds", F.col("rounds") + 1)
-        )
+        if groups_left <= task_rows(rows.sparkSession):
+            ahead = prefixes.join(F.broadcast(unfinished), list(keys))
+        else:
+            ahead = lookup_join(prefixes, unfinished, keys, "inner")
+        survives = ~_is_outlier(F.col("prefix.largest"), F.col("reached"))
+        ahead = ahead.where(survives).withColumn("rounds", F.col("rounds") + 1)
 
     sizes = prefixes.groupBy(*keys).agg(F.max("prefix.n").alias("values"))
     return sizes.join(reduce(DataFrame.union, ends), list(keys)).select(
@@ -55,7 +57,7 @@ def _prefixes_to_visit(rows: DataFrame, keys: Sequence[str], value: str) -> Data
     sums = {"n": running_sum(F.lit(1)), "total": running_sum(exact), "squares": running_sum(exact * exact)}
     prefix = F.struct(F.col(value).alias("largest"), *sums)
     return (
-        scan(rows.select(*keys, value).dropna(), keys, [value], sums)
+        with_running(rows.select(*keys, value).dropna(), keys, value, sums)
         .withColumn("has_outlier", _is_outlier(F.col(value), prefix))
         .groupBy(*keys, F.when(F.col("has_outlier"), F.col(value)))
         .agg(F.max(prefix.withField("has_outlier", F.col("has_outlier"))).alias("prefix"))

@@ -28,21 +28,24 @@ def validate(messages: DataFrame, contract: Contract = EVENT_CONTRACT) -> DataFr
     * ``patched``: whether a member was absent for which the contract has an alias or a default;
     * ``reason``: the first rule that the message breaks, or null if it is valid.
     """
-    payload, compact, document = F.col("payload"), F.col("_compact"), F.col("_document")
-    members = (VERSION, *contract.members)
-    values = {
-        member.column: F.when(compact, _cut_out(payload, member, last=member is members[-1])).otherwise(
-            member.type.read(_value_of(document, member))
-        )
-        for member in members
-    }
-    parsed = payload.isNotNull() & (compact | document.isNotNull() | payload.rlike(_MEMBERLESS))
-    patched = document.isNotNull() & F.greatest(F.lit(False), *[_needs_patch(document, member) for member in members])
+    return _judged(messages, contract).drop("_compact", "_document")
 
-    rows = _computed_once(messages, {"_compact": payload.rlike(_compact_form(members))})
-    rows = with_parsed_json(rows, "_document", F.when(~compact, payload))
-    rows = _computed_once(rows, {"parsed": parsed, **values, "patched": patched})
-    return rows.drop("_compact", "_document").withColumn("reason", _first_failure(contract))
+
+def sent_members(messages: DataFrame, contract: Contract = EVENT_CONTRACT) -> DataFrame:
+    """Like :func:`validate`, with one row for each top-level member: its ``member_name`` and ``json_type``."""
+    members = (VERSION, *contract.members)
+    names = F.array(*[F.lit(member.name) for member in members])
+    types = F.array(*[_compact_type(member, last=member is members[-1]) for member in members])
+    parsed_members = F.explode_outer(F.col("_document").try_cast("map<string,variant>")).alias("_name", "_value")
+    described = F.when(F.col("_compact"), F.map_from_arrays(names, types)).when(
+        F.col("_name").isNotNull(), F.create_map("_name", json_values.json_type(F.col("_value")))
+    )
+    return (
+        _judged(messages, contract)
+        .select("*", parsed_members)
+        .select("*", F.explode(described).alias("member_name", "json_type"))
+        .drop("_compact", "_document", "_name", "_value")
+    )
 
 
 def valid_events(messages: DataFrame, contract: Contract = EVENT_CONTRACT) -> DataFrame:
@@ -74,13 +77,25 @@ def version_failure(contract: Contract) -> Column:
     )
 
 
-def with_parsed_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the first JSON value of a text as a ``VARIANT`` column; null if it has none.
+def _judged(messages: DataFrame, contract: Contract) -> DataFrame:
+    # A repeated member name takes its last value. Spark offers that only as a session setting.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    payload, compact, document = F.col("payload"), F.col("_compact"), F.col("_document")
+    members = (VERSION, *contract.members)
+    values = {
+        member.column: F.when(
+            compact, _cut_out(member, last=member is members[-1]).try_cast(member.type.data_type)
+        ).otherwise(member.type.read(F.col(member.column)))
+        for member in members
+    }
+    parsed = payload.isNotNull() & (compact | document.isNotNull() | payload.rlike(_MEMBERLESS))
+    patched = document.isNotNull() & F.greatest(F.lit(False), *[_needs_patch(document, member) for member in members])
 
-    A repeated member name takes its last value. Spark offers that only as a session setting, which this turns on.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return _computed_once(rows, {name: F.try_parse_json(text)})
+    rows = _computed_once(messages, {"_compact": payload.rlike(_compact_form(members))})
+    rows = _computed_once(rows, {"_document": F.try_parse_json(F.when(~compact, payload))})
+    rows = _computed_once(rows, {member.column: _value_of(document, member) for member in members})
+    rows = _computed_once(rows, {"parsed": parsed, **values, "patched": patched})
+    return rows.withColumn("reason", _first_failure(contract))
 
 
 def _first_failure(contract: Contract) -> Column:
@@ -95,10 +110,18 @@ def _compact_form(members: tuple[Member, ...]) -> str:
     return r"\A\{" + ",".join(pairs) + r"\}\z"
 
 
-def _cut_out(payload: Column, member: Member, last: bool) -> Column:
-    """A member of a compact payload. Its name occurs only once, since no value there contains a quote."""
-    rest = F.substring_index(payload, f'"{member.name}":{member.type.quote}', -1)
-    return F.substring_index(rest, member.type.quote or ("}" if last else ","), 1).try_cast(member.type.data_type)
+def _cut_out(member: Member, last: bool) -> Column:
+    """The text of a member of a compact payload. Its name occurs only once, since no value there contains a quote."""
+    rest = F.substring_index("payload", f'"{member.name}":{member.type.quote}', -1)
+    return F.substring_index(rest, member.type.quote or ("}" if last else ","), 1)
+
+
+def _compact_type(member: Member, last: bool) -> Column:
+    """The JSON type of a member of a compact payload, in which no number has an exponent."""
+    if member.type.quote:
+        return F.lit("string")
+    is_int32 = F.col(member.column).between(-(2**31), 2**31 - 1) & ~_cut_out(member, last).contains(".")
+    return F.when(is_int32, "int32").otherwise("number")
 
 
 def _value_of(document: Column, member: Member) -> Column:

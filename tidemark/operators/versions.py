@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import DAY_MS, epoch_ms, utc_date
 from tidemark.operators.latest import newest_per_key
-from tidemark.operators.ordered import following, scan
+from tidemark.operators.ordered import following, with_running
 from tidemark.schemas import ENTITY, FEATURE_COLUMNS
 
 
@@ -23,7 +23,7 @@ def with_next_time(history: DataFrame) -> DataFrame:
     Of several rows with one time, at least one gets it and the others may get null.
     """
     time = F.col("feature_timestamp")
-    rows = scan(history, ENTITY, ["feature_timestamp"], {"next_timestamp": following(time)})
+    rows = with_running(history, ENTITY, "feature_timestamp", {"next_timestamp": following(time)})
     return rows.withColumn("next_timestamp", F.nullif(F.col("next_timestamp"), time))
 
 

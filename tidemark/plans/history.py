@@ -123,6 +123,11 @@ def daily_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_profile(_rows(spark, data_dir))
 
 
+def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's new amounts have moved from the history that models were trained on."""
+    return reports.amount_drift(_rows(spark, data_dir), read_table(spark, data_dir, "feature_updates"))
+
+
 def utc_partition_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history row with the date that it belongs under."""
     return _rows(spark, data_dir).withColumn("feature_date", utc_date("feature_timestamp"))

@@ -117,4 +117,23 @@ SELECT {_DAY} AS feature_date, count(*) AS feature_rows, count(DISTINCT entity_i
 FROM feature_history GROUP BY 1
 """
 
+AMOUNT_DRIFT = f"""
+WITH edges AS (
+    SELECT [{", ".join(nearest_rank("total_amount", percent) for percent in range(10, 100, 10))}] AS edges
+    FROM feature_history
+),
+both_tables AS (
+    SELECT NULL::DATE AS emitted_date, total_amount FROM feature_history
+    UNION ALL SELECT {day_of("emitted_ms")}, total_amount FROM feature_updates
+),
+placed AS (SELECT *, len([edge FOR edge IN edges IF edge < total_amount]) AS place FROM both_tables, edges),
+shares AS (
+    SELECT emitted_date, decile, count(*) AS n, (count(*) FILTER (place = decile) + 0.5::DOUBLE) / (n + 5) AS share
+    FROM placed, range(10) deciles(decile) GROUP BY 1, 2
+)
+SELECT s.emitted_date, max(s.n) AS feature_rows, sum((s.share - h.share) * ln(s.share / h.share)) AS stability_index
+FROM shares s LEFT JOIN shares h ON h.decile = s.decile AND h.emitted_date IS NULL
+WHERE s.emitted_date IS NOT NULL GROUP BY 1
+"""
+
 FORMAT_FEATURE_ROW = f"SELECT {LOG_LINE} FROM feature_history"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.contract import EVENT_CONTRACT, STRING, Member
+from tidemark.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
 from tidemark.jobs.ingest import publish_events
 from tidemark.jobs.rejects import quarantine_rejects, replay_repaired
 from tidemark.operators.validation import encode_events, valid_events, validate, version_failure
@@ -96,7 +97,7 @@ def reject_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member name and JSON type that producers send, to find renamed and retyped fields."""
-    return reports.member_profile(validate(_messages(spark, data_dir)))
+    return reports.member_profile(_messages(spark, data_dir))
 
 
 def schema_break_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +120,12 @@ def event_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.lateness_by_hour(valid_events(_messages(spark, data_dir)))
 
 
+def grace_period_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What event-time windows would miss if they waited for anything from no time at all to a day."""
+    graces_ms = [0, 10 * SECOND_MS, MINUTE_MS, 10 * MINUTE_MS, HOUR_MS, DAY_MS]
+    return reports.grace_tradeoff(valid_events(_messages(spark, data_dir)), graces_ms)
+
+
 def window_clock_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows in which the live job and a replay by event time disagree."""
     return reports.clock_disagreements(valid_events(_messages(spark, data_dir)))

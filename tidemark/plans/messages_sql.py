@@ -146,6 +146,18 @@ SELECT {start_of("arrival_ms", 3_600_000)} AS hour_start, count(*) AS event_coun
 FROM delays GROUP BY 1
 """
 
+GRACE_PERIOD_TRADEOFF = f"""
+WITH {JUDGED},
+graces AS (SELECT unnest([0, 10000, 60000, 600000, 3600000, 86400000])::BIGINT AS grace_ms),
+windows AS (
+    SELECT grace_ms, count(*) AS n, count(*) FILTER (arrival_ms >= {start_of("event_ms")} + 30000 + grace_ms) AS late
+    FROM events, graces GROUP BY grace_ms, entity_id, {start_of("event_ms")}
+)
+SELECT grace_ms, coalesce(sum(late), 0)::BIGINT AS late_events, sum(late) / sum(n) AS late_share,
+       count(*) FILTER (late > 0) AS short_windows, count(*) FILTER (late = n) AS lost_windows
+FROM graces LEFT JOIN windows USING (grace_ms) GROUP BY grace_ms
+"""
+
 WINDOW_CLOCK_COMPARISON = f"""
 WITH {JUDGED},
 live AS (SELECT msg_partition, msg_offset, entity_id, {start_of("arrival_ms")} AS window_start, amount FROM events),

@@ -5,23 +5,29 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.hashes import store_key
 from tidemark.functions.text import feature_log_line
-from tidemark.jobs.serving import apply_updates, rebuild_store, serve_batch_requests, serve_single_requests
+from tidemark.jobs.serving import (
+    apply_updates,
+    rebuild_store,
+    repair_store,
+    serve_batch_requests,
+    serve_single_requests,
+)
 from tidemark.operators import lookups
 from tidemark.reports import serving as reports
 from tidemark.schemas import ENTITY, FEATURE_COLUMNS
-from tidemark.sources.online_store import FileOnlineStore
+from tidemark.sources.online_store import FileOnlineStore, StoreDump
 from tidemark.sources.scratch import scratch_folder
 from tidemark.sources.tables import read_table
 
 
 def single_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer to every single-entity request: zeros for an unknown entity, a failure for an unreadable one."""
-    return lookups.answer_single_requests(_single_requests(spark, data_dir), _hashes(spark, data_dir))
+    return serve_single_requests(_single_requests(spark, data_dir), StoreDump(_hashes(spark, data_dir)))
 
 
 def batch_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer to every batch request, with one record per requested id in request order."""
-    return lookups.answer_batch_requests(_batch_requests(spark, data_dir), _hashes(spark, data_dir))
+    return serve_batch_requests(_batch_requests(spark, data_dir), StoreDump(_hashes(spark, data_dir)))
 
 
 def lookup_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +54,18 @@ def fill_feature_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def online_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's fields after the new feature rows have been applied to a copy of it."""
-    store = FileOnlineStore(spark, scratch_folder(spark, "online"))
-    store.write(_hashes(spark, data_dir))
+    store = _copied_store(spark, data_dir)
     apply_updates(_updates(spark, data_dir), store)
     return lookups.store_fields(store.read())
 
 
+def online_store_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the store after its missing, unreadable and outdated hashes have been restored from the history."""
+    store = _copied_store(spark, data_dir)
+    repair_store(read_table(spark, data_dir, "feature_history"), store)
+    return lookups.decode_store(store.read()).drop("missing_fields")
+
+
 def online_store_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of a store rebuilt from the history, as after losing the cache."""
     return lookups.store_fields(_rebuilt_store(spark, data_dir).read())
@@ -144,6 +156,12 @@ def _batch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "batch_requests")
 
 
+def _copied_store(spark: SparkSession, data_dir: str) -> FileOnlineStore:
+    store = FileOnlineStore(spark, scratch_folder(spark, "online"))
+    store.write(_hashes(spark, data_dir))
+    return store
+
+
 def _rebuilt_store(spark: SparkSession, data_dir: str) -> FileOnlineStore:
     store = FileOnlineStore(spark, scratch_folder(spark, "online"))
     rebuild_store(read_table(spark, data_dir, "feature_history"), store)

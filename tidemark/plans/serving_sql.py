@@ -96,6 +96,16 @@ SELECT coalesce(s.entity_id, h.entity_id) AS entity_id,
 FROM store s FULL JOIN {newest("feature_history")} h ON s.entity_id = h.entity_id
 """
 
+ONLINE_STORE_REPAIR = f"""
+WITH {STORE},
+both_stores AS (
+    SELECT * EXCLUDE (missing_fields), true AS online FROM store
+    UNION ALL SELECT *, false, false FROM {newest("feature_history")}
+)
+SELECT * EXCLUDE (online) FROM both_stores
+QUALIFY 1 = row_number() OVER (PARTITION BY entity_id ORDER BY feature_timestamp DESC NULLS LAST, online)
+"""
+
 STALE_OVERWRITE_AUDIT = """
 SELECT write_seq, entity_id, feature_timestamp,
        max(feature_timestamp) OVER (writes ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_seen,

@@ -20,6 +20,11 @@ def asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.training_rows(_labels(spark, data_dir), _history(spark, data_dir))
 
 
+def fresh_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same without features older than a day, to train for a store whose hashes expire after that long."""
+    return training.training_rows(_labels(spark, data_dir), _history(spark, data_dir), max_age_ms=DAY_MS)
+
+
 def latest_value_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaky baseline: each label with its entity's newest features, whatever the label time."""
     return training.latest_value_join(_labels(spark, data_dir), _history(spark, data_dir))
@@ -72,9 +77,8 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_training_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace an export of the leaky baseline with the point-in-time training set, and read it back."""
+    """Export the point-in-time training set straight from the tables, and read it back."""
     output = scratch_folder(spark, "training")
-    jobs.write_training_set(latest_value_join(spark, data_dir), output)
     jobs.write_training_set(asof_join(spark, data_dir), output)
     return jobs.read_training_set(spark, output)
 

@@ -35,6 +35,13 @@ _EVENT_WINDOWS = windows("entity_events", "event_ms")
 
 ASOF_JOIN = f"SELECT * FROM {as_of('entity_labels', 'feature_history')}"
 
+FRESH_TRAINING_SET = f"""
+WITH matched AS (SELECT *, label_ts - feature_timestamp <= 86400000 AS fresh FROM ({ASOF_JOIN}))
+SELECT entity_id, label_ts, label, if(fresh, total_amount, NULL) AS total_amount,
+       if(fresh, event_type, NULL) AS event_type, if(fresh, feature_timestamp, NULL) AS feature_timestamp
+FROM matched
+"""
+
 LABELED_TRAINING_SET_JOB = ASOF_JOIN
 
 SINK_TRAINING_PARQUET = ASOF_JOIN

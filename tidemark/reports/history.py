@@ -65,18 +65,32 @@ def tied_rows(history: DataFrame) -> DataFrame:
 def daily_profile(history: DataFrame) -> DataFrame:
     """Per day: rows, entities, zero and negative amounts, and the distribution of the amounts."""
     amount = F.col("total_amount")
-    return exact_percentiles(
-        history.withColumn("feature_date", utc_date("feature_timestamp")),
-        ["feature_date"],
-        "total_amount",
-        {"p50_amount": 50, "p99_amount": 99, "max_amount": 100},
-        [
-            F.count("*").alias("feature_rows"),
-            F.count_distinct("entity_id").alias("entities"),
-            F.count_if(amount == 0).alias("zero_rows"),
-            F.count_if(amount < 0).alias("negative_rows"),
-            F.avg(amount).alias("mean_amount"),
-        ],
+    dated = history.withColumn("feature_date", utc_date("feature_timestamp"))
+    totals = dated.groupBy("feature_date").agg(
+        F.count("*").alias("feature_rows"),
+        F.count_distinct("entity_id").alias("entities"),
+        F.count_if(amount == 0).alias("zero_rows"),
+        F.count_if(amount < 0).alias("negative_rows"),
+        F.avg(amount).alias("mean_amount"),
+    )
+    levels = {"p50_amount": 50, "p99_amount": 99, "max_amount": 100}
+    return totals.join(exact_percentiles(dated, ["feature_date"], "total_amount", levels), "feature_date")
+
+
+def amount_drift(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per day of emission: the population stability index of the new amounts against the history's deciles.
+
+    Below 0.1 the distribution is commonly taken to be stable, and above 0.25 to have shifted. Every decile is
+    credited half a row, so that an empty one gives a finite index. The index is null without a history.
+    """
+    deciles = {f"p{percent}": percent for percent in range(10, 100, 10)}
+    pooled = history.withColumn("source", F.lit("history"))
+    edges = exact_percentiles(pooled, ["source"], "total_amount", deciles).select(*deciles).first() or ()
+    decile = sum(((F.col("total_amount") > edge).cast("int") for edge in edges), F.lit(0))
+    shares = [(F.count_if(decile == number) + 0.5) / (F.count("*") + 5) for number in range(10)]
+    index = sum((share - usual) * F.log(share / usual) for share, usual in zip(shares, history.agg(*shares).first()))
+    return updates.groupBy(utc_date("emitted_ms").alias("emitted_date")).agg(
+        F.count("*").alias("feature_rows"), F.when(F.lit(bool(edges)), index).alias("stability_index")
     )
 
 

@@ -20,7 +20,7 @@ def measured_calls(timings: DataFrame) -> DataFrame:
 
 def latency_levels(timings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: the measured calls and their median, 99th percentile and worst latency in milliseconds."""
-    levels = exact_percentiles(measured_calls(timings), keys, "latency_ns", _LEVELS, [F.count("*").alias("calls")])
+    levels = exact_percentiles(measured_calls(timings), keys, "latency_ns", _LEVELS, calls=F.lit(True))
     return levels.withColumns({name: F.col(name) / NS_PER_MS for name in _LEVELS})
 
 
@@ -44,7 +44,7 @@ def speedup_stability(timings: DataFrame) -> DataFrame:
         ["batch_size", "level"],
         "speedup",
         {"min": 0, "median": 50, "max": 100},
-        [F.count("*").alias("trials")],
+        trials=F.lit(True),
     )
     figures = [
         F.max(F.when(F.col("level") == level, F.col(figure))).alias(f"{figure}_{level}")

@@ -63,11 +63,9 @@ def feature_age_by_day(labels: DataFrame, history: DataFrame) -> DataFrame:
         ["label_date"],
         "age_ms",
         {"p50_age_ms": 50, "p99_age_ms": 99, "max_age_ms": 100},
-        [
-            F.count("age_ms").alias("with_features"),
-            (F.count("has_history") - F.count("age_ms")).alias("too_early"),
-            F.count_if(F.col("has_history").isNull()).alias("unknown_entity"),
-        ],
+        with_features=F.col("age_ms").isNotNull(),
+        too_early=F.col("age_ms").isNull() & F.col("has_history"),
+        unknown_entity=F.col("has_history").isNull(),
     )
 
 

@@ -1,14 +1,15 @@
 """The health of the event topic: what is rejected and why, what drifts, what is late and what is resent."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.contract import EVENT_CONTRACT, Contract
-from tidemark.functions.json_values import json_type
 from tidemark.functions.times import HOUR_MS, MINUTE_MS, period_start
-from tidemark.operators.ordered import running_sum, scan
+from tidemark.operators.ordered import running_sum, with_running
 from tidemark.operators.percentiles import exact_percentiles
-from tidemark.operators.validation import validate, version_failure, with_parsed_json
+from tidemark.operators.validation import sent_members, validate, version_failure
 from tidemark.operators.windows import WINDOW_MS, tumbling_windows
 from tidemark.schemas import ENTITY, EVENT_COLUMNS, MESSAGE_ID
 from tidemark.sources.scratch import materialize
@@ -38,7 +39,7 @@ def rejects_by_reason(judged: DataFrame) -> DataFrame:
 
 def numbered_rejects(rejects: DataFrame) -> DataFrame:
     """Add ``rejected_so_far``, which counts the rejects of a topic partition in offset order."""
-    return scan(rejects, ["msg_partition"], ["msg_offset"], {"rejected_so_far": running_sum(F.lit(1))})
+    return with_running(rejects, ["msg_partition"], "msg_offset", {"rejected_so_far": running_sum(F.lit(1))})
 
 
 def verdict_changes(messages: DataFrame, current: Contract, proposed: Contract) -> DataFrame:
@@ -60,12 +61,11 @@ def verdict_changes(messages: DataFrame, current: Contract, proposed: Contract)
     )
 
 
-def member_profile(judged: DataFrame) -> DataFrame:
+def member_profile(messages: DataFrame) -> DataFrame:
     """Every top-level member name and JSON type that payloads carry, with its counts and sightings."""
     return (
-        with_parsed_json(judged, "document", F.col("payload"))
-        .select("*", F.explode(F.col("document").try_cast("map<string,variant>")).alias("member_name", "value"))
-        .groupBy("member_name", json_type(F.col("value")).alias("json_type"))
+        sent_members(messages)
+        .groupBy("member_name", "json_type")
         .agg(
             F.count("*").alias("messages"),
             F.count("reason").alias("rejected"),
@@ -155,14 +155,31 @@ def lateness_by_hour(events: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame
         ["hour_start"],
         "delay_ms",
         {"p50_delay_ms": 50, "p99_delay_ms": 99, "max_delay_ms": 100},
-        [
-            F.count("*").alias("event_count"),
-            F.count_if(F.col("delay_ms") < 0).alias("early_events"),
-            F.count_if("late").alias("late_events"),
-        ],
+        event_count=F.lit(True),
+        early_events=F.col("delay_ms") < 0,
+        late_events=F.col("late"),
     )
 
 
+def grace_tradeoff(events: DataFrame, graces_ms: Sequence[int], window_ms: int = WINDOW_MS) -> DataFrame:
+    """For each candidate grace period: the events that would miss their window, and the windows left short."""
+    overdue_ms = F.col("arrival_ms") - period_start("event_ms", window_ms) - window_ms
+    late = {f"late_{grace_ms}": grace_ms for grace_ms in graces_ms}
+    counts = [F.count_if(overdue_ms >= grace_ms).alias(name) for name, grace_ms in late.items()]
+    windows = tumbling_windows(events, length_ms=window_ms, aggregates=[F.count("*").alias("events"), *counts])
+    outcomes = [
+        F.struct(
+            F.lit(grace_ms).cast("bigint").alias("grace_ms"),
+            F.coalesce(F.sum(name), F.lit(0)).alias("late_events"),
+            (F.sum(name) / F.sum("events")).alias("late_share"),
+            F.count_if(F.col(name) > 0).alias("short_windows"),
+            F.count_if(F.col(name) == F.col("events")).alias("lost_windows"),
+        )
+        for name, grace_ms in late.items()
+    ]
+    return windows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
 def clock_disagreements(events: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     """The windows that hold other events when cut by arrival time (live) than by event time (replay)."""
     live_start, replay_start = period_start("arrival_ms", window_ms), period_start("event_ms", window_ms)

@@ -8,35 +8,40 @@ from tidemark.operators.asof import KNOWN_FROM, attach_known
 from tidemark.operators.components import connected_groups
 from tidemark.operators.latest import newest_per_key
 from tidemark.operators.lookups import decode_store, requested_ids, stored_entities
-from tidemark.operators.ordered import following, running_max, scan
+from tidemark.operators.ordered import following, running_max, with_running
 from tidemark.operators.percentiles import exact_percentiles
 from tidemark.operators.skew import lookup_join
-from tidemark.schemas import ENTITY, FEATURE_COLUMNS
+from tidemark.schemas import ENTITY, FEATURE_COLUMNS, FEATURE_VALUES
 from tidemark.sources.scratch import materialize
 
 
-def store_consistency(hashes: DataFrame, history: DataFrame) -> DataFrame:
-    """For every entity in either store, how its online hash relates to its newest history row."""
+def side_by_side(hashes: DataFrame, history: DataFrame) -> DataFrame:
+    """Every entity in either store with its ``online`` values, its newest ``offline`` ones, and their ``status``."""
+    values = F.struct(*FEATURE_VALUES)
+    online = decode_store(hashes).select(*ENTITY, "unreadable", values.alias("online"))
+    offline = newest_per_key(history.select(*FEATURE_COLUMNS)).select(*ENTITY, values.alias("offline"))
     online_time, offline_time = F.col("online.feature_timestamp"), F.col("offline.feature_timestamp")
-    online_amount, offline_amount = F.col("online.total_amount"), F.col("offline.total_amount")
-    same_values = (online_amount == offline_amount) & (F.col("online.event_type") == F.col("offline.event_type"))
     status = (
-        F.when(F.col("unreadable").isNull(), "offline_only")
+        F.when(F.col("online").isNull(), "offline_only")
         .when(F.col("unreadable"), "unreadable")
-        .when(offline_time.isNull(), "online_only")
+        .when(F.col("offline").isNull(), "online_only")
         .when(online_time < offline_time, "online_behind")
         .when(online_time > offline_time, "online_ahead")
-        .when(same_values, "consistent")
+        .when(F.col("online") == F.col("offline"), "consistent")
         .otherwise("values_differ")
     )
-    both = decode_store(hashes).alias("online").join(newest_per_key(history).alias("offline"), list(ENTITY), "full")
-    return both.select(
+    return online.join(offline, list(ENTITY), "full").select(*ENTITY, status.alias("status"), "online", "offline")
+
+
+def store_consistency(hashes: DataFrame, history: DataFrame) -> DataFrame:
+    """For every entity in either store, how its online hash relates to its newest history row."""
+    return side_by_side(hashes, history).select(
         *ENTITY,
-        status.alias("status"),
-        online_amount.alias("online_amount"),
-        online_time.alias("online_timestamp"),
-        offline_amount.alias("offline_amount"),
-        offline_time.alias("offline_timestamp"),
+        "status",
+        F.col("online.total_amount").alias("online_amount"),
+        F.col("online.feature_timestamp").alias("online_timestamp"),
+        F.col("offline.total_amount").alias("offline_amount"),
+        F.col("offline.feature_timestamp").alias("offline_timestamp"),
     )
 
 
@@ -52,7 +57,7 @@ def stale_writes(updates: DataFrame) -> DataFrame:
     """The writes that put older features in place of newer ones, and for how long each was then served."""
     around = {"newest_seen": running_max(F.col("feature_timestamp")), "replaced_ms": following(F.col("emitted_ms"))}
     return (
-        scan(updates, ENTITY, ["write_seq"], around)
+        with_running(updates, ENTITY, "write_seq", around)
         .where(F.col("newest_seen") > F.col("feature_timestamp"))
         .select(
             "write_seq",
@@ -95,7 +100,8 @@ def served_age_by_hour(requests: DataFrame, updates: DataFrame) -> DataFrame:
         ["hour_start"],
         "age_ms",
         {"p50_age_ms": 50, "p99_age_ms": 99, "max_age_ms": 100},
-        [F.count("*").alias("lookups"), F.count_if(F.col("age_ms").isNull()).alias("cold_lookups")],
+        lookups=F.lit(True),
+        cold_lookups=F.col("age_ms").isNull(),
     )
 
 

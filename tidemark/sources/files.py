@@ -2,8 +2,6 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +15,7 @@ class Files:
         path = self._new_path(root)
         self._storage = path.getFileSystem(context._jsc.hadoopConfiguration())
         self.root = self._storage.makeQualified(path).toString()
+        self._own_folders: set[str] = set()
 
     def path(self, name: str) -> str:
         """The full path of a relative name."""
@@ -59,12 +58,17 @@ class Files:
         finally:
             stream.close()
 
-    @contextmanager
-    def staging_folder(self) -> Iterator[str]:
-        """The name of a new hidden folder, which is removed if the block succeeds and kept if it fails."""
-        name = f"_staging/{uuid.uuid4().hex}"
-        yield name
-        self._storage.delete(self._at(name), True)
+    def new_folder(self, parent: str) -> str:
+        """A name below ``parent`` that was never used before."""
+        name = f"{parent}/{uuid.uuid4().hex}"
+        self._own_folders.add(name)
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove a folder if its name came from this object's :meth:`new_folder`. Any other is left alone."""
+        if name in self._own_folders:
+            self._own_folders.remove(name)
+            self._storage.delete(self._at(name), True)
 
     def _at(self, name: str):
         return self._new_path(self.path(name))

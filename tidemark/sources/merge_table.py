@@ -5,6 +5,7 @@ an interrupted write leaves the table as it was. Every 16 writes are folded into
 again, and so on, which keeps the folders few while a row is rewritten only a handful of times.
 """
 
+import posixpath
 import uuid
 from collections.abc import Callable
 from typing import NamedTuple
@@ -37,14 +38,23 @@ class MergeTable:
 
     ``merge`` reduces rows of several writes to one row per key and must be associative. Its input has the extra
     column ``write_no``, which orders the writes. Folders under ``data`` that no marker under ``current`` names
-    are no longer read and may be expired.
+    are left for readers that are still at work on them, and may be expired later. A ``private`` table has no such
+    readers, so its writer removes the folders that it wrote as soon as they are superseded.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+        private: bool = False,
+    ):
         self._spark = spark
         self._files = Files(spark, path)
         self._schema = f"{schema}, {WRITE_NO} bigint"
         self._merge = merge
+        self._private = private
 
     def read(self) -> DataFrame:
         """The table's rows, one per key."""
@@ -87,11 +97,13 @@ class MergeTable:
             self._add(rows, 1, self._next_number(), write_id)
 
     def _add(self, rows: DataFrame, first: int, last: int, write_id: str) -> None:
-        part = _Part(first, last, uuid.uuid4().hex, write_id)
-        rows.withColumn(WRITE_NO, F.lit(last).cast("bigint")).write.parquet(self._files.path(f"data/{part.folder}"))
-        self._files.write_text(part.marker)
+        folder = self._files.new_folder("data")
+        rows.withColumn(WRITE_NO, F.lit(last).cast("bigint")).write.parquet(self._files.path(folder))
+        self._files.write_text(_Part(first, last, posixpath.basename(folder), write_id).marker)
         for superseded in set(self._markers()) - set(self._parts()):
             self._files.move(superseded.marker, f"superseded/{superseded.write_id}")
+            if self._private:
+                self._files.discard(f"data/{superseded.folder}")
 
     def _next_number(self) -> int:
         return max((part.last for part in self._markers()), default=0) + 1

@@ -1,6 +1,7 @@
 """The online store: each entity's current features as one hash, in a key-value server or in files."""
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import islice
 from typing import Any, Protocol
 
@@ -8,18 +9,34 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.hashes import store_key
 from tidemark.schemas import HASHES
 from tidemark.sources.merge_table import WRITE_NO, MergeTable
 
 
-class OnlineStore(Protocol):
-    """A key-value destination. Hashes are rows of ``store_key`` and ``hash_fields``."""
+class HashSource(Protocol):
+    """Something that lookups can be answered from. Hashes are rows of ``store_key`` and ``hash_fields``."""
+
+    def fetch(self, entities: DataFrame) -> DataFrame:
+        """Stored hashes that include those of every ``entity_id`` in ``entities``."""
+
+
+class OnlineStore(HashSource, Protocol):
+    """A key-value destination."""
 
     def write(self, hashes: DataFrame, write_id: str | None = None) -> None:
         """Set the given fields of each key together, leaving its other fields and all other keys as they are."""
 
-    def fetch(self, keys: DataFrame) -> DataFrame:
-        """Stored hashes that include those of every ``store_key`` in ``keys``."""
+
+@dataclass(frozen=True)
+class StoreDump:
+    """A store as it was at one moment, held in a table."""
+
+    hashes: DataFrame
+
+    def fetch(self, entities: DataFrame) -> DataFrame:
+        """The whole dump."""
+        return self.hashes
 
 
 class FileOnlineStore:
@@ -38,7 +55,7 @@ class FileOnlineStore:
         rows = hashes.select("store_key", "hash_fields", sequence.cast("bigint").alias("sequence"))
         self._table.upsert(rows, write_id)
 
-    def fetch(self, keys: DataFrame) -> DataFrame:
+    def fetch(self, entities: DataFrame) -> DataFrame:
         """The whole store, since the join that follows is the cheapest way to pick from files."""
         return self.read()
 
@@ -75,7 +92,7 @@ class ServerOnlineStore:
 
         hashes.select("store_key", "hash_fields").foreachPartition(send)
 
-    def fetch(self, keys: DataFrame) -> DataFrame:
+    def fetch(self, entities: DataFrame) -> DataFrame:
         """Ask the server for each distinct key once, many keys per round trip."""
         connect, size = self._connect, self._keys_per_round_trip
 
@@ -92,7 +109,21 @@ class ServerOnlineStore:
             finally:
                 client.close()
 
-        return keys.select("store_key").distinct().mapInPandas(ask, HASHES)
+        keys = entities.select(store_key(F.col("entity_id")).alias("store_key"))
+        return keys.dropna().distinct().mapInPandas(ask, HASHES)
+
+
+def store_at(spark: SparkSession, address: str) -> OnlineStore:
+    """The store in a folder, or behind a ``redis://`` or ``rediss://`` URL. Executors then need the redis package."""
+    if not address.startswith(("redis://", "rediss://")):
+        return FileOnlineStore(spark, address)
+
+    def connect() -> Any:
+        import redis
+
+        return redis.Redis.from_url(address, decode_responses=True)
+
+    return ServerOnlineStore(connect)
 
 
 def _apply_writes(writes: DataFrame) -> DataFrame:

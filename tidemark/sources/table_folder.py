@@ -91,12 +91,13 @@ class TableFolder:
                 self._complete(write_id)
 
     def _change(self, rows: DataFrame, write_id: str, replaced: list[str]) -> None:
-        with self._files.staging_folder() as staging:
-            self._write(rows, self._files.path(staging))
-            note = {"staging": staging, "added": self._data_files(staging), "replaced": replaced}
-            self._files.write_text(f"{staging}/_note", json.dumps(note))
-            self._files.move(f"{staging}/_note", f"{_OPEN_NOTES}/{write_id}")
-            self._complete(write_id)
+        staging = self._files.new_folder("_staging")
+        self._write(rows, self._files.path(staging))
+        note = {"staging": staging, "added": self._data_files(staging), "replaced": replaced}
+        self._files.write_text(f"{staging}/_note", json.dumps(note))
+        self._files.move(f"{staging}/_note", f"{_OPEN_NOTES}/{write_id}")
+        self._complete(write_id)
+        self._files.discard(staging)
 
     def _complete(self, write_id: str) -> None:
         note = json.loads(self._files.read_text(f"{_OPEN_NOTES}/{write_id}"))

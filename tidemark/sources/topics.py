@@ -75,6 +75,14 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
 
 
+def topic_at(address: str) -> Topic:
+    """The topic in a folder, or at ``kafka://HOST:PORT[,HOST:PORT...][/NAME]``."""
+    if not address.startswith("kafka://"):
+        return FolderTopic(address)
+    servers, _, name = address.removeprefix("kafka://").partition("/")
+    return KafkaTopic(servers, name or KafkaTopic.name)
+
+
 def messages_from_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages. A record's timestamp is taken for its time of arrival."""
     return records.select(

@@ -28,10 +28,10 @@ _FLUSH = "flush-"
 class Ingest(StreamJob):
     """Validates messages, quarantines the rejects, and hands each window to the outputs once, when it closes.
 
-    ``disorder_ms`` is what the source promises: no message of a topic partition comes more than this far behind
-    an earlier one in ``arrival_ms``. It is 0 for a broker's own timestamps and for :func:`on_wall_clock`. None
-    promises nothing, and all windows then stay open until :meth:`flush`. A message that breaks the promise is
-    still counted, in a second row for its window.
+    A window closes once every topic partition in a batch has got ``disorder_ms`` past its end, so that is how far
+    behind the source may deliver a message. It is 0 for :func:`on_wall_clock`. With None the order is arbitrary,
+    and all windows stay open until :meth:`flush`. A message that comes after its window has closed is still
+    counted, in a second row for that window.
     """
 
     def __init__(
@@ -50,7 +50,8 @@ class Ingest(StreamJob):
         self._disorder_ms = disorder_ms
         self._window_ms = window_ms
         self._contract = contract
-        self._windows = MergeTable(spark, self._path("windows"), f"{WINDOWS}, closed boolean", _merge_open)
+        schema = f"{WINDOWS}, closed boolean"
+        self._windows = MergeTable(spark, self._path("windows"), schema, _merge_open, private=True)
 
     def run(self, messages: DataFrame, schedule: Schedule = DRAIN) -> None:
         """Process a stream of messages. Windows that are open when it stops are kept for the next run."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.contract import EVENT_CONTRACT, Contract
 from tidemark.functions.times import HOUR_MS, MINUTE_MS, period_start
 from tidemark.operators.latest import newest_per_key
-from tidemark.operators.ordered import running_sum, scan
+from tidemark.operators.ordered import running_sum, with_running
 from tidemark.operators.validation import validate
 from tidemark.sources.merge_table import WRITE_NO, MergeTable
 from tidemark.streaming.runner import DRAIN, Schedule, StreamJob, run_stream
@@ -43,7 +43,7 @@ class RejectCounter(StreamJob):
         """The tally as last published, with ``rejected_so_far`` running over the periods."""
         periods = self._tally.read().withColumn("stream", F.lit("all"))
         so_far = {"rejected_so_far": running_sum(F.col("rejected"))}
-        return scan(periods, ["stream"], ["period_start"], so_far).drop("stream")
+        return with_running(periods, ["stream"], "period_start", so_far).drop("stream")
 
 
 class LatencyMonitor(StreamJob):

@@ -19,10 +19,11 @@ class Schedule:
 
     If ``until`` is given, the stream first follows its source, with a batch every ``interval_s`` seconds, until
     that returns true for the running query. With ``drain`` it then takes all input that is still waiting.
+    For windows on the wall clock the interval should divide their length, so that each gets as many batches.
     """
 
     until: Callable[[StreamingQuery], bool] | None = None
-    interval_s: float = 20
+    interval_s: float = 10
     drain: bool = True
 
 
@@ -38,6 +39,8 @@ def run_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # The query id belongs to the checkpoint, so batches of a new checkpoint never pass for replays.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # Compressing a cache that lasts one batch costs more than it saves. The setting stays within this stream.
+        batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
         batch.persist()
         try:
             if batch.count():

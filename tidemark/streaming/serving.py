@@ -1,12 +1,13 @@
 """Streams on the online side: keep each entity's newest features current, and answer requests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.latest import newest_per_key
 from tidemark.operators.lookups import look_up, requested_ids
 from tidemark.schemas import FEATURE_COLUMNS, FEATURES
 from tidemark.sources.merge_table import MergeTable
+from tidemark.sources.online_store import HashSource
 from tidemark.sources.table_folder import TableFolder
 from tidemark.streaming.runner import DRAIN, Schedule, StreamJob, run_stream
 
@@ -32,35 +33,34 @@ class NewestFeatures(StreamJob):
 
 
 class BatchLookups(StreamJob):
-    """Answers a stream of batch requests, one row per requested id."""
+    """Answers a stream of batch requests, one row per requested id.
+
+    A batch's answers and failures go into one table in one write. They therefore agree even if the store changes
+    before the batch is replayed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        answers = f"request_id bigint, pos int, {FEATURES}, in_store boolean"
-        self._answers = TableFolder(spark, self._path("answers"), answers)
-        self._failures = TableFolder(spark, self._path("failures"), "request_id bigint, unreadable_entity string")
-        self._answers.create()
-        self._failures.create()
+        schema = f"request_id bigint, pos int, {FEATURES}, in_store boolean, failed boolean"
+        self._outcomes = TableFolder(spark, self._path("outcomes"), schema, partition_by="failed")
+        self._outcomes.create()
 
-    def run(self, requests: DataFrame, hashes: DataFrame, schedule: Schedule = DRAIN) -> None:
-        """Answer a stream of requests from the given hashes."""
+    def run(self, requests: DataFrame, store: HashSource, schedule: Schedule = DRAIN) -> None:
+        """Answer a stream of requests, each batch from the store as it is at that time."""
 
         def answer(batch: DataFrame, write_id: str) -> None:
-            found = look_up(requested_ids(batch), hashes)
-            failures = found.where("failed").groupBy("request_id").agg(F.min("entity_id").alias("unreadable_entity"))
-            failures.persist()
-            try:
-                self._failures.append(failures, write_id)
-                self._answers.append(found.join(failures, "request_id", "left_anti").drop("failed"), write_id)
-            finally:
-                failures.unpersist()
+            asked = requested_ids(batch)
+            # This window is as long as the list that the request's own row held.
+            request_failed = F.bool_or("failed").over(Window.partitionBy("request_id"))
+            found = look_up(asked, store.fetch(asked)).withColumn("request_failed", request_failed)
+            self._outcomes.append(found.where("failed = request_failed").drop("request_failed"), write_id)
 
         run_stream(requests.select("request_id", "entity_ids"), answer, self._checkpoint, schedule)
 
     def answers(self) -> DataFrame:
         """The records of all requests that succeeded."""
-        return self._answers.read()
+        return self._outcomes.read().where(~F.col("failed")).drop("failed")
 
     def failures(self) -> DataFrame:
-        """The requests that named an unreadable hash, each with one such entity."""
-        return self._failures.read()
+        """The requests that failed, with one row for each of their ids whose hash was unreadable."""
+        return self._outcomes.read().where("failed").select("request_id", "pos", "entity_id")
