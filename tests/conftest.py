@@ -42,6 +42,12 @@ def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
     return str(folder)
 
 
+@pytest.fixture(params=["small_dir", "odd_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """Runs a test twice: on the sample tables and on the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def table(spark: SparkSession) -> Callable[[str, Iterable[tuple]], DataFrame]:
     """Makes a DataFrame from a schema and tuples."""
@@ -61,3 +67,15 @@ def either_path(request: pytest.FixtureRequest) -> None:
     """Runs a test twice: with every key in one task, and with the hot keys split."""
     if request.param == "split":
         request.getfixturevalue("tiny_tasks")
+
+
+@pytest.fixture
+def wide_shuffle(spark: SparkSession, tiny_tasks: None) -> Iterator[None]:
+    """Many partitions, and nothing that would rearrange them or spare a join its shuffle."""
+    settings = {"shuffle.partitions": "32", "adaptive.enabled": "false", "autoBroadcastJoinThreshold": "-1"}
+    previous = {name: spark.conf.get(f"spark.sql.{name}") for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(f"spark.sql.{name}", value)
+    yield
+    for name, value in previous.items():
+        spark.conf.set(f"spark.sql.{name}", value)

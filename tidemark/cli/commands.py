@@ -163,7 +163,9 @@ def repair_store(spark: SparkSession, history: str, store: str) -> None:
     _deliver(serving_jobs.repair_store(History(spark, history).read(), store_at(spark, store)))
 
 
-def keep_newest(spark: SparkSession, updates: str, state: str, history: str | None = None, follow: bool = False) -> None:
+def keep_newest(
+    spark: SparkSession, updates: str, state: str, history: str | None = None, follow: bool = False
+) -> None:
     """Keep a table of each entity's newest features current, optionally starting from the history."""
     job = NewestFeatures(spark, state)
     if history is not None:

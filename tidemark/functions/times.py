@@ -43,6 +43,13 @@ def epoch_ms(moment: date | datetime) -> int:
     return (moment - _EPOCH) // timedelta(milliseconds=1)
 
 
+def span_ms(first_day: date, last_day: date) -> tuple[int, int]:
+    """The first and the last millisecond of a range of days."""
+    if last_day < first_day:
+        raise ValueError(f"the range ends on {last_day}, before it starts on {first_day}")
+    return epoch_ms(first_day), epoch_ms(last_day) + DAY_MS - 1
+
+
 def date_of(time_ms: int) -> date:
     """The UTC day that holds the time, or the nearest day of the years 1 to 9999."""
     return (_EPOCH + timedelta(milliseconds=min(max(time_ms, EARLIEST_MS), LATEST_MS))).date()

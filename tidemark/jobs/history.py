@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import DAY_MS, date_of, epoch_ms, utc_date
+from tidemark.functions.times import date_of, span_ms, utc_date
 from tidemark.operators.versions import daily_snapshots, retained_rows
 from tidemark.operators.windows import tumbling_windows
 from tidemark.schemas import FEATURES
@@ -30,9 +30,7 @@ def append_features(history: History, rows: DataFrame) -> DataFrame:
 
 def backfill(history: History, events: DataFrame, first_day: date, last_day: date) -> None:
     """Recompute some days from stored events. A day without events ends up empty."""
-    if last_day < first_day:
-        raise ValueError(f"the backfill ends on {last_day}, before it starts on {first_day}")
-    in_range = F.col("event_ms").between(epoch_ms(first_day), epoch_ms(last_day) + DAY_MS - 1)
+    in_range = F.col("event_ms").between(*span_ms(first_day, last_day))
     history.rewrite(lambda old_rows: tumbling_windows(events.where(in_range)), first_day, last_day)
 
 

@@ -105,10 +105,10 @@ def plan_cuts(rows: DataFrame, keys: Sequence[str], order_by: str) -> Cuts | Non
     if found is None:
         return None
     spark, cuts = rows.sparkSession, found["_cuts"].combine_chunks()
-    hot_keys = pa.table({_KEY: found[_KEY], "_start": cuts.offsets[:-1], "_end": cuts.offsets[1:]})
-    positions = pa.table({"_cuts": pa.ListArray.from_arrays([0, len(cuts.values)], cuts.values)})
-    most_per_key = max(cuts.value_lengths().to_pylist())
-    return Cuts(keys, order_by, spark.createDataFrame(hot_keys), spark.createDataFrame(positions).scalar(), most_per_key)
+    starts, ends = cuts.offsets[:-1], cuts.offsets[1:]
+    hot_keys = spark.createDataFrame(pa.table({_KEY: found[_KEY], "_start": starts, "_end": ends}))
+    positions = spark.createDataFrame(pa.table({"_cuts": pa.ListArray.from_arrays([0, len(cuts.values)], cuts.values)}))
+    return Cuts(keys, order_by, hot_keys, positions.scalar(), max(cuts.value_lengths().to_pylist()))
 
 
 def _find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column) -> pa.Table | None:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import DAY_MS, epoch_ms, utc_date
+from tidemark.functions.times import span_ms, utc_date
 from tidemark.operators.latest import newest_per_key
 from tidemark.operators.ordered import following, with_running
 from tidemark.schemas import ENTITY, FEATURE_COLUMNS
@@ -39,7 +39,8 @@ def validity_intervals(history: DataFrame) -> DataFrame:
 
 def daily_snapshots(history: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Each entity's features at the end of every day of a range, from the day on which it first has any."""
-    known = history.where(F.col("feature_timestamp") < epoch_ms(last_day) + DAY_MS)
+    _, last_ms = span_ms(first_day, last_day)
+    known = history.where(F.col("feature_timestamp") <= last_ms)
     dated = known.withColumn("changed_on", F.greatest(utc_date("feature_timestamp"), F.lit(first_day)))
     # After this an entity has at most one row per day of the range, however many it had.
     changes = newest_per_key(dated, keys=[*ENTITY, "changed_on"])

@@ -95,8 +95,8 @@ def kv_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kv_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each new feature row sets."""
-    hashes = lookups.encode_store(_updates(spark, data_dir), "write_seq")
-    return hashes.select(F.col("sequence").alias("write_seq"), F.explode("hash_fields").alias("field_name", "field_value"))
+    hashes = lookups.encode_store(_updates(spark, data_dir), "write_seq").withColumnRenamed("sequence", "write_seq")
+    return hashes.select("write_seq", F.explode("hash_fields").alias("field_name", "field_value"))
 
 
 def feature_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:

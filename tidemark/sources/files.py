@@ -25,6 +25,10 @@ class Files:
         """Whether there is a file or folder of that name."""
         return self._storage.exists(self._at(name))
 
+    def is_file(self, name: str = "") -> bool:
+        """Whether there is a file, and not a folder, of that name."""
+        return self.exists(name) and self._storage.getFileStatus(self._at(name)).isFile()
+
     def children(self, name: str = "") -> list[str]:
         """The sorted names inside a folder, leaving out hidden ones as Spark does; none if it is missing."""
         if not self.exists(name):

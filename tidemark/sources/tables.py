@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark import schemas
+from tidemark.sources.files import Files
 
 TABLE_SCHEMAS = {
     "event_messages": schemas.MESSAGES,
@@ -31,12 +32,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream, read where it lies."""
-    # A file stream takes a folder or a pattern but no single file, so the name is written as a pattern.
-    return stream_folder(spark, posixpath.join(data_dir, f"{name}[.]parquet"), TABLE_SCHEMAS[name])
+    return stream_folder(spark, posixpath.join(data_dir, f"{name}.parquet"), TABLE_SCHEMAS[name])
 
 
 def stream_folder(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that are in a folder or appear there later, oldest file first."""
+    if Files(spark, path).is_file():
+        # Spark streams a folder or a pattern but no single file, so the file's name is written as a pattern.
+        folder, name = posixpath.split(path)
+        path = posixpath.join(folder, f"{{{name}}}")
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
     return spark.readStream.schema(schema).options(**limit).parquet(path)
 
