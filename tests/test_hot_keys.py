@@ -42,6 +42,15 @@ def test_slices_follow_the_order(spark, wide_shuffle):
     assert all(earlier[2] < later[1] for earlier, later in zip(bounds, bounds[1:]))
 
 
+def test_thousands_of_cuts_keep_the_plan_small(spark, wide_shuffle, capsys):
+    spark.conf.set("spark.sql.shuffle.partitions", "10000")
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    rows, columns = skewed(spark, "id"), {"rank": running_sum(F.lit(1))}
+    assert plan_cuts(rows, ["key"], "position").most_per_key > 4000
+    with_running(rows, ["key"], "position", columns, keep=F.col("position") > 5).where("rank > 5").explain()
+    assert len(capsys.readouterr().out) < 100_000
+
+
 def test_evenly_spread_keys_are_left_whole(spark, wide_shuffle):
     assert plan_cuts(spark.range(ROWS).selectExpr("id % 1000 AS key", "id"), ["key"], "id") is None
 

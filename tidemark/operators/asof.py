@@ -63,4 +63,5 @@ def attach_known(
     timeline = asking.unionByName(candidates.dropna(subset=list(keys)), allowMissingColumns=True)
     outline = asking.select(*keys, KNOWN_FROM).union((candidates if like is None else like).select(*keys, KNOWN_FROM))
     best = {name: running_max(F.col(name)) for name in values}
-    return with_running(timeline, keys, KNOWN_FROM, best, outline).where("_asks").select(*rows.columns, *values)
+    answered = with_running(timeline, keys, KNOWN_FROM, best, keep=F.col("_asks"), like=outline)
+    return answered.select(*rows.columns, *values)

@@ -64,18 +64,26 @@ def following(value: Column) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order_by: str, columns: Mapping[str, Running], like: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: str,
+    columns: Mapping[str, Running],
+    keep: Column | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add window columns computed per key in ascending order of one column, nulls first.
 
+    All rows take part, but only those that meet ``keep``, a condition on the input columns, are returned.
+
     The input is counted at once. If it is large it is also sampled, and if it has hot keys it is read twice, so
     rows that are costly to compute should be materialized first. Alternatively ``like`` gives cheaper rows with
     a similar spread of keys and positions, which are counted and sampled instead.
     """
+    keep = F.lit(True) if keep is None else keep
     cuts = plan_cuts(rows if like is None else like, keys, order_by)
     if cuts is None:
         group = Window.partitionBy(*keys).orderBy(order_by)
-        return rows.withColumns({name: column.local(group) for name, column in columns.items()})
+        return rows.withColumns({name: column.local(group) for name, column in columns.items()}).where(keep)
 
     slices = Window.partitionBy("_group").orderBy(SLICE)
     carries = (
@@ -88,12 +96,14 @@ def with_running(
             *[column.carried(F.col(name), slices).alias(f"_carried_{name}") for name, column in columns.items()],
         )
     )
-    # Tied rows need nothing from each other, so they stay as spread out as they came in.
+    # Tied rows need nothing from each other, so those that are kept stay as spread out as they came in.
     part = Window.partitionBy(*keys, SLICE, "_origin").orderBy(order_by)
     return (
         cuts.with_slice(rows)
+        .where(keep | ~on_cut())
         .withColumn("_origin", F.when(on_cut(), F.spark_partition_id()))
         .withColumns({name: F.when(~on_cut(), column.local(part)) for name, column in columns.items()})
+        .where(keep)
         .withColumn("_group", F.struct(*keys))
         .join(F.broadcast(carries), ["_group", SLICE], "left")
         .withColumns({name: column.merge(F.col(name), F.col(f"_carried_{name}")) for name, column in columns.items()})

@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.columns import computed_once
+
 TASK_ROWS_SETTING = "spark.tidemark.taskRows"
 DEFAULT_TASK_ROWS = 100_000
 
@@ -91,7 +93,7 @@ class Cuts:
             .when((reached > start) & (F.get(self.positions, reached - 1) == position), 2 * (reached - start) - 1)
             .otherwise(2 * (reached - start))
         )
-        return located.select(*rows.columns, number.alias(SLICE))
+        return computed_once(located, {SLICE: number}).select(*rows.columns, SLICE)
 
 
 def on_cut() -> Column:

@@ -6,13 +6,13 @@ and its values are then cut out of the text, at a fraction of the cost of parsin
 """
 
 import re
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.contract import EVENT_CONTRACT, VERSION, Contract, Member
 from tidemark.functions import json_values
+from tidemark.operators.columns import computed_once
 
 MALFORMED = "malformed JSON"
 
@@ -91,10 +91,10 @@ def _judged(messages: DataFrame, contract: Contract) -> DataFrame:
     parsed = payload.isNotNull() & (compact | document.isNotNull() | payload.rlike(_MEMBERLESS))
     patched = document.isNotNull() & F.greatest(F.lit(False), *[_needs_patch(document, member) for member in members])
 
-    rows = _computed_once(messages, {"_compact": payload.rlike(_compact_form(members))})
-    rows = _computed_once(rows, {"_document": F.try_parse_json(F.when(~compact, payload))})
-    rows = _computed_once(rows, {member.column: _value_of(document, member) for member in members})
-    rows = _computed_once(rows, {"parsed": parsed, **values, "patched": patched})
+    rows = computed_once(messages, {"_compact": payload.rlike(_compact_form(members))})
+    rows = computed_once(rows, {"_document": F.try_parse_json(F.when(~compact, payload))})
+    rows = computed_once(rows, {member.column: _value_of(document, member) for member in members})
+    rows = computed_once(rows, {"parsed": parsed, **values, "patched": patched})
     return rows.withColumn("reason", _first_failure(contract))
 
 
@@ -138,9 +138,3 @@ def _needs_patch(document: Column, member: Member) -> Column:
     if member.default is not None:
         return value.isNull() | F.is_variant_null(value)
     return value.isNull() if member.alias is not None else F.lit(False)
-
-
-def _computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, but through a generator, so that later filters cannot copy the costly expressions."""
-    computed = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(computed)))

@@ -20,6 +20,8 @@ from tidemark.sources.tables import no_rows
 _OPEN_NOTES = "_changes/open"
 _DONE_NOTES = "_changes/done"
 _PARALLEL_MOVES = 16
+# Copies of one row compress to almost nothing, so size alone would let a file grow too long for one task to read.
+_MAX_ROWS_PER_FILE = 10_000_000
 
 
 class TableFolder:
@@ -39,9 +41,10 @@ class TableFolder:
         self._schema = schema
         self._partition_by = partition_by
         self._format = file_format
-        self._options = {"compression": "snappy"} if file_format == "parquet" else {}
-        if max_rows_per_file:
-            self._options["maxRecordsPerFile"] = max_rows_per_file
+        self._options = {
+            "compression": "snappy" if file_format == "parquet" else "none",
+            "maxRecordsPerFile": max_rows_per_file or _MAX_ROWS_PER_FILE,
+        }
 
     def create(self) -> None:
         """Make the table readable, as an empty one if nothing has been written yet."""
