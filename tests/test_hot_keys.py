@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import assert_rows
+from tidemark.operators.narrowing import narrowed
 from tidemark.operators.ordered import following, group_sum, running_max, running_sum, with_running
 from tidemark.operators.skew import SLICE, lookup_join, plan_cuts
 
@@ -82,3 +83,9 @@ def test_following_reaches_across_slices(table, either_path):
 def test_a_hot_key_may_have_only_null_positions(table, tiny_tasks):
     rows = table("key int, position bigint", [(1, None)] * 200)
     assert_rows(with_running(rows, ["key"], "position", {"rank": running_sum(F.lit(1))}), [(1, None, 200)] * 200)
+
+
+def test_a_table_is_narrowed_only_for_few_keys(spark, tiny_tasks):
+    rows = spark.range(1000).selectExpr("id % 100 AS key")
+    assert_rows(narrowed(rows, spark.range(5).selectExpr("7 AS key"), ["key"]), [(7,)] * 10)
+    assert narrowed(rows, spark.range(101).selectExpr("id AS key"), ["key"]) is rows

@@ -105,6 +105,14 @@ def test_a_repair_spares_hashes_that_are_ahead_and_a_rebuild_does_not(spark, tab
     assert jobs.serve_entities(spark, ["a"], store).first().total_amount == 7.0
 
 
+def test_a_large_store_merges_only_the_hashes_asked_for(spark, table, tmp_path, tiny_tasks):
+    store = FileOnlineStore(spark, str(tmp_path))
+    for field in ("eventType", "timestamp"):
+        store.write(table(HASHES, [(f"features:{number}", {field: str(number)}) for number in range(100)]))
+    fetched = store.fetch(table(SINGLE_REQUESTS, [(1, 0, "7")]))
+    assert fetched.collect() == [("features:7", {"eventType": "7", "timestamp": "7"})]
+
+
 def test_store_addresses(spark, tmp_path):
     assert isinstance(store_at(spark, str(tmp_path)), FileOnlineStore)
     assert isinstance(store_at(spark, "redis://cache:6379"), ServerOnlineStore)

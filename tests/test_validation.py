@@ -140,6 +140,14 @@ def test_members_are_found_among_many_others(payloads):
     assert_rows(valid_events(payloads([crowded])), [("u-1", 12.5, 2, 1000)])
 
 
+def test_half_a_surrogate_pair_fails_no_job(payloads):
+    halves = r'"\ud800":1,"\uD801":2,"\udc00":3'
+    texts = [VALID.replace("12.5", f"{{{halves}}}"), VALID.replace('"u-1"', rf'"\ud83d\ude00\\ud800\\\ud800",{halves}')]
+    expected = [("u-1", BAD_AMOUNT), ("\U0001f600\\ud800\\\ufffd", None)]
+    assert_rows(validate(payloads(texts)).select("entity_id", "reason"), expected)
+    assert len(sent_members(payloads(texts)).collect()) == 11
+
+
 def test_encoded_events_decode_to_themselves(table):
     draw = random.Random(4)
     ids = [*IDS, "\x00\x1f\x7f", '","amount":1,"', "}", "/ "]

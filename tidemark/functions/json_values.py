@@ -5,6 +5,22 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import EARLIEST_MS, LATEST_MS
 
+_HIGH_SURROGATE = r"\\u[dD][89abAB]\p{XDigit}{2}"
+_LOW_SURROGATE = r"\\u[dD][c-fC-F]\p{XDigit}{2}"
+_HALF_A_PAIR = f"{_HIGH_SURROGATE}(?!{_LOW_SURROGATE})|(?<!{_HIGH_SURROGATE}){_LOW_SURROGATE}"
+
+
+def parse(text: Column) -> Column:
+    """The first JSON value of a text; null if it has none.
+
+    An escape that is only half of a surrogate pair becomes U+FFFD. Left in a member name, it would pass Spark's
+    parser and then raise an error when the value is read.
+    """
+    # Once escaped backslashes are spelled differently, every backslash starts an escape.
+    respelled = F.replace(text, F.lit("\\\\"), F.lit("\\u005c"))
+    mended = F.regexp_replace(respelled, _HALF_A_PAIR, "\ufffd")
+    return F.try_parse_json(F.when(text.contains("\\u"), mended).otherwise(text))
+
 
 def member(document: Column, name: str) -> Column:
     """A top-level member of a JSON object; null if there is none or the document is no object."""

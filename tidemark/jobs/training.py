@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.narrowing import narrowed
 from tidemark.operators.training import midpoint_labels, refreshed_rows, time_ranges, training_rows
-from tidemark.schemas import TRAINING_COLUMNS, TRAINING_ROWS
+from tidemark.schemas import ENTITY, TRAINING_COLUMNS, TRAINING_ROWS
 from tidemark.sources.history import History
 from tidemark.sources.scratch import materialize
 from tidemark.sources.table_folder import TableFolder
@@ -30,11 +31,11 @@ class MidpointExport:
 def export_training_set(labels: DataFrame, history_root: str, output: str) -> int:
     """Join labels to a dated history and write the result. Returns the number of rows written.
 
-    The days after the last label cannot matter and are not read.
+    The days after the last label are not read, and if the labels are few, only their entities' rows are shuffled.
     """
     last_label_ms = labels.agg(F.max("label_ts")).first()[0] or 0
     history = History(labels.sparkSession, history_root).read(end_ms=last_label_ms + 1)
-    return write_training_set(training_rows(labels, history), output)
+    return write_training_set(training_rows(labels, narrowed(history, labels, ENTITY)), output)
 
 
 def export_midpoint_training_set(spark: SparkSession, history_root: str, output: str) -> MidpointExport:

@@ -4,12 +4,12 @@ Both sides are laid on one timeline per key, and a running maximum carries the b
 takes one shuffle and one sort, and never pairs a row with more than one candidate.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.ordered import running_max, with_running
+from tidemark.operators.ordered import group_max, running_max, with_running
 from tidemark.schemas import ENTITY
 
 KNOWN_FROM = "known_from"
@@ -35,7 +35,7 @@ def asof_join(
         raise ValueError(f"labels and features both have the columns {clashes}")
     time = F.col(feature_time)
     row = F.struct(time, *[name for name in attached if name != feature_time])
-    candidates = features.select(*keys, time.alias(KNOWN_FROM), F.when(time.isNotNull(), row).alias("_match"))
+    candidates = features.select(*keys, time.alias(KNOWN_FROM), row.alias("_match"))
     matched = attach_known(labels, label_time, candidates, keys)
     match = F.col("_match")
     if max_age_ms is not None:
@@ -48,20 +48,23 @@ def attach_known(
     at: str,
     candidates: DataFrame,
     keys: Sequence[str] = ENTITY,
+    hindsight: Mapping[str, str] | None = None,
     like: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the greatest candidate values of its key that were known at the time in column ``at``.
 
     ``candidates`` has the keys, the time ``known_from`` and any number of value columns, usually structs that
     start with what makes one candidate better than another. The value columns are resolved independently, so
-    that several point-in-time questions share one shuffle. A null value is no candidate, a null ``known_from``
-    means known at all times, and a null key matches nothing. ``like`` stands in for candidates that are costly
-    to compute when hot keys are looked for.
+    that several point-in-time questions share one shuffle. A candidate with a null key, time or value is ignored.
+
+    ``hindsight`` names further columns, each for the greatest of one value column regardless of time. ``like``
+    stands in for candidates that are costly to compute when hot keys are looked for.
     """
     values = [name for name in candidates.columns if name not in (*keys, KNOWN_FROM)]
     asking = rows.withColumns({KNOWN_FROM: F.col(at), "_asks": F.lit(True)})
-    timeline = asking.unionByName(candidates.dropna(subset=list(keys)), allowMissingColumns=True)
+    timeline = asking.unionByName(candidates.dropna(subset=[*keys, KNOWN_FROM]), allowMissingColumns=True)
     outline = asking.select(*keys, KNOWN_FROM).union((candidates if like is None else like).select(*keys, KNOWN_FROM))
     best = {name: running_max(F.col(name)) for name in values}
+    best |= {name: group_max(F.col(value)) for name, value in (hindsight or {}).items()}
     answered = with_running(timeline, keys, KNOWN_FROM, best, keep=F.col("_asks"), like=outline)
-    return answered.select(*rows.columns, *values)
+    return answered.select(*rows.columns, *best)

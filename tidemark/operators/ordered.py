@@ -39,15 +39,14 @@ def running_sum(value: Column) -> Running:
     return _cumulative(F.sum, value, lambda local, carried: F.coalesce(local + carried, local, carried))
 
 
+def group_max(value: Column) -> Running:
+    """The greatest value in the row's whole group."""
+    return _overall(F.max, value)
+
+
 def group_sum(value: Column) -> Running:
     """The sum over the row's whole group."""
-    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-    return Running(
-        local=lambda rows: F.sum(value).over(rows.rowsBetween(*whole)),
-        summary=lambda position: F.sum(value),
-        carried=lambda summary, slices: F.sum(summary).over(slices.rowsBetween(*whole)),
-        merge=lambda local, carried: F.coalesce(carried, local),
-    )
+    return _overall(F.sum, value)
 
 
 def following(value: Column) -> Running:
@@ -124,3 +123,13 @@ def _cumulative(
         carried=carried,
         merge=merge,
     )
+
+
+def _overall(aggregate: Callable[[Column], Column], value: Column) -> Running:
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    return Running(
+        local=lambda rows: aggregate(value).over(rows.rowsBetween(*whole)),
+        summary=lambda position: aggregate(value),
+        carried=lambda summary, slices: aggregate(summary).over(slices.rowsBetween(*whole)),
+        merge=lambda local, carried: F.coalesce(carried, local),
+    )

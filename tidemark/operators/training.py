@@ -41,9 +41,7 @@ def latest_value_join(labels: DataFrame, history: DataFrame) -> DataFrame:
 
 def with_asof_and_latest(labels: DataFrame, history: DataFrame) -> DataFrame:
     """Add two structs to each label: its entity's features ``as_of`` label time, and the ``latest`` ones."""
-    latest = history.groupBy(*ENTITY).agg(F.max(F.struct(*RECENCY)).alias("latest"))
-    dated = _candidates(history, "as_of")
-    return attach_known(labels, "label_ts", dated.unionByName(latest, allowMissingColumns=True), like=dated)
+    return attach_known(labels, "label_ts", _candidates(history, "as_of"), hindsight={"latest": "as_of"})
 
 
 def refreshed_rows(training: DataFrame, new_features: DataFrame) -> DataFrame:

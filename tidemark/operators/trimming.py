@@ -8,9 +8,10 @@ whose own largest value is an outlier. It ends at the longest prefix that has no
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.latest import newest_per_key
 from tidemark.operators.ordered import running_sum, with_running
 from tidemark.operators.skew import lookup_join, task_rows
 from tidemark.sources.scratch import materialize
@@ -18,30 +19,37 @@ from tidemark.sources.scratch import materialize
 _SIGMAS = 3
 
 
-def trim_outliers(rows: DataFrame, keys: Sequence[str], value: str, page: int = 1000) -> DataFrame:
+def trim_outliers(rows: DataFrame, keys: Sequence[str], value: str, page: int = 50_000) -> DataFrame:
     """Per group, drop the integers above the mean plus three population deviations until none is left to drop.
 
     Returns the keys, the number of ``values``, the ``rounds`` that dropped any, and ``kept``, ``kept_mean`` and
-    ``kept_max`` for the rest. A task holds ``page`` prefixes of a group at a time; longer walks take more jobs.
+    ``kept_max`` for the rest. A task holds at most ``page`` prefixes of a group at a time, and a walk takes one
+    more job for each further page that it lands on.
     """
-    prefixes = materialize(_prefixes_to_visit(rows, keys, value), "prefixes")
-    ahead, ends = prefixes.withColumn("rounds", F.lit(0)), []
+    pages = materialize(
+        _prefixes_to_visit(rows, keys, value)
+        .groupBy(*keys, F.floor(F.col("prefix.n") / page).alias("page_no"))
+        .agg(F.sort_array(F.collect_list("prefix"), asc=False).alias("page")),
+        "prefixes",
+    )
+    whole_group, ends = F.get("page", 0), []
+    start = {"values": whole_group.n, "reached": whole_group, "rounds": F.lit(0)}
+    walks = newest_per_key(pages, keys, ["page_no"]).withColumns(start)
     while True:
-        reached = materialize(_walk(ahead, keys, page), "trimmed")
-        ends.append(reached.where(~F.col("reached.has_outlier")))
-        unfinished = reached.where("reached.has_outlier")
+        walked = materialize(walks.select(*keys, "values", F.inline(F.array(_walk_down_page()))), "trimmed")
+        ends.append(walked.where(~F.col("reached.has_outlier")))
+        unfinished = walked.where("reached.has_outlier")
         groups_left = unfinished.count()
         if not groups_left:
             break
         if groups_left <= task_rows(rows.sparkSession):
-            ahead = prefixes.join(F.broadcast(unfinished), list(keys))
+            ahead = pages.join(F.broadcast(unfinished), list(keys))
         else:
-            ahead = lookup_join(prefixes, unfinished, keys, "inner")
-        survives = ~_is_outlier(F.col("prefix.largest"), F.col("reached"))
-        ahead = ahead.where(survives).withColumn("rounds", F.col("rounds") + 1)
+            ahead = lookup_join(pages, unfinished, keys, "inner")
+        has_survivor = ~_is_outlier(F.element_at("page", -1).largest, F.col("reached"))
+        walks = newest_per_key(ahead.where(has_survivor), keys, ["page_no"])
 
-    sizes = prefixes.groupBy(*keys).agg(F.max("prefix.n").alias("values"))
-    return sizes.join(reduce(DataFrame.union, ends), list(keys)).select(
+    return reduce(DataFrame.union, ends).select(
         *keys,
         "values",
         "rounds",
@@ -60,28 +68,20 @@ def _prefixes_to_visit(rows: DataFrame, keys: Sequence[str], value: str) -> Data
         with_running(rows.select(*keys, value).dropna(), keys, value, sums)
         .withColumn("has_outlier", _is_outlier(F.col(value), prefix))
         .groupBy(*keys, F.when(F.col("has_outlier"), F.col(value)))
-        .agg(F.max(prefix.withField("has_outlier", F.col("has_outlier"))).alias("prefix"))
-        .select(*keys, "prefix")
+        .agg(*[F.max_by(name, "n").alias(name) for name in (value, *sums, "has_outlier")])
+        .select(*keys, prefix.withField("has_outlier", F.col("has_outlier")).alias("prefix"))
     )
 
 
-def _walk(ahead: DataFrame, keys: Sequence[str], page: int) -> DataFrame:
-    """Start at each group's longest prefix and trim as far as one page of its prefixes leads."""
+def _walk_down_page() -> Column:
+    """Trim on from the prefix ``reached`` as far as the prefixes of one ``page``, longest first, lead."""
 
     def step(state: Column, prefix: Column) -> Column:
         lands_here = state.reached.has_outlier & ~_is_outlier(prefix.largest, state.reached)
         moved = F.struct(prefix.alias("reached"), (state.rounds + 1).alias("rounds"))
         return F.when(lands_here, moved).otherwise(state)
 
-    longest_first = Window.partitionBy(*keys).orderBy(F.desc("prefix.largest"))
-    start = F.struct(F.get("page", 0).alias("reached"), "rounds")
-    return (
-        ahead.withColumn("place", F.row_number().over(longest_first))
-        .where(F.col("place") <= page)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("prefix"), asc=False).alias("page"), F.max("rounds").alias("rounds"))
-        .select(*keys, F.inline(F.array(F.aggregate("page", start, step))))
-    )
+    return F.aggregate("page", F.struct("reached", "rounds"), step)
 
 
 def _is_outlier(value: Column, prefix: Column) -> Column:

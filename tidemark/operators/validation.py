@@ -92,7 +92,7 @@ def _judged(messages: DataFrame, contract: Contract) -> DataFrame:
     patched = document.isNotNull() & F.greatest(F.lit(False), *[_needs_patch(document, member) for member in members])
 
     rows = computed_once(messages, {"_compact": payload.rlike(_compact_form(members))})
-    rows = computed_once(rows, {"_document": F.try_parse_json(F.when(~compact, payload))})
+    rows = computed_once(rows, {"_document": F.when(~compact, json_values.parse(payload))})
     rows = computed_once(rows, {member.column: _value_of(document, member) for member in members})
     rows = computed_once(rows, {"parsed": parsed, **values, "patched": patched})
     return rows.withColumn("reason", _first_failure(contract))

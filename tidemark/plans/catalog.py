@@ -12,6 +12,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 QUERIES: dict[str, Query] = {
     name: function
     for module in (messages, windows, history, training, serving, latency, estimates, ingest, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    for name, function in vars(module).items()
+    if inspect.isfunction(function)
+    and not name.startswith("_")
+    and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
 }

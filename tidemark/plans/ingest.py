@@ -88,7 +88,7 @@ def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fanout_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both stores after that stream has failed between two of its outputs and has been started again."""
+    """Both stores after the stream of new feature rows has failed between two outputs and been started again."""
     outputs = _new_outputs(spark)
     outage_drill(stream_table(spark, data_dir, "feature_updates"), outputs, scratch_folder(spark, "checkpoint"))
     return _totals(spark, outputs)
@@ -100,7 +100,7 @@ def sink_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_history_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That history after a batch job has added the older rows to it. One reader sees both."""
+    """A streamed history after a batch job has added the older rows to it. One reader sees both."""
     history = _streamed_history(spark, data_dir)
     history.append(read_table(spark, data_dir, "feature_history"))
     return history.read_dated()

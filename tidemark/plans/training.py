@@ -21,7 +21,7 @@ def asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fresh_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same without features older than a day, to train for a store whose hashes expire after that long."""
+    """Training rows without features older than a day, for a store whose hashes expire after that long."""
     return training.training_rows(_labels(spark, data_dir), _history(spark, data_dir), max_age_ms=DAY_MS)
 
 
@@ -103,7 +103,7 @@ def leakage_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same audit for midpoint labels, which needs nothing but a history."""
+    """The leakage audit for midpoint labels, which needs nothing but a history."""
     return leakage.leakage_audit(materialize(midpoint_labels(spark, data_dir), "labels"), _history(spark, data_dir))
 
 

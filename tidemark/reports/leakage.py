@@ -48,15 +48,11 @@ def feature_age_by_day(labels: DataFrame, history: DataFrame) -> DataFrame:
     """Per label day: how many labels find features, why the others do not, and how old the features are."""
     time = F.col("feature_timestamp")
     dated = history.select(*ENTITY, time.alias(KNOWN_FROM), time)
-    entities = history.select(*ENTITY, F.lit(True).alias("has_history")).distinct()
-    matched = attach_known(
-        labels.dropna(subset=[*ENTITY, "label_ts"]),
-        "label_ts",
-        dated.unionByName(entities, allowMissingColumns=True),
-        like=dated,
-    )
-    ages = matched.select(
-        utc_date("label_ts").alias("label_date"), (F.col("label_ts") - time).alias("age_ms"), "has_history"
+    usable = labels.dropna(subset=[*ENTITY, "label_ts"])
+    ages = attach_known(usable, "label_ts", dated, hindsight={"last_timestamp": "feature_timestamp"}).select(
+        utc_date("label_ts").alias("label_date"),
+        (F.col("label_ts") - time).alias("age_ms"),
+        F.col("last_timestamp").isNotNull().alias("has_history"),
     )
     return exact_percentiles(
         materialize(ages, "ages"),
@@ -65,7 +61,7 @@ def feature_age_by_day(labels: DataFrame, history: DataFrame) -> DataFrame:
         {"p50_age_ms": 50, "p99_age_ms": 99, "max_age_ms": 100},
         with_features=F.col("age_ms").isNotNull(),
         too_early=F.col("age_ms").isNull() & F.col("has_history"),
-        unknown_entity=F.col("has_history").isNull(),
+        unknown_entity=~F.col("has_history"),
     )
 
 

@@ -56,10 +56,10 @@ class MergeTable:
         self._merge = merge
         self._private = private
 
-    def read(self) -> DataFrame:
-        """The table's rows, one per key."""
+    def read(self, pick_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table's rows, one per key. ``pick_keys`` can leave keys out before their writes are merged."""
         parts = self._parts()
-        rows = self._scan(parts)
+        rows = pick_keys(self._scan(parts))
         return (self._merge(rows) if len(parts) > 1 else rows).select(*rows.columns[:-1])
 
     def read_unmerged(self) -> DataFrame:

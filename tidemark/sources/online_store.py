@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashes import store_key
+from tidemark.operators.narrowing import narrowed
 from tidemark.schemas import HASHES
 from tidemark.sources.merge_table import WRITE_NO, MergeTable
 
@@ -35,8 +36,8 @@ class StoreDump:
     hashes: DataFrame
 
     def fetch(self, entities: DataFrame) -> DataFrame:
-        """The whole dump."""
-        return self.hashes
+        """The entities' hashes if they are few, otherwise the whole dump."""
+        return narrowed(self.hashes, _keys_of(entities), ["store_key"])
 
 
 class FileOnlineStore:
@@ -56,8 +57,8 @@ class FileOnlineStore:
         self._table.upsert(rows, write_id)
 
     def fetch(self, entities: DataFrame) -> DataFrame:
-        """The whole store, since the join that follows is the cheapest way to pick from files."""
-        return self.read()
+        """The entities' hashes if they are few, otherwise the whole store."""
+        return self._table.read(lambda writes: narrowed(writes, _keys_of(entities), ["store_key"])).drop("sequence")
 
     def read(self) -> DataFrame:
         """Every key with its hash."""
@@ -109,8 +110,7 @@ class ServerOnlineStore:
             finally:
                 client.close()
 
-        keys = entities.select(store_key(F.col("entity_id")).alias("store_key"))
-        return keys.dropna().distinct().mapInPandas(ask, HASHES)
+        return _keys_of(entities).dropna().distinct().mapInPandas(ask, HASHES)
 
 
 def store_at(spark: SparkSession, address: str) -> OnlineStore:
@@ -126,6 +126,10 @@ def store_at(spark: SparkSession, address: str) -> OnlineStore:
     return ServerOnlineStore(connect)
 
 
+def _keys_of(entities: DataFrame) -> DataFrame:
+    return entities.select(store_key(F.col("entity_id")).alias("store_key"))
+
+
 def _apply_writes(writes: DataFrame) -> DataFrame:
     """Lay each key's writes over one another. A key has at most one row for each folder of the table."""
 

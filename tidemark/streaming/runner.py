@@ -1,7 +1,8 @@
 """Run a stream into a function that writes each of its batches."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 BatchWriter = Callable[[DataFrame, str], None]
 
 _POLL_SECONDS = 0.2
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -28,7 +31,7 @@ class Schedule:
 
 
 DRAIN = Schedule()
-ONE_BATCH = Schedule(until=lambda query: query.lastProgress is not None, interval_s=3600, drain=False)
+ONE_BATCH = Schedule(until=lambda query: query.lastProgress is not None, interval_s=10**9, drain=False)
 
 
 def run_stream(
@@ -51,9 +54,9 @@ def run_stream(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     if schedule.until is not None:
         interval = f"{round(schedule.interval_s * 1000)} milliseconds"
-        _wait(writer.trigger(processingTime=interval).start(), schedule.until)
+        _run_until(writer.trigger(processingTime=interval).start(), schedule.until)
     if schedule.drain:
-        _wait(writer.trigger(availableNow=True).start(), lambda query: False)
+        _run_until(writer.trigger(availableNow=True).start(), lambda query: False)
 
 
 def with_heartbeat(stream: DataFrame) -> DataFrame:
@@ -62,6 +65,27 @@ def with_heartbeat(stream: DataFrame) -> DataFrame:
     return stream.unionByName(beats.select(), allowMissingColumns=True)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession, count_rows: bool = False) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB and not on the heap. The session's own settings win.
+
+    ``count_rows`` makes them report the size of their state, which costs a further read for every write.
+    """
+    settings = {
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": True,
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": count_rows,
+    }
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 class StreamJob:
     """A job that keeps its tables and its checkpoint in one folder. A job made on the same folder resumes."""
 
@@ -74,9 +98,18 @@ class StreamJob:
         return posixpath.join(self._folder, name)
 
 
-def _wait(query: StreamingQuery, until: Callable[[StreamingQuery], bool]) -> None:
-    try:
-        while not query.awaitTermination(_POLL_SECONDS) and not until(query):
+def _run_until(query: StreamingQuery, until: Callable[[StreamingQuery], bool]) -> None:
+    def wait_for(condition: Callable[[], bool]) -> None:
+        while not query.awaitTermination(_POLL_SECONDS) and not condition():
             pass
+
+    def last_batch() -> int | None:
+        return getattr(query.lastProgress, "batchId", None)
+
+    try:
+        wait_for(lambda: until(query))
+        # An interrupted batch would have to be replayed, so one that is running may finish.
+        finished = last_batch()
+        wait_for(lambda: not query.status["isTriggerActive"] or last_batch() != finished)
     finally:
         query.stop()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.latest import newest_per_key
-from tidemark.operators.skew import lookup_join
+from tidemark.operators.narrowing import narrowed
 from tidemark.operators.training import refreshed_rows, training_rows
 from tidemark.schemas import ENTITY, FEATURE_COLUMNS, FEATURES, LABEL_COLUMNS, TRAINING_COLUMNS, TRAINING_ROWS
 from tidemark.sources.merge_table import MergeTable
@@ -14,8 +14,8 @@ from tidemark.streaming.runner import DRAIN, Schedule, StreamJob, run_stream
 class LiveTrainingSet(StreamJob):
     """Joins two streams through written tables, since no watermark bounds how late a better feature row can come.
 
-    A batch matches its labels against the features so far, and its features against the labels so far. Only the
-    rows of its own entities take part, and only new and corrected rows are written.
+    A batch matches its labels against the features so far, and its features against the labels so far. Both tables
+    are scanned, but a small batch shuffles only its own entities' rows, and only new and corrected rows are written.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -37,18 +37,14 @@ class LiveTrainingSet(StreamJob):
     def _take_batch(self, batch: DataFrame, write_id: str) -> None:
         labels = batch.where("is_label").select(*LABEL_COLUMNS)
         features = batch.where(~F.col("is_label")).select(*FEATURE_COLUMNS)
-        known = _of_entities(self._features.read_unmerged(), labels).unionByName(features)
+        known = narrowed(self._features.read_unmerged(), labels, ENTITY).unionByName(features)
         added = training_rows(labels, known).withColumn("label_id", F.uuid())
-        rematched = refreshed_rows(_of_entities(self._rows.read_unmerged(), features), features)
+        rematched = refreshed_rows(narrowed(self._rows.read_unmerged(), features, ENTITY), features)
         corrected = rematched.where("changed").drop("changed").distinct()
         self._rows.upsert(added.unionByName(corrected), write_id)
         self._features.upsert(_one_per_time(features), write_id)
 
 
-def _of_entities(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return lookup_join(stored, batch.select(*ENTITY).distinct(), ENTITY, "left_semi")
-
-
 def _one_per_time(features: DataFrame) -> DataFrame:
     return newest_per_key(features, keys=[*ENTITY, "feature_timestamp"], order_by=["total_amount", "event_type"])
 
