@@ -1,20 +1,21 @@
 """Each job gets several batches and is made anew between its runs, as after a restart."""
 
 import random
+import time
 from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tests.faults import failing_once
 from tests.rows import Feed, MessageFeed, assert_rows, payload, stored_rows
 from tidemark.plans import streams
 from tidemark.plans.messages import decode_valid_events
-from tidemark.schemas import BATCH_REQUESTS, EVENTS, FEATURES, HASHES, LABELS, TIMINGS
+from tidemark.schemas import BATCH_REQUESTS, EVENTS, FEATURES, HASHES, LABEL_COLUMNS, LABELS, RECENCY, TIMINGS
 from tidemark.sources.merge_table import MergeTable
 from tidemark.sources.online_store import FileOnlineStore
 from tidemark.streaming.monitors import LatencyMonitor, RejectCounter
+from tidemark.streaming.runner import Schedule
 from tidemark.streaming.serving import BatchLookups, NewestFeatures
 from tidemark.streaming.training import LiveTrainingSet
 from tidemark.streaming.windows import (
@@ -80,7 +81,7 @@ def test_events_past_the_grace_period_are_diverted_once(feed, run, monkeypatch):
 def test_a_watermark_drops_late_events_and_ignores_broken_clocks(spark, feed, run):
     events = feed(ARRIVED_EVENTS)
     for times in ([1000, 29_999, 3 * 10**12], [65_000], [2000], [3000], [125_000]):
-        events.add(*[(0, time, 200_000, "a", 1.0, 1, time) for time in times])
+        events.add(*[(0, event_ms, 200_000, "a", 1.0, 1, event_ms) for event_ms in times])
     job = run(WatermarkedWindows, events.stream, delay_ms=0)
 
     assert_rows(job.read(), [("a", 0, 3, 3.0, 1, 29_999), ("a", 60_000, 1, 1.0, 1, 65_000)])
@@ -109,6 +110,18 @@ def test_wall_clock_windows_close_once_without_further_input(feed, run):
     assert_rows(windows.drop("window_start"), [("a", 2, 3.0, 3, 5), ("a", 1, 4.0, 2, 1)])
 
 
+def test_a_running_stream_closes_wall_clock_windows_while_idle(spark, feed, tmp_path):
+    events, job = feed(EVENTS), WallClockWindows(spark, str(tmp_path / "job"), window_ms=1000)
+    events.add(("a", 1.0, 1, 5))
+    deadline = time.monotonic() + 90
+
+    def closed(query):
+        return not job.read().isEmpty() or time.monotonic() > deadline
+
+    job.run(events.stream, Schedule(closed, interval_s=1, drain=False))
+    assert_rows(job.read().drop("window_start"), [("a", 1, 1.0, 1, 5)])
+
+
 def test_wall_clock_windows_account_for_every_event(spark, odd_dir):
     events = [row for row in stored_rows(odd_dir, "entity_events") if row["entity_id"] is not None]
     totals = streams.stream_wall_clock_windows(spark, odd_dir).collect()
@@ -171,10 +184,9 @@ def test_a_live_training_set_equals_a_rebuild(feed, run, monkeypatch):
         run(LiveTrainingSet, label_feed.stream, feature_feed.stream)
     label_feed.add(*labels[2::3])
 
-    def matched(entity, time, label):
-        known = [(t, amount, kind) for e, amount, kind, t in features if e == entity and time is not None and t <= time]
-        return entity, time, *max(known, default=(None, None, None))
+    def matched(entity, at, label):
+        known = [(t, amount, kind) for e, amount, kind, t in features if e == entity and at is not None and t <= at]
+        return entity, at, label, *max(known, default=(None, None, None))
 
-    rows = run(LiveTrainingSet, label_feed.stream, feature_feed.stream).read().where(F.col("label") == 1)
-    actual = rows.select("entity_id", "label_ts", "feature_timestamp", "total_amount", "event_type")
-    assert_rows(actual, [matched(*label) for label in labels])
+    rows = run(LiveTrainingSet, label_feed.stream, feature_feed.stream).read()
+    assert_rows(rows.select(*LABEL_COLUMNS, *RECENCY), [matched(*label) for label in labels])

@@ -53,9 +53,12 @@ def requested_ids(requests: DataFrame) -> DataFrame:
     return requests.select("*", F.posexplode("entity_ids").alias("pos", "entity_id")).drop("entity_ids")
 
 
-def look_up(asked: DataFrame, hashes: DataFrame) -> DataFrame:
-    """Add the served values to rows with an ``entity_id``, along with ``in_store`` and ``failed``."""
-    joined = lookup_join(asked, decode_store(hashes).drop("missing_fields"), ENTITY)
+def look_up(asked: DataFrame, hashes: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Add the served values to rows with an ``entity_id``, along with ``in_store`` and ``failed``.
+
+    ``like`` stands in for rows that are costly to compute when hot entities are looked for.
+    """
+    joined = lookup_join(asked, decode_store(hashes).drop("missing_fields"), ENTITY, like=like)
     in_store = F.col("unreadable").isNotNull()
     return joined.select(
         *asked.columns,
@@ -67,7 +70,7 @@ def look_up(asked: DataFrame, hashes: DataFrame) -> DataFrame:
 
 def answer_single_requests(requests: DataFrame, hashes: DataFrame) -> DataFrame:
     """One answer per request, also if it was logged twice. A failed one has null values."""
-    return look_up(requests.select("request_id", "entity_id"), hashes).drop("in_store").distinct()
+    return look_up(requests.select("request_id", "entity_id").distinct(), hashes, like=requests).drop("in_store")
 
 
 def answer_batch_requests(requests: DataFrame, hashes: DataFrame) -> DataFrame:

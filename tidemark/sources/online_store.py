@@ -69,7 +69,8 @@ class ServerOnlineStore:
     """An online store in a server with Redis's hash commands.
 
     ``connect`` is called once in every task. It returns a client that offers ``pipeline()`` and ``close()`` and
-    answers in text, such as ``redis.Redis(host, decode_responses=True)``.
+    answers in text, such as ``redis.Redis(host, decode_responses=True)``. The server knows no ``sequence``, so
+    of two batches the one that is written last always wins.
     """
 
     def __init__(self, connect: Callable[[], Any], keys_per_round_trip: int = 1000):

@@ -21,8 +21,8 @@ TABLE_SCHEMAS = {
     "lookup_timings": schemas.TIMINGS,
 }
 
-# A large backlog is taken in several batches, so that a failure repeats only one of them.
-_BYTES_PER_BATCH = 512 * 2**30
+# A large backlog is taken in batches that grow with the shuffle's width, so that a failure repeats only one.
+_BATCH_BYTES_PER_PARTITION = 256 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,7 +41,8 @@ def stream_folder(spark: SparkSession, path: str, schema: str, files_per_batch:
         # Spark streams a folder or a pattern but no single file, so the file's name is written as a pattern.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+    batch_bytes = _BATCH_BYTES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
     return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 

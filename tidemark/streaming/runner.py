@@ -1,7 +1,7 @@
 """Run a stream into a function that writes each of its batches."""
 
 import posixpath
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -29,6 +29,10 @@ class Schedule:
     interval_s: float = 10
     drain: bool = True
 
+    def __post_init__(self) -> None:
+        if self.until is None and not self.drain:
+            raise ValueError("a schedule must follow its source, drain it, or both")
+
 
 DRAIN = Schedule()
 ONE_BATCH = Schedule(until=lambda query: query.lastProgress is not None, interval_s=10**9, drain=False)
@@ -36,8 +40,8 @@ ONE_BATCH = Schedule(until=lambda query: query.lastProgress is not None, interva
 
 def run_stream(
     stream: DataFrame, write: BatchWriter, checkpoint: str, schedule: Schedule = DRAIN, output_mode: str = "append"
-) -> None:
-    """Hand every non-empty batch to ``write``, cached so that it is computed once, and return when stopped."""
+) -> StreamingQuery:
+    """Hand every non-empty batch to ``write``, cached so that it is computed once. Returns the stopped query."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # The query id belongs to the checkpoint, so batches of a new checkpoint never pass for replays.
@@ -54,20 +58,21 @@ def run_stream(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     if schedule.until is not None:
         interval = f"{round(schedule.interval_s * 1000)} milliseconds"
-        _run_until(writer.trigger(processingTime=interval).start(), schedule.until)
+        query = _run_until(writer.trigger(processingTime=interval).start(), schedule.until)
     if schedule.drain:
-        _run_until(writer.trigger(availableNow=True).start(), lambda query: False)
+        query = _run_until(writer.trigger(availableNow=True).start(), lambda running: False)
+    return query
 
 
 def with_heartbeat(stream: DataFrame) -> DataFrame:
-    """Add a row of nulls every second, so that batches keep coming, and time passes, while the source is idle."""
-    beats = stream.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+    """Add a row of nulls at every trigger, so that batches keep coming, and time passes, while the source is idle."""
+    beats = stream.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
     return stream.unionByName(beats.select(), allowMissingColumns=True)
 
 
 @contextmanager
 def state_on_disk(spark: SparkSession, count_rows: bool = False) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB and not on the heap. The session's own settings win.
+    """Streams started in this block keep their state in RocksDB and not on the heap.
 
     ``count_rows`` makes them report the size of their state, which costs a further read for every write.
     """
@@ -76,14 +81,12 @@ def state_on_disk(spark: SparkSession, count_rows: bool = False) -> Iterator[Non
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": True,
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": count_rows,
     }
-    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    _configure(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        _configure(spark, previous)
 
 
 class StreamJob:
@@ -98,7 +101,15 @@ class StreamJob:
         return posixpath.join(self._folder, name)
 
 
-def _run_until(query: StreamingQuery, until: Callable[[StreamingQuery], bool]) -> None:
+def _configure(spark: SparkSession, settings: Mapping[str, str | bool | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+def _run_until(query: StreamingQuery, until: Callable[[StreamingQuery], bool]) -> StreamingQuery:
     def wait_for(condition: Callable[[], bool]) -> None:
         while not query.awaitTermination(_POLL_SECONDS) and not condition():
             pass
@@ -113,3 +124,4 @@ def _run_until(query: StreamingQuery, until: Callable[[StreamingQuery], bool]) -
         wait_for(lambda: not query.status["isTriggerActive"] or last_batch() != finished)
     finally:
         query.stop()
+    return query
