@@ -58,11 +58,27 @@ def table(spark: SparkSession) -> Callable[[str, Iterable[tuple]], DataFrame]:
 
 
 @pytest.fixture
-def tiny_tasks(spark: SparkSession) -> Iterator[None]:
-    """Makes a few dozen rows too many for one task, so that small inputs take the paths meant for hot keys."""
-    spark.conf.set(TASK_ROWS_SETTING, "20")
-    yield
-    spark.conf.unset(TASK_ROWS_SETTING)
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Changes a session setting for one test."""
+    previous = {}
+
+    def change(name: str, value: str) -> None:
+        previous.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in previous.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def tiny_tasks(configure: Callable[[str, str], None]) -> None:
+    """Makes a few dozen rows too many for a task or a broadcast, so that small inputs take the paths of huge ones."""
+    configure(TASK_ROWS_SETTING, "20")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 @pytest.fixture(params=["whole", "split"])
@@ -73,12 +89,7 @@ def either_path(request: pytest.FixtureRequest) -> None:
 
 
 @pytest.fixture
-def wide_shuffle(spark: SparkSession, tiny_tasks: None) -> Iterator[None]:
-    """Many partitions, and nothing that would rearrange them or spare a join its shuffle."""
-    settings = {"shuffle.partitions": "32", "adaptive.enabled": "false", "autoBroadcastJoinThreshold": "-1"}
-    previous = {name: spark.conf.get(f"spark.sql.{name}") for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(f"spark.sql.{name}", value)
-    yield
-    for name, value in previous.items():
-        spark.conf.set(f"spark.sql.{name}", value)
+def wide_shuffle(configure: Callable[[str, str], None], tiny_tasks: None) -> None:
+    """Many partitions, which Spark does not merge."""
+    configure("spark.sql.shuffle.partitions", "32")
+    configure("spark.sql.adaptive.enabled", "false")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.rows import assert_rows
 from tidemark.operators.narrowing import narrowed
 from tidemark.operators.ordered import following, group_sum, running_max, running_sum, with_running
-from tidemark.operators.skew import SLICE, lookup_join, plan_cuts
+from tidemark.operators.skew import SLICE, TASK_ROWS_SETTING, lookup_join, plan_cuts
 
 ROWS = 120_000
 
@@ -35,6 +35,13 @@ def test_no_task_gets_a_hot_keys_lookups(spark, wide_shuffle):
     assert joined.where("value IS DISTINCT FROM key").isEmpty()
 
 
+def test_a_table_that_spark_broadcasts_is_not_salted(spark, configure, capsys):
+    configure(TASK_ROWS_SETTING, "20")
+    lookup_join(skewed(spark, "id"), spark.range(-1, 9).toDF("key"), ["key"]).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
 def test_slices_follow_the_order(spark, wide_shuffle):
     rows = skewed(spark, "id")
     sliced = plan_cuts(rows, ["key"], "position").with_slice(rows, hot_only=True)
@@ -43,9 +50,8 @@ def test_slices_follow_the_order(spark, wide_shuffle):
     assert all(earlier[2] < later[1] for earlier, later in zip(bounds, bounds[1:]))
 
 
-def test_thousands_of_cuts_keep_the_plan_small(spark, wide_shuffle, capsys):
-    spark.conf.set("spark.sql.shuffle.partitions", "10000")
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
+def test_thousands_of_cuts_keep_the_plan_small(spark, tiny_tasks, configure, capsys):
+    configure("spark.sql.shuffle.partitions", "10000")
     rows, columns = skewed(spark, "id"), {"rank": running_sum(F.lit(1))}
     assert plan_cuts(rows, ["key"], "position").most_per_key > 4000
     with_running(rows, ["key"], "position", columns, keep=F.col("position") > 5).where("rank > 5").explain()

@@ -19,6 +19,7 @@ from tidemark.sources.history import History
 from tidemark.sources.online_store import FileOnlineStore
 from tidemark.sources.quarantine import Quarantine
 from tidemark.streaming.fanout import fan_out
+from tidemark.streaming.ingest import Ingest
 from tidemark.streaming.runner import ONE_BATCH, Schedule
 
 RENAMED = payload("a", 9.0, 1, 0).replace("amount", "amt")
@@ -91,6 +92,15 @@ def test_a_restart_keeps_open_windows_and_written_files(spark, topic, outputs, s
     assert written < data_files(tmp_path / "history")
 
 
+def test_a_restart_does_not_deliver_a_completed_flush_again(spark, topic, state):
+    delivered = []
+    for _ in range(2):
+        job = Ingest(spark, state, [lambda rows, write_id: delivered.append(rows.count())], quarantine_of(spark, state))
+        job.run(topic.stream)
+        job.flush()
+    assert delivered == [3]
+
+
 @pytest.mark.parametrize("deliveries", [0, 1, 2])
 def test_a_failure_between_outputs_loses_and_repeats_nothing(spark, topic, outputs, state, monkeypatch, deliveries):
     monkeypatch.setattr(History, "append", failing_once(History.append, after=deliveries))

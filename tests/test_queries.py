@@ -8,7 +8,7 @@ import pytest
 from tests.comparison import assert_same_rows, duckdb_over
 from tests.rows import arrow_table
 from tidemark.plans.catalog import QUERIES
-from tidemark.sources.tables import TABLE_SCHEMAS
+from tidemark.sources.tables import BATCH_BYTES_SETTING, TABLE_SCHEMAS
 
 
 def statement_of(name: str) -> str | None:
@@ -39,7 +39,8 @@ def test_on_sample_tables(spark, small_dir, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_tables_with_hot_keys_split(spark, odd_dir, tiny_tasks, name):
+def test_on_odd_tables_with_hot_keys_split_and_one_file_per_batch(spark, odd_dir, tiny_tasks, configure, name):
+    configure(BATCH_BYTES_SETTING, "1")
     assert compare(spark, name, odd_dir) > 0
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import DAY_MS, HOUR_MS, SECOND_MS
+from tidemark.operators.sketches import MAX_SKETCHES
 from tidemark.operators.skew import lookup_join
 from tidemark.schemas import ENTITY
 from tidemark.sources.scratch import materialize
@@ -45,7 +46,8 @@ class Baseline:
 def learn_baseline(history: DataFrame) -> Baseline:
     """Learn each entity's usual amounts and event types, in two passes over the history."""
     rows = history.withColumn("size", _log_size())
-    usual = rows.agg(*[F.percentile_approx(name, [_TAIL, 1 - _TAIL], 2000) for name in ("size", "event_type")]).first()
+    ranges = [F.percentile_approx(name, [_TAIL, 1 - _TAIL], 2000) for name in ("size", "event_type")]
+    usual = rows.coalesce(MAX_SKETCHES).agg(*ranges).first()
     (smallest, largest), (lowest_type, highest_type) = (bounds or (None, None) for bounds in usual)
     trusted = F.when(F.col("size").between(F.lit(smallest), F.lit(largest)), F.col("size"))
     entities = materialize(

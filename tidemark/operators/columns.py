@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, but through a generator, so that later filters cannot copy the costly expressions."""
+    """Like ``withColumns``, but through a generator, which the optimizer does not look into.
+
+    It can then neither copy a costly expression into later filters nor move it into an interpreted aggregate.
+    """
     computed = F.struct(*[column.alias(name) for name, column in columns.items()])
     return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(computed)))

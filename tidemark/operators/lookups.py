@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashes import decode_hash, encode_hash, entity_of, is_feature_key, missing_fields, store_key
+from tidemark.operators.columns import computed_once
 from tidemark.operators.skew import lookup_join
 from tidemark.schemas import ENTITY, FEATURE_COLUMNS, FEATURE_VALUES
 
@@ -79,8 +80,8 @@ def answer_batch_requests(requests: DataFrame, hashes: DataFrame) -> DataFrame:
     record = F.when(F.col("pos").isNotNull(), F.struct("pos", F.struct(*FEATURE_COLUMNS).alias("features")))
     # What is collected here is as long as the list that the request's own row held.
     answers = (
-        look_up(asked, hashes)
+        computed_once(look_up(asked, hashes), {"record": record})
         .groupBy("request_id")
-        .agg(F.sort_array(F.collect_list(record)).alias("records"), F.bool_or("failed").alias("failed"))
+        .agg(F.sort_array(F.collect_list("record")).alias("records"), F.bool_or("failed").alias("failed"))
     )
     return answers.select("request_id", F.when(~F.col("failed"), F.col("records.features")).alias("features"), "failed")

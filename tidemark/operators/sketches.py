@@ -10,7 +10,7 @@ from tidemark.functions.times import utc_date
 # 2**14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 # One task merges all sketches of a whole table, so a scan with more tasks than this shares them.
-_MAX_SKETCHES = 16_384
+MAX_SKETCHES = 16_384
 
 
 def active_entities(history: DataFrame, trailing_days: int = 7) -> DataFrame:
@@ -36,7 +36,7 @@ def percentile_table(rows: DataFrame, value: str, rank_error: float = 0.00025) -
     """For each ``pct`` from 1 to 99, an observed value whose rank is off by at most that share of the rows."""
     shares = [percent / 100 for percent in range(1, 100)]
     return (
-        rows.coalesce(_MAX_SKETCHES)
+        rows.coalesce(MAX_SKETCHES)
         .agg(F.percentile_approx(value, shares, math.ceil(1 / rank_error)).alias("values"))
         .select(F.posexplode("values").alias("place", value))
         .select((F.col("place") + 1).alias("pct"), value)
@@ -55,7 +55,7 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     )
     return (
         rows.dropna(subset=[column])
-        .coalesce(_MAX_SKETCHES)
+        .coalesce(MAX_SKETCHES)
         .agg(F.count("*").alias("total"), top.alias("top"))
         .select("total", F.inline("top"))
         .where(F.col("count") >= threshold * F.col("total"))

@@ -39,11 +39,11 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows to a table that has one row per key, salting the keys that are hot among ``rows``.
 
-    Only the table rows of hot keys are replicated. Whether the table is small enough to broadcast is left to
-    Spark. The salt is the number of the input partition, which a task keeps when it is run again. ``like`` gives
-    cheaper rows with a similar spread of keys, among which the hot ones are looked for instead.
+    A table within Spark's own broadcast limit needs no salt. Of a larger one, only the rows of hot keys are
+    replicated. The salt is the number of the input partition, which a task keeps when it is run again. ``like``
+    gives cheaper rows with a similar spread of keys, among which the hot ones are looked for instead.
     """
-    found = _find_hot_keys(rows if like is None else like, keys, F.lit(0))
+    found = None if _within_broadcast_limit(table) else _find_hot_keys(rows if like is None else like, keys, F.lit(0))
     if found is None:
         return rows.join(table, list(keys), how)
     hot_keys = rows.sparkSession.createDataFrame(found.select([_KEY, "_slices"]))
@@ -113,6 +113,12 @@ def plan_cuts(rows: DataFrame, keys: Sequence[str], order_by: str) -> Cuts | Non
     return Cuts(keys, order_by, hot_keys, positions.scalar(), max(cuts.value_lengths().to_pylist()))
 
 
+def _within_broadcast_limit(table: DataFrame) -> bool:
+    """The size check by which Spark picks a broadcast join. PySpark has no accessor for either figure."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column) -> pa.Table | None:
     """Each hot key's hash, the number of slices that it fills and the positions between them; None without any."""
     spark = rows.sparkSession

@@ -21,7 +21,8 @@ TABLE_SCHEMAS = {
     "lookup_timings": schemas.TIMINGS,
 }
 
-# A large backlog is taken in batches that grow with the shuffle's width, so that a failure repeats only one.
+# A large backlog is taken in batches, so that a failure repeats only one. By default they grow with the shuffle.
+BATCH_BYTES_SETTING = "spark.tidemark.batchBytes"
 _BATCH_BYTES_PER_PARTITION = 256 * 2**20
 
 
@@ -41,7 +42,8 @@ def stream_folder(spark: SparkSession, path: str, schema: str, files_per_batch:
         # Spark streams a folder or a pattern but no single file, so the file's name is written as a pattern.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
-    batch_bytes = _BATCH_BYTES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(partitions * _BATCH_BYTES_PER_PARTITION))
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
     return spark.readStream.schema(schema).options(**limit).parquet(path)
 

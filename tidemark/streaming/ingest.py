@@ -66,8 +66,11 @@ class Ingest(StreamJob):
 
     def flush(self) -> None:
         """Close all open windows, as at the end of the input."""
-        if self._windows.last_write_id() is not None and not self._finish_flush():
-            self._close(self._windows.read_unmerged(), F.lit(True), _FLUSH + uuid.uuid4().hex)
+        self._finish_flush()
+        parts = self._windows.read_unmerged()
+        if not parts.isEmpty():
+            self._close(parts, F.lit(True), _FLUSH + uuid.uuid4().hex)
+            self._finish_flush()
 
     def _take_batch(self, judged: DataFrame, write_id: str) -> None:
         messages, rejected, reached_ms = (
@@ -90,23 +93,23 @@ class Ingest(StreamJob):
         kept = self._windows.read_unmerged()
         if messages or self._windows.has_write(write_id) or not kept.where(ended & ~F.col("closed")).isEmpty():
             self._close(kept.unionByName(parts), ended, write_id)
+            self._deliver(write_id)
 
     def _close(self, parts: DataFrame, ended: Column, write_id: str) -> None:
         """Record which windows close before any output sees them, so that a replay delivers the same rows."""
         self._windows.replace(_merge_open(parts).withColumn("closed", ended), write_id)
-        self._deliver(write_id)
 
     def _deliver(self, write_id: str) -> None:
         closed = self._windows.read_unmerged().where("closed")
         if not closed.isEmpty():
             self._output(closed.select(*FEATURE_COLUMNS, F.col("window_start").alias("write_seq")), write_id)
 
-    def _finish_flush(self) -> bool:
-        """If a flush was the last thing done, make sure that every output got its rows."""
+    def _finish_flush(self) -> None:
+        """If a flush is on record, deliver its rows and then empty the table, which marks it as complete."""
         write_id = self._windows.last_write_id() or ""
         if write_id.startswith(_FLUSH):
             self._deliver(write_id)
-        return write_id.startswith(_FLUSH)
+            self._windows.replace(self._windows.read_unmerged().limit(0))
 
 
 def on_wall_clock(messages: DataFrame) -> DataFrame:
