@@ -83,6 +83,7 @@ def test_topic_addresses():
     assert topic_at("/data/topic") == FolderTopic("/data/topic")
     assert topic_at("kafka://one:9092,two:9092/clicks") == KafkaTopic("one:9092,two:9092", "clicks")
     assert topic_at("kafka://one:9092") == KafkaTopic("one:9092", "events")
+    assert topic_at("kafka://one:9092/events?maxOffsetsPerTrigger=9").options == {"maxOffsetsPerTrigger": "9"}
 
 
 def test_broker_records_become_messages(table):

@@ -3,8 +3,10 @@ import random
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from tests.rows import assert_rows, data_files
+from tests.rows import arrow_table, assert_rows, data_files
 from tidemark.jobs import training as jobs
 from tidemark.operators.asof import asof_join
 from tidemark.operators.training import closed_window_totals, training_rows
@@ -13,6 +15,9 @@ from tidemark.reports.leakage import leakage_audit
 from tidemark.schemas import EVENTS, FEATURES, LABELS, TRAINING_ROWS
 from tidemark.sources.history import History
 
+ENTITIES = st.sampled_from([None, "", "a", "A"])
+TIMES = st.sampled_from([None, -(2**63), -1, 0, 1, 2**63 - 1])
+
 
 def test_window_features_are_independent_and_count_repeats(table):
     events = [("u", 10.0, 3, 1000), ("u", 5.5, 1, 29_999), ("u", 2.0, 2, 30_000), (None, 1.0, 1, 0)]
@@ -58,6 +63,20 @@ def test_asof_join_equals_pandas(spark, either_path):
     pd.testing.assert_frame_equal(actual.orderBy("asked").toPandas(), expected)
 
 
+@settings(max_examples=25, deadline=None, derandomize=True)
+@given(
+    labels=st.lists(st.tuples(ENTITIES, TIMES, st.none() | st.integers(0, 1))),
+    history=st.lists(st.tuples(ENTITIES, st.floats(allow_nan=False), st.integers(0, 1), TIMES)),
+)
+def test_every_label_comes_out_once_with_the_newest_row_not_after_it(spark, labels, history):
+    def matched(entity, at, label):
+        rows = [row for row in history if None not in (entity, at, row[3]) and row[0] == entity and row[3] <= at]
+        return entity, at, label, *max(rows, key=lambda row: (row[3], row), default=[None] * 4)[1:]
+
+    inputs = (spark.createDataFrame(arrow_table(*table)) for table in ((LABELS, labels), (FEATURES, history)))
+    assert_rows(training_rows(*inputs), [matched(*label) for label in labels])
+
+
 def test_ties_go_to_the_largest_amount_and_then_type(table):
     history = table(FEATURES, [("a", 1.0, 9, 5), ("a", 2.0, 1, 5), ("a", 2.0, 2, 5), ("a", 8.0, 8, None)])
     labels = table(LABELS, [("a", 5, None), ("a", 4, 1)])

@@ -135,6 +135,18 @@ def test_member_types_agree_with_pythons_parser(payloads, mutants):
     assert_rows(sent_members(payloads(mutants)).select("payload", "member_name", "json_type"), expected)
 
 
+def test_numbers_of_any_length_decode_to_the_nearest_double(payloads):
+    draw = random.Random(13)
+
+    def digits() -> int:
+        return draw.randrange(10 ** draw.randint(1, 25))
+
+    numbers = ["1e999", "-0.0", "9007199254740993", "0." + "0" * 37 + "1"]
+    numbers += [f"{digits()}{draw.choice(['', f'.{digits()}'])}{draw.choice(['', '', 'e-7'])}" for _ in range(3000)]
+    texts = [space + VALID.replace("12.5", number) for number in numbers for space in ("", " ")]
+    assert_rows(valid_events(payloads(texts)).select("amount"), [(float(number),) for number in numbers] * 2)
+
+
 def test_members_are_found_among_many_others(payloads):
     crowded = json.dumps({f"{name}{number}": number for name in IDS for number in range(9)} | json.loads(VALID))
     assert_rows(valid_events(payloads([crowded])), [("u-1", 12.5, 2, 1000)])

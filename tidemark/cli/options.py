@@ -6,7 +6,7 @@ from tidemark.plans.catalog import QUERIES
 
 OPTIONS = {
     # Inputs
-    "topic": {"help": "a folder of messages, or kafka://HOST:PORT/NAME"},
+    "topic": {"help": "a folder of messages, or kafka://HOST:PORT/NAME[?OPTION=VALUE&...]"},
     "events": {"help": "Parquet table of typed events"},
     "updates": {"help": "Parquet table of new feature rows"},
     "labels": {"help": "Parquet table of labels"},

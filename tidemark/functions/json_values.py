@@ -1,4 +1,7 @@
-"""Strict reading of JSON values held as ``VARIANT``: a value of another type gives null and is never coerced."""
+"""Strict reading of JSON values held as ``VARIANT``: a value of another type gives null and is never coerced.
+
+Numbers are cast from their JSON text where possible, which is faster than casting the variant itself.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,18 +37,18 @@ def as_string(value: Column) -> Column:
 
 def as_int32(value: Column) -> Column:
     """A number that is written without fraction or exponent and fits 32 bits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+    return _as_int64(value).try_cast("int")
 
 
 def as_double(value: Column) -> Column:
     """The double nearest to any JSON number."""
-    return F.when(_is_number(value), value.try_cast("double"))
+    return F.when(_is_number(value), F.coalesce(F.to_json(value).try_cast("double"), value.try_cast("double")))
 
 
 def as_epoch_ms(value: Column) -> Column:
     """A number that, as epoch milliseconds, lies in the years 1 to 9999, with any fraction cut toward zero."""
-    whole = value.try_cast("bigint")
-    return F.when((as_double(value) >= EARLIEST_MS) & (whole <= LATEST_MS), whole)
+    whole = F.coalesce(_as_int64(value), F.when(as_double(value) >= EARLIEST_MS, value.try_cast("bigint")))
+    return F.when(whole.between(EARLIEST_MS, LATEST_MS), whole)
 
 
 def json_type(value: Column) -> Column:
@@ -64,5 +67,9 @@ def json_string(text: Column) -> Column:
     return F.substr(listed, F.lit(2), F.length(listed) - 2)
 
 
+def _as_int64(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value).try_cast("bigint"))
+
+
 def _is_number(value: Column) -> Column:
     return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")

@@ -77,7 +77,7 @@ def serving_skew(requests: DataFrame, updates: DataFrame) -> DataFrame:
         F.struct("feature_timestamp", "total_amount").alias("training"),
     )
     candidates = _as_served(updates).unionByName(for_training, allowMissingColumns=True)
-    answers = attach_known(requests.distinct(), "request_ms", candidates).select(
+    answers = attach_known(requests, "request_ms", candidates).select(
         "request_id",
         F.col("served.total_amount").alias("served_amount"),
         F.col("served.feature_timestamp").alias("served_timestamp"),
@@ -85,7 +85,7 @@ def serving_skew(requests: DataFrame, updates: DataFrame) -> DataFrame:
         F.col("training.feature_timestamp").alias("training_timestamp"),
     )
     agree = F.equal_null("served_amount", "training_amount") & F.equal_null("served_timestamp", "training_timestamp")
-    return answers.withColumn("skewed", ~agree)
+    return answers.distinct().withColumn("skewed", ~agree)
 
 
 def served_age_by_hour(requests: DataFrame, updates: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,8 +68,9 @@ class KafkaTopic:
         records.write.format("kafka").options(**self._options(topic=self.name)).save()
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """All messages, from the earliest offset on."""
-        options = self._options(subscribe=self.name, startingOffsets="earliest")
+        """All messages, from the earliest offset on. A hot topic partition is read by several tasks."""
+        tasks = spark.conf.get("spark.sql.shuffle.partitions")
+        options = self._options(subscribe=self.name, startingOffsets="earliest", minPartitions=tasks)
         return messages_from_records(spark.readStream.format("kafka").options(**options).load())
 
     def _options(self, **own: str) -> dict[str, str]:
@@ -76,11 +78,11 @@ class KafkaTopic:
 
 
 def topic_at(address: str) -> Topic:
-    """The topic in a folder, or at ``kafka://HOST:PORT[,HOST:PORT...][/NAME]``."""
+    """The topic in a folder, or at ``kafka://HOST:PORT[,HOST:PORT...][/NAME][?OPTION=VALUE&...]``."""
     if not address.startswith("kafka://"):
         return FolderTopic(address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    return KafkaTopic(servers, name or KafkaTopic.name)
+    url = urlsplit(address)
+    return KafkaTopic(url.netloc, url.path.strip("/") or KafkaTopic.name, dict(parse_qsl(url.query)))
 
 
 def messages_from_records(records: DataFrame) -> DataFrame:
