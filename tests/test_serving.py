@@ -115,4 +115,5 @@ def test_a_large_store_merges_only_the_hashes_asked_for(spark, table, tmp_path,
 
 def test_store_addresses(spark, tmp_path):
     assert isinstance(store_at(spark, str(tmp_path)), FileOnlineStore)
+    # The host is made up for the test and never contacted.
     assert isinstance(store_at(spark, "redis://cache:6379"), ServerOnlineStore)

@@ -80,6 +80,7 @@ def test_published_messages_never_share_an_offset(spark, table, tmp_path):
 
 
 def test_topic_addresses():
+    # The hosts are made up for the test and never contacted.
     assert topic_at("/data/topic") == FolderTopic("/data/topic")
     assert topic_at("kafka://one:9092,two:9092/clicks") == KafkaTopic("one:9092,two:9092", "clicks")
     assert topic_at("kafka://one:9092") == KafkaTopic("one:9092", "events")

@@ -2,6 +2,7 @@
 
 In each pass every node joins the neighbour with the lowest hash, and the links are rewritten between the joined
 nodes. The graph shrinks by a constant factor per pass whatever its shape, so long chains cost no more than stars.
+The passes go on until a count shows that no more than ``spark.tidemark.taskRows`` links are left.
 """
 
 from collections.abc import Iterator
@@ -50,7 +51,7 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _join_remainder(links: DataFrame) -> DataFrame:
-    """Union-find over the links that are left once they fit one task, which saves a tail of tiny passes."""
+    """Union-find over that bounded remainder of contracted links, which saves a dozen tiny passes."""
 
     def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent = {}
