@@ -7,8 +7,10 @@ from tests.rows import assert_rows
 from tidemark.cli import main
 from tidemark.cli.commands import COMMANDS
 from tidemark.cli.options import OPTIONS
+from tidemark.operators.lookups import decode_store
 from tidemark.plans.catalog import QUERIES
 from tidemark.schemas import EVENTS
+from tidemark.sources.online_store import FileOnlineStore
 
 
 @pytest.fixture
@@ -37,31 +39,53 @@ def test_from_events_to_answers_and_a_training_set(spark, table, tmp_path, tidem
     assert_rows(spark.read.parquet(str(tmp_path / "training")), [("a", 20, 1, 3.5, 3, 20)])
 
 
-def test_batch_commands_give_what_the_queries_give(spark, small_dir, tmp_path, tidemark):
-    def assert_wrote(folder, query):
-        expected = QUERIES[query](spark, small_dir).drop("changed", "carried").toArrow()
-        assert_same_rows(spark.read.parquet(str(tmp_path / folder)).select(*expected.column_names).toArrow(), expected)
+@pytest.fixture
+def assert_gives(spark, small_dir, tmp_path):
+    """Compares rows, or those in a folder, with a ready-made query's, apart from the columns that only it adds."""
+
+    def compare(rows, query):
+        rows = spark.read.parquet(str(tmp_path / rows)) if isinstance(rows, str) else rows
+        expected = QUERIES[query](spark, small_dir).drop("changed", "carried", "feature_date").toArrow()
+        assert_same_rows(rows.select(*expected.column_names).toArrow(), expected)
+
+    return compare
+
+
+def test_store_commands_give_what_the_queries_give(spark, tmp_path, tidemark, assert_gives):
+    tidemark("land --updates @feature_updates --history ./history --store ./streamed --state ./state")
+    assert_gives("history/features", "sink_history_stream")
+    tidemark("update-store --updates @feature_updates --store ./batched")
+    tidemark("update-store --updates @feature_updates --store ./batched")
+    tidemark("compact-store --store ./batched")
+    for name in ("streamed", "batched"):
+        assert_gives(decode_store(FileOnlineStore(spark, str(tmp_path / name)).read()), "sink_latest_upsert")
+    assert "|true" in tidemark("answer-stream --requests @batch_requests --store ./batched --state ./lookups")
+
 
+def test_batch_commands_give_what_the_queries_give(small_dir, tidemark, assert_gives):
     tidemark("append --updates @feature_history --history ./history")
     tidemark("compact --history ./history")
-    tidemark("export --labels @entity_labels --history ./history --output ./training")
+    tidemark("export --labels @entity_labels --history ./history --output ./training --time-ordered")
     tidemark("refresh --training-set ./training --updates @feature_updates")
-    assert_wrote("training", "training_set_refresh")
+    assert_gives("training", "training_set_refresh")
     tidemark("audit --labels @entity_labels --history ./history --output ./audit")
-    assert_wrote("audit", "leakage_audit_job")
+    assert_gives("audit", "leakage_audit_job")
     tidemark("snapshots --history ./history --output ./snapshots --first-day 2025-03-01 --last-day 2025-03-28")
-    assert_wrote("snapshots", "daily_feature_snapshots")
+    assert_gives("snapshots", "daily_feature_snapshots")
     tidemark("rebuild-store --history ./history --store ./store")
     tidemark("repair-store --history ./history --store ./store")
     tidemark("answer --requests @batch_requests --store ./store --output ./answers")
-    assert_wrote("answers", "collect_in_request_order")
+    assert_gives("answers", "collect_in_request_order")
     tidemark("latency --timings @lookup_timings --output ./latency")
-    assert_wrote("latency", "latency_report_job")
+    assert_gives("latency", "latency_report_job")
     tidemark(f"query --name reject_counts --data {small_dir} --output ./counts")
-    assert_wrote("counts", "reject_counts")
+    assert_gives("counts", "reject_counts")
     tidemark("append --updates @feature_history --history ./expired")
     tidemark("expire --history ./expired --cutoff 2025-03-15")
-    assert_wrote("expired/features", "history_retention")
+    assert_gives("expired/features", "history_retention")
+    tidemark("append --updates @feature_history --history ./filled")
+    tidemark("backfill --events @entity_events --history ./filled --first-day 2025-03-22 --last-day 2025-03-28")
+    assert_gives("filled/features", "history_backfill")
 
 
 @pytest.mark.parametrize(

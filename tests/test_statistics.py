@@ -20,7 +20,7 @@ def test_percentiles_are_nearest_ranks(table):
     assert_rows(levels, [(1, 1, 1, 1, 1), (10, 1, 5, 10, 10), (100, 7, 50, 99, 100), (2000, 140, 1000, 1980, 2000)])
 
 
-@pytest.mark.parametrize("max_wanted_bins", [1, 1000])
+@pytest.mark.parametrize("max_wanted_bins", [1, 5, 1000])
 def test_percentiles_of_huge_groups_equal_brute_force(table, tiny_tasks, monkeypatch, max_wanted_bins):
     monkeypatch.setattr(percentiles, "_MAX_WANTED_BINS", max_wanted_bins)
     draw = random.Random(8)

@@ -77,6 +77,16 @@ def test_every_label_comes_out_once_with_the_newest_row_not_after_it(spark, labe
     assert_rows(training_rows(*inputs), [matched(*label) for label in labels])
 
 
+@pytest.mark.parametrize("time", ["timestamp_millis({})", "date_from_unix_date(int({}))", "lpad({}, 5, '0')"])
+def test_a_hot_key_is_split_whatever_the_time_type_and_width(spark, tiny_tasks, time):
+    numbers = spark.range(0, 300, 1, 3)
+    labels = numbers.selectExpr("1 AS entity_id", "id", f"{time.format('2 * id + 1')} AS label_ts")
+    values = [f"id AS value_{number}" for number in range(120)]
+    features = numbers.selectExpr("1L AS entity_id", f"{time.format('2 * id')} AS feature_timestamp", *values)
+    matched = asof_join(labels, features).drop("entity_id", "label_ts", "feature_timestamp")
+    assert_rows(matched, [(number,) * 121 for number in range(300)])
+
+
 def test_ties_go_to_the_largest_amount_and_then_type(table):
     history = table(FEATURES, [("a", 1.0, 9, 5), ("a", 2.0, 1, 5), ("a", 2.0, 2, 5), ("a", 8.0, 8, None)])
     labels = table(LABELS, [("a", 5, None), ("a", 4, 1)])

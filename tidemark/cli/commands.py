@@ -18,7 +18,7 @@ from tidemark.plans.catalog import QUERIES
 from tidemark.reports.latency import mode_comparison
 from tidemark.reports.leakage import leakage_audit
 from tidemark.sources.history import History
-from tidemark.sources.online_store import store_at
+from tidemark.sources.online_store import FileOnlineStore, store_at
 from tidemark.sources.tables import stream_folder
 from tidemark.sources.topics import topic_at
 from tidemark.streaming.fanout import fan_out
@@ -122,12 +122,14 @@ def snapshots(spark: SparkSession, history: str, output: str, first_day: date, l
     history_jobs.export_snapshots(History(spark, history).read(), first_day, last_day, output)
 
 
-def export(spark: SparkSession, history: str, output: str, labels: str | None = None) -> None:
+def export(
+    spark: SparkSession, history: str, output: str, labels: str | None = None, time_ordered: bool = False
+) -> None:
     """Export a point-in-time training set. Without labels, each entity gets one in the middle of its history."""
     if labels is None:
-        training_jobs.export_midpoint_training_set(spark, history, output)
+        training_jobs.export_midpoint_training_set(spark, history, output, time_ordered)
     else:
-        training_jobs.export_training_set(spark.read.parquet(labels), history, output)
+        training_jobs.export_training_set(spark.read.parquet(labels), history, output, time_ordered)
 
 
 def refresh(spark: SparkSession, training_set: str, updates: str) -> None:
@@ -163,6 +165,11 @@ def repair_store(spark: SparkSession, history: str, store: str) -> None:
     _deliver(serving_jobs.repair_store(History(spark, history).read(), store_at(spark, store)))
 
 
+def compact_store(spark: SparkSession, store: str) -> None:
+    """Merge the writes of an online store in files, so that lookups need not."""
+    FileOnlineStore(spark, store).compact()
+
+
 def keep_newest(
     spark: SparkSession, updates: str, state: str, history: str | None = None, follow: bool = False
 ) -> None:
@@ -220,7 +227,7 @@ COMMANDS = (
     *(publish, ingest, land, event_windows, count_rejects),
     *(append, backfill, compact, expire, snapshots),
     *(export, refresh, join_streams, audit),
-    *(update_store, rebuild_store, repair_store, keep_newest, get, answer, answer_stream),
+    *(update_store, rebuild_store, repair_store, compact_store, keep_newest, get, answer, answer_stream),
     *(latency, watch_latency, queries, query),
 )
 

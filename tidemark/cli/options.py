@@ -33,6 +33,7 @@ OPTIONS = {
     # Behaviour
     "follow": {"action": "store_true", "help": "keep running until SIGINT or SIGTERM, not just until caught up"},
     "wall_clock": {"action": "store_true", "help": "cut windows by processing time instead of stored arrival time"},
+    "time_ordered": {"action": "store_true", "help": "order the rows by label time across all files"},
     "policy": {
         "choices": ["correct", "resend-free", "divert", "drop"],
         "help": "late events correct their window (resend-free: unless seen before), go to a side table or are dropped",

@@ -28,23 +28,25 @@ class MidpointExport:
     rows_written: int
 
 
-def export_training_set(labels: DataFrame, history_root: str, output: str) -> int:
+def export_training_set(labels: DataFrame, history_root: str, output: str, time_ordered: bool = False) -> int:
     """Join labels to a dated history and write the result. Returns the number of rows written.
 
     The days after the last label are not read, and if the labels are few, only their entities' rows are shuffled.
     """
     last_label_ms = labels.agg(F.max("label_ts")).first()[0] or 0
     history = History(labels.sparkSession, history_root).read(end_ms=last_label_ms + 1)
-    return write_training_set(training_rows(labels, narrowed(history, labels, ENTITY)), output)
+    return write_training_set(training_rows(labels, narrowed(history, labels, ENTITY)), output, time_ordered)
 
 
-def export_midpoint_training_set(spark: SparkSession, history_root: str, output: str) -> MidpointExport:
+def export_midpoint_training_set(
+    spark: SparkSession, history_root: str, output: str, time_ordered: bool = False
+) -> MidpointExport:
     """Label every entity of a dated history in the middle of its time range, and write that training set."""
     history = History(spark, history_root).read()
     ranges = materialize(time_ranges(history), "ranges")
     history_rows, entities = ranges.agg(F.coalesce(F.sum("feature_rows"), F.lit(0)), F.count("*")).first()
     logger.info("loaded %d history rows of %d entities", history_rows, entities)
-    rows_written = write_training_set(training_rows(midpoint_labels(ranges), history), output)
+    rows_written = write_training_set(training_rows(midpoint_labels(ranges), history), output, time_ordered)
     return MidpointExport(history_rows, entities, rows_written)
 
 
@@ -58,10 +60,10 @@ def refresh_training_set(path: str, new_features: DataFrame) -> DataFrame:
     return refreshed
 
 
-def write_training_set(rows: DataFrame, output: str) -> int:
-    """Write the six training columns. Returns the number of rows written."""
+def write_training_set(rows: DataFrame, output: str, time_ordered: bool = False) -> int:
+    """Write the six training columns, in time order if that is worth a second shuffle. Returns the number of rows."""
     table = _table(rows.sparkSession, output)
-    table.replace(rows.select(*TRAINING_COLUMNS))
+    table.replace((in_time_order(rows) if time_ordered else rows).select(*TRAINING_COLUMNS))
     rows_written = table.read().count()
     logger.info("wrote %d training rows to %s", rows_written, output)
     return rows_written

@@ -50,7 +50,7 @@ def _groups_are_huge(rows: DataFrame, keys: Sequence[str]) -> bool:
     if total <= 10 * least:
         return False
     groups = rows.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0]
-    return total / groups >= least / 10
+    return groups <= _MAX_WANTED_BINS and total / groups >= least / 10
 
 
 def _condensed(tallies: DataFrame, keys: Sequence[str], value: str, percents: Collection[int]) -> DataFrame:

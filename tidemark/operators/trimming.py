@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.latest import newest_per_key
 from tidemark.operators.ordered import running_sum, with_running
-from tidemark.operators.skew import lookup_join, task_rows
+from tidemark.operators.skew import lookup_join
 from tidemark.sources.scratch import materialize
 
 _SIGMAS = 3
@@ -39,15 +39,10 @@ def trim_outliers(rows: DataFrame, keys: Sequence[str], value: str, page: int =
         walked = materialize(walks.select(*keys, "values", F.inline(F.array(_walk_down_page()))), "trimmed")
         ends.append(walked.where(~F.col("reached.has_outlier")))
         unfinished = walked.where("reached.has_outlier")
-        groups_left = unfinished.count()
-        if not groups_left:
+        if unfinished.isEmpty():
             break
-        if groups_left <= task_rows(rows.sparkSession):
-            ahead = pages.join(F.broadcast(unfinished), list(keys))
-        else:
-            ahead = lookup_join(pages, unfinished, keys, "inner")
         has_survivor = ~_is_outlier(F.element_at("page", -1).largest, F.col("reached"))
-        walks = newest_per_key(ahead.where(has_survivor), keys, ["page_no"])
+        walks = newest_per_key(lookup_join(pages, unfinished, keys, "inner").where(has_survivor), keys, ["page_no"])
 
     return reduce(DataFrame.union, ends).select(
         *keys,

@@ -86,7 +86,7 @@ def sink_training_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_rows_time_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the training set in time order across its files, and number the rows as a reader meets them."""
     output = scratch_folder(spark, "training")
-    jobs.write_training_set(sort_by_time(spark, data_dir), output)
+    jobs.write_training_set(asof_join(spark, data_dir), output, time_ordered=True)
     return jobs.read_numbered(spark, output)
 
 

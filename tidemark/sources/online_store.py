@@ -64,6 +64,10 @@ class FileOnlineStore:
         """Every key with its hash."""
         return self._table.read().drop("sequence")
 
+    def compact(self) -> None:
+        """Merge all writes into one, which spares every later read a shuffle."""
+        self._table.replace(self._table.read())
+
 
 class ServerOnlineStore:
     """An online store in a server with Redis's hash commands.
