@@ -11,9 +11,9 @@ from tidemark.operators.skew import SLICE, TASK_ROWS_SETTING, lookup_join, plan_
 ROWS = 120_000
 
 
-def skewed(spark, position):
+def skewed(spark, position, partitions=32):
     """Rows of which a third have the key -1."""
-    return spark.range(0, ROWS, 1, 32).selectExpr("if(id % 3 = 0, -1, id) AS key", f"{position} AS position")
+    return spark.range(0, ROWS, 1, partitions).selectExpr("if(id % 3 = 0, -1, id) AS key", f"{position} AS position")
 
 
 def largest_task_share(rows):
@@ -28,9 +28,10 @@ def test_no_task_gets_a_hot_keys_ordered_rows(spark, wide_shuffle, position):
     assert largest_task_share(rows) < 0.1
 
 
-def test_no_task_gets_a_hot_keys_lookups(spark, wide_shuffle):
+@pytest.mark.parametrize("partitions", [32, 200])
+def test_no_task_gets_a_hot_keys_lookups(spark, wide_shuffle, partitions):
     values = spark.range(-1, ROWS).selectExpr("int(id) AS key", "id AS value")
-    joined = lookup_join(skewed(spark, "id"), values, ["key"])
+    joined = lookup_join(skewed(spark, "id", partitions), values, ["key"])
     assert largest_task_share(joined) < 0.1
     assert joined.where("value IS DISTINCT FROM key").isEmpty()
 

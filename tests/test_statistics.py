@@ -27,6 +27,7 @@ def test_percentiles_of_huge_groups_equal_brute_force(table, tiny_tasks, monkeyp
     groups = {
         None: [draw.gauss(0, 1) * 10 ** draw.randint(-3, 9) for _ in range(900)] + [float("inf"), -float("inf")],
         "narrow": [1e6 + draw.random() for _ in range(900)],
+        "pairs": [1.1**power + nudge for power in range(50, 100) for nudge in (0, 1e-6)],
         "tied": draw.choices([None, -1.0, 0.0, 5.0, 5.0, 5.01], k=900),
         "void": [None] * 300,
     }
