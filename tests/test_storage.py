@@ -39,6 +39,18 @@ def test_an_unfinished_write_is_not_seen(spark, table, tmp_path, monkeypatch):
     assert_rows(counts.read(), [(0, 11)])
 
 
+def test_a_writer_that_is_overtaken_fails(spark, table, tmp_path, monkeypatch):
+    def overtaken(files, parent):
+        monkeypatch.undo()
+        counts_in(spark, tmp_path).upsert(table(COUNTS, [(0, 1)]))
+        return files.new_folder(parent)
+
+    monkeypatch.setattr(Files, "new_folder", overtaken)
+    with pytest.raises(RuntimeError, match="another writer"):
+        counts_in(spark, tmp_path).upsert(table(COUNTS, [(0, 10)]))
+    assert_rows(counts_in(spark, tmp_path).read(), [(0, 1)])
+
+
 def test_a_reader_keeps_the_table_that_it_started_with(spark, table, tmp_path):
     counts = counts_in(spark, tmp_path)
     counts.upsert(table(COUNTS, [(0, 1)]))

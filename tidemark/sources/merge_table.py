@@ -97,8 +97,10 @@ class MergeTable:
             self._add(rows, 1, self._next_number(), write_id)
 
     def _add(self, rows: DataFrame, first: int, last: int, write_id: str) -> None:
-        folder = self._files.new_folder("data")
+        markers, folder = self._markers(), self._files.new_folder("data")
         rows.withColumn(WRITE_NO, F.lit(last).cast("bigint")).write.parquet(self._files.path(folder))
+        if self._markers() != markers:
+            raise RuntimeError(f"another writer changed {self._files.root} meanwhile, so this write was not applied")
         self._files.write_text(_Part(first, last, posixpath.basename(folder), write_id).marker)
         for superseded in set(self._markers()) - set(self._parts()):
             self._files.move(superseded.marker, f"superseded/{superseded.write_id}")
