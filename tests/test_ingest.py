@@ -123,6 +123,15 @@ def test_wall_clock_windows_land_while_the_topic_is_idle(spark, tmp_path, output
     assert_landed(spark, outputs, [("a", 3.0, 2, 6)], [("a", 3.0, 2, 6)])
 
 
+def test_the_live_job_recovers_from_a_failure_in_its_first_batch(spark, topic, outputs, state, monkeypatch):
+    monkeypatch.setattr(Quarantine, "add", failing_once(Quarantine.add))
+    with pytest.raises(StreamingQueryException):
+        ingest_live(topic.stream, outputs, state, window_ms=500)
+    assert ingest_live(topic.stream, outputs, state, window_ms=500) == 2
+    totals = History(spark, outputs.history_root).read().groupBy("entity_id").sum("total_amount")
+    assert_rows(totals, [("a", 15.0), ("b", 5.0)])
+
+
 def test_the_live_job_accounts_for_every_valid_message(spark, any_dir):
     expected = dict(decode_valid_events(spark, any_dir).groupBy("entity_id").sum("amount").collect())
     stores = live_broker_ingest_job(spark, any_dir).dropna()

@@ -14,6 +14,7 @@ from tidemark.plans.messages import decode_valid_events
 from tidemark.schemas import BATCH_REQUESTS, EVENTS, FEATURES, HASHES, LABEL_COLUMNS, LABELS, RECENCY, TIMINGS
 from tidemark.sources.merge_table import MergeTable
 from tidemark.sources.online_store import FileOnlineStore
+from tidemark.sources.table_folder import TableFolder
 from tidemark.streaming.monitors import LatencyMonitor, RejectCounter
 from tidemark.streaming.runner import Schedule
 from tidemark.streaming.serving import BatchLookups, NewestFeatures
@@ -110,6 +111,17 @@ def test_wall_clock_windows_close_once_without_further_input(feed, run):
     assert_rows(windows.drop("window_start"), [("a", 2, 3.0, 3, 5), ("a", 1, 4.0, 2, 1)])
 
 
+def test_a_wall_clock_window_that_failed_to_land_does_so_after_a_restart(feed, run, monkeypatch):
+    events = feed(EVENTS)
+    events.add(("a", 1.0, 1, 5))
+    monkeypatch.setattr(TableFolder, "append", failing_once(TableFolder.append))
+    with pytest.raises(StreamingQueryException):
+        run(WallClockWindows, events.stream, window_ms=1000)
+    events.add(("b", 2.0, 1, 6))
+    windows = run(WallClockWindows, events.stream, window_ms=1000).read()
+    assert_rows(windows.drop("window_start"), [("a", 1, 1.0, 1, 5), ("b", 1, 2.0, 1, 6)])
+
+
 def test_a_running_stream_closes_wall_clock_windows_while_idle(spark, feed, tmp_path):
     events, job = feed(EVENTS), WallClockWindows(spark, str(tmp_path / "job"), window_ms=1000)
     events.add(("a", 1.0, 1, 5))
