@@ -16,7 +16,7 @@ from tidemark.sources.merge_table import MergeTable
 from tidemark.sources.online_store import FileOnlineStore
 from tidemark.sources.table_folder import TableFolder
 from tidemark.streaming.monitors import LatencyMonitor, RejectCounter
-from tidemark.streaming.runner import Schedule
+from tidemark.streaming.runner import Schedule, run_stream
 from tidemark.streaming.serving import BatchLookups, NewestFeatures
 from tidemark.streaming.training import LiveTrainingSet
 from tidemark.streaming.windows import (
@@ -47,6 +47,15 @@ def run(spark, tmp_path):
     return run
 
 
+def test_a_batch_is_cached_outside_the_heap_and_released(feed, tmp_path):
+    events, seen = feed(EVENTS), []
+    events.add(("a", 1.0, 1, 10))
+    run_stream(events.stream, lambda batch, write_id: seen.append((batch, batch.storageLevel)), str(tmp_path / "job"))
+    ((batch, level),) = seen
+    assert level.useDisk and not level.useMemory
+    assert not batch.storageLevel.useDisk
+
+
 def test_a_late_event_corrects_its_window(feed, run):
     events, far_ahead = feed(EVENTS), 3 * 10**12
     events.add(("a", 1.0, 1, 10), ("a", 5.0, 1, far_ahead))

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,7 +49,8 @@ def run_stream(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Compressing a cache that lasts one batch costs more than it saves. The setting stays within this stream.
         batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
-        batch.persist()
+        # In memory, the blocks being read could not be evicted and might leave their tasks no room to work in.
+        batch.persist(StorageLevel.DISK_ONLY)
         try:
             if batch.count():
                 write(batch, f"{query_id}-{batch_id}")
