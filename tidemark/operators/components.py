@@ -1,37 +1,46 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 In each pass every node joins the neighbour with the lowest hash, and the links are rewritten between the joined
-nodes. The graph shrinks by a constant factor per pass whatever its shape, so long chains cost no more than stars.
-The passes go on until a count shows that no more than ``spark.tidemark.taskRows`` links are left.
+nodes, until no link is left. The graph shrinks by a constant factor per pass whatever its shape, so long chains
+cost no more than stars. Each pass reads written tables, so losing an executor repeats only its tasks.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.skew import lookup_join, task_rows
-from tidemark.sources.scratch import materialize
+from tidemark.operators.skew import lookup_join, tasks_for
+from tidemark.sources.scratch import ScratchTable
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
-    """For links between the strings ``node`` and ``other``: each node with its ``group_id`` and ``group_size``.
+    """For links between ``node`` and ``other``, never null: each node with its ``group_id`` and ``group_size``.
 
     A group is named after its smallest node. A node that is linked only to itself is a group of one.
     """
-    links = materialize(links.select("node", "other").distinct(), "links")
-    passes = []
-    while not passes or links.count() > task_rows(links.sparkSession):
-        passes.append(materialize(_choose_leaders(links, seed=len(passes)), "leaders"))
-        links = materialize(_contract(links, passes[-1]), "links")
-
-    roots = materialize(_join_remainder(links), "roots")
-    for leaders in reversed(passes):
-        followed = lookup_join(leaders, roots.toDF("leader", "root"), ["leader"])
-        roots = materialize(followed.select("node", F.coalesce("root", "leader").alias("leader")), "roots")
-    groups = roots.groupBy("leader").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return lookup_join(roots, groups, ["leader"]).drop("leader")
+    roots = component_leaders(links)
+    groups = roots.rows.groupBy("leader").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    return lookup_join(roots.rows, groups, ["leader"], total=roots.count).drop("leader")
+
+
+def component_leaders(links: DataFrame) -> ScratchTable:
+    """Each ``node`` of the links with its ``leader``: some node of its component, the same for all of them."""
+    remaining = ScratchTable(links.select("node", "other").distinct(), "links")
+    passes: list[ScratchTable] = []
+    while remaining.count or not passes:
+        tasks = tasks_for(links.sparkSession, remaining.count)
+        passes.append(ScratchTable(_choose_leaders(remaining.rows, seed=len(passes)).coalesce(tasks), "leaders"))
+        contracted = ScratchTable(_contract(remaining, passes[-1].rows).coalesce(tasks), "links")
+        remaining.free()
+        remaining = contracted
+
+    roots = passes[-1].rows
+    for leaders in reversed(passes[:-1]):
+        followed = lookup_join(leaders.rows, roots.toDF("leader", "root"), ["leader"], total=leaders.count)
+        roots = followed.select("node", F.coalesce("root", "leader").alias("leader"))
+    result = ScratchTable(roots, "roots")
+    for table in (remaining, *passes):
+        table.free()
+    return result
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -43,30 +52,8 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    half = lookup_join(links, leaders.toDF("node", "a"), ["node"])
-    both = lookup_join(half, leaders.toDF("other", "b"), ["other"], like=links)
+def _contract(links: ScratchTable, leaders: DataFrame) -> DataFrame:
+    half = lookup_join(links.rows, leaders.toDF("node", "a"), ["node"], total=links.count)
+    both = lookup_join(half, leaders.toDF("other", "b"), ["other"], like=links.rows, total=links.count)
     between = both.where(F.col("a") != F.col("b"))
     return between.select(F.least("a", "b").alias("node"), F.greatest("a", "b").alias("other")).distinct()
-
-
-def _join_remainder(links: DataFrame) -> DataFrame:
-    """Union-find over that bounded remainder of contracted links, which saves a dozen tiny passes."""
-
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent = {}
-
-        def root(node: str) -> str:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for ends in zip(batch["node"].to_pylist(), batch["other"].to_pylist()):
-                low, high = sorted(map(root, ends))
-                parent[high] = low
-        columns = {"node": list(parent), "leader": [root(node) for node in parent]}
-        yield pa.record_batch({name: pa.array(values, pa.string()) for name, values in columns.items()})
-
-    return links.coalesce(1).mapInArrow(union_find, "node string, leader string")

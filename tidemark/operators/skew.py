@@ -34,16 +34,26 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The most tasks that this many rows are worth."""
+    return rows // task_rows(spark) + 1
+
+
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
+    total: int | None = None,
 ) -> DataFrame:
     """Join rows to a table that has one row per key, salting the keys that are hot among ``rows``.
 
-    A table within Spark's own broadcast limit needs no salt. Of a larger one, only the rows of hot keys are
-    replicated. The salt is the number of the input partition, which a task keeps when it is run again. ``like``
-    gives cheaper rows with a similar spread of keys, among which the hot ones are looked for instead.
+    Only the table's rows of hot keys are replicated. The salt is the number of the input partition, which a task
+    keeps when it is run again. ``like`` gives cheaper rows with a similar spread of keys, among which the hot ones
+    are looked for instead. They are counted unless ``total`` gives their number.
     """
-    found = None if _within_broadcast_limit(table) else _find_hot_keys(rows if like is None else like, keys, F.lit(0))
+    found = _find_hot_keys(rows if like is None else like, keys, F.lit(0), total)
     if found is None:
         return rows.join(table, list(keys), how)
     hot_keys = rows.sparkSession.createDataFrame(found.select([_KEY, "_slices"]))
@@ -101,9 +111,9 @@ def on_cut() -> Column:
     return F.col(SLICE).bitwiseAND(1) == 1
 
 
-def plan_cuts(rows: DataFrame, keys: Sequence[str], order_by: str) -> Cuts | None:
+def plan_cuts(rows: DataFrame, keys: Sequence[str], order_by: str, total: int | None = None) -> Cuts | None:
     """The cuts for the hot keys among the rows, or None if every key fits one task."""
-    found = _find_hot_keys(rows, keys, F.col(order_by))
+    found = _find_hot_keys(rows, keys, F.col(order_by), total)
     if found is None:
         return None
     spark, cuts = rows.sparkSession, found["_cuts"].combine_chunks()
@@ -113,16 +123,10 @@ def plan_cuts(rows: DataFrame, keys: Sequence[str], order_by: str) -> Cuts | Non
     return Cuts(keys, order_by, hot_keys, positions.scalar(), max(cuts.value_lengths().to_pylist()))
 
 
-def _within_broadcast_limit(table: DataFrame) -> bool:
-    """The size check by which Spark picks a broadcast join. PySpark has no accessor for either figure."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column) -> pa.Table | None:
+def _find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column, total: int | None) -> pa.Table | None:
     """Each hot key's hash, the number of slices that it fills and the positions between them; None without any."""
     spark = rows.sparkSession
-    total, least = rows.count(), task_rows(spark)
+    total, least = rows.count() if total is None else total, task_rows(spark)
     if total <= 2 * least:
         return None
     slices = min(MAX_SLICES, _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -4,15 +4,17 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder under ``spark.checkpoint.dir``."""
-    application = spark.sparkContext.applicationId
-    return posixpath.join(_shared_folder(spark), f"tidemark-{application}", f"{purpose}-{uuid.uuid4().hex}")
+    return posixpath.join(_application_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -23,6 +25,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class ScratchTable:
+    """Rows computed once, with their ``count``, for a job that frees them when a later table supersedes them."""
+
+    def __init__(self, rows: DataFrame, purpose: str):
+        spark, written = rows.sparkSession, Observation()
+        self._files = Files(spark, _application_folder(spark))
+        self._name = self._files.new_folder(purpose)
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(self._files.path(self._name))
+        self.rows = spark.read.schema(rows.schema).parquet(self._files.path(self._name))
+        self.count: int = written.get["rows"]
+
+    def free(self) -> None:
+        """Remove the table's files. Nothing may read ``rows`` afterwards."""
+        self._files.discard(self._name)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return posixpath.join(_shared_folder(spark), f"tidemark-{spark.sparkContext.applicationId}")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
