@@ -147,6 +147,32 @@ def test_numbers_of_any_length_decode_to_the_nearest_double(payloads):
     assert_rows(valid_events(payloads(texts)).select("amount"), [(float(number),) for number in numbers] * 2)
 
 
+def test_no_depth_or_length_makes_a_payload_malformed(payloads):
+    deep, deeper = "[" * 1001 + '"]"' + "]" * 1001, '{"amount":' * 12_000 + "1" + "}" * 12_000
+    edits = [
+        ("}", f',"extra":{deep}}} ]', 12.5),
+        ("{", f'{{"extra":{deeper},', 12.5),
+        ("}", f',"extra":{"7" * 1001}}}', 12.5),
+        ("12.5", "12.5" + "0" * 1000 + "1", 12.5),
+        ("12.5", "-" + "9" * 1001, float("-inf")),
+        ("12.5", f'{deep},"am\\u006funt":3', 3.0),
+        ("12.5", deeper, BAD_AMOUNT),
+        (":2,", f":2.{'0' * 1001},", BAD_TYPE),
+        ("}", f',"extra":{deep.replace("[[", "[1[", 1)}}}', MALFORMED),
+        ("}", f',"extra":{deeper.replace("1", "01")}}}', MALFORMED),
+        ("}", f',"extra":{deep[:-1]}}}}}', MALFORMED),
+        (VALID, deep, BAD_VERSION),
+    ]
+    expected = {VALID.replace(old, new): outcome for old, new, outcome in edits}
+    outcomes = {row.payload: row.reason or row.amount for row in validate(payloads(expected)).collect()}
+    assert [outcomes[text] for text in expected] == list(expected.values())
+
+
+def test_validation_leaves_the_session_as_it_is(spark, payloads):
+    validate(payloads([VALID])).collect()
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
 def test_members_are_found_among_many_others(payloads):
     crowded = json.dumps({f"{name}{number}": number for name in IDS for number in range(9)} | json.loads(VALID))
     assert_rows(valid_events(payloads([crowded])), [("u-1", 12.5, 2, 1000)])

@@ -6,6 +6,7 @@ Numbers are cast from their JSON text where possible, which is faster than casti
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemark.functions.json_outline import outline
 from tidemark.functions.times import EARLIEST_MS, LATEST_MS
 
 _HIGH_SURROGATE = r"\\u[dD][89abAB]\p{XDigit}{2}"
@@ -16,13 +17,17 @@ _HALF_A_PAIR = f"{_HIGH_SURROGATE}(?!{_LOW_SURROGATE})|(?<!{_HIGH_SURROGATE}){_L
 def parse(text: Column) -> Column:
     """The first JSON value of a text; null if it has none.
 
+    A text that Spark's parser refuses is read again by its :func:`~tidemark.functions.json_outline.outline`, so
+    neither depth nor long numbers make it broken, and a repeated member name takes its last value.
+
     An escape that is only half of a surrogate pair becomes U+FFFD. Left in a member name, it would pass Spark's
     parser and then raise an error when the value is read.
     """
     # Once escaped backslashes are spelled differently, every backslash starts an escape.
     respelled = F.replace(text, F.lit("\\\\"), F.lit("\\u005c"))
     mended = F.regexp_replace(respelled, _HALF_A_PAIR, "\ufffd")
-    return F.try_parse_json(F.when(text.contains("\\u"), mended).otherwise(text))
+    parsed = F.try_parse_json(F.when(text.contains("\\u"), mended).otherwise(text))
+    return F.coalesce(parsed, F.try_parse_json(outline(mended)))
 
 
 def member(document: Column, name: str) -> Column:

@@ -55,13 +55,17 @@ def valid_events(messages: DataFrame, contract: Contract = EVENT_CONTRACT) -> Da
     return accepted.select(*envelope, *[member.column for member in contract.members])
 
 
-def encode_events(events: DataFrame, contract: Contract = EVENT_CONTRACT) -> DataFrame:
-    """One message per event: its entity as ``msg_key``, and compact JSON stamped with the version as ``payload``."""
+def encode_events(events: DataFrame, contract: Contract = EVENT_CONTRACT, arrival: str | None = None) -> DataFrame:
+    """One message per event: its entity as ``msg_key``, and compact JSON stamped with the version as ``payload``.
+
+    ``arrival`` names a column to pass along as the message's ``arrival_ms``.
+    """
     pieces = [F.lit(f'{{"{VERSION.name}":{contract.version}')]
     for member in contract.members:
         value = member.type.write(F.col(member.column).cast(member.type.data_type))
         pieces += [F.lit(f',"{member.name}":'), F.coalesce(value, F.lit("null"))]
-    return events.select(F.col("entity_id").alias("msg_key"), F.concat(*pieces, F.lit("}")).alias("payload"))
+    timed = [F.col(arrival).alias("arrival_ms")] if arrival else []
+    return events.select(F.col("entity_id").alias("msg_key"), F.concat(*pieces, F.lit("}")).alias("payload"), *timed)
 
 
 def version_failure(contract: Contract) -> Column:
@@ -78,8 +82,6 @@ def version_failure(contract: Contract) -> Column:
 
 
 def _judged(messages: DataFrame, contract: Contract) -> DataFrame:
-    # A repeated member name takes its last value. Spark offers that only as a session setting.
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     payload, compact, document = F.col("payload"), F.col("_compact"), F.col("_document")
     members = (VERSION, *contract.members)
     values = {
@@ -92,7 +94,7 @@ def _judged(messages: DataFrame, contract: Contract) -> DataFrame:
     patched = document.isNotNull() & F.greatest(F.lit(False), *[_needs_patch(document, member) for member in members])
 
     rows = computed_once(messages, {"_compact": payload.rlike(_compact_form(members))})
-    rows = computed_once(rows, {"_document": F.when(~compact, json_values.parse(payload))})
+    rows = rows.withColumn("_document", F.when(~compact, json_values.parse(payload)))
     rows = computed_once(rows, {member.column: _value_of(document, member) for member in members})
     rows = computed_once(rows, {"parsed": parsed, **values, "patched": patched})
     return rows.withColumn("reason", _first_failure(contract))
