@@ -48,6 +48,7 @@ def shortest_decimal(value: float) -> str:
 def test_decimal_text_is_the_shortest_that_reads_back(table):
     draw = random.Random(1)
     values = [0.0, 2.0, 0.001, 0.0005, 9999999.0, 1e7, -1.25e7, 0.1 + 0.2, 2e23, 1e23, 2e-3, 1.7976931348623157e308]
+    values += [sign * 2.0**power for power in range(-1022, 1024) for sign in (1, -1)]
     values += [draw.uniform(-1, 1) * 10 ** draw.randint(-12, 14) for _ in range(20_000)]
     values += [float(f"{draw.randint(1, 999_999)}e{draw.randint(-40, 40)}") for _ in range(20_000)]
     printed = table("x double", [(value,) for value in values]).select("x", decimal_text(F.col("x"))).collect()
