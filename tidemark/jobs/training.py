@@ -3,10 +3,11 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.narrowing import narrowed
+from tidemark.operators.trailing import trailing_features
 from tidemark.operators.training import midpoint_labels, refreshed_rows, time_ranges, training_rows
 from tidemark.schemas import ENTITY, TRAINING_COLUMNS, TRAINING_ROWS
 from tidemark.sources.history import History
@@ -33,9 +34,19 @@ def export_training_set(labels: DataFrame, history_root: str, output: str, time_
 
     The days after the last label are not read, and if the labels are few, only their entities' rows are shuffled.
     """
-    last_label_ms = labels.agg(F.max("label_ts")).first()[0] or 0
-    history = History(labels.sparkSession, history_root).read(end_ms=last_label_ms + 1)
-    return write_training_set(training_rows(labels, narrowed(history, labels, ENTITY)), output, time_ordered)
+    last_label_ms, label_rows = labels.agg(F.max("label_ts"), F.count("*")).first()
+    history = History(labels.sparkSession, history_root).read(end_ms=(last_label_ms or 0) + 1)
+    history_rows = history.count()
+    relevant = narrowed(history, labels, ENTITY, history_rows, label_rows)
+    return write_training_set(training_rows(labels, relevant, total=label_rows + history_rows), output, time_ordered)
+
+
+def export_trailing_features(labels: DataFrame, events: DataFrame, look_back_ms: int, output: str) -> DataFrame:
+    """Aggregate each label's raw events over the period that ends at its time. Returns the rows as written."""
+    rows = trailing_features(labels, events, look_back_ms)
+    table = TableFolder(labels.sparkSession, output, rows.schema.toDDL())
+    table.replace(rows)
+    return table.read()
 
 
 def export_midpoint_training_set(
@@ -46,8 +57,8 @@ def export_midpoint_training_set(
     ranges = materialize(time_ranges(history), "ranges")
     history_rows, entities = ranges.agg(F.coalesce(F.sum("feature_rows"), F.lit(0)), F.count("*")).first()
     logger.info("loaded %d history rows of %d entities", history_rows, entities)
-    rows_written = write_training_set(training_rows(midpoint_labels(ranges), history), output, time_ordered)
-    return MidpointExport(history_rows, entities, rows_written)
+    rows = training_rows(midpoint_labels(ranges), history, total=history_rows + entities)
+    return MidpointExport(history_rows, entities, write_training_set(rows, output, time_ordered))
 
 
 def refresh_training_set(path: str, new_features: DataFrame) -> DataFrame:
@@ -62,9 +73,9 @@ def refresh_training_set(path: str, new_features: DataFrame) -> DataFrame:
 
 def write_training_set(rows: DataFrame, output: str, time_ordered: bool = False) -> int:
     """Write the six training columns, in time order if that is worth a second shuffle. Returns the number of rows."""
-    table = _table(rows.sparkSession, output)
-    table.replace((in_time_order(rows) if time_ordered else rows).select(*TRAINING_COLUMNS))
-    rows_written = table.read().count()
+    rows, written = (in_time_order(rows) if time_ordered else rows).select(*TRAINING_COLUMNS), Observation()
+    _table(rows.sparkSession, output).replace(rows.observe(written, F.count("*").alias("rows")))
+    rows_written = written.get["rows"]
     logger.info("wrote %d training rows to %s", rows_written, output)
     return rows_written
 
@@ -91,7 +102,7 @@ def read_numbered(spark: SparkSession, path: str) -> DataFrame:
     earlier_files = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy("file_name").count().select("file_name", F.sum("count").over(earlier_files).alias("start"))
     row_no = F.coalesce("start", F.lit(0)) + F.col("row_index") + 1
-    return rows.join(F.broadcast(starts), "file_name").select(row_no.alias("row_no"), *TRAINING_COLUMNS)
+    return rows.join(starts, "file_name").select(row_no.alias("row_no"), *TRAINING_COLUMNS)
 
 
 def _table(spark: SparkSession, path: str) -> TableFolder:

@@ -22,12 +22,14 @@ def asof_join(
     label_time: str = "label_ts",
     feature_time: str = "feature_timestamp",
     max_age_ms: int | None = None,
+    total: int | None = None,
 ) -> DataFrame:
     """Give each label the newest feature row of its key at or before its time, by default however old.
 
     Every label row comes out exactly once. Its feature columns all stem from one row, and are null if there is
     none, if that row is more than ``max_age_ms`` old, or if the label's key or time is null. Among feature rows of
-    equal time, the one with the largest values wins, comparing the columns from left to right.
+    equal time, the one with the largest values wins, comparing the columns from left to right. ``total``, the
+    number of rows on both sides if it is known, spares counting them.
     """
     attached = [name for name in features.columns if name not in keys]
     clashes = sorted(set(attached) & set(labels.columns))
@@ -36,7 +38,7 @@ def asof_join(
     time = F.col(feature_time)
     row = F.struct(time, *[name for name in attached if name != feature_time])
     candidates = features.select(*keys, time.alias(KNOWN_FROM), row.alias("_match"))
-    matched = attach_known(labels, label_time, candidates, keys)
+    matched = attach_known(labels, label_time, candidates, keys, total=total)
     match = F.col("_match")
     if max_age_ms is not None:
         match = F.when(F.col(label_time) - match[feature_time] <= max_age_ms, match)
@@ -50,6 +52,7 @@ def attach_known(
     keys: Sequence[str] = ENTITY,
     hindsight: Mapping[str, str] | None = None,
     like: DataFrame | None = None,
+    total: int | None = None,
 ) -> DataFrame:
     """Give each row the greatest candidate values of its key that were known at the time in column ``at``.
 
@@ -66,5 +69,5 @@ def attach_known(
     outline = asking.select(*keys, KNOWN_FROM).union((candidates if like is None else like).select(*keys, KNOWN_FROM))
     best = {name: running_max(F.col(name)) for name in values}
     best |= {name: group_max(F.col(value)) for name, value in (hindsight or {}).items()}
-    answered = with_running(timeline, keys, KNOWN_FROM, best, keep=F.col("_asks"), like=outline)
+    answered = with_running(timeline, keys, KNOWN_FROM, best, keep=F.col("_asks"), like=outline, total=total)
     return answered.select(*rows.columns, *best)

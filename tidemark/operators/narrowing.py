@@ -12,13 +12,18 @@ _MAX_WANTED_KEYS = 5_000_000
 _WORTHWHILE_RATIO = 10
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrowed(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], total: int | None = None, wanted_total: int | None = None
+) -> DataFrame:
     """Rows that include all those whose key occurs in ``wanted``, and few others if ``wanted`` is much smaller.
 
     Spark cannot do this by itself for an outer join, since it never broadcasts the side whose rows are all kept.
+    Both sides are counted, unless ``total`` and ``wanted_total`` give their numbers of rows.
     """
-    total = rows.count()
-    if total <= 2 * task_rows(rows.sparkSession) or wanted.count() > min(_MAX_WANTED_KEYS, total // _WORTHWHILE_RATIO):
+    total = rows.count() if total is None else total
+    if total <= 2 * task_rows(rows.sparkSession):
+        return rows
+    if (wanted.count() if wanted_total is None else wanted_total) > min(_MAX_WANTED_KEYS, total // _WORTHWHILE_RATIO):
         return rows
     alike = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
     hashes = wanted.select(F.xxhash64(*alike).alias("_wanted")).distinct()

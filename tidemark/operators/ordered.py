@@ -69,6 +69,7 @@ def with_running(
     columns: Mapping[str, Running],
     keep: Column | None = None,
     like: DataFrame | None = None,
+    total: int | None = None,
 ) -> DataFrame:
     """Add window columns computed per key in ascending order of one column, nulls first.
 
@@ -76,10 +77,11 @@ def with_running(
 
     The input is counted at once. If it is large it is also sampled, and if it has hot keys it is read twice, so
     rows that are costly to compute should be materialized first. Alternatively ``like`` gives cheaper rows with
-    a similar spread of keys and positions, which are counted and sampled instead.
+    a similar spread of keys and positions, which are counted and sampled instead. A caller that knows about how
+    many rows there are spares the count by giving that ``total``.
     """
     keep = F.lit(True) if keep is None else keep
-    cuts = plan_cuts(rows if like is None else like, keys, order_by)
+    cuts = plan_cuts(rows if like is None else like, keys, order_by, total)
     if cuts is None:
         group = Window.partitionBy(*keys).orderBy(order_by)
         return rows.withColumns({name: column.local(group) for name, column in columns.items()}).where(keep)

@@ -5,6 +5,7 @@ and the results are the same for any sample. The findings become constants of th
 run again sends its rows to the same places.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -49,11 +50,14 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows to a table that has one row per key, salting the keys that are hot among ``rows``.
 
-    Only the table's rows of hot keys are replicated. The salt is the number of the input partition, which a task
-    keeps when it is run again. ``like`` gives cheaper rows with a similar spread of keys, among which the hot ones
-    are looked for instead. They are counted unless ``total`` gives their number.
+    A table within Spark's own broadcast limit needs no salt. Of a larger one, only the rows of hot keys are
+    replicated. The salt is the number of the input partition, which a task keeps when it is run again. ``like``
+    gives cheaper rows with a similar spread of keys, among which the hot ones are looked for instead. They are
+    counted unless ``total`` gives their number.
     """
-    found = _find_hot_keys(rows if like is None else like, keys, F.lit(0), total)
+    few_rows = total is not None and total <= 2 * task_rows(rows.sparkSession)
+    like = rows if like is None else like
+    found = None if few_rows or _within_broadcast_limit(table) else _find_hot_keys(like, keys, F.lit(0), total)
     if found is None:
         return rows.join(table, list(keys), how)
     hot_keys = rows.sparkSession.createDataFrame(found.select([_KEY, "_slices"]))
@@ -123,6 +127,20 @@ def plan_cuts(rows: DataFrame, keys: Sequence[str], order_by: str, total: int |
     return Cuts(keys, order_by, hot_keys, positions.scalar(), max(cuts.value_lengths().to_pylist()))
 
 
+def _within_broadcast_limit(table: DataFrame) -> bool:
+    """The size check by which Spark picks a broadcast join, with the estimate that ``EXPLAIN COST`` gives."""
+    spark = table.sparkSession
+    (plan,) = spark.sql("EXPLAIN COST SELECT * FROM {table}", table=table).first()
+    estimate = re.search(r"sizeInBytes=([^,)]+)", plan)
+    return bool(estimate) and _bytes(estimate[1]) <= _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+
+def _bytes(size: str) -> float:
+    """A size as Spark writes it, such as ``-1``, ``256k`` or ``1.5 MiB``."""
+    number, prefix = re.fullmatch(r"(.*\d) ?([kmgtpe]?)i?b?", size.strip().lower()).groups()
+    return float(number) * 1024 ** " kmgtpe".index(prefix or " ")
+
+
 def _find_hot_keys(rows: DataFrame, keys: Sequence[str], position: Column, total: int | None) -> pa.Table | None:
     """Each hot key's hash, the number of slices that it fills and the positions between them; None without any."""
     spark = rows.sparkSession

@@ -36,6 +36,12 @@ def closed_window_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.closed_window_totals(_labels(spark, data_dir), read_table(spark, data_dir, "entity_events"), grains)
 
 
+def trailing_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each label with the features of its entity's raw events in the week that ends at label time."""
+    labels, events = _labels(spark, data_dir), read_table(spark, data_dir, "entity_events")
+    return jobs.export_trailing_features(labels, events, 7 * DAY_MS, scratch_folder(spark, "training"))
+
+
 def midpoint_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's time range with its middle."""
     ranges = training.time_ranges(_history(spark, data_dir)).drop("feature_rows")

@@ -65,6 +65,14 @@ SELECT * FROM entity_labels l
 {_last_closed("30s", 30_000)} {_last_closed("1h", 3_600_000)} {_last_closed("1d", 86_400_000)}
 """
 
+TRAILING_FEATURES_JOB = """
+SELECT l.entity_id, label_ts, label, count(event_ms) AS event_count, sum(amount) AS total_amount,
+       max(event_type) AS event_type, max(event_ms) AS feature_timestamp
+FROM (SELECT *, row_number() OVER () AS label_no FROM entity_labels) l
+LEFT JOIN entity_events e ON e.entity_id = l.entity_id AND event_ms > label_ts - 604800000 AND event_ms <= label_ts
+GROUP BY label_no, l.entity_id, label_ts, label
+"""
+
 MIDPOINT_TIMESTAMP = """
 SELECT entity_id, min(feature_timestamp) AS first_timestamp, max(feature_timestamp) AS last_timestamp,
        floor((first_timestamp + last_timestamp) / 2)::BIGINT AS midpoint_ms
