@@ -35,6 +35,24 @@ def test_rows_lie_under_their_utc_day_as_snappy_parquet(history, root):
     assert_rows(history.read(), ROWS)
 
 
+def test_rows_beyond_the_calendar_are_not_lost(history, table):
+    far = [("microseconds", 1.0, 1, 1_743_206_400_000_000), ("ancient", 1.0, 1, -(10**14))]
+    history.append(table(FEATURES, far))
+    assert_rows(history.read(), ROWS + far)
+    assert_rows(history.read(start_ms=2 * DAY_MS), far[:1])
+    assert_rows(history.read(end_ms=-DAY_MS), far[1:])
+
+
+def test_an_amendment_replaces_one_copy_once_and_spares_other_files(history, table, root):
+    history.append(table(FEATURES, [ROWS[1]]))
+    history.append(table(FEATURES, [("c", 5.0, 1, 7)]))
+    before, corrected = data_files(root), ("a", 2.5, 1, 9 * DAY_MS)
+    for _ in range(2):
+        history.amend(table(FEATURES, [ROWS[1]]), table(FEATURES, [corrected]), "batch-1")
+    assert_rows(history.read(), [*ROWS, ("c", 5.0, 1, 7), corrected])
+    assert len(before - data_files(root)) == 2
+
+
 def test_an_append_leaves_existing_files_alone(history, table, root):
     before = {path: path.read_bytes() for path in data_files(root)}
     history.append(table(FEATURES, ROWS))

@@ -28,6 +28,13 @@ def append_features(history: History, rows: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_writes(history: History) -> DataFrame:
+    """Per writer and date, the ``rows_written`` by its own reports, beside the ``rows_stored`` there by anyone."""
+    written = history.write_reports().groupBy("writer", "feature_date").agg(F.sum("rows_written").alias("rows_written"))
+    stored = history.read_dated().groupBy("feature_date").agg(F.count("*").alias("rows_stored"))
+    return written.join(stored, "feature_date", "left").select(*written.columns, "rows_stored").fillna(0)
+
+
 def backfill(history: History, events: DataFrame, first_day: date, last_day: date) -> None:
     """Recompute some days from stored events. A day without events ends up empty."""
     in_range = F.col("event_ms").between(*span_ms(first_day, last_day))

@@ -14,11 +14,14 @@ from tidemark.sources.table_folder import TableFolder
 
 
 class History:
-    """The dated history below a root folder. Batch jobs and streams can write to it side by side."""
+    """The dated history below a root folder. Batch jobs and streams can write to it side by side.
 
-    def __init__(self, spark: SparkSession, root: str, max_rows_per_file: int | None = None):
+    A job that gives its name as ``writer`` has each of its writes report the rows that it adds per date.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, max_rows_per_file: int | None = None, writer: str | None = None):
         path, schema = posixpath.join(root, "features"), f"{FEATURES}, date date"
-        self._table = TableFolder(spark, path, schema, partition_by="date", max_rows_per_file=max_rows_per_file)
+        self._table = TableFolder(spark, path, schema, "date", max_rows_per_file=max_rows_per_file, writer=writer)
 
     def create(self) -> None:
         """Make the history readable, as an empty one if nothing has been written yet."""
@@ -46,6 +49,17 @@ class History:
         """
         self._table.append(_laid_out(rows), write_id)
 
+    def amend(self, removed: DataFrame, added: DataFrame, write_id: str) -> None:
+        """Put feature rows in the place of others, even under other dates, once per ``write_id``."""
+        days = removed.select(utc_date("feature_timestamp").cast("string")).distinct().collect()
+        folders = sorted({f"date={day}" for (day,) in days}.intersection(self._table.entries()))
+        self._table.amend(removed.select(*FEATURE_COLUMNS), added.select(*FEATURE_COLUMNS), write_id, folders, _laid_out)
+
+    def write_reports(self) -> DataFrame:
+        """One row per write and ``feature_date``, with its ``writer`` and the ``rows_written`` beyond those replaced."""
+        day = F.col("partition").cast("date").alias("feature_date")
+        return self._table.reports().select("writer", day, F.col("rows").alias("rows_written"))
+
     def rewrite(
         self, change: Callable[[DataFrame], DataFrame], first_day: date = date.min, last_day: date = date.max
     ) -> None:
@@ -55,8 +69,15 @@ class History:
         self._table.replace(_laid_out(change(old.select(*FEATURE_COLUMNS))), old)
 
     def _days(self, first_day: date, last_day: date) -> DataFrame:
-        first, last = f"date={first_day.isoformat()}", f"date={last_day.isoformat()}"
-        return self._table.read([folder for folder in self._table.entries() if first <= folder <= last])
+        return self._table.read([name for name in self._table.entries() if first_day <= _nearest_day(name) <= last_day])
+
+
+def _nearest_day(folder: str) -> date:
+    """The day of a date folder. Those beyond the years 1 to 9999, which broken clocks make, count as the nearest."""
+    day = folder.removeprefix("date=")
+    if day.startswith(("+", "-", "0000")):
+        return date.max if day.startswith("+") else date.min
+    return date.fromisoformat(day)
 
 
 def _laid_out(rows: DataFrame) -> DataFrame:

@@ -7,16 +7,21 @@ interrupted after its note exists is completed by the next one; until then reade
 """
 
 import json
+import logging
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.sources.files import Files
 from tidemark.sources.tables import no_rows
 
+logger = logging.getLogger(__name__)
+
 _OPEN_NOTES = "_changes/open"
 _DONE_NOTES = "_changes/done"
 _PARALLEL_MOVES = 16
@@ -25,7 +30,10 @@ _MAX_ROWS_PER_FILE = 10_000_000
 
 
 class TableFolder:
-    """A table that any engine can read, optionally with one folder per value of the column ``partition_by``."""
+    """A table that any engine can read, optionally with one folder per value of the column ``partition_by``.
+
+    If the ``writer`` of such a table gives its name, each change logs its rows per folder and keeps that report.
+    """
 
     def __init__(
         self,
@@ -35,12 +43,14 @@ class TableFolder:
         partition_by: str | None = None,
         file_format: str = "parquet",
         max_rows_per_file: int | None = None,
+        writer: str | None = None,
     ):
         self._spark = spark
         self._files = Files(spark, path)
         self._schema = schema
         self._partition_by = partition_by
         self._format = file_format
+        self._writer = writer
         self._options = {
             "compression": "snappy" if file_format == "parquet" else "none",
             "maxRecordsPerFile": max_rows_per_file or _MAX_ROWS_PER_FILE,
@@ -55,8 +65,8 @@ class TableFolder:
         return self._files.children()
 
     def read(self, entries: Sequence[str] | None = None) -> DataFrame:
-        """The table's rows, or those of some entries; the others are then not even listed."""
-        reader = self._spark.read.schema(self._schema).format(self._format)
+        """The table's rows, or those of some entries or files; the others are then not even listed."""
+        reader = self._spark.read.schema(self._schema).format(self._format).option("lineSep", "\n")
         if entries is None or not self._files.exists():
             return reader.load(self._files.root)
         if not entries:
@@ -65,13 +75,46 @@ class TableFolder:
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Add rows without touching existing files. Of all appends with one ``write_id``, only the first counts."""
-        if write_id is None:
+        if write_id is None and self._writer is None:
             self._write(rows, self._files.root)
-        elif self._files.exists(f"{_OPEN_NOTES}/{write_id}"):
-            self._complete(write_id)
-        elif not self._files.exists(f"{_DONE_NOTES}/{write_id}"):
+        elif not self.complete(write_id := write_id or uuid.uuid4().hex):
             self._change(rows, write_id, replaced=[])
 
+    def amend(
+        self,
+        removed: DataFrame,
+        added: DataFrame,
+        write_id: str,
+        entries: Sequence[str] | None = None,
+        lay_out: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Take out one stored row for each ``removed`` one, and add others, once per ``write_id``.
+
+        Only the files that hold such a row are rewritten. They are looked for in ``entries``, by default everywhere.
+        """
+        if self.complete(write_id):
+            return
+        self.complete_replacements()
+        located = self.read(entries).withColumn("_file", F.input_file_name()).join(removed, removed.columns, "left_semi")
+        files = [self._relative(uri) for (uri,) in located.select("_file").distinct().collect()]
+        kept = self.read(files).select(*removed.columns).exceptAll(removed)
+        self._change(lay_out(kept.unionByName(added)), write_id, files)
+
+    def complete(self, write_id: str) -> bool:
+        """Whether a change is on record under this id. If it was interrupted, it is finished now."""
+        if self._files.exists(f"{_OPEN_NOTES}/{write_id}"):
+            self._complete(write_id)
+        return self._files.exists(f"{_DONE_NOTES}/{write_id}")
+
+    def reports(self) -> DataFrame:
+        """For each finished change of a named ``writer``, the ``rows`` that each ``partition`` value gained by it."""
+        schema = "writer string, gained map<string,bigint>"
+        if self._files.exists(_DONE_NOTES):
+            notes = self._spark.read.schema(schema).json(self._files.path(_DONE_NOTES))
+        else:
+            notes = no_rows(self._spark, schema)
+        return notes.select("writer", F.explode("gained").alias("partition", "rows"))
+
     def replace(self, rows: DataFrame, old: DataFrame | None = None) -> None:
         """Put rows in place of the whole table, or of the files that ``old``, a result of :meth:`read`, scans.
 
@@ -83,9 +126,7 @@ class TableFolder:
         if old is None:
             self.append(rows)
             return
-        depth = 2 if self._partition_by else 1
-        replaced = [unquote("/".join(uri.split("/")[-depth:])) for uri in old.inputFiles()]
-        self._change(rows, f"replace-{uuid.uuid4().hex}", replaced)
+        self._change(rows, f"replace-{uuid.uuid4().hex}", [self._relative(uri) for uri in old.inputFiles()])
 
     def complete_replacements(self) -> None:
         """Finish a replacement that was interrupted. Call this before reading rows in order to replace them."""
@@ -97,6 +138,10 @@ class TableFolder:
         staging = self._files.new_folder("_staging")
         self._write(rows, self._files.path(staging))
         note = {"staging": staging, "added": self._data_files(staging), "replaced": replaced}
+        if self._writer is not None:
+            gained = self._rows_per_partition(self._spark.read.schema(self._schema).parquet(self._files.path(staging)))
+            gained.subtract(self._rows_per_partition(self.read(replaced)) if replaced else {})
+            note |= {"writer": self._writer, "gained": gained}
         self._files.write_text(f"{staging}/_note", json.dumps(note))
         self._files.move(f"{staging}/_note", f"{_OPEN_NOTES}/{write_id}")
         self._complete(write_id)
@@ -107,6 +152,16 @@ class TableFolder:
         self._move_remaining({f"{note['staging']}/{name}": name for name in note["added"]})
         self._move_remaining({name: f"_replaced/{write_id}/{name}" for name in note["replaced"]})
         self._files.move(f"{_OPEN_NOTES}/{write_id}", f"{_DONE_NOTES}/{write_id}")
+        for value, rows in sorted(note.get("gained", {}).items()):
+            logger.info("%s added %d rows to %s", note["writer"], rows, self._files.path(f"{self._partition_by}={value}"))
+
+    def _rows_per_partition(self, rows: DataFrame) -> Counter[str]:
+        """Only the files' footers are read for this."""
+        counts = rows.groupBy(self._partition_by).count()
+        return Counter(dict(counts.select(F.col(self._partition_by).cast("string"), "count").collect()))
+
+    def _relative(self, uri: str) -> str:
+        return unquote("/".join(uri.split("/")[-2 if self._partition_by else -1 :]))
 
     def _move_remaining(self, moves: dict[str, str]) -> None:
         def move(source: str) -> None:
