@@ -1,5 +1,6 @@
 import os
 from datetime import datetime, timezone
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,10 +8,12 @@ from pyspark.sql import functions as F
 from tests.faults import Outage, failing_once
 from tests.rows import assert_rows
 from tidemark.jobs.ingest import publish_events
+from tidemark.operators.validation import validate
+from tidemark.reports.messages import partition_accounts
 from tidemark.schemas import EVENTS, MESSAGE_ID, MESSAGES
 from tidemark.sources.files import Files
 from tidemark.sources.merge_table import MergeTable
-from tidemark.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from tidemark.sources.scratch import SHARED_FOLDER_SETTING, ScratchTable, materialize, scratch_folder
 from tidemark.sources.topics import FolderTopic, KafkaTopic, messages_from_records, topic_at
 
 COUNTS = "key int, n bigint"
@@ -84,11 +87,20 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
         scratch_folder(spark, "numbers")
 
 
-def test_published_messages_never_share_an_offset(spark, table, tmp_path):
+def test_published_offsets_are_unique_and_without_gaps_in_each_partition(spark, table, tmp_path):
     topic = FolderTopic(str(tmp_path))
     for _ in range(2):
-        publish_events(table(EVENTS, [("a", 1.0, 1, 0)] * 5).repartition(2), topic)
+        publish_events(table(EVENTS, [(entity, 1.0, 1, 0) for entity in "aabca"]).repartition(2), topic)
     assert topic.read(spark).select(*MESSAGE_ID).distinct().count() == 10
+    assert partition_accounts(validate(topic.read(spark))).where("missing_offsets > 0").isEmpty()
+
+
+def test_a_scratch_table_knows_its_size_and_frees_only_itself(spark):
+    kept, freed = (ScratchTable(spark.range(3), "numbers") for _ in range(2))
+    files = [urlsplit(uri).path for uri in freed.rows.inputFiles()]
+    freed.free()
+    assert files and not any(map(os.path.exists, files))
+    assert kept.count == kept.rows.count() == 3
 
 
 def test_topic_addresses():

@@ -1,5 +1,6 @@
 """The event topic, in a broker or in a folder. Both deliver the columns of :data:`tidemark.schemas.MESSAGES`."""
 
+import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -9,9 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.schemas import MESSAGES
+from tidemark.sources.journal import Journal
 from tidemark.sources.table_folder import TableFolder
 from tidemark.sources.tables import stream_folder
 
+# The bits of a monotonically increasing id that number the rows of one task.
+_ROW_IN_TASK = 2**33 - 1
+_MAX_TASKS = 2**31
+
 
 class Topic(Protocol):
     """A log of keyed messages."""
@@ -28,22 +34,25 @@ class FolderTopic:
     """A topic kept as Parquet files, for one publisher at a time."""
 
     path: str
-    partitions: int = 64
 
     def publish(self, messages: DataFrame) -> None:
-        """Stamp the messages as a broker would and append them. Offsets are unique and have gaps."""
-        table = TableFolder(messages.sparkSession, self.path, MESSAGES)
-        last_offset = table.read().agg(F.max("msg_offset")).first()[0] if table.entries() else None
-        first_offset = 0 if last_offset is None else last_offset + 1
-        table.append(
-            messages.select(
-                (F.monotonically_increasing_id() + first_offset).alias("msg_offset"),
-                F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)).alias("msg_partition"),
-                F.unix_millis(F.current_timestamp()).alias("arrival_ms"),
-                "msg_key",
-                "payload",
-            )
+        """Stamp the messages as a broker would and append them. They arrive now, unless they have an ``arrival_ms``.
+
+        Each writing task fills a new partition, so offsets have no gaps although nothing is shuffled or read back.
+        """
+        spark = messages.sparkSession
+        journal = Journal(spark, posixpath.join(self.path, "_publishes"))
+        earlier = journal.read().get("begun", 0)
+        journal.write({"begun": earlier + 1})
+        arrival = F.col("arrival_ms") if "arrival_ms" in messages.columns else F.unix_millis(F.current_timestamp())
+        stamped = messages.select(
+            F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK).alias("msg_offset"),
+            (F.spark_partition_id().cast("bigint") + earlier * _MAX_TASKS).alias("msg_partition"),
+            arrival.alias("arrival_ms"),
+            "msg_key",
+            "payload",
         )
+        TableFolder(spark, self.path, MESSAGES).append(stamped)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages, from the earliest on."""
@@ -63,7 +72,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, messages: DataFrame) -> None:
-        """Send the messages, partitioned by their key."""
+        """Send the messages, partitioned by their key. They arrive when the broker gets them."""
         records = messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
         records.write.format("kafka").options(**self._options(topic=self.name)).save()
 
