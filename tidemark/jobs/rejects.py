@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.contract import EVENT_CONTRACT, Contract
+from tidemark.functions.times import period_start
+from tidemark.operators.narrowing import narrowed
 from tidemark.operators.validation import valid_events, validate
-from tidemark.operators.windows import event_aggregates, tumbling_windows
-from tidemark.schemas import EVENT_COLUMNS, MESSAGE_ID
+from tidemark.operators.windows import WINDOW_MS, event_aggregates, tumbling_windows
+from tidemark.schemas import ENTITY, EVENT_COLUMNS, MESSAGE_ID
 from tidemark.sources.quarantine import Quarantine
 from tidemark.sources.scratch import materialize
 
@@ -16,6 +18,15 @@ def quarantine_rejects(messages: DataFrame, quarantine: Quarantine, contract: Co
     quarantine.add(validate(messages, contract), contract)
 
 
+def quarantine_and_replay(messages: DataFrame, quarantine: Quarantine, repair: Contract) -> DataFrame:
+    """:func:`quarantine_rejects` followed by :func:`replay_repaired`, reading and parsing the messages only once."""
+    rejected = F.col("reason").isNotNull()
+    payload = F.when(rejected, F.col("payload")).alias("payload")
+    judged = materialize(validate(messages).select(*MESSAGE_ID, "arrival_ms", *EVENT_COLUMNS, "reason", payload), "judged")
+    quarantine.add(judged, EVENT_CONTRACT)
+    return replay_repaired(judged.where(~rejected), quarantine, repair)
+
+
 def replay_repaired(accepted: DataFrame, quarantine: Quarantine, repair: Contract) -> DataFrame:
     """Validate the quarantined payloads again under a relaxed contract, and release those that pass.
 
@@ -26,6 +37,8 @@ def replay_repaired(accepted: DataFrame, quarantine: Quarantine, repair: Contrac
     repaired = materialize(valid_events(rejects, repair), "repaired")
     quarantine.release(repaired)
 
+    window = {"window_start": period_start("arrival_ms", WINDOW_MS)}
+    accepted = narrowed(accepted.withColumns(window), repaired.withColumns(window), [*ENTITY, *window])
     columns = ["arrival_ms", *EVENT_COLUMNS]
     events = repaired.select(*columns, F.lit(True).alias("repaired")).union(accepted.select(*columns, F.lit(False)))
     aggregates = [

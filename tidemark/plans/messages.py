@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.contract import EVENT_CONTRACT, STRING, Member
 from tidemark.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
 from tidemark.jobs.ingest import publish_events
-from tidemark.jobs.rejects import quarantine_rejects, replay_repaired
+from tidemark.jobs.rejects import quarantine_and_replay, quarantine_rejects
 from tidemark.operators.validation import encode_events, valid_events, validate, version_failure
 from tidemark.reports import messages as reports
 from tidemark.schemas import EVENT_COLUMNS, MESSAGE_ID
@@ -91,8 +91,8 @@ def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the quarantined messages that say ``amt`` for ``amount``, and recompute their windows."""
-    repair = EVENT_CONTRACT.relaxed("amount", alias="amt")
-    return replay_repaired(valid_events(_messages(spark, data_dir)), _filled_quarantine(spark, data_dir), repair)
+    quarantine, repair = Quarantine(spark, scratch_folder(spark, "quarantine")), EVENT_CONTRACT.relaxed("amount", "amt")
+    return quarantine_and_replay(_messages(spark, data_dir), quarantine, repair)
 
 
 def schema_drift_profile(spark: SparkSession, data_dir: str) -> DataFrame:
