@@ -3,7 +3,8 @@ import inspect
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.rows import assert_rows
+from tests.rows import MessageFeed, assert_rows, payload
+from tests.stores import console_in
 from tidemark.cli import main
 from tidemark.cli.commands import COMMANDS
 from tidemark.cli.options import OPTIONS
@@ -29,16 +30,44 @@ def tidemark(spark, small_dir, tmp_path, capsys):
     return run
 
 
-def test_from_events_to_answers_and_a_training_set(spark, table, tmp_path, tidemark):
+def test_from_events_to_answers_and_a_training_set(spark, table, tmp_path, tidemark, monkeypatch):
+    printed = console_in(tmp_path / "console", monkeypatch)
     table(EVENTS, [("a", 1.5, 1, 10), ("a", 2.0, 3, 20)]).write.parquet(str(tmp_path / "events"))
     tidemark("publish --events ./events --topic ./topic")
-    printed = tidemark("ingest --topic ./topic --history ./history --store ./store --state ./state --console")
-    assert "user=a totalAmount=3.5 eventType=3 timestamp=20" in printed
+    tidemark("ingest --topic ./topic --history ./history --store ./store --state ./state --console")
+    assert printed() == ["user=a totalAmount=3.5 eventType=3 timestamp=20"]
     assert "|3.5 " in tidemark("get --store ./store --entities nobody a")
     tidemark("export --history ./history --output ./training")
     assert_rows(spark.read.parquet(str(tmp_path / "training")), [("a", 20, 1, 3.5, 3, 20)])
 
 
+@pytest.mark.parametrize("first_stop", ["", "--keep-open"])
+def test_a_stop_inside_a_window_leaves_one_row_and_a_replay_corrects_it(spark, tmp_path, tidemark, caplog, first_stop):
+    topic, places = MessageFeed(spark, tmp_path / "topic"), "--history ./history --store ./store --state ./state"
+
+    def assert_stored(row):
+        assert_rows(spark.read.parquet(str(tmp_path / "history/features")).drop("date"), [row])
+        assert_rows(decode_store(FileOnlineStore(spark, str(tmp_path / "store")).read()), [(*row, 0, False)])
+
+    topic.send((100, payload("a", 10.0, 3, 5)), (150, payload("a", 4.0, 1, 9).replace("amount", "amt")))
+    tidemark(f"ingest --topic ./topic {places} {first_stop}")
+    topic.send((200, payload("a", 1.0, 1, 4)))
+    tidemark(f"ingest --topic ./topic {places}")
+    assert_stored(("a", 11.0, 3, 5))
+    assert f"ingest added 1 rows to file:{tmp_path}/history/features/date=1970-01-01" in caplog.messages
+
+    assert "missing/non-numeric amount" in tidemark("rejects --state ./state")
+    tidemark(f"replay {places} --member amount --alias amt")
+    assert_stored(("a", 15.0, 3, 9))
+    tidemark("reconcile --history ./history --output ./report")
+    assert_rows(spark.read.parquet(str(tmp_path / "report")).drop("feature_date"), [("ingest", 1, 1), ("replay", 0, 1)])
+
+
+def test_every_command_that_prints_a_table_can_write_all_of_it():
+    printing = [command for command in COMMANDS if "_deliver(" in inspect.getsource(command)]
+    assert len(printing) > 10 and all("output" in inspect.signature(command).parameters for command in printing)
+
+
 @pytest.fixture
 def assert_gives(spark, small_dir, tmp_path):
     """Compares rows, or those in a folder, with a ready-made query's, apart from the columns that only it adds."""
@@ -68,6 +97,8 @@ def test_batch_commands_give_what_the_queries_give(small_dir, tidemark, assert_g
     tidemark("export --labels @entity_labels --history ./history --output ./training --time-ordered")
     tidemark("refresh --training-set ./training --updates @feature_updates")
     assert_gives("training", "training_set_refresh")
+    tidemark("export-trailing --labels @entity_labels --events @entity_events --output ./trailing")
+    assert_gives("trailing", "trailing_features_job")
     tidemark("audit --labels @entity_labels --history ./history --output ./audit")
     assert_gives("audit", "leakage_audit_job")
     tidemark("snapshots --history ./history --output ./snapshots --first-day 2025-03-01 --last-day 2025-03-28")

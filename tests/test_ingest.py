@@ -1,24 +1,37 @@
 """The broken payloads here are made up for the tests."""
 
 import time
+from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.faults import Outage, failing_once
-from tests.rows import Feed, MessageFeed, assert_rows, data_files, payload
+from tests.rows import Feed, MessageFeed, arrow_table, assert_rows, data_files, payload
+from tests.stores import console_in, server_in
 from tidemark.contract import EVENT_CONTRACT
-from tidemark.jobs.ingest import Outputs, ingest_live, ingest_messages, quarantine_of
+from tidemark.jobs.history import reconcile_writes
+from tidemark.jobs.ingest import (
+    Outputs,
+    ingest_live,
+    ingest_messages,
+    land_updates,
+    list_rejects,
+    quarantine_of,
+    replay_quarantine,
+)
 from tidemark.jobs.rejects import quarantine_rejects, replay_repaired
 from tidemark.operators.lookups import decode_store
 from tidemark.operators.validation import valid_events
-from tidemark.plans.ingest import live_broker_ingest_job
+from tidemark.plans.ingest import events_to_stores, live_broker_ingest_job
 from tidemark.plans.messages import decode_valid_events
-from tidemark.schemas import FEATURE_COLUMNS, MESSAGES, UPDATES
+from tidemark.schemas import EVENTS, FEATURE_COLUMNS, FEATURES, MESSAGES, UPDATES
 from tidemark.sources.history import History
+from tidemark.sources.journal import Journal
 from tidemark.sources.online_store import FileOnlineStore
 from tidemark.sources.quarantine import Quarantine
-from tidemark.streaming.fanout import fan_out
+from tidemark.streaming.fanout import to_console
 from tidemark.streaming.ingest import Ingest
 from tidemark.streaming.runner import ONE_BATCH, Schedule
 
@@ -26,10 +39,14 @@ RENAMED = payload("a", 9.0, 1, 0).replace("amount", "amt")
 FIRST_WINDOW = ("a", 3.0, 3, 900)
 LAST_WINDOWS = [("a", 12.0, 2, 7), ("b", 5.0, 1, 61_000)]
 
+either_store = pytest.mark.parametrize("outputs", ["files", "server"], indirect=True)
+
 
 @pytest.fixture
-def outputs(spark, tmp_path):
-    return Outputs(str(tmp_path / "history"), FileOnlineStore(spark, str(tmp_path / "online")), str(tmp_path / "log"))
+def outputs(request, spark, tmp_path):
+    on_server = getattr(request, "param", "files") == "server"
+    store = server_in(tmp_path / "online") if on_server else FileOnlineStore(spark, str(tmp_path / "online"))
+    return Outputs(str(tmp_path / "history"), store, str(tmp_path / "log"))
 
 
 @pytest.fixture
@@ -49,11 +66,13 @@ def topic(spark, tmp_path):
 
 def assert_landed(spark, outputs, history, online):
     assert_rows(History(spark, outputs.history_root).read(), history)
-    assert_rows(decode_store(outputs.online_store.read()).select(*FEATURE_COLUMNS), online)
+    entities = spark.sql("SELECT explode(array('a', 'b', 'c')) AS entity_id")
+    assert_rows(decode_store(outputs.online_store.fetch(entities)).select(*FEATURE_COLUMNS), online)
     lines = [("user={} totalAmount={} eventType={} timestamp={}".format(*row),) for row in history]
     assert_rows(spark.read.text(outputs.log_folder), lines)
 
 
+@either_store
 def test_windows_land_in_every_output_and_rejects_in_the_quarantine(spark, topic, outputs, state):
     assert ingest_messages(topic.stream, outputs, state) == 2
     assert_landed(spark, outputs, [FIRST_WINDOW, *LAST_WINDOWS], LAST_WINDOWS)
@@ -61,16 +80,111 @@ def test_windows_land_in_every_output_and_rejects_in_the_quarantine(spark, topic
     assert_rows(rejects, [(1, "missing/non-numeric amount", RENAMED), (1, "malformed JSON", None)])
 
 
+@either_store
 def test_the_order_of_delivery_does_not_matter(spark, topic, outputs, state):
     topic.send((5, payload("a", 0.5, 1, 0)))
     ingest_messages(topic.stream, outputs, state)
     assert_landed(spark, outputs, [("a", 3.5, 3, 900), *LAST_WINDOWS], LAST_WINDOWS)
 
 
-def test_a_message_behind_a_closed_window_is_counted_but_not_served(spark, topic, outputs, state):
+@either_store
+def test_a_message_behind_a_closed_window_corrects_it_but_is_not_served(spark, topic, outputs, state):
+    topic.send((5, payload("a", 0.5, 1, 86_400_000)))
+    ingest_messages(topic.stream, outputs, state, disorder_ms=0)
+    assert_landed(spark, outputs, [("a", 3.5, 3, 86_400_000), *LAST_WINDOWS], LAST_WINDOWS)
+    reports = reconcile_writes(History(spark, outputs.history_root))
+    assert_rows(reports, [("ingest", date(1970, 1, 1), 2, 2), ("ingest", date(1970, 1, 2), 1, 1)])
+
+
+@either_store
+def test_a_fragment_after_the_final_flush_adds_to_the_served_total(spark, tmp_path, outputs, state):
+    topic = MessageFeed(spark, tmp_path / "topic")
+    for event in (payload("a", 10.0, 3, 5), payload("a", 1.0, 1, 4)):
+        topic.send((100, event))
+        ingest_messages(topic.stream, outputs, state)
+    assert_landed(spark, outputs, [("a", 11.0, 3, 5)], [("a", 11.0, 3, 5)])
+
+
+@pytest.mark.parametrize(("idle_ms", "deliveries"), [(600_000, [[11.0]]), (60_000, [[10.0], [11.0]])])
+def test_a_partition_that_skips_a_batch_is_awaited_until_it_is_idle(spark, tmp_path, state, idle_ms, deliveries):
+    topic, delivered = Feed(spark, tmp_path / "topic", MESSAGES), []
+    topic.add((0, 0, 20, None, "{}"), (0, 1, 10, None, payload("a", 10.0, 3, 5)))
+    topic.add((1, 0, 90_000, None, "{}"))
+    topic.add((1, 1, 20, None, payload("a", 1.0, 1, 4)))
+
+    def output(rows, write_id):
+        delivered.append([row.total_amount for row in rows.collect()])
+
+    job = Ingest(spark, state, [output], quarantine_of(spark, state), disorder_ms=0, idle_ms=idle_ms)
+    job.run(topic.stream)
+    job.flush()
+    assert delivered == deliveries
+
+
+def test_an_ordered_backlog_lands_before_it_is_drained(spark, topic, outputs, state):
+    ingest_messages(topic.stream, outputs, state, keep_open=True)
+    assert_landed(spark, outputs, [FIRST_WINDOW], [FIRST_WINDOW])
+
+
+def test_a_large_flush_lands_range_by_range_and_resumes(spark, tmp_path, state, configure):
+    configure("spark.tidemark.taskRows", "5")
+    configure("spark.sql.shuffle.partitions", "1")
+    topic, delivered = MessageFeed(spark, tmp_path / "topic"), []
+    topic.send(*[(number * 1000, payload("a", 1.0, 1, 0)) for number in range(270)])
+    output = failing_once(lambda rows, write_id: delivered.append(sorted(row.write_seq for row in rows.collect())), 1)
+    job = Ingest(spark, state, [output], quarantine_of(spark, state))
+    job.run(topic.stream)
+    with pytest.raises(Outage):
+        job.flush()
+    job.flush()
+    assert delivered == [[0, 30_000, 60_000], [90_000, 120_000, 150_000], [180_000, 210_000, 240_000]]
+
+
+@pytest.mark.parametrize("notes", [1, 5, 8])
+def test_a_failure_before_progress_is_noted_repeats_nothing(spark, topic, outputs, state, monkeypatch, notes):
     topic.send((5, payload("a", 0.5, 1, 0)))
+    monkeypatch.setattr(Journal, "write", failing_once(Journal.write, after=notes))
+    with pytest.raises((StreamingQueryException, Outage)):
+        ingest_messages(topic.stream, outputs, state, disorder_ms=0)
     ingest_messages(topic.stream, outputs, state, disorder_ms=0)
-    assert_landed(spark, outputs, [FIRST_WINDOW, ("a", 0.5, 1, 0), *LAST_WINDOWS], LAST_WINDOWS)
+    assert_landed(spark, outputs, [("a", 3.5, 3, 900), *LAST_WINDOWS], LAST_WINDOWS)
+
+
+@either_store
+def test_between_jobs_the_last_write_wins(spark, tmp_path, outputs, state):
+    topic, updates = MessageFeed(spark, tmp_path / "topic"), Feed(spark, tmp_path / "updates", UPDATES)
+    topic.send((10**12, payload("a", 10.0, 1, 5)))
+    updates.add((1, "a", 99.0, 1, 6, 0))
+    ingest_messages(topic.stream, outputs, state)
+    land_updates(updates.stream, outputs, str(tmp_path / "land"))
+    assert_landed(spark, outputs, [("a", 10.0, 1, 5), ("a", 99.0, 1, 6)], [("a", 99.0, 1, 6)])
+
+
+def test_replayed_rejects_correct_the_outputs_once(spark, topic, outputs, state, monkeypatch):
+    topic.send((1, RENAMED), (95_000, RENAMED.replace('"a"', '"c"')))
+    ingest_messages(topic.stream, outputs, state)
+    repair = EVENT_CONTRACT.relaxed("amount", alias="amt")
+    monkeypatch.setattr(History, "amend", failing_once(History.amend))
+    with pytest.raises(Outage):
+        replay_quarantine(spark, outputs, state, repair)
+    for _ in range(2):
+        assert replay_quarantine(spark, outputs, state, repair).count() == 3
+    online = [("a", 21.0, 2, 7), LAST_WINDOWS[1], ("c", 9.0, 1, 0)]
+    assert_landed(spark, outputs, [("a", 12.0, 3, 900), *online], online)
+    listed = list_rejects(spark, state).select("rejected_so_far", "held")
+    assert_rows(listed, [(1, False), (2, True), (3, False), (4, False)])
+
+
+def test_published_events_fall_into_the_windows_of_their_own_time(spark, tmp_path):
+    events = [("a", 1.0, 3, 0), ("a", 2.0, 1, 29_999), ("a", 4.0, 2, 30_000), ("b", 8.0, 1, -1), (None, 9.0, 1, 0)]
+    pq.write_table(arrow_table(EVENTS, events), tmp_path / "entity_events.parquet")
+    assert_rows(events_to_stores(spark, str(tmp_path)), [("a", 4.0, 2, 30_000, 2, 7.0), ("b", 8.0, 1, -1, 1, 8.0)])
+
+
+def test_the_console_prints_every_row(table, tmp_path, monkeypatch):
+    printed = console_in(tmp_path / "console", monkeypatch)
+    to_console()(table(FEATURES, [("a", 1.0, 1, number) for number in range(1000, 1400)]), "batch-0")
+    assert printed() == [f"user=a totalAmount=1.0 eventType=1 timestamp={number}" for number in range(1000, 1400)]
 
 
 def test_a_lagging_partition_holds_windows_open(spark, tmp_path, outputs, state):
@@ -81,6 +195,7 @@ def test_a_lagging_partition_holds_windows_open(spark, tmp_path, outputs, state)
     assert_landed(spark, outputs, [("a", 2.0, 1, 0)], [("a", 2.0, 1, 0)])
 
 
+@either_store
 def test_a_restart_keeps_open_windows_and_written_files(spark, topic, outputs, state, tmp_path):
     assert ingest_messages(topic.stream, outputs, state, ONE_BATCH, disorder_ms=0) == 1
     assert_landed(spark, outputs, [FIRST_WINDOW], [FIRST_WINDOW])
@@ -98,7 +213,7 @@ def test_a_restart_does_not_deliver_a_completed_flush_again(spark, topic, state)
         job = Ingest(spark, state, [lambda rows, write_id: delivered.append(rows.count())], quarantine_of(spark, state))
         job.run(topic.stream)
         job.flush()
-    assert delivered == [3]
+    assert delivered == [1, 2]
 
 
 @pytest.mark.parametrize("deliveries", [0, 1, 2])
@@ -138,14 +253,15 @@ def test_the_live_job_accounts_for_every_valid_message(spark, any_dir):
     assert dict(stores.select("entity_id", "history_amount").collect()) == pytest.approx(expected)
 
 
+@either_store
 def test_fanout_keeps_the_greatest_write_whichever_batch_brings_it(spark, tmp_path, outputs, state, monkeypatch):
     updates = Feed(spark, tmp_path / "updates", UPDATES)
     for write_seq in (2, 3, 1):
         updates.add((write_seq, "a", float(write_seq), 1, -write_seq, 0))
-    monkeypatch.setattr(FileOnlineStore, "write", failing_once(FileOnlineStore.write, after=1))
+    monkeypatch.setattr(outputs.online_store, "write", failing_once(outputs.online_store.write, after=1))
     with pytest.raises(StreamingQueryException):
-        fan_out(updates.stream, outputs.writers(spark), state)
-    fan_out(updates.stream, outputs.writers(spark), state)
+        land_updates(updates.stream, outputs, state)
+    land_updates(updates.stream, outputs, state)
     assert_landed(spark, outputs, [("a", float(n), 1, -n) for n in (1, 2, 3)], [("a", 3.0, 1, -3)])
 
 

@@ -1,9 +1,9 @@
-import json
-from pathlib import Path
+import random
 
 import pytest
 
 from tests.rows import assert_rows
+from tests.stores import server_in
 from tidemark.jobs import serving as jobs
 from tidemark.operators.lookups import decode_store
 from tidemark.schemas import BATCH_REQUESTS, FEATURES, HASHES, SINGLE_REQUESTS, UPDATES
@@ -17,32 +17,6 @@ STORED = [
 ]
 
 
-def server_in(folder: Path) -> ServerOnlineStore:
-    """A store whose server is made up for the tests: a client that keeps each hash in a file."""
-
-    class Client:
-        def pipeline(self, transaction):
-            self.replies = []
-            return self
-
-        def hgetall(self, key):
-            path = folder / key.encode().hex()
-            self.replies.append(json.loads(path.read_text()) if path.exists() else {})
-
-        def hset(self, key, mapping):
-            self.hgetall(key)
-            (folder / key.encode().hex()).write_text(json.dumps(self.replies[-1] | mapping))
-
-        def execute(self):
-            assert len(self.replies) <= 2
-            return self.replies
-
-        def close(self):
-            pass
-
-    return ServerOnlineStore(Client, keys_per_round_trip=2)
-
-
 @pytest.fixture(params=["files", "server"])
 def store(request, spark, table, tmp_path):
     store = FileOnlineStore(spark, str(tmp_path)) if request.param == "files" else server_in(tmp_path)
@@ -113,6 +87,39 @@ def test_a_large_store_merges_only_the_hashes_asked_for(spark, table, tmp_path,
     assert fetched.collect() == [("features:7", {"eventType": "7", "timestamp": "7"})]
 
 
+def test_a_repair_spares_a_readable_hash_of_the_same_time_unless_told(spark, table, store):
+    history = table(FEATURES, [("a", 7.0, 1, 30)])
+    assert jobs.repair_store(history, store).isEmpty()
+    assert jobs.serve_entities(spark, ["a"], store).first().total_amount == 2.0
+    assert_rows(jobs.repair_store(history, store, overwrite_ties=True), [("a", "values_differ", 7.0, 1, 30)])
+
+
+def test_one_unreadable_hash_fails_a_whole_call(spark, store):
+    assert jobs.serve_call(spark, "partial", store).collect() == [(0, "partial", 0.0, 3, 0, False)]
+    assert jobs.serve_call(spark, [], store).collect() == []
+    failed = [(pos, entity, None, None, None, True) for pos, entity in enumerate(["a", "bad", "a"])]
+    assert jobs.serve_call(spark, ["a", "bad", "a"], store).collect() == failed
+
+
+def test_folding_writes_changes_no_served_value(spark, table, tmp_path):
+    draw, store, expected = random.Random(1), FileOnlineStore(spark, str(tmp_path)), {}
+    for number in range(1, 41):
+        key, fields = draw.choice("abc"), {field: str(number) for field in draw.sample("xyz", draw.randint(1, 2))}
+        store.write(table(HASHES, [(key, fields)]))
+        expected[key] = expected.get(key, {}) | fields
+        if number in (15, 16, 31, 32, 40):
+            assert dict(store.read().collect()) == expected
+
+
+def test_a_call_reads_only_the_files_that_can_hold_its_keys(spark, table, tmp_path, tiny_tasks):
+    store, asked = FileOnlineStore(spark, str(tmp_path)), [str(number) for number in range(50)]
+    store.write(table(HASHES, [(f"features:{number}", {"eventType": "1"}) for number in range(3000)]))
+    jobs.apply_updates(table(UPDATES, [(number, str(number), 2.0, 2, 2, 0) for number in range(0, 90, 2)]), store)
+    fetched = store.fetch(table("entity_id string", zip(asked)))
+    assert len(fetched.inputFiles()) < len(store.read().inputFiles()) / 4
+    assert [row.event_type for row in jobs.serve_call(spark, asked, store).collect()] == [2, 1] * 25
+
+
 def test_store_addresses(spark, tmp_path):
     assert isinstance(store_at(spark, str(tmp_path)), FileOnlineStore)
     # The host is made up for the test and never contacted.

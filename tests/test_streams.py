@@ -14,7 +14,9 @@ from tidemark.plans.messages import decode_valid_events
 from tidemark.schemas import BATCH_REQUESTS, EVENTS, FEATURES, HASHES, LABEL_COLUMNS, LABELS, RECENCY, TIMINGS
 from tidemark.sources.merge_table import MergeTable
 from tidemark.sources.online_store import FileOnlineStore
+from tidemark.sources.replay import replay_in_order
 from tidemark.sources.table_folder import TableFolder
+from tidemark.sources.tables import BATCH_BYTES_SETTING
 from tidemark.streaming.monitors import LatencyMonitor, RejectCounter
 from tidemark.streaming.runner import Schedule, run_stream
 from tidemark.streaming.serving import BatchLookups, NewestFeatures
@@ -88,14 +90,15 @@ def test_events_past_the_grace_period_are_diverted_once(feed, run, monkeypatch):
     assert_rows(job.accounts(), [("a", 0, 1, 1, 1.0, 1, 10), ("b", -30_000, 0, 1, None, None, None)])
 
 
-def test_a_watermark_drops_late_events_and_ignores_broken_clocks(spark, feed, run):
+def test_a_watermark_drops_late_events_and_ignores_broken_clocks(feed, run, caplog):
     events = feed(ARRIVED_EVENTS)
     for times in ([1000, 29_999, 3 * 10**12], [65_000], [2000], [3000], [125_000]):
         events.add(*[(0, event_ms, 200_000, "a", 1.0, 1, event_ms) for event_ms in times])
     job = run(WatermarkedWindows, events.stream, delay_ms=0)
 
     assert_rows(job.read(), [("a", 0, 3, 3.0, 1, 29_999), ("a", 60_000, 1, 1.0, 1, 65_000)])
-    accounts = job.accounts(spark.read.parquet(str(events.folder)))
+    assert caplog.messages[-1] == "dropped 1 late and 0 early events"
+    accounts = job.accounts()
     assert_rows(
         accounts.select("window_start", "event_count", "dropped_late", "dropped_early", "still_open"),
         [(0, 3, 1, 0, 0), (60_000, 1, 0, 0, 0), (120_000, 0, 0, 0, 1), (3 * 10**12, 0, 0, 1, 0)],
@@ -111,6 +114,42 @@ def test_a_watermarked_replay_accounts_for_every_event(spark, any_dir):
     assert {window: sum(counts) for window, counts in fates.items()} == expected
 
 
+def test_a_replay_keeps_to_its_step_and_to_the_byte_limit(table, tmp_path, configure):
+    def batches(step: int, steps_per_batch: int) -> list[list[int]]:
+        stream, seen = replay_in_order(table("t bigint", zip(range(19, -21, -1))), "t", step, steps_per_batch), []
+        run_stream(stream, lambda batch, _: seen.append(sorted(t for (t,) in batch.collect())), str(tmp_path / str(step)))
+        return seen
+
+    assert batches(20, 1) == [list(range(-20, 0)), list(range(20))]
+    configure(BATCH_BYTES_SETTING, "1")
+    assert batches(10, 4) == [list(range(start, start + 10)) for start in (-20, -10, 0, 10)]
+
+
+def test_a_watermarked_job_records_its_drops_across_restarts(feed, run):
+    events = feed(ARRIVED_EVENTS)
+    for times in ([1000, 65_000, -5], [2000, 61_000, 95_000]):
+        events.add(*[(0, event_ms, 200_000, "a", 1.0, 1, event_ms) for event_ms in times])
+        job = run(WatermarkedWindows, events.stream, delay_ms=0)
+    accounts = job.accounts().select("window_start", "event_count", "dropped_late", "still_open")
+    assert_rows(accounts, [(-30_000, 0, 1, 0), (0, 1, 1, 0), (60_000, 2, 0, 0), (90_000, 0, 0, 1)])
+
+
+def test_a_few_labels_read_few_files_of_the_features_so_far(feed, run, tiny_tasks, monkeypatch):
+    labels, features, scans = feed(LABELS, "labels"), feed(FEATURES, "features"), []
+    features.add(*[(str(number), 1.0, 1, 0) for number in range(400)])
+    run(LiveTrainingSet, labels.stream, features.stream)
+    read = MergeTable.read_unmerged
+
+    def watched(table, wanted):
+        scans.append((len(read(table, wanted).inputFiles()), len(read(table).inputFiles())))
+        return read(table, wanted)
+
+    monkeypatch.setattr(MergeTable, "read_unmerged", watched)
+    labels.add(("7", 5, 1))
+    assert_rows(run(LiveTrainingSet, labels.stream, features.stream).read(), [("7", 5, 1, 1.0, 1, 0)])
+    assert scans[0] == (1, 32)
+
+
 def test_wall_clock_windows_close_once_without_further_input(feed, run):
     events = feed(EVENTS)
     events.add(("a", 1.0, 1, 5), ("a", 2.0, 3, -99_000), (None, 9.0, 9, 9))

@@ -7,11 +7,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import schemas
-from tidemark.functions.times import MINUTE_MS, epoch_ms
+from tidemark.contract import EVENT_CONTRACT
+from tidemark.functions.times import DAY_MS, MINUTE_MS, epoch_ms
 from tidemark.jobs import history as history_jobs
+from tidemark.jobs import ingest as ingest_jobs
 from tidemark.jobs import serving as serving_jobs
 from tidemark.jobs import training as training_jobs
-from tidemark.jobs.ingest import Outputs, ingest_live, ingest_messages, publish_events
+from tidemark.jobs.ingest import Outputs
 from tidemark.operators.validation import valid_events
 from tidemark.operators.windows import WINDOW_MS
 from tidemark.plans.catalog import QUERIES
@@ -21,7 +23,6 @@ from tidemark.sources.history import History
 from tidemark.sources.online_store import FileOnlineStore, store_at
 from tidemark.sources.tables import stream_folder
 from tidemark.sources.topics import topic_at
-from tidemark.streaming.fanout import fan_out
 from tidemark.streaming.monitors import LatencyMonitor, RejectCounter
 from tidemark.streaming.runner import DRAIN, Schedule
 from tidemark.streaming.serving import BatchLookups, NewestFeatures
@@ -29,9 +30,9 @@ from tidemark.streaming.training import LiveTrainingSet
 from tidemark.streaming.windows import EventTimeWindows, LateEventRouter, ResendFreeWindows, WatermarkedWindows
 
 
-def publish(spark: SparkSession, events: str, topic: str) -> None:
+def publish(spark: SparkSession, events: str, topic: str, arrival: str | None = None) -> None:
     """Send typed events to a topic as versioned JSON."""
-    publish_events(spark.read.parquet(events), topic_at(topic))
+    ingest_jobs.publish_events(spark.read.parquet(events), topic_at(topic), arrival=arrival)
 
 
 def ingest(
@@ -45,16 +46,37 @@ def ingest(
     window_ms: int = WINDOW_MS,
     wall_clock: bool = False,
     disorder_ms: int | None = None,
+    keep_open: bool = False,
     follow: bool = False,
 ) -> None:
     """Validate a topic, aggregate it in windows of arrival, and feed the history and the online store."""
     messages, outputs = topic_at(topic).stream(spark), Outputs(history, store_at(spark, store), log, console)
     if wall_clock:
-        ingest_live(messages, outputs, state, _schedule(follow), window_ms)
+        ingest_jobs.ingest_live(messages, outputs, state, _schedule(follow), window_ms, keep_open)
     elif follow and disorder_ms is None:
-        raise SystemExit("--follow needs --wall-clock or --disorder-ms, or no window would close before shutdown")
+        raise SystemExit("--follow needs --wall-clock or --disorder-ms, to tell when a window is complete")
     else:
-        ingest_messages(messages, outputs, state, _schedule(follow), disorder_ms, window_ms)
+        ingest_jobs.ingest_messages(messages, outputs, state, _schedule(follow), disorder_ms, window_ms, keep_open)
+
+
+def rejects(spark: SparkSession, state: str, output: str | None = None) -> None:
+    """List what an ingest job has rejected, with reasons and payloads. The job may be running."""
+    _deliver(ingest_jobs.list_rejects(spark, state), output)
+
+
+def replay(
+    spark: SparkSession,
+    history: str,
+    store: str,
+    state: str,
+    member: str,
+    alias: str,
+    log: str | None = None,
+    window_ms: int = WINDOW_MS,
+) -> None:
+    """Replay a stopped ingest job's rejects that sent a member under another name, and correct its outputs."""
+    outputs, repair = Outputs(history, store_at(spark, store), log), EVENT_CONTRACT.relaxed(member, alias)
+    ingest_jobs.replay_quarantine(spark, outputs, state, repair, window_ms)
 
 
 def land(
@@ -69,7 +91,7 @@ def land(
 ) -> None:
     """Stream finished feature rows into the history and the online store."""
     outputs = Outputs(history, store_at(spark, store), log, console)
-    fan_out(stream_folder(spark, updates, schemas.UPDATES), outputs.writers(spark), state, _schedule(follow))
+    ingest_jobs.land_updates(stream_folder(spark, updates, schemas.UPDATES), outputs, state, _schedule(follow))
 
 
 def event_windows(
@@ -80,6 +102,7 @@ def event_windows(
     window_ms: int = WINDOW_MS,
     grace_ms: int = MINUTE_MS,
     follow: bool = False,
+    output: str | None = None,
 ) -> None:
     """Keep features per window of event time current from a topic."""
     if policy in ("divert", "drop"):
@@ -87,34 +110,39 @@ def event_windows(
     else:
         job = (EventTimeWindows if policy == "correct" else ResendFreeWindows)(spark, state, window_ms)
     job.run(valid_events(topic_at(topic).stream(spark)), _schedule(follow))
-    _deliver(job.read())
+    _deliver(job.accounts() if policy in ("divert", "drop") else job.read(), output)
 
 
-def count_rejects(spark: SparkSession, topic: str, state: str, follow: bool = False) -> None:
+def count_rejects(spark: SparkSession, topic: str, state: str, follow: bool = False, output: str | None = None) -> None:
     """Keep a tally of a topic's rejected messages."""
     job = RejectCounter(spark, state)
     job.run(topic_at(topic).stream(spark), _schedule(follow))
-    _deliver(job.read())
+    _deliver(job.read(), output)
 
 
 def append(spark: SparkSession, updates: str, history: str) -> None:
-    """Add a batch of feature rows to the history."""
-    History(spark, history).append(spark.read.parquet(updates))
+    """Add a batch of feature rows to the history, and report them per date."""
+    History(spark, history, writer="append").append(spark.read.parquet(updates))
+
+
+def reconcile(spark: SparkSession, history: str, output: str | None = None) -> None:
+    """Compare the rows that each writer has reported per date with those that the history holds."""
+    _deliver(history_jobs.reconcile_writes(History(spark, history)), output)
 
 
 def backfill(spark: SparkSession, events: str, history: str, first_day: date, last_day: date) -> None:
     """Recompute some days of the history from stored events."""
-    history_jobs.backfill(History(spark, history), spark.read.parquet(events), first_day, last_day)
+    history_jobs.backfill(History(spark, history, writer="backfill"), spark.read.parquet(events), first_day, last_day)
 
 
 def compact(spark: SparkSession, history: str, first_day: date = date.min, last_day: date = date.max) -> None:
     """Rewrite the history into few files per day, without repeated rows."""
-    history_jobs.compact(History(spark, history), first_day, last_day)
+    history_jobs.compact(History(spark, history, writer="compact"), first_day, last_day)
 
 
 def expire(spark: SparkSession, history: str, cutoff: datetime) -> None:
     """Take the rows out of the history that no answer from the cutoff on needs."""
-    history_jobs.expire(History(spark, history), epoch_ms(cutoff))
+    history_jobs.expire(History(spark, history, writer="expire"), epoch_ms(cutoff))
 
 
 def snapshots(spark: SparkSession, history: str, output: str, first_day: date, last_day: date) -> None:
@@ -132,17 +160,24 @@ def export(
         training_jobs.export_training_set(spark.read.parquet(labels), history, output, time_ordered)
 
 
-def refresh(spark: SparkSession, training_set: str, updates: str) -> None:
+def export_trailing(spark: SparkSession, labels: str, events: str, output: str, look_back_ms: int = 7 * DAY_MS) -> None:
+    """Export each label with the features of its entity's raw events in the period that ends at label time."""
+    training_jobs.export_trailing_features(spark.read.parquet(labels), spark.read.parquet(events), look_back_ms, output)
+
+
+def refresh(spark: SparkSession, training_set: str, updates: str, output: str | None = None) -> None:
     """Bring an exported training set up to date with new or late feature rows."""
-    _deliver(training_jobs.refresh_training_set(training_set, spark.read.parquet(updates)).where("changed"))
+    _deliver(training_jobs.refresh_training_set(training_set, spark.read.parquet(updates)).where("changed"), output)
 
 
-def join_streams(spark: SparkSession, labels: str, updates: str, state: str, follow: bool = False) -> None:
+def join_streams(
+    spark: SparkSession, labels: str, updates: str, state: str, follow: bool = False, output: str | None = None
+) -> None:
     """Keep a training set current while labels and feature rows arrive in any order."""
     job = LiveTrainingSet(spark, state)
     streams = stream_folder(spark, labels, schemas.LABELS), stream_folder(spark, updates, schemas.UPDATES)
     job.run(*streams, _schedule(follow))
-    _deliver(job.read())
+    _deliver(job.read(), output)
 
 
 def audit(spark: SparkSession, labels: str, history: str, output: str | None = None) -> None:
@@ -160,9 +195,11 @@ def rebuild_store(spark: SparkSession, history: str, store: str) -> None:
     serving_jobs.rebuild_store(History(spark, history).read(), store_at(spark, store))
 
 
-def repair_store(spark: SparkSession, history: str, store: str) -> None:
+def repair_store(
+    spark: SparkSession, history: str, store: str, overwrite_ties: bool = False, output: str | None = None
+) -> None:
     """Rewrite only the online hashes that are missing, unreadable or behind the history."""
-    _deliver(serving_jobs.repair_store(History(spark, history).read(), store_at(spark, store)))
+    _deliver(serving_jobs.repair_store(History(spark, history).read(), store_at(spark, store), overwrite_ties), output)
 
 
 def compact_store(spark: SparkSession, store: str) -> None:
@@ -171,19 +208,24 @@ def compact_store(spark: SparkSession, store: str) -> None:
 
 
 def keep_newest(
-    spark: SparkSession, updates: str, state: str, history: str | None = None, follow: bool = False
+    spark: SparkSession,
+    updates: str,
+    state: str,
+    history: str | None = None,
+    follow: bool = False,
+    output: str | None = None,
 ) -> None:
     """Keep a table of each entity's newest features current, optionally starting from the history."""
     job = NewestFeatures(spark, state)
     if history is not None:
         job.upsert(History(spark, history).read(), write_id="history")
     job.run(stream_folder(spark, updates, schemas.UPDATES), _schedule(follow))
-    _deliver(job.read())
+    _deliver(job.read(), output)
 
 
-def get(spark: SparkSession, store: str, entities: list[str]) -> None:
+def get(spark: SparkSession, store: str, entities: list[str], output: str | None = None) -> None:
     """Print what the online store serves for some entities."""
-    serving_jobs.serve_entities(spark, entities, store_at(spark, store)).show(len(entities), truncate=False)
+    _deliver(serving_jobs.serve_entities(spark, entities, store_at(spark, store)), output, preview=len(entities))
 
 
 def answer(spark: SparkSession, requests: str, store: str, output: str | None = None) -> None:
@@ -193,11 +235,13 @@ def answer(spark: SparkSession, requests: str, store: str, output: str | None =
     _deliver(serve(table, store_at(spark, store)), output)
 
 
-def answer_stream(spark: SparkSession, requests: str, store: str, state: str, follow: bool = False) -> None:
+def answer_stream(
+    spark: SparkSession, requests: str, store: str, state: str, follow: bool = False, output: str | None = None
+) -> None:
     """Answer a stream of batch requests from the online store."""
     job = BatchLookups(spark, state)
     job.run(stream_folder(spark, requests, schemas.BATCH_REQUESTS), store_at(spark, store), _schedule(follow))
-    _deliver(job.answers())
+    _deliver(job.answers(), output)
 
 
 def latency(spark: SparkSession, timings: str, output: str | None = None) -> None:
@@ -205,11 +249,13 @@ def latency(spark: SparkSession, timings: str, output: str | None = None) -> Non
     _deliver(mode_comparison(spark.read.parquet(timings), ["trial_id"]), output)
 
 
-def watch_latency(spark: SparkSession, timings: str, state: str, follow: bool = False) -> None:
+def watch_latency(
+    spark: SparkSession, timings: str, state: str, follow: bool = False, output: str | None = None
+) -> None:
     """Keep hourly latency figures current from a stream of timings."""
     job = LatencyMonitor(spark, state)
     job.run(stream_folder(spark, timings, schemas.TIMINGS), _schedule(follow))
-    _deliver(job.read())
+    _deliver(job.read(), output)
 
 
 def queries(spark: SparkSession) -> None:
@@ -224,9 +270,9 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
 
 
 COMMANDS = (
-    *(publish, ingest, land, event_windows, count_rejects),
-    *(append, backfill, compact, expire, snapshots),
-    *(export, refresh, join_streams, audit),
+    *(publish, ingest, rejects, replay, land, event_windows, count_rejects),
+    *(append, reconcile, backfill, compact, expire, snapshots),
+    *(export, export_trailing, refresh, join_streams, audit),
     *(update_store, rebuild_store, repair_store, compact_store, keep_newest, get, answer, answer_stream),
     *(latency, watch_latency, queries, query),
 )
@@ -241,9 +287,9 @@ def _schedule(follow: bool) -> Schedule:
     return Schedule(until=lambda running: stop.is_set())
 
 
-def _deliver(result: DataFrame, output: str | None = None) -> None:
-    """Write a result to a new folder, or print its first rows if none is given."""
+def _deliver(result: DataFrame, output: str | None, preview: int = 20) -> None:
+    """Write a whole result to a new folder, or print its first rows if none is given."""
     if output is None:
-        result.show(truncate=False)
+        result.show(preview, truncate=False)
     else:
         result.write.parquet(output)

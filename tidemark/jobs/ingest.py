@@ -5,18 +5,21 @@ import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.contract import EVENT_CONTRACT, Contract
 from tidemark.jobs.serving import serve_single_requests
 from tidemark.jobs.training import export_training_set
 from tidemark.operators.validation import encode_events
 from tidemark.operators.windows import WINDOW_MS
+from tidemark.reports.messages import numbered_rejects
+from tidemark.schemas import MESSAGE_ID
 from tidemark.sources.history import History
 from tidemark.sources.online_store import OnlineStore
 from tidemark.sources.quarantine import Quarantine
 from tidemark.sources.topics import Topic
-from tidemark.streaming.fanout import to_console, to_history, to_log, to_online_store
-from tidemark.streaming.ingest import Ingest, on_wall_clock
+from tidemark.streaming.fanout import fan_out, to_console, to_history, to_log, to_online_store
+from tidemark.streaming.ingest import IDLE_MS, Ingest, on_wall_clock
 from tidemark.streaming.runner import DRAIN, BatchWriter, Schedule
 
 logger = logging.getLogger(__name__)
@@ -31,21 +34,26 @@ class Outputs:
     log_folder: str | None = None
     console: bool = False
 
-    def writers(self, spark: SparkSession) -> list[BatchWriter]:
-        """One writer per output, in the order in which a batch reaches them."""
+    def writers(self, spark: SparkSession, state_folder: str, job: str = "land") -> list[BatchWriter]:
+        """One writer per output, in the order in which a batch reaches them. The history's reports name the ``job``."""
         writers = [to_console()] if self.console else []
         if self.log_folder is not None:
             writers.append(to_log(spark, self.log_folder))
         if self.online_store is not None:
-            writers.append(to_online_store(self.online_store))
+            writers.append(to_online_store(spark, self.online_store, posixpath.join(state_folder, "served")))
         if self.history_root is not None:
-            writers.append(to_history(History(spark, self.history_root)))
+            writers.append(to_history(History(spark, self.history_root, writer=job)))
         return writers
 
 
-def publish_events(events: DataFrame, topic: Topic, contract: Contract = EVENT_CONTRACT) -> None:
-    """Send typed events to a topic as JSON, keyed by entity and stamped with the contract's version."""
-    topic.publish(encode_events(events, contract))
+def publish_events(
+    events: DataFrame, topic: Topic, contract: Contract = EVENT_CONTRACT, arrival: str | None = None
+) -> None:
+    """Send typed events to a topic as JSON, keyed by entity and stamped with the contract's version.
+
+    In a folder, they can arrive at the times in the column ``arrival``, so that ingesting old events repeats the past.
+    """
+    topic.publish(encode_events(events, contract, arrival))
 
 
 def quarantine_of(spark: SparkSession, state_folder: str) -> Quarantine:
@@ -60,18 +68,19 @@ def ingest_messages(
     schedule: Schedule = DRAIN,
     disorder_ms: int | None = None,
     window_ms: int = WINDOW_MS,
+    keep_open: bool = False,
+    idle_ms: int = IDLE_MS,
 ) -> int:
     """Run a stream of messages into the outputs. Returns how many have been rejected, over all runs.
 
-    A schedule that drains the stream also lands the windows that are still open; any other keeps them for the next
-    run. With the default ``disorder_ms`` the result is exact for any order of delivery, but nothing lands before
-    the end. See :class:`tidemark.streaming.ingest.Ingest` for closing windows on the way.
+    Windows land as the topic moves past them; see :class:`tidemark.streaming.ingest.Ingest`. Those that are open at
+    the end land too, unless ``keep_open`` or a schedule that does not drain the stream leaves them for the next run.
     """
     spark = messages.sparkSession
-    quarantine = quarantine_of(spark, state_folder)
-    job = Ingest(spark, state_folder, outputs.writers(spark), quarantine, disorder_ms, window_ms)
+    quarantine, writers = quarantine_of(spark, state_folder), outputs.writers(spark, state_folder, "ingest")
+    job = Ingest(spark, state_folder, writers, quarantine, disorder_ms, window_ms, idle_ms=idle_ms)
     job.run(messages, schedule)
-    if schedule.drain:
+    if schedule.drain and not keep_open:
         job.flush()
     rejected = quarantine.read().count()
     logger.info("ingest stopped with %d messages rejected so far", rejected)
@@ -79,10 +88,38 @@ def ingest_messages(
 
 
 def ingest_live(
-    messages: DataFrame, outputs: Outputs, state_folder: str, schedule: Schedule = DRAIN, window_ms: int = WINDOW_MS
+    messages: DataFrame,
+    outputs: Outputs,
+    state_folder: str,
+    schedule: Schedule = DRAIN,
+    window_ms: int = WINDOW_MS,
+    keep_open: bool = False,
 ) -> int:
     """The job as it is deployed: like :func:`ingest_messages`, with windows that follow the wall clock."""
-    return ingest_messages(on_wall_clock(messages), outputs, state_folder, schedule, disorder_ms=0, window_ms=window_ms)
+    return ingest_messages(on_wall_clock(messages), outputs, state_folder, schedule, 0, window_ms, keep_open, idle_ms=0)
+
+
+def land_updates(updates: DataFrame, outputs: Outputs, state_folder: str, schedule: Schedule = DRAIN) -> None:
+    """Run a stream of finished feature rows into the outputs."""
+    fan_out(updates, outputs.writers(updates.sparkSession, state_folder, "land"), state_folder, schedule)
+
+
+def list_rejects(spark: SparkSession, state_folder: str) -> DataFrame:
+    """All that an ingest job, running or not, has rejected, numbered per partition, and whether it is still ``held``."""
+    quarantine = quarantine_of(spark, state_folder)
+    rejects = numbered_rejects(quarantine.read())
+    held = quarantine.held().select(*MESSAGE_ID, F.lit(True).alias("held"))
+    return rejects.join(held, list(MESSAGE_ID), "left").fillna(False, ["held"])
+
+
+def replay_quarantine(
+    spark: SparkSession, outputs: Outputs, state_folder: str, repair: Contract, window_ms: int = WINDOW_MS
+) -> DataFrame:
+    """Correct a stopped ingest job's outputs by the rejects that ``repair`` accepts. Returns all events so replayed."""
+    writers = outputs.writers(spark, state_folder, "replay")
+    job = Ingest(spark, state_folder, writers, quarantine_of(spark, state_folder), window_ms=window_ms)
+    job.replay(repair)
+    return job.replayed_events()
 
 
 def ingest_and_export(messages: DataFrame, labels: DataFrame, history_root: str, output: str, state_folder: str) -> int:

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashes import KEY_PREFIX
@@ -15,11 +16,12 @@ from tidemark.operators.lookups import (
     requested_ids,
 )
 from tidemark.reports.serving import side_by_side
-from tidemark.schemas import FEATURE_COLUMNS
+from tidemark.schemas import FEATURE_COLUMNS, FEATURE_VALUES
 from tidemark.sources.online_store import HashSource, OnlineStore
 from tidemark.sources.scratch import materialize
 
-_REPAIRABLE = ("offline_only", "unreadable", "online_behind", "values_differ")
+_REPAIRABLE = ("offline_only", "unreadable", "online_behind")
+_MAX_KEYS_IN_A_FILTER = 1000
 
 
 def apply_updates(updates: DataFrame, store: OnlineStore) -> None:
@@ -32,22 +34,30 @@ def rebuild_store(history: DataFrame, store: OnlineStore) -> None:
     store.write(encode_store(newest_per_key(history.select(*FEATURE_COLUMNS))))
 
 
-def repair_store(history: DataFrame, store: OnlineStore) -> DataFrame:
-    """Rewrite the hashes that the history shows to be wrong. Returns the rows written and their former ``status``.
+def repair_store(history: DataFrame, store: OnlineStore, overwrite_ties: bool = False) -> DataFrame:
+    """Rewrite the hashes that are missing, unreadable or behind the history. Returns them with their former ``status``.
 
-    Unlike a rebuild, this spares the hashes that are right, and those that are ahead of the history.
+    A hash with the history's time but other values may be the true last write, so it stays unless ``overwrite_ties``.
     """
-    wrong = side_by_side(store.fetch(history), history).where(F.col("status").isin(*_REPAIRABLE))
+    statuses = (*_REPAIRABLE, "values_differ") if overwrite_ties else _REPAIRABLE
+    wrong = side_by_side(store.fetch(history), history).where(F.col("status").isin(*statuses))
     repairs = materialize(wrong.dropna(subset=["offline"]).select("entity_id", "status", "offline.*"), "repairs")
     store.write(encode_store(repairs))
     return repairs
 
 
 def serve_entities(spark: SparkSession, entity_ids: Sequence[str], store: HashSource) -> DataFrame:
-    """The answers for a few entities, in the order given. The filter on their keys reaches the store's files."""
-    asked = spark.range(1).select(F.posexplode(F.lit(list(entity_ids)).cast("array<string>")).alias("pos", "entity_id"))
-    hashes = store.fetch(asked).where(F.col("store_key").isin([KEY_PREFIX + entity_id for entity_id in entity_ids]))
-    return look_up(asked, hashes).orderBy("pos").drop("pos")
+    """The answers for some entities in the order given, each with its own outcome."""
+    return _answers(spark, entity_ids, store).orderBy("pos").drop("pos")
+
+
+def serve_call(spark: SparkSession, entity_ids: str | Sequence[str], store: HashSource) -> DataFrame:
+    """The answer to one call for an id or a list of ids, one row per ``pos``. One unreadable hash fails all of it."""
+    answers = _answers(spark, [entity_ids] if isinstance(entity_ids, str) else entity_ids, store)
+    # This window is as long as the list that the caller holds.
+    answers = answers.withColumn("failed", F.bool_or("failed").over(Window.partitionBy()))
+    values = [F.when(~F.col("failed"), F.col(name)).alias(name) for name in FEATURE_VALUES]
+    return answers.select("pos", "entity_id", *values, "failed").orderBy("pos")
 
 
 def serve_single_requests(requests: DataFrame, store: HashSource) -> DataFrame:
@@ -58,3 +68,13 @@ def serve_single_requests(requests: DataFrame, store: HashSource) -> DataFrame:
 def serve_batch_requests(requests: DataFrame, store: HashSource) -> DataFrame:
     """One answer per batch request, with a record for each id in request order."""
     return answer_batch_requests(requests, store.fetch(requested_ids(requests)))
+
+
+def _answers(spark: SparkSession, entity_ids: Sequence[str], store: HashSource) -> DataFrame:
+    """A filter on a few keys also reaches into the store's files, and skips the pages that lack them."""
+    columns = {"pos": pa.array(range(len(entity_ids)), pa.int32()), "entity_id": pa.array(entity_ids, pa.string())}
+    asked = spark.createDataFrame(pa.table(columns))
+    hashes, keys = store.fetch(asked), {KEY_PREFIX + entity_id for entity_id in entity_ids}
+    if len(keys) <= _MAX_KEYS_IN_A_FILTER:
+        hashes = hashes.where(F.col("store_key").isin(sorted(keys)))
+    return look_up(asked, hashes)

@@ -13,10 +13,9 @@ from tidemark.operators.skew import lookup_join
 from tidemark.schemas import ENTITY, FEATURE_COLUMNS, FEATURE_VALUES
 
 
-def encode_store(features: DataFrame, sequence: str | None = None) -> DataFrame:
-    """Feature rows as hashes. ``sequence`` names a column that orders an entity's writes, which is passed along."""
-    order = [F.col(sequence).alias("sequence")] if sequence else []
-    return features.select(store_key(F.col("entity_id")).alias("store_key"), encode_hash().alias("hash_fields"), *order)
+def encode_store(features: DataFrame) -> DataFrame:
+    """Feature rows as hashes."""
+    return features.select(store_key(F.col("entity_id")).alias("store_key"), encode_hash().alias("hash_fields"))
 
 
 def decode_store(hashes: DataFrame) -> DataFrame:

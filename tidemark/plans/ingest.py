@@ -1,15 +1,20 @@
 """Queries that run messages or feature rows as a stream into the stores, and return what the stores then hold."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.contract import EVENT_CONTRACT
 from tidemark.jobs.drills import outage_drill, restart_drill
+from tidemark.jobs.history import reconcile_writes
 from tidemark.jobs.ingest import (
     Outputs,
     ingest_and_export,
     ingest_and_serve,
     ingest_live,
     ingest_messages,
+    land_updates,
     publish_events,
+    replay_quarantine,
 )
 from tidemark.jobs.training import read_training_set
 from tidemark.operators.lookups import decode_store
@@ -22,7 +27,6 @@ from tidemark.sources.scratch import scratch_folder
 from tidemark.sources.table_folder import TableFolder
 from tidemark.sources.tables import read_table, stream_table
 from tidemark.sources.topics import FolderTopic
-from tidemark.streaming.fanout import fan_out
 from tidemark.streaming.runner import run_stream
 
 
@@ -51,13 +55,32 @@ def live_broker_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both stores after the stored events have been published at once and ingested from that topic."""
+    """Both stores after the stored events have been published, each arriving at its own time, and ingested."""
     topic, outputs = FolderTopic(scratch_folder(spark, "topic")), _new_outputs(spark)
-    publish_events(read_table(spark, data_dir, "entity_events"), topic)
+    publish_events(read_table(spark, data_dir, "entity_events"), topic, arrival="event_ms")
     ingest_messages(topic.stream(spark), outputs, scratch_folder(spark, "ingest"))
     return _totals(spark, outputs)
 
 
+def quarantine_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both stores after an ingest whose rejects that say ``amt`` for ``amount`` have been replayed into them."""
+    outputs, state_folder = _new_outputs(spark), scratch_folder(spark, "ingest")
+    ingest_messages(stream_table(spark, data_dir, "event_messages"), outputs, state_folder)
+    replayed = replay_quarantine(spark, outputs, state_folder, EVENT_CONTRACT.relaxed("amount", alias="amt"))
+    counts = replayed.groupBy("entity_id").agg(F.count("*").alias("replayed_events"))
+    return _totals(spark, outputs).join(counts, "entity_id", "left").fillna(0, ["replayed_events"])
+
+
+def history_write_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a batch, the ingest job and a stream of feature rows each report per date of one history, and what it holds."""
+    outputs = Outputs(history_root=scratch_folder(spark, "history"))
+    history = History(spark, outputs.history_root, writer="append")
+    history.append(read_table(spark, data_dir, "feature_history"))
+    ingest_messages(stream_table(spark, data_dir, "event_messages"), outputs, scratch_folder(spark, "ingest"))
+    _fed(spark, data_dir, outputs)
+    return reconcile_writes(history)
+
+
 def messages_to_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole offline path: the topic extends the history, and the labels' training set is exported from it."""
     messages, labels = stream_table(spark, data_dir, "event_messages"), read_table(spark, data_dir, "entity_labels")
@@ -125,8 +148,7 @@ def _new_outputs(spark: SparkSession) -> Outputs:
 
 
 def _fed(spark: SparkSession, data_dir: str, outputs: Outputs) -> Outputs:
-    updates = stream_table(spark, data_dir, "feature_updates")
-    fan_out(updates, outputs.writers(spark), scratch_folder(spark, "checkpoint"))
+    land_updates(stream_table(spark, data_dir, "feature_updates"), outputs, scratch_folder(spark, "land"))
     return outputs
 
 

@@ -2,15 +2,16 @@
 
 from tidemark.plans.shared_sql import (
     ALL_FEATURES,
-    EVENT_FEATURES,
     FEATURE_ROW,
     JUDGED,
     LAST_WRITES,
     LOG_LINE,
+    REPLAYED,
     SERVED,
     STORE,
     as_of,
     dated,
+    day_of,
     windows,
 )
 
@@ -28,9 +29,24 @@ FEATURE_INGEST_JOB = f"WITH {_INGESTED} {dated('ingested')}"
 
 FEATURE_INGEST_RESTART_JOB = f"WITH {_INGESTED} {_store_totals('ingested', 'window_start')}"
 
-EVENTS_TO_STORES = f"""
-SELECT entity_id, {EVENT_FEATURES}, 1::BIGINT AS history_rows, sum(amount) AS history_amount
-FROM entity_events WHERE entity_id IS NOT NULL GROUP BY entity_id
+EVENTS_TO_STORES = _store_totals(windows("entity_events", "event_ms"), "window_start")
+
+QUARANTINE_REPLAY_JOB = f"""
+WITH {JUDGED}, {REPLAYED}
+SELECT * FROM ({_store_totals(windows("replayed", "arrival_ms"), "window_start")})
+JOIN (SELECT entity_id, count(*) FILTER (repaired) AS replayed_events FROM replayed GROUP BY 1) USING (entity_id)
+"""
+
+HISTORY_WRITE_REPORT_JOB = f"""
+WITH {_INGESTED},
+written AS (
+    SELECT writer, {day_of("feature_timestamp")} AS feature_date, count(*) AS rows_written
+    FROM (SELECT 'append' AS writer, feature_timestamp FROM feature_history
+          UNION ALL SELECT 'ingest', feature_timestamp FROM ingested
+          UNION ALL SELECT 'land', feature_timestamp FROM feature_updates)
+    GROUP BY 1, 2
+)
+SELECT *, (sum(rows_written) OVER (PARTITION BY feature_date))::BIGINT AS rows_stored FROM written
 """
 
 MESSAGES_TO_TRAINING_JOB = f"""

@@ -1,6 +1,6 @@
 """The results of :mod:`tidemark.plans.messages`, stated in DuckDB's SQL."""
 
-from tidemark.plans.shared_sql import EVENT_FEATURES, JUDGED, decimal_text, nearest_rank, start_of
+from tidemark.plans.shared_sql import EVENT_FEATURES, JUDGED, REPLAYED, decimal_text, nearest_rank, start_of
 
 _REJECT_NUMBER = "row_number() OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS rejected_so_far"
 _VALID_BUT_FOR_AMOUNT = "reason = 'missing/non-numeric amount' AND event_type IS NOT NULL AND event_ms IS NOT NULL"
@@ -78,13 +78,7 @@ SELECT msg_partition, msg_offset, contract_version, reason, payload, {_REJECT_NU
 """
 
 REJECT_REPAIR_REPLAY = f"""
-WITH {JUDGED},
-replayed AS (
-    SELECT entity_id, arrival_ms, amount, event_type, event_ms, false AS repaired FROM events
-    UNION ALL
-    SELECT entity_id, arrival_ms, amt, event_type, event_ms, true FROM judged
-    WHERE {_VALID_BUT_FOR_AMOUNT} AND amount_kind IS NULL AND amt IS NOT NULL
-)
+WITH {JUDGED}, {REPLAYED}
 SELECT entity_id, {start_of("arrival_ms")} AS window_start, count(*) FILTER (repaired) AS repaired_events,
        {EVENT_FEATURES}, sum(amount) FILTER (NOT repaired) AS previous_amount
 FROM replayed GROUP BY 1, 2 HAVING bool_or(repaired)

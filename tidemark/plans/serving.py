@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.hashes import store_key
+from tidemark.functions.hashes import encode_hash, store_key
 from tidemark.functions.text import feature_log_line
 from tidemark.jobs.serving import (
     apply_updates,
     rebuild_store,
     repair_store,
     serve_batch_requests,
+    serve_call,
     serve_single_requests,
 )
 from tidemark.operators import lookups
@@ -30,6 +31,14 @@ def batch_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return serve_batch_requests(_batch_requests(spark, data_dir), StoreDump(_hashes(spark, data_dir)))
 
 
+def point_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to the last call for 50 ids, from a copy of the store that has had all the new feature rows."""
+    store = _copied_store(spark, data_dir)
+    apply_updates(_updates(spark, data_dir), store)
+    calls = _batch_requests(spark, data_dir).where(F.size("entity_ids") == 50)
+    return serve_call(spark, calls.agg(F.max_by("entity_ids", "request_id")).first()[0] or [], store)
+
+
 def lookup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the single-entity requests would get from a store rebuilt from the history."""
     return serve_single_requests(_single_requests(spark, data_dir), _rebuilt_store(spark, data_dir)).drop("failed")
@@ -95,8 +104,7 @@ def kv_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kv_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each new feature row sets."""
-    hashes = lookups.encode_store(_updates(spark, data_dir), "write_seq").withColumnRenamed("sequence", "write_seq")
-    return hashes.select("write_seq", F.explode("hash_fields").alias("field_name", "field_value"))
+    return _updates(spark, data_dir).select("write_seq", F.explode(encode_hash()).alias("field_name", "field_value"))
 
 
 def feature_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,22 @@ SINGLE_LOOKUP_JOB = f"WITH {STORE} {_SINGLE_ANSWERS}"
 
 BATCH_LOOKUP_JOB = f"WITH {STORE} {_BATCH_ANSWERS}"
 
+POINT_LOOKUP_JOB = f"""
+WITH {STORE},
+updated AS (
+    SELECT *, false AS unreadable FROM {LAST_WRITES}
+    UNION ALL SELECT * EXCLUDE (missing_fields) FROM store ANTI JOIN feature_updates USING (entity_id)
+),
+answers AS (
+    SELECT pos, entity_id, {SERVED}, bool_or(unreadable IS TRUE) OVER () AS failed
+    FROM {REQUESTED_IDS} LEFT JOIN updated USING (entity_id)
+    WHERE request_id = (SELECT max(request_id) FROM batch_requests WHERE len(entity_ids) = 50)
+)
+SELECT pos, entity_id, if(failed, NULL, total_amount) AS total_amount, if(failed, NULL, event_type) AS event_type,
+       if(failed, NULL, feature_timestamp) AS feature_timestamp, failed
+FROM answers
+"""
+
 LOOKUP_FEATURES = f"WITH {_REBUILT_STORE} SELECT * EXCLUDE (failed) FROM ({_SINGLE_ANSWERS})"
 
 COLLECT_IN_REQUEST_ORDER = f"WITH {_REBUILT_STORE} SELECT request_id, features FROM ({_BATCH_ANSWERS})"
@@ -103,7 +119,7 @@ both_stores AS (
     UNION ALL SELECT *, false, false FROM {newest("feature_history")}
 )
 SELECT * EXCLUDE (online) FROM both_stores
-QUALIFY 1 = row_number() OVER (PARTITION BY entity_id ORDER BY feature_timestamp DESC NULLS LAST, online)
+QUALIFY 1 = row_number() OVER (PARTITION BY entity_id ORDER BY feature_timestamp DESC NULLS LAST, online DESC)
 """
 
 STALE_OVERWRITE_AUDIT = """

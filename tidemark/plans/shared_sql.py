@@ -46,6 +46,17 @@ judged AS (
 events AS (SELECT * FROM judged WHERE reason IS NULL)
 """
 
+# After ``judged``: the valid events, and those that are valid once ``amt`` stands in for an absent ``amount``.
+REPLAYED = """
+replayed AS (
+    SELECT entity_id, arrival_ms, amount, event_type, event_ms, false AS repaired FROM events
+    UNION ALL
+    SELECT entity_id, arrival_ms, amt, event_type, event_ms, true FROM judged
+    WHERE reason = 'missing/non-numeric amount' AND amount_kind IS NULL
+      AND amt IS NOT NULL AND event_type IS NOT NULL AND event_ms IS NOT NULL
+)
+"""
+
 # ``store`` has each entity's decoded hash.
 STORE = """
 hash_texts AS (

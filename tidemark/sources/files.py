@@ -36,6 +36,14 @@ class Files:
         names = (status.getPath().getName() for status in self._storage.listStatus(self._at(name)))
         return sorted(child for child in names if not child.startswith(("_", ".")))
 
+    def data_bytes(self, name: str) -> int:
+        """The size of the files that :meth:`children` lists."""
+        return sum(self._storage.getFileStatus(self._at(f"{name}/{child}")).getLen() for child in self.children(name))
+
+    def set_modified(self, name: str, time_ms: int) -> None:
+        """Change when a file counts as last modified."""
+        self._storage.setTimes(self._at(name), time_ms, -1)
+
     def make_folder(self, name: str = "") -> None:
         """Create a folder and its parents, unless they exist."""
         self._storage.mkdirs(self._at(name))

@@ -3,6 +3,9 @@
 A write therefore costs what it changes, not what the table holds. It counts only once its marker file exists, so
 an interrupted write leaves the table as it was. Every 16 writes are folded into one folder, every 16 of those
 again, and so on, which keeps the folders few while a row is rewritten only a handful of times.
+
+A table can also be laid out by a hash of its key. Each large folder then has buckets of about equal size, sorted by
+key, and reading some keys opens only their buckets.
 """
 
 import posixpath
@@ -10,14 +13,17 @@ import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.narrowing import narrowed
+from tidemark.operators.skew import task_rows
 from tidemark.sources.files import Files
 from tidemark.sources.tables import no_rows
 
 WRITE_NO = "write_no"
 _FOLD = 16
+_MAX_BUCKETS = 2**14
 
 
 class _Part(NamedTuple):
@@ -27,10 +33,18 @@ class _Part(NamedTuple):
     last: int
     folder: str
     write_id: str
+    buckets: int
+
+    @classmethod
+    def named(cls, marker: str) -> "_Part":
+        first, last, place, write_id = marker.split(".", 3)
+        folder, _, buckets = place.partition("-")
+        return cls(int(first), int(last), folder, write_id, int(buckets or 1))
 
     @property
     def marker(self) -> str:
-        return f"current/{self.first}.{self.last}.{self.folder}.{self.write_id}"
+        place = self.folder if self.buckets == 1 else f"{self.folder}-{self.buckets}"
+        return f"current/{self.first}.{self.last}.{place}.{self.write_id}"
 
 
 class MergeTable:
@@ -39,7 +53,8 @@ class MergeTable:
     ``merge`` reduces rows of several writes to one row per key and must be associative. Its input has the extra
     column ``write_no``, which orders the writes. Folders under ``data`` that no marker under ``current`` names
     are left for readers that are still at work on them, and may be expired later. A ``private`` table has no such
-    readers, so its writer removes the folders that it wrote as soon as they are superseded.
+    readers, so its writer removes the folders that it wrote as soon as they are superseded. ``key`` names the
+    column that the table is laid out by.
     """
 
     def __init__(
@@ -49,27 +64,33 @@ class MergeTable:
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
         private: bool = False,
+        key: str | None = None,
     ):
         self._spark = spark
         self._files = Files(spark, path)
         self._schema = f"{schema}, {WRITE_NO} bigint"
         self._merge = merge
         self._private = private
+        self._key = key
+
+    def read(self, wanted: DataFrame | None = None, pick: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table's rows, one per key.
 
-    def read(self, pick_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The table's rows, one per key. ``pick_keys`` can leave keys out before their writes are merged."""
+        With ``wanted``, they include all whose ``key`` occurs in that table, but not many more. ``pick`` can leave
+        keys out by other means before their writes are merged.
+        """
         parts = self._parts()
-        rows = pick_keys(self._scan(parts))
+        rows = self._scan(parts, wanted)
+        rows = pick(rows) if pick else rows
         return (self._merge(rows) if len(parts) > 1 else rows).select(*rows.columns[:-1])
 
-    def read_unmerged(self) -> DataFrame:
-        """The rows of all writes, without the shuffle that merging them takes."""
-        return self._scan(self._parts()).drop(WRITE_NO)
+    def read_unmerged(self, wanted: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`read`, but the rows of all writes, without the shuffle that merging them takes."""
+        return self._scan(self._parts(), wanted).drop(WRITE_NO)
 
-    def last_write_id(self) -> str | None:
-        """The id of the newest write; None for a table that was never written."""
-        parts = self._parts()
-        return parts[-1].write_id if parts else None
+    def read_newest(self) -> DataFrame:
+        """The rows of the folder that holds the last write."""
+        return self._scan(self._parts()[-1:]).drop(WRITE_NO)
 
     def has_write(self, write_id: str) -> bool:
         """Whether a write with this id has been completed."""
@@ -96,12 +117,41 @@ class MergeTable:
         if not self.has_write(write_id):
             self._add(rows, 1, self._next_number(), write_id)
 
+    def clear(self, write_id: str) -> None:
+        """Make the table empty."""
+        if not self.has_write(write_id):
+            folder = self._files.new_folder("data")
+            self._files.make_folder(folder)
+            self._commit(_Part(1, self._next_number(), posixpath.basename(folder), write_id, buckets=1))
+
     def _add(self, rows: DataFrame, first: int, last: int, write_id: str) -> None:
-        markers, folder = self._markers(), self._files.new_folder("data")
-        rows.withColumn(WRITE_NO, F.lit(last).cast("bigint")).write.parquet(self._files.path(folder))
+        markers = self._markers()
+        folder, buckets = self._write(rows.withColumn(WRITE_NO, F.lit(last).cast("bigint")))
         if self._markers() != markers:
             raise RuntimeError(f"another writer changed {self._files.root} meanwhile, so this write was not applied")
-        self._files.write_text(_Part(first, last, posixpath.basename(folder), write_id).marker)
+        self._commit(_Part(first, last, posixpath.basename(folder), write_id, buckets))
+
+    def _write(self, rows: DataFrame) -> tuple[str, int]:
+        """Write a new folder. If that shows the rows to be many, deal them into as many buckets as they need."""
+        folder, written = self._files.new_folder("data"), Observation()
+        if self._key is None:
+            rows.write.parquet(self._files.path(folder))
+            return folder, 1
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(self._files.path(folder))
+        buckets = min(_MAX_BUCKETS, 2 ** (written.get["rows"] // task_rows(self._spark)).bit_length())
+        if buckets == 1:
+            return folder, 1
+        dealt = self._files.new_folder("data")
+        bucketed = self._read_folders([folder]).withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+        bucketed.sortWithinPartitions("bucket", self._key).write.partitionBy("bucket").parquet(self._files.path(dealt))
+        self._files.discard(folder)
+        return dealt, buckets
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self._key), F.lit(buckets))
+
+    def _commit(self, part: _Part) -> None:
+        self._files.write_text(part.marker)
         for superseded in set(self._markers()) - set(self._parts()):
             self._files.move(superseded.marker, f"superseded/{superseded.write_id}")
             if self._private:
@@ -111,8 +161,7 @@ class MergeTable:
         return max((part.last for part in self._markers()), default=0) + 1
 
     def _markers(self) -> list[_Part]:
-        fields = (name.split(".", 3) for name in self._files.children("current"))
-        return [_Part(int(first), int(last), folder, write_id) for first, last, folder, write_id in fields]
+        return [_Part.named(marker) for marker in self._files.children("current")]
 
     def _parts(self) -> list[_Part]:
         """The folders that make up the table, oldest first: those whose writes no newer folder covers."""
@@ -122,8 +171,21 @@ class MergeTable:
                 parts.insert(0, part)
         return parts
 
-    def _scan(self, parts: list[_Part]) -> DataFrame:
-        if not parts:
+    def _scan(self, parts: list[_Part], wanted: DataFrame | None = None) -> DataFrame:
+        if wanted is None or all(part.buckets == 1 for part in parts):
+            return self._read_folders([f"data/{part.folder}" for part in parts])
+        # All numbers of buckets are powers of two, so a key's bucket among the most tells its bucket among fewer.
+        finest = [bucket for (bucket,) in wanted.select(self._bucket(_MAX_BUCKETS)).distinct().collect()]
+        rows = self._read_folders([folder for part in parts for folder in self._folders_with(part, finest)])
+        return narrowed(rows, wanted, [self._key], total=task_rows(self._spark) * sum(part.buckets for part in parts))
+
+    def _folders_with(self, part: _Part, finest: list[int]) -> list[str]:
+        buckets = sorted({bucket % part.buckets for bucket in finest})
+        if 2 * len(buckets) > part.buckets:
+            return [f"data/{part.folder}"]
+        return list(filter(self._files.exists, (f"data/{part.folder}/bucket={bucket}" for bucket in buckets)))
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return no_rows(self._spark, self._schema)
-        folders = [self._files.path(f"data/{part.folder}") for part in parts]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        return self._spark.read.schema(self._schema).parquet(*map(self._files.path, folders), recursiveFileLookup=True)

@@ -23,7 +23,7 @@ class HashSource(Protocol):
 
 
 class OnlineStore(HashSource, Protocol):
-    """A key-value destination."""
+    """A key-value destination in which the last write to a field wins."""
 
     def write(self, hashes: DataFrame, write_id: str | None = None) -> None:
         """Set the given fields of each key together, leaving its other fields and all other keys as they are."""
@@ -41,28 +41,22 @@ class StoreDump:
 
 
 class FileOnlineStore:
-    """An online store in files, for bulk lookups and for running without a server.
-
-    The last write wins. A writer whose batches may come out of order can add a ``sequence`` column: a hash then
-    never gives way to one with a smaller sequence.
-    """
+    """An online store in files that are laid out by key, for bulk lookups and for running without a server."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergeTable(spark, path, f"{HASHES}, sequence bigint", _apply_writes)
+        self._table = MergeTable(spark, path, HASHES, _apply_writes, key="store_key")
 
     def write(self, hashes: DataFrame, write_id: str | None = None) -> None:
         """Apply hashes, at most one per key, all or none of them, and once per ``write_id``."""
-        sequence = F.col("sequence") if "sequence" in hashes.columns else F.lit(None)
-        rows = hashes.select("store_key", "hash_fields", sequence.cast("bigint").alias("sequence"))
-        self._table.upsert(rows, write_id)
+        self._table.upsert(hashes.select("store_key", "hash_fields"), write_id)
 
     def fetch(self, entities: DataFrame) -> DataFrame:
-        """The entities' hashes if they are few, otherwise the whole store."""
-        return self._table.read(lambda writes: narrowed(writes, _keys_of(entities), ["store_key"])).drop("sequence")
+        """Hashes that include the entities', read only from the files that can hold their keys."""
+        return self._table.read(wanted=_keys_of(entities))
 
     def read(self) -> DataFrame:
         """Every key with its hash."""
-        return self._table.read().drop("sequence")
+        return self._table.read()
 
     def compact(self) -> None:
         """Merge all writes into one, which spares every later read a shuffle."""
@@ -73,8 +67,7 @@ class ServerOnlineStore:
     """An online store in a server with Redis's hash commands.
 
     ``connect`` is called once in every task. It returns a client that offers ``pipeline()`` and ``close()`` and
-    answers in text, such as ``redis.Redis(host, decode_responses=True)``. The server knows no ``sequence``, so
-    of two batches the one that is written last always wins.
+    answers in text, such as ``redis.Redis(host, decode_responses=True)``.
     """
 
     def __init__(self, connect: Callable[[], Any], keys_per_round_trip: int = 1000):
@@ -139,22 +132,10 @@ def _apply_writes(writes: DataFrame) -> DataFrame:
     """Lay each key's writes over one another. A key has at most one row for each folder of the table."""
 
     def apply(stored: Column, write: Column) -> Column:
-        overtaken = F.coalesce(write.sequence < stored.sequence, F.lit(False))
-        fields = F.map_zip_with(
-            stored.hash_fields,
-            write.hash_fields,
-            lambda _, old, new: F.when(overtaken, F.coalesce(old, new)).otherwise(F.coalesce(new, old)),
-        )
-        return F.when(overtaken, stored).otherwise(write).withField("hash_fields", fields)
+        return F.map_zip_with(stored, write, lambda _, old, new: F.coalesce(new, old))
 
     in_order = F.array_sort(
-        F.collect_list(F.struct(WRITE_NO, "sequence", "hash_fields")),
-        lambda a, b: F.signum(a[WRITE_NO] - b[WRITE_NO]).cast("int"),
-    )
-    result = F.aggregate(F.slice("_writes", 2, F.size("_writes")), F.get("_writes", 0), apply)
-    return (
-        writes.groupBy("store_key")
-        .agg(in_order.alias("_writes"))
-        .select("store_key", result.alias("_result"))
-        .select("store_key", "_result.hash_fields", "_result.sequence")
+        F.collect_list(F.struct(WRITE_NO, "hash_fields")), lambda a, b: F.signum(a[WRITE_NO] - b[WRITE_NO]).cast("int")
     )
+    fields = F.aggregate(in_order["hash_fields"], F.create_map().cast("map<string,string>"), apply)
+    return writes.groupBy("store_key").agg(fields.alias("hash_fields"))

@@ -36,14 +36,20 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_folder(spark, posixpath.join(data_dir, f"{name}.parquet"), TABLE_SCHEMAS[name])
 
 
-def stream_folder(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that are in a folder or appear there later, oldest file first."""
+def stream_folder(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, max_bytes: int | None = None
+) -> DataFrame:
+    """A stream of the Parquet files that are in a folder or appear there later, oldest file first.
+
+    ``max_bytes`` can make its batches smaller than the session's limit, but not larger.
+    """
     if Files(spark, path).is_file():
         # Spark streams a folder or a pattern but no single file, so the file's name is written as a pattern.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(partitions * _BATCH_BYTES_PER_PARTITION))
+    batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(partitions * _BATCH_BYTES_PER_PARTITION)))
+    batch_bytes = min(batch_bytes, max_bytes or batch_bytes)
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
     return spark.readStream.schema(schema).options(**limit).parquet(path)
 

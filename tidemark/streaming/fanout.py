@@ -1,21 +1,28 @@
 """Send one stream of feature rows to several outputs that stay in agreement.
 
 Every output takes a batch only once per write id. If a batch fails between two outputs, its replay passes over
-those that already have it and completes the rest.
+those that already have it and completes the rest. A batch that corrects earlier ones has the column ``replaces``,
+which holds the feature row that each of its rows takes the place of, if any.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.functions.text import feature_log_line
-from tidemark.operators.latest import last_write_per_entity
+from tidemark.operators.latest import last_write_per_entity, newest_per_key
 from tidemark.operators.lookups import encode_store
+from tidemark.schemas import FEATURE_COLUMNS, FEATURES
 from tidemark.sources.history import History
+from tidemark.sources.merge_table import WRITE_NO, MergeTable
 from tidemark.sources.online_store import OnlineStore
 from tidemark.sources.table_folder import TableFolder
 from tidemark.streaming.runner import DRAIN, BatchWriter, Schedule, run_stream
 
+REPLACES = "replaces"
+
 
 def fan_out(updates: DataFrame, outputs: Sequence[BatchWriter], checkpoint: str, schedule: Schedule = DRAIN) -> None:
     """Run a stream of feature rows, which carry their ``write_seq``, into the outputs."""
@@ -33,23 +40,63 @@ def to_all(outputs: Sequence[BatchWriter]) -> BatchWriter:
 
 
 def to_history(history: History) -> BatchWriter:
-    """An output that appends every row to the dated history."""
+    """An output that adds every row to the dated history."""
     history.create()
-    return history.append
+
+    def write(rows: DataFrame, write_id: str) -> None:
+        if REPLACES in rows.columns:
+            history.amend(_replaced(rows), rows, write_id)
+        else:
+            history.append(rows, write_id)
+
+    return write
 
 
-def to_online_store(store: OnlineStore) -> BatchWriter:
-    """An output that sets each entity's hash to its row with the greatest ``write_seq``."""
-    return lambda rows, write_id: store.write(encode_store(last_write_per_entity(rows), "write_seq"), write_id)
+def to_online_store(spark: SparkSession, store: OnlineStore, ledger_path: str) -> BatchWriter:
+    """An output that sets each entity's hash to its row with the greatest ``write_seq``, whichever batch brings it.
+
+    The winners are found in a ledger of what this output has sent. Any store therefore gets the same writes, and
+    the numbers of different jobs are never compared: between jobs, the last write wins.
+    """
+    schema = f"write_seq bigint, {FEATURES}, write_id string"
+    greatest = partial(newest_per_key, order_by=["write_seq", WRITE_NO])
+    ledger = MergeTable(spark, ledger_path, schema, greatest, private=True, key="entity_id")
+
+    def write(rows: DataFrame, write_id: str) -> None:
+        offered = last_write_per_entity(rows.select("write_seq", *FEATURE_COLUMNS))
+        ledger.upsert(offered.withColumn("write_id", F.lit(write_id)), write_id)
+        store.write(encode_store(ledger.read(wanted=rows).where(F.col("write_id") == write_id)), write_id)
+
+    return write
 
 
 def to_log(spark: SparkSession, path: str) -> BatchWriter:
-    """An output that adds one readable line per row to a folder of text files."""
+    """An output that keeps one readable line per feature row in a folder of text files."""
     log = TableFolder(spark, path, "value string", file_format="text")
     log.create()
-    return lambda rows, write_id: log.append(rows.select(feature_log_line()), write_id)
+
+    def write(rows: DataFrame, write_id: str) -> None:
+        if REPLACES in rows.columns:
+            log.amend(_lines(_replaced(rows)), _lines(rows), write_id)
+        else:
+            log.append(_lines(rows), write_id)
+
+    return write
+
+
+def to_console() -> BatchWriter:
+    """An output that prints every row where it is computed. Spark shows that on the executor's standard error."""
+
+    def print_lines(lines: Iterable[Row]) -> None:
+        for (line,) in lines:
+            print(f"{line}\n", end="", flush=True)
+
+    return lambda rows, write_id: _lines(rows).foreachPartition(print_lines)
+
+
+def _lines(rows: DataFrame) -> DataFrame:
+    return rows.select(feature_log_line().alias("value"))
 
 
-def to_console(lines_per_batch: int = 20) -> BatchWriter:
-    """An output that prints the first lines of each batch, for watching a job. :func:`to_log` keeps them all."""
-    return lambda rows, write_id: rows.select(feature_log_line().alias("line")).show(lines_per_batch, truncate=False)
+def _replaced(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(REPLACES).isNotNull()).select(f"{REPLACES}.*")

@@ -2,36 +2,54 @@
 
 The open windows are kept as a table of partial aggregates beside the checkpoint, not behind a watermark. A
 watermark would drop the messages of a lagging topic partition, and could not release the last windows at shutdown.
+A second table keeps the windows that have landed, so that an event which comes after all can correct its row.
+
+Every step is written under an id that its repetition after a failure has too, and the job's progress is noted last.
 """
 
 import logging
 import uuid
 from collections.abc import Sequence
+from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.contract import EVENT_CONTRACT, Contract
-from tidemark.operators.validation import validate
-from tidemark.operators.windows import WINDOW_MS, merge_windows, tumbling_windows
-from tidemark.schemas import FEATURE_COLUMNS, WINDOWS
-from tidemark.sources.merge_table import MergeTable
+from tidemark.functions.times import MINUTE_MS
+from tidemark.operators.latest import newest_per_key
+from tidemark.operators.narrowing import narrowed
+from tidemark.operators.skew import task_rows
+from tidemark.operators.validation import valid_events, validate
+from tidemark.operators.windows import WINDOW_MS, feature_aggregates, merge_windows, tumbling_windows
+from tidemark.schemas import ENTITY, EVENTS, FEATURE_COLUMNS, FEATURES, MESSAGE_ID, WINDOWS
+from tidemark.sources.journal import Journal
+from tidemark.sources.merge_table import WRITE_NO, MergeTable
 from tidemark.sources.quarantine import Quarantine
-from tidemark.streaming.fanout import to_all
+from tidemark.sources.table_folder import TableFolder
+from tidemark.streaming.fanout import REPLACES, to_all
+from tidemark.streaming.progress import Progress
 from tidemark.streaming.runner import DRAIN, BatchWriter, Schedule, StreamJob, run_stream, with_heartbeat
 
 logger = logging.getLogger(__name__)
 
-_FLUSH = "flush-"
+IDLE_MS = 10 * MINUTE_MS
+
+_WINDOW = (*ENTITY, "window_start")
+# A flush lands this many tasks' worth of events per shuffle partition at a time.
+_FLUSH_TASKS = 20
 
 
 class Ingest(StreamJob):
-    """Validates messages, quarantines the rejects, and hands each window to the outputs once, when it closes.
+    """Validates messages, quarantines the rejects, and hands each window to the outputs when it closes.
 
-    A window closes once every topic partition in a batch has got ``disorder_ms`` past its end, so that is how far
-    behind the source may deliver a message. It is 0 for :func:`on_wall_clock`. With None the order is arbitrary,
-    and all windows stay open until :meth:`flush`. A message that comes after its window has closed is still
-    counted, in a second row for that window.
+    A window closes once every topic partition has got ``disorder_ms`` past its end. A partition that is silent while
+    the others get ``idle_ms`` ahead is not waited for. Without ``disorder_ms``, a window waits one batch longer, and
+    stays open for as long as batches still reach back to it.
+
+    These rules decide only when rows land. An event whose window has closed corrects that window's row in every
+    output, so the outputs end alike for any order of messages, any batches and any stops.
     """
 
     def __init__(
@@ -43,6 +61,7 @@ class Ingest(StreamJob):
         disorder_ms: int | None = None,
         window_ms: int = WINDOW_MS,
         contract: Contract = EVENT_CONTRACT,
+        idle_ms: int = IDLE_MS,
     ):
         super().__init__(spark, folder)
         self._output = to_all(outputs)
@@ -50,66 +69,152 @@ class Ingest(StreamJob):
         self._disorder_ms = disorder_ms
         self._window_ms = window_ms
         self._contract = contract
-        schema = f"{WINDOWS}, closed boolean"
-        self._windows = MergeTable(spark, self._path("windows"), schema, _merge_open, private=True)
+        self._idle_ms = idle_ms
+        self._journal = Journal(spark, self._path("progress"))
+        self._open = MergeTable(spark, self._path("open"), WINDOWS, merge_windows, private=True)
+        schema = f"{WINDOWS}, {REPLACES} struct<{FEATURES}>, write_id string"
+        newest = partial(newest_per_key, keys=_WINDOW, order_by=[WRITE_NO])
+        self._landed = MergeTable(spark, self._path("landed"), schema, newest, private=True)
+        schema = f"msg_partition bigint, msg_offset bigint, arrival_ms bigint, {EVENTS}, write_id string"
+        self._repaired = TableFolder(spark, self._path("repaired"), schema)
+        self._repaired.create()
 
     def run(self, messages: DataFrame, schedule: Schedule = DRAIN) -> None:
         """Process a stream of messages. Windows that are open when it stops are kept for the next run."""
-        self._finish_flush()
+        self._recover()
         # A heartbeat has no offset and is no reject. Only the payloads of rejects are needed from here on.
         judged = (
             validate(messages.drop("msg_key"), self._contract)
             .withColumn("reason", F.when(F.col("msg_offset").isNotNull(), F.col("reason")))
             .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
         )
-        run_stream(judged, self._take_batch, self._checkpoint, schedule)
+        run_stream(judged, self._take_batch, self._checkpoint, schedule, skip_empty=False)
 
     def flush(self) -> None:
-        """Close all open windows, as at the end of the input."""
-        self._finish_flush()
-        parts = self._windows.read_unmerged()
-        if not parts.isEmpty():
-            self._close(parts, F.lit(True), _FLUSH + uuid.uuid4().hex)
-            self._finish_flush()
+        """Close all open windows, as at the end of the input. A large backlog lands range by range."""
+        progress = self._between_batches()
+        if progress.reached:
+            self._finish_flush(self._note(replace(progress, flush=f"flush-{uuid.uuid4().hex}")))
 
-    def _take_batch(self, judged: DataFrame, write_id: str) -> None:
-        messages, rejected, reached_ms = (
-            judged.groupBy("msg_partition")
-            .agg(F.count("msg_offset").alias("all"), F.count("reason").alias("bad"), F.max("arrival_ms").alias("last"))
-            .agg(F.sum("all"), F.sum("bad"), F.min("last"))
-            .first()
-        )
-        if rejected:
-            logger.warning("contract v%d rejected %d of %d messages", self._contract.version, rejected, messages)
-            self._quarantine.add(judged, self._contract, write_id)
+    def replay(self, repair: Contract) -> None:
+        """Take in the quarantined messages that a relaxed contract accepts, as if they had been valid on arrival.
 
-        events = judged.where(F.col("reason").isNull())
-        parts = tumbling_windows(events, clock="arrival_ms", length_ms=self._window_ms)
-        parts = parts.withColumn("closed", F.lit(False))
-        if self._disorder_ms is None:
-            self._windows.upsert(parts, write_id)
-            return
-        ended = F.col("window_start") + self._window_ms <= reached_ms - self._disorder_ms
-        kept = self._windows.read_unmerged()
-        if messages or self._windows.has_write(write_id) or not kept.where(ended & ~F.col("closed")).isEmpty():
-            self._close(kept.unionByName(parts), ended, write_id)
-            self._deliver(write_id)
+        No message is taken in twice, and the others stay in the quarantine. The job must not be running.
+        """
+        progress = self._note(replace(self._between_batches(), replay=f"replay-{uuid.uuid4().hex}"))
+        repaired = valid_events(self._quarantine.held().select(*MESSAGE_ID, "arrival_ms", "payload"), repair)
+        self._repaired.append(repaired.withColumn("write_id", F.lit(progress.replay)), progress.replay)
+        self._finish_replay(progress)
 
-    def _close(self, parts: DataFrame, ended: Column, write_id: str) -> None:
-        """Record which windows close before any output sees them, so that a replay delivers the same rows."""
-        self._windows.replace(_merge_open(parts).withColumn("closed", ended), write_id)
+    def replayed_events(self) -> DataFrame:
+        """The events that all replays have taken in."""
+        return self._repaired.read().drop("write_id")
 
-    def _deliver(self, write_id: str) -> None:
-        closed = self._windows.read_unmerged().where("closed")
-        if not closed.isEmpty():
-            self._output(closed.select(*FEATURE_COLUMNS, F.col("window_start").alias("write_seq")), write_id)
+    def _take_batch(self, judged: DataFrame, write_id: str) -> None:
+        before = Progress(**self._journal.read())
+        is_event = F.col("reason").isNull() & F.col("msg_offset").isNotNull()
+        extents = [_extent(F.lit(True)).alias("rows"), _extent(is_event).alias("events")]
+        partitions = judged.groupBy("msg_partition").agg(F.count("reason").alias("rejected"), *extents).collect()
+        if before.last_batch == write_id or not partitions:
+            return
+        progress = before.with_messages({str(one.msg_partition): one.rows.last for one in partitions}, self._idle_ms)
+        for partition in partitions:
+            progress = progress.with_events(*partition.events)
+        if self._disorder_ms is None:
+            until = self._window_start(min([*(one.rows.first for one in partitions), *before.reached.values()]))
+        else:
+            until = self._window_start(min(progress.reached.values()) - self._disorder_ms)
+        accepted, rejected = sum(one.events.number for one in partitions), sum(one.rejected for one in partitions)
+        if not (accepted or rejected or progress.has_open_before(until) or before.batch):
+            return
 
-    def _finish_flush(self) -> None:
-        """If a flush is on record, deliver its rows and then empty the table, which marks it as complete."""
-        write_id = self._windows.last_write_id() or ""
-        if write_id.startswith(_FLUSH):
-            self._deliver(write_id)
-            self._windows.replace(self._windows.read_unmerged().limit(0))
+        self._note(replace(before, batch=write_id))
+        if rejected:
+            version = self._contract.version
+            logger.warning("contract v%d rejected %d of %d messages", version, rejected, accepted + rejected)
+            self._quarantine.add(judged, self._contract, write_id)
+        if accepted:
+            self._open.upsert(self._windows_of(judged.where(is_event)), write_id)
+        self._note(replace(self._close(progress, until, write_id), last_batch=write_id, batch=None))
+
+    def _close(self, progress: Progress, until: int, write_id: str) -> Progress:
+        if progress.has_open_before(until):
+            self._land(progress, until, write_id)
+            self._open.replace(self._open.read().where(F.col("window_start") >= until), f"{write_id}-rest")
+        return progress.with_landed(until)
+
+    def _land(self, progress: Progress, until: int, write_id: str) -> None:
+        """Record the rows of the windows that close before any output sees them, so that a repetition sends the same."""
+        closing = F.col("window_start").between(self._window_start(progress.open_from), until - 1)
+        rows = self._open.read().where(closing)
+        may_correct = progress.has_open_before(progress.landed_until)
+        if may_correct:
+            earlier = self._landed.read(pick=lambda landed: narrowed(landed.where(closing), rows, _WINDOW))
+            earlier = earlier.select(*rows.columns, F.struct(*FEATURE_COLUMNS).alias(REPLACES))
+            rows = (
+                rows.unionByName(earlier, allowMissingColumns=True)
+                .groupBy(*_WINDOW)
+                .agg(*feature_aggregates(), F.max(REPLACES).alias(REPLACES), F.bool_or(F.isnull(REPLACES)).alias("grew"))
+                .where("grew")
+                .drop("grew")
+            )
+        self._landed.upsert(rows.withColumn("write_id", F.lit(write_id)), write_id)
+
+        landed = self._landed.read_newest().where(F.col("write_id") == write_id)
+        corrects = may_correct and not landed.dropna(subset=[REPLACES]).isEmpty()
+        columns = [*FEATURE_COLUMNS, F.col("window_start").alias("write_seq"), *([REPLACES] if corrects else [])]
+        self._output(landed.select(*columns), write_id)
+
+    def _recover(self) -> Progress:
+        progress = Progress(**self._journal.read())
+        if progress.replay:
+            progress = self._finish_replay(progress)
+        return self._finish_flush(progress) if progress.flush else progress
+
+    def _between_batches(self) -> Progress:
+        progress = self._recover()
+        if progress.batch:
+            raise RuntimeError("the job is in the middle of a batch; run it, and let it stop, before doing this")
+        return progress
+
+    def _finish_flush(self, progress: Progress) -> Progress:
+        partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        events_at_once = _FLUSH_TASKS * task_rows(self._spark) * partitions
+        while progress.open_from is not None:
+            if not progress.has_open_before(progress.flush_until):
+                length = (progress.open_to - progress.open_from) // (progress.open_events // events_at_once + 1)
+                until = self._window_start(progress.open_from + length) + self._window_ms
+                progress = self._note(replace(progress, flush_until=until))
+            self._land(progress, progress.flush_until, f"{progress.flush}-{progress.flush_until}")
+            progress = self._note(progress.with_landed(progress.flush_until))
+        if progress.flush_until is not None:
+            self._open.clear(progress.flush)
+        everything = self._window_start(max(progress.reached.values())) + self._window_ms
+        return self._note(replace(progress.with_landed(everything), flush=None, flush_until=None))
+
+    def _finish_replay(self, progress: Progress) -> Progress:
+        self._repaired.complete(progress.replay)
+        events = self._repaired.read().where(F.col("write_id") == progress.replay)
+        (extent,) = events.agg(_extent(F.lit(True))).first()
+        if extent.number:
+            self._open.upsert(self._windows_of(events), progress.replay)
+            self._quarantine.release(events)
+            progress = progress.with_events(*extent)
+            if progress.landed_until is not None:
+                progress = self._close(progress, progress.landed_until, progress.replay)
+        logger.info("replayed %d quarantined messages", extent.number)
+        return self._note(replace(progress, replay=None))
+
+    def _note(self, progress: Progress) -> Progress:
+        self._journal.write(asdict(progress))
+        return progress
+
+    def _windows_of(self, events: DataFrame) -> DataFrame:
+        """Sorted by time, so that reading a range of them skips most of each file."""
+        return tumbling_windows(events, clock="arrival_ms", length_ms=self._window_ms).sortWithinPartitions("window_start")
+
+    def _window_start(self, time_ms: int) -> int:
+        return time_ms - time_ms % self._window_ms
 
 
 def on_wall_clock(messages: DataFrame) -> DataFrame:
@@ -117,5 +222,7 @@ def on_wall_clock(messages: DataFrame) -> DataFrame:
     return with_heartbeat(messages).withColumn("arrival_ms", F.unix_millis(F.current_timestamp()))
 
 
-def _merge_open(parts: DataFrame) -> DataFrame:
-    return merge_windows(parts.where(~F.col("closed"))).withColumn("closed", F.lit(False))
+def _extent(condition: Column) -> Column:
+    """How many rows meet a condition, and when the first and the last of them arrived."""
+    arrival = F.when(condition, F.col("arrival_ms"))
+    return F.struct(F.count(arrival).alias("number"), F.min(arrival).alias("first"), F.max(arrival).alias("last"))

@@ -40,9 +40,17 @@ ONE_BATCH = Schedule(until=lambda query: query.lastProgress is not None, interva
 
 
 def run_stream(
-    stream: DataFrame, write: BatchWriter, checkpoint: str, schedule: Schedule = DRAIN, output_mode: str = "append"
+    stream: DataFrame,
+    write: BatchWriter,
+    checkpoint: str,
+    schedule: Schedule = DRAIN,
+    output_mode: str = "append",
+    skip_empty: bool = True,
 ) -> StreamingQuery:
-    """Hand every non-empty batch to ``write``, cached so that it is computed once. Returns the stopped query."""
+    """Hand every batch to ``write``, cached so that it is computed once. Returns the stopped query.
+
+    Empty batches are skipped, which takes a count. A writer that counts for itself turns ``skip_empty`` off.
+    """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # The query id belongs to the checkpoint, so batches of a new checkpoint never pass for replays.
@@ -52,7 +60,7 @@ def run_stream(
         # In memory, the blocks being read could not be evicted and might leave their tasks no room to work in.
         batch.persist(StorageLevel.DISK_ONLY)
         try:
-            if batch.count():
+            if not skip_empty or batch.count():
                 write(batch, f"{query_id}-{batch_id}")
         finally:
             batch.unpersist()

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.latest import newest_per_key
-from tidemark.operators.narrowing import narrowed
 from tidemark.operators.training import refreshed_rows, training_rows
 from tidemark.schemas import ENTITY, FEATURE_COLUMNS, FEATURES, LABEL_COLUMNS, TRAINING_COLUMNS, TRAINING_ROWS
 from tidemark.sources.merge_table import MergeTable
@@ -15,13 +14,14 @@ class LiveTrainingSet(StreamJob):
     """Joins two streams through written tables, since no watermark bounds how late a better feature row can come.
 
     A batch matches its labels against the features so far, and its features against the labels so far. Both tables
-    are scanned, but a small batch shuffles only its own entities' rows, and only new and corrected rows are written.
+    are laid out by entity, so a small batch reads only its entities' buckets. Only new and corrected rows are written.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._features = MergeTable(spark, self._path("features"), FEATURES, _one_per_time)
-        self._rows = MergeTable(spark, self._path("rows"), f"label_id string, {TRAINING_ROWS}", _best_match)
+        self._features = MergeTable(spark, self._path("features"), FEATURES, _one_per_time, key="entity_id")
+        schema = f"label_id string, {TRAINING_ROWS}"
+        self._rows = MergeTable(spark, self._path("rows"), schema, _best_match, key="entity_id")
 
     def run(self, labels: DataFrame, updates: DataFrame, schedule: Schedule = DRAIN) -> None:
         """Process a stream of labels and a stream of feature rows."""
@@ -37,9 +37,9 @@ class LiveTrainingSet(StreamJob):
     def _take_batch(self, batch: DataFrame, write_id: str) -> None:
         labels = batch.where("is_label").select(*LABEL_COLUMNS)
         features = batch.where(~F.col("is_label")).select(*FEATURE_COLUMNS)
-        known = narrowed(self._features.read_unmerged(), labels, ENTITY).unionByName(features)
+        known = self._features.read_unmerged(wanted=labels).unionByName(features)
         added = training_rows(labels, known).withColumn("label_id", F.uuid())
-        rematched = refreshed_rows(narrowed(self._rows.read_unmerged(), features, ENTITY), features)
+        rematched = refreshed_rows(self._rows.read_unmerged(wanted=features), features)
         corrected = rematched.where("changed").drop("changed").distinct()
         self._rows.upsert(added.unionByName(corrected), write_id)
         self._features.upsert(_one_per_time(features), write_id)
