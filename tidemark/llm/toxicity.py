@@ -8,6 +8,7 @@ The classifier is linear in the counts of words and word stems. Spark counts all
 keeps those that toxic texts use more than chance explains, so that only a small sparse matrix is left to fit.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -23,8 +24,8 @@ from tidemark.llm.labels import document_labels, draw_ids, with_texts
 from tidemark.sources.scratch import ScratchTable
 
 _STEM_LENGTHS = (4, 5, 6, 7)
-_MIN_EVIDENCE_NATS = 6.0
-_MIN_TOXIC_SHARE = 0.5
+_MIN_TOXIC_SHARE = 1 / 3
+_SMOOTHING_WORDS, _TYPICAL_WORDS = 20, 200
 _STEPS, _LEARNING_RATE, _WEIGHT_PENALTY = 600, 0.05, 1e-5
 
 
@@ -127,7 +128,7 @@ def minimise_corrected_risk(positives: SparseMatrix, unlabelled: SparseMatrix, p
         mixed_risk, mixed_slope = risk_as_harmless(unlabelled)
         harmless_risk, harmless_slope = mixed_risk - prior * positive_risk, mixed_slope - prior * positive_slope
         # The two losses of an example add up to one, so missing the positives has the opposite slope.
-        gradient = harmless_slope - prior * positive_slope if harmless_risk >= 0 else -harmless_slope
+        gradient = (harmless_slope if harmless_risk >= 0 else -harmless_slope) - prior * positive_slope
         gradient += _WEIGHT_PENALTY * parameters
         momentum += 0.1 * (gradient - momentum)
         scale += 0.001 * (gradient**2 - scale)
@@ -137,13 +138,13 @@ def minimise_corrected_risk(positives: SparseMatrix, unlabelled: SparseMatrix, p
 
 
 def _telling_terms(sample: DataFrame, n_toxic: int, n_unlabelled: int, prior: float, limit: int) -> pa.Array:
-    """The terms that mostly toxic texts use, best attested first."""
+    """The terms whose users are often toxic, best attested first. Larger samples offer more flukes, so need more proof."""
     counts = sample.mapInArrow(_count_terms, "term string, toxic long, unlabelled long")
     counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
     seen, expected = F.col("toxic"), F.greatest("unlabelled", F.lit(1)) * (n_toxic / max(n_unlabelled, 1))
     lift = F.try_divide(seen, expected)
     evidence = seen * F.log(lift) - (seen - expected)
-    telling = counts.where((lift >= max(1.0, _MIN_TOXIC_SHARE / prior)) & (evidence >= _MIN_EVIDENCE_NATS))
+    telling = counts.where((lift >= max(1.0, _MIN_TOXIC_SHARE / prior)) & (evidence >= math.log(2 * n_toxic + 1)))
     return pa.array([row.term for row in telling.orderBy(evidence.desc(), "term").limit(limit).collect()], pa.string())
 
 
@@ -180,8 +181,8 @@ def _term_rates(texts: pa.Array, terms: pa.Array) -> SparseMatrix:
     words = Words.of(texts)
     found = [_occurrences(words, pc.index_in(spelling, terms), len(terms)) for spelling in _spellings(words)]
     text, term, count = map(np.concatenate, zip(*found))
-    length = np.bincount(words.text, minlength=len(texts))
-    return SparseMatrix(text, term, count / np.sqrt(0.25 + length[text] / 200), (len(texts), len(terms)))
+    length = (np.bincount(words.text, minlength=len(texts)) + _SMOOTHING_WORDS) / _TYPICAL_WORDS
+    return SparseMatrix(text, term, count / np.sqrt(length[text]), (len(texts), len(terms)))
 
 
 def _rate_cells(batches: Iterator[pa.RecordBatch], terms: pa.Array) -> Iterator[pa.RecordBatch]:
