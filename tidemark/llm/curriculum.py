@@ -16,7 +16,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import let, one_row_per, words
+from tidemark.functions.binding import let
+from tidemark.llm.columns import one_row_per, words
 from tidemark.operators.skew import task_rows, tasks_for
 from tidemark.sources.scratch import ScratchTable
 

@@ -136,7 +136,9 @@ class _Page:
     def _is_furniture(self, tag: str, names: str) -> bool:
         if tag in _FURNITURE or names and _FURNITURE_NAME.search(names):
             return True
-        # An article's own header holds its headline.
+        # An article inside another is a comment on it, whereas its own header holds its headline.
+        if tag == "article":
+            return self._open["article"] > 0
         is_header = tag == "header" or bool(names and _HEADER_NAME.search(names))
         return is_header and not self._open["article"] and not self._open["main"]
 

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import WORD, let, shingle, with_fields, words
+from tidemark.functions.binding import let
+from tidemark.llm.columns import WORD, shingle, with_fields, words
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = (

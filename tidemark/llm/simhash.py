@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.binding import let
 from tidemark.llm.batches import offsets_of, slices
-from tidemark.llm.columns import ascii_lower, let, one_row_per, shingle, words
+from tidemark.llm.columns import ascii_lower, one_row_per, shingle, words
 from tidemark.operators.components import component_leaders
 from tidemark.operators.skew import lookup_join
 from tidemark.sources.scratch import ScratchTable
