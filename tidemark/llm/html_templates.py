@@ -67,7 +67,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     """
     hosted = pages.select(host_of(F.col("url")).alias("host"), F.xxhash64("url", "html").alias("page"), "html")
     outlines = ScratchTable(_flat_map(hosted.where(F.col("host") != ""), _outline, _OUTLINE), "outlines")
-    frequent = ScratchTable(_frequent_tokens(outlines.rows, min_pages, min_share), "classes")
+    frequent = ScratchTable(_frequent_tokens(outlines, min_pages, min_share), "classes")
 
     members = frequent.rows.select("host", "tokens.key", "tokens.class")
     sequences = lookup_join(outlines.rows.select("host", "sequence"), members, ["host"], "inner", total=outlines.count)
@@ -115,10 +115,10 @@ def _outline(host: str, page: int, html: str | None) -> Iterator[tuple]:
     yield host, page, [token.key for token in tokens], [(*token, n, chars[token[0]]) for token, n in times.items()]
 
 
-def _frequent_tokens(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+def _frequent_tokens(outlines: ScratchTable, min_pages: int, min_share: float) -> DataFrame:
     """Per host, its frequent ``tokens``, each with the ``class`` of all that share its occurrence vector."""
     vectors = (
-        outlines.select("host", "page", F.inline("tokens"))
+        outlines.rows.select("host", "page", F.inline("tokens"))
         .groupBy("host", "key", "parent", "kind")
         .agg(
             F.xxhash64(F.sum(F.xxhash64("page", "times").cast("decimal(20, 0)"))).alias("class"),
@@ -128,7 +128,9 @@ def _frequent_tokens(outlines: DataFrame, min_pages: int, min_share: float) -> D
         )
         .where(F.col("pages") >= min_pages)
     )
-    frequent = vectors.join(outlines.groupBy("host").count(), "host").where(F.col("pages") >= min_share * F.col("count"))
+    hosts = outlines.rows.groupBy("host").agg(F.count("*").alias("host_pages"))
+    sized = lookup_join(vectors, hosts, ["host"], "inner", like=outlines.rows, total=outlines.count)
+    frequent = sized.where(F.col("pages") >= min_share * F.col("host_pages"))
     return frequent.groupBy("host").agg(F.collect_list(F.struct(*vectors.columns[1:])).alias("tokens"))
 
 
@@ -160,12 +162,8 @@ def _arrangements(host: str, sequence: list[int], keys: list[int], classes: list
 
 
 def _template(host: str, tokens: list[dict], classes: list[dict]) -> Iterator[tuple]:
-    """Nest a host's valid classes and find the slots of its articles. A class of text alone is common data."""
-    with_markup = {token["class"] for token in tokens if token["kind"] != TEXT}
-    nested, level = [], {None}
-    while level:
-        found = sorted((one["id"], one["inside"]) for one in classes if one["inside"] in level and one["id"] in with_markup)
-        nested, level = nested + found, {name for name, _ in found}
+    """Nest a host's valid classes and find the slots of its articles."""
+    nested = _nested_classes(tokens, classes)
     names = {name for name, _ in nested}
     template = [token for token in tokens if token["class"] in names]
     boilerplate = [token for token in template if token["kind"] == TEXT]
@@ -179,7 +177,7 @@ def _template(host: str, tokens: list[dict], classes: list[dict]) -> Iterator[tu
     page = next((token for token in template if not token["parent"]), None)
     if page is None or varying[page["key"]] <= _MIN_VARYING_SHARE * page["chars"]:
         return
-    slots = [token for token in template if token["kind"] >= FRAME and token["most_times"] == 1 and varying[token["key"]]]
+    slots = [one for one in template if one["kind"] >= FRAME and one["most_times"] == 1 and varying[one["key"]]]
     articles = _article_slots(page, slots, varying)
     # Where most of the article itself is constant, its pages are near copies, and what they share is no boilerplate.
     if any(2 * varying[key] < by_key[key]["chars"] for key in articles):
@@ -188,11 +186,22 @@ def _template(host: str, tokens: list[dict], classes: list[dict]) -> Iterator[tu
     yield host, nested, sorted(token["key"] for token in boilerplate), articles, headlines
 
 
+def _nested_classes(tokens: list[dict], classes: list[dict]) -> list[tuple[int, int | None]]:
+    """The classes that nest in the outermost, each with the one around it. A class of text alone is common data."""
+    with_markup = {token["class"] for token in tokens if token["kind"] != TEXT}
+    candidates = sorted((one["id"], one["inside"]) for one in classes if one["id"] in with_markup)
+    nested, level = [], {None}
+    while found := [(name, outer) for name, outer in candidates if outer in level]:
+        nested, level = nested + found, {name for name, _ in found}
+    return nested
+
+
 def _article_slots(page: dict, slots: list[dict], varying: Mapping[int, int]) -> list[int]:
     if declared := [slot["key"] for slot in slots if slot["kind"] == ARTICLE]:
         return sorted(declared)
     enough = _ARTICLE_SHARE * varying[page["key"]] / page["pages"]
-    rich = [slot for slot in slots if slot["kind"] in (CONTAINER, MAIN) and varying[slot["key"]] >= enough * slot["pages"]]
+    boxes = [slot for slot in slots if slot["kind"] in (CONTAINER, MAIN)]
+    rich = [box for box in boxes if varying[box["key"]] >= enough * box["pages"]]
     return sorted({slot["key"] for slot in rich} - {slot["parent"] for slot in rich})
 
 

@@ -78,12 +78,12 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, pivots: int, cell_
     crowded = distinct.select("fingerprint", F.lit(-1).cast("long").alias("free"))
     masks, levels = [-1], []
     while masks:
-        # AQE splits the join's hot cells. What is collected is one mask per way of splitting, whatever the data.
         dealt = _deal(crowded, masks, max_distance + 1)
         too_full = dealt.groupBy("free", "fixed").count().where(F.col("count") > cell_size)
         too_full = ScratchTable(too_full.select("free", "fixed", F.lit(True).alias("crowded")), "crowded")
+        # There is one mask per way of splitting, however many fingerprints there are.
         masks = [row.free for row in too_full.rows.select("free").distinct().collect()] if too_full.count else []
-        levels.append(ScratchTable(dealt.join(too_full.rows, ["free", "fixed"], "left"), "cells"))
+        levels.append(ScratchTable(lookup_join(dealt, too_full.rows, ["free", "fixed"]), "cells"))
         too_full.free()
         crowded = levels[-1].rows.where("crowded")
 
@@ -138,7 +138,7 @@ def _majority_bits(lists: pa.Array) -> np.ndarray:
 
 def _deal(members: DataFrame, masks: list[int], groups: int) -> DataFrame:
     """Put each fingerprint into one cell per group of its ``free`` bits; a cell is named by the bits now ``fixed``."""
-    choices = {mask: F.array(*[F.lit(rest).cast("long") for rest in _without_each_group(mask, groups)]) for mask in masks}
+    choices = {mask: F.lit(_without_each_group(mask, groups)).cast("array<long>") for mask in masks}
     remaining = F.create_map(*[part for mask, rests in choices.items() for part in (F.lit(mask).cast("long"), rests)])
     dealt = members.select("fingerprint", F.explode(remaining[F.col("free")]).alias("free"))
     return dealt.withColumn("fixed", F.col("fingerprint").bitwiseAND(F.bitwise_not("free")))
@@ -165,7 +165,8 @@ def _search_cells(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, max_dis
                 verified = np.bitwise_count(members[left] ^ members[right]) <= max_distance
                 _unite(root, left[verified], right[verified])
             joined = np.flatnonzero(root != np.arange(len(root)))
-            yield pa.record_batch({"node": members[joined].view(np.int64), "other": members[root[joined]].view(np.int64)})
+            signed = members.view(np.int64)
+            yield pa.record_batch({"node": signed[joined], "other": signed[root[joined]]})
 
 
 def _surviving_pairs(table: np.ndarray, cell: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
