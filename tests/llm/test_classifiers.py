@@ -56,7 +56,7 @@ def test_quality_votes_equal_brute_force_on_odd_rows(table):
 
     def vote(text: str | None) -> float:
         (vector,) = model.embed(term_counts(pa.array([text], pa.string())))
-        nearest = sorted((max(float(vector @ other), 0), label) for other, label in zip(model.vectors, model.labels))[-5:]
+        nearest = sorted(zip(np.maximum(model.vectors @ vector, 0).tolist(), model.labels))[-5:]
         total = sum(cosine for cosine, _ in nearest)
         return sum(cosine * label for cosine, label in nearest) / total if total else model.labels.mean()
 

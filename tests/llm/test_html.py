@@ -16,6 +16,7 @@ from tidemark.llm.html_tokens import END, TEXT, tokenize
 from tidemark.llm.queries import page_main_text
 
 PAGES = "page_id bigint, url string, html string"
+SPLINTERS = '<p> </p> <div> </div> <b> </b> <li> <td> <tr> <nav> <head> <br> x < > " <!--'.split()
 
 LONE_PAGES = {
     None: "",
@@ -42,7 +43,7 @@ def unlabelled_page(draw: random.Random, title: str, paragraphs: list[str]) -> s
     return (
         f"<html><body><div class='ka'><ul>{menu}</ul></div><div class='kb'>{prose(draw, 9)}</div>"
         f"<div class='kc'><h1>{title}</h1><div id='kd{draw.randrange(999)}'>{body}<p>Thanks for reading!</p></div>"
-        f"<div class='ke'>{replies}</div></div><div class='kf'><p>All rights are reserved by us.</p></div></body></html>"
+        f"<div class='ke'>{replies}</div></div><div class='kf'><p>All rights are reserved.</p></div></body></html>"
     )
 
 
@@ -56,10 +57,10 @@ def test_pages_without_a_template_follow_their_markup(table):
 def test_a_template_finds_the_article_where_markup_says_nothing(table, either_path):
     draw = random.Random(1)
     common_line, shared = prose(draw, 10), [prose(draw, 40) for _ in range(6)]
-    articles = [("news", prose(draw, 5), [prose(draw, 40) for _ in range(draw.randint(1, 6))]) for _ in range(60)]
-    articles += [("news", prose(draw, 5), [common_line, prose(draw, 90)]) for _ in range(30)]
-    rows = [(n, f"http://{host}.example.org/{n}", unlabelled_page(draw, *text)) for n, (host, *text) in enumerate(articles)]
-    expected = [(n, "\n".join([title, *paragraphs])) for n, (_, title, paragraphs) in enumerate(articles)]
+    articles = [(prose(draw, 5), [prose(draw, 40) for _ in range(draw.randint(1, 6))]) for _ in range(60)]
+    articles += [(prose(draw, 5), [common_line, prose(draw, 90)]) for _ in range(30)]
+    rows = [(n, f"http://news.example.org/{n}", unlabelled_page(draw, *article)) for n, article in enumerate(articles)]
+    expected = [(n, "\n".join([title, *paragraphs])) for n, (title, paragraphs) in enumerate(articles)]
     for n in range(100, 112):
         host, paragraphs = ("copies", shared) if n % 2 else ("edits", [*shared, prose(draw, 60)])
         rows.append((n, f"http://{host}.example.org/{n}", "<article><p>" + "<p>".join(paragraphs)))
@@ -75,7 +76,7 @@ def test_a_template_finds_the_article_where_markup_says_nothing(table, either_pa
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <b> </b> <li> <td> <tr> <nav> <head> <br> x < > \" <!--".split())))
+@given(st.lists(st.sampled_from(SPLINTERS)))
 def test_tokens_are_always_well_nested(pieces):
     stack = [0]
     for token in tokenize("".join(pieces)):
@@ -94,7 +95,7 @@ def test_hostile_markup_takes_linear_time(piece):
     assert time.process_time() - started < 5
 
 
-def test_the_query_gives_each_sample_page_s_article(spark, medium_dir):
+def test_the_query_gives_the_article_of_each_sample_page(spark, medium_dir):
     def article(page: str) -> str:
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))

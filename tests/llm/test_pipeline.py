@@ -11,7 +11,8 @@ CLASHING = ", ".join(f"{name} string" for name in ("score", "kept", "key", "row"
 
 def write_corpus(folder, labels_dir, rows) -> str:
     folder.mkdir()
-    pq.write_table(arrow_table(f"{DOCUMENTS}, {CLASHING}", [(*row, *"abcdefg") for row in rows]), folder / "documents.parquet")
+    documents = arrow_table(f"{DOCUMENTS}, {CLASHING}", [(*row, *"abcdefg") for row in rows])
+    pq.write_table(documents, folder / "documents.parquet")
     (folder / "labels.parquet").symlink_to(f"{labels_dir}/labels.parquet")
     return str(folder)
 

@@ -81,7 +81,7 @@ def test_the_pivot_table_discards_nearly_all_distant_pairs():
 
 
 def test_one_row_of_each_group_stays_with_its_own_columns(table, near_copies):
-    rows = [*near_copies, near_copies[-1], (None, near_copies[0][1]), (None, "no id"), (None, "no id"), (31, ""), (30, None)]
+    rows = [*near_copies, near_copies[-1], (None, near_copies[0][1]), (31, ""), (30, None)] + [(None, "no id")] * 2
     docs = table(TEXTS, rows).selectExpr("*", "'mine' AS key", "map(1, 2) AS row", "7 AS `finger.print`")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -56,4 +56,5 @@ def test_quantizing_rounds_down_and_voids_broken_vectors(table):
 def test_the_query_equals_its_sql(spark, large_dir):
     connection = duckdb.connect()
     connection.read_parquet(f"{large_dir}/embeddings.parquet").create_view("embeddings")
-    assert_same_rows(nearest_embeddings(spark, large_dir).toArrow(), connection.sql(NEAREST_EMBEDDINGS).to_arrow_table())
+    expected = connection.sql(NEAREST_EMBEDDINGS).to_arrow_table()
+    assert_same_rows(nearest_embeddings(spark, large_dir).toArrow(), expected)

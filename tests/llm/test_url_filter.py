@@ -55,7 +55,8 @@ def test_blocks_reach_every_alias_that_is_not_explicitly_allowed(table, either_p
     redirects = table("url string, target string", [*hops, (BLOCKED, "http://hop.example.org/3"), (None, None)])
     pages = table(PAGES, [(number, *page) for number, page in enumerate(verdicts)])
     judged = judge_urls(pages, URL_RULES, redirects).select("page_id", "verdict", "blocked_alias")
-    assert_rows(judged, [(n, verdict, BLOCKED if verdict == BLOCK else None) for n, verdict in enumerate(verdicts.values())])
+    aliases = {BLOCK: BLOCKED, ALLOW: None}
+    assert_rows(judged, [(number, verdict, aliases[verdict]) for number, verdict in enumerate(verdicts.values())])
 
 
 def test_allow_wins_a_tie_between_rules(table):

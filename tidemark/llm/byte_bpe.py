@@ -42,7 +42,8 @@ class ByteBpe:
         self._library.no_truncation()
         self._library.no_padding()
         byte_of = _byte_alphabet()
-        spelled = {number: token.translate(byte_of).encode("latin-1") for token, number in spec["model"]["vocab"].items()}
+        vocabulary = spec["model"]["vocab"]
+        spelled = {number: token.translate(byte_of).encode("latin-1") for token, number in vocabulary.items()}
         spelled |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
         self.size = max(spelled) + 1
         self._tokens = pa.array([spelled.get(number, b"") for number in range(self.size + 1)], pa.large_binary())

@@ -164,7 +164,8 @@ def _placed(queue: DataFrame, has_heaps: bool, max_epochs: int) -> DataFrame:
         runs = runs.repartition(int(queue.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key", "first")
     rows = runs.withColumn("twin", F.explode(F.sequence("first", F.least(F.col("first") + step, "rows") - 1)))
     middle = F.col("ahead") + (F.col("twin") + 0.5) * F.col("size")
-    middles = F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), lambda epoch: epoch * F.col("source_size") + middle)
+    epochs = F.sequence(F.lit(0), F.lit(max_epochs - 1))
+    middles = F.transform(epochs, lambda epoch: epoch * F.col("source_size") + middle)
     taken = F.filter(middles, lambda word: (word < F.col("target")) & (F.col("size") > 0))
     return rows.withColumn("positions", F.transform(taken, lambda word: _position(word / F.col("target"))))
 

@@ -116,7 +116,9 @@ class _Page:
         furniture = kind != MAIN and (outer.furniture or hidden or self._is_furniture(tag, names))
         if kind:
             self.tokens.append(Token(_key(f"<{tag} {names}", outer.block), outer.block.key, kind, furniture))
-        self._stack.append(_Element(tag, furniture, *((self.tokens[-1], tag) if kind else (outer.block, outer.block_tag))))
+            self._stack.append(_Element(tag, furniture, self.tokens[-1], tag))
+        else:
+            self._stack.append(_Element(tag, furniture, outer.block, outer.block_tag))
         self._open[tag] += 1
 
     def end(self, tag: str) -> None:

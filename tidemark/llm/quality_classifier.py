@@ -60,7 +60,8 @@ class QualityModel:
             last = max(len(self.labels) - self.neighbours, 0)
             text, voter = np.nonzero((cosines >= np.partition(cosines, last, axis=1)[:, [last]]) & (cosines > 0))
             weight = cosines[text, voter].astype(np.float64)
-            total, good = np.bincount(text, weight, len(texts)), np.bincount(text, weight * self.labels[voter], len(texts))
+            total = np.bincount(text, weight, len(texts))
+            good = np.bincount(text, weight * self.labels[voter], len(texts))
             scores = np.divide(good, total, out=np.full(len(texts), self.labels.mean()), where=total > 0)
         return np.where(counts.any(axis=1), scores, 0.0)
 

@@ -73,7 +73,9 @@ RULES = (
 )
 
 
-def judge_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+def judge_documents(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """Add the ``COUNTS`` of each ``text``, the names of its ``broken_rules``, and ``kept``: whether it broke none.
 
     A null text counts as empty: all its counts are zero. Every row is judged alone and whole, so repeated rows get
@@ -82,7 +84,9 @@ def judge_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words:
     return with_fields(docs, _verdict(F.col("text"), rules, stop_words), (*COUNTS, "broken_rules", "kept"))
 
 
-def passing_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+def passing_documents(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """The rows that :func:`judge_documents` keeps, with their columns untouched."""
     return docs.where(_verdict(F.col("text"), rules, stop_words)["kept"].eqNullSafe(True))
 
@@ -156,6 +160,6 @@ def _recurring(values: Column, key: Callable[[Column], Column]) -> Column:
     """The values that share their key with another. The key must be what they sort by first."""
 
     def with_twin(ordered: Column) -> Column:
-        return F.filter(ordered, lambda value, at: key(value).isin([key(F.get(ordered, at + step)) for step in (-1, 1)]))
+        return F.filter(ordered, lambda one, at: key(one).isin([key(F.get(ordered, at + step)) for step in (-1, 1)]))
 
     return let(F.sort_array(values), with_twin)

@@ -53,7 +53,7 @@ class Coder:
 
     def encode(self, symbols: np.ndarray, segment_length: int) -> tuple[bytes, list[Checkpoint]]:
         """One block's stream, and a checkpoint for every ``segment_length`` symbols."""
-        if len(symbols) and symbols.max() >= len(self._frequency) or not (frequencies := self._frequency[symbols]).all():
+        if symbols.max(initial=0) >= len(self._frequency) or not (frequencies := self._frequency[symbols]).all():
             raise ValueError("a symbol is missing from the frequency table")
         first_slots = self._first_slot[symbols]
         lanes = min(_MAX_LANES, min(len(symbols), segment_length) // _SYMBOLS_PER_LANE + 1)

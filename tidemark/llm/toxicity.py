@@ -114,7 +114,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", model.score(F.col("text")))
 
 
-def minimise_corrected_risk(positives: SparseMatrix, unlabelled: SparseMatrix, prior: float) -> tuple[np.ndarray, float]:
+def minimise_corrected_risk(
+    positives: SparseMatrix, unlabelled: SparseMatrix, prior: float
+) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative risk under the sigmoid loss, by projected Adam steps."""
 
     def risk_as_harmless(examples: SparseMatrix) -> tuple[float, np.ndarray]:
@@ -138,7 +140,7 @@ def minimise_corrected_risk(positives: SparseMatrix, unlabelled: SparseMatrix, p
 
 
 def _telling_terms(sample: DataFrame, n_toxic: int, n_unlabelled: int, prior: float, limit: int) -> pa.Array:
-    """The terms whose users are often toxic, best attested first. Larger samples offer more flukes, so need more proof."""
+    """The terms whose users are often toxic, best attested first. A larger sample has more flukes to rule out."""
     counts = sample.mapInArrow(_count_terms, "term string, toxic long, unlabelled long")
     counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
     seen, expected = F.col("toxic"), F.greatest("unlabelled", F.lit(1)) * (n_toxic / max(n_unlabelled, 1))
