@@ -100,7 +100,8 @@ class _Maker(random.Random):
     def batch_requests(self) -> list[tuple]:
         lists = [[self._asked() for _ in range(self.choice([0, 1, 2, 3, 30]))] for _ in range(80)]
         lists += [["alone"], ["left", "middle"], ["right", "middle"]]
-        return [(number, self._march(), ids, self.random() < 0.5) for number, ids in enumerate(lists)]
+        requests = [(number, self._march(), ids, self.random() < 0.5) for number, ids in enumerate(lists)]
+        return [*requests, (len(lists), MARCH, ([*IDS, "hot", "nobody", "new"] * 4)[:50], True)]
 
     def lookup_timings(self) -> list[tuple]:
         def call(number: int) -> tuple:

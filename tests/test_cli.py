@@ -60,7 +60,7 @@ def test_a_stop_inside_a_window_leaves_one_row_and_a_replay_corrects_it(spark, t
     tidemark(f"replay {places} --member amount --alias amt")
     assert_stored(("a", 15.0, 3, 9))
     tidemark("reconcile --history ./history --output ./report")
-    assert_rows(spark.read.parquet(str(tmp_path / "report")).drop("feature_date"), [("ingest", 1, 1), ("replay", 0, 1)])
+    assert_rows(spark.read.parquet(str(tmp_path / "report")).drop("feature_date"), [("ingest", 1, 1)])
 
 
 def test_every_command_that_prints_a_table_can_write_all_of_it():

@@ -117,7 +117,8 @@ def test_a_watermarked_replay_accounts_for_every_event(spark, any_dir):
 def test_a_replay_keeps_to_its_step_and_to_the_byte_limit(table, tmp_path, configure):
     def batches(step: int, steps_per_batch: int) -> list[list[int]]:
         stream, seen = replay_in_order(table("t bigint", zip(range(19, -21, -1))), "t", step, steps_per_batch), []
-        run_stream(stream, lambda batch, _: seen.append(sorted(t for (t,) in batch.collect())), str(tmp_path / str(step)))
+        checkpoint = str(tmp_path / str(step))
+        run_stream(stream, lambda batch, _: seen.append(sorted(t for (t,) in batch.collect())), checkpoint)
         return seen
 
     assert batches(20, 1) == [list(range(-20, 0)), list(range(20))]

@@ -8,7 +8,8 @@ from tidemark.schemas import EVENTS, LABELS
 def test_trailing_features_equal_brute_force(table, either_path):
     draw = random.Random(1)
     entities = ["hot", "hot", "hot", "a", None]
-    events = [(draw.choice(entities), float(draw.randrange(9)), draw.randrange(99), draw.randint(-20, 20)) for _ in range(600)]
+    times = draw.choices(range(-20, 21), k=600)
+    events = [(draw.choice(entities), float(draw.randrange(9)), draw.randrange(99), time) for time in times]
     labels = [(draw.choice([*entities, "nobody"]), draw.choice([None, *range(-25, 35)]), None) for _ in range(400)]
 
     def expected(entity, at, label):

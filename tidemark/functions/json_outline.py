@@ -40,13 +40,17 @@ def _outline_of_pieces(pieces: Column) -> Column:
         record = F.concat_ws("", F.lit('{"":'), F.slice(pieces, 1, last["at"] + 1), F.lit("}"))
         sound = F.from_json(record, "broken string", _STRICT_AND_UNLIMITED)["broken"].isNull()
         shallow = F.filter(opening, lambda piece, opened: (2 * opened - piece["at"] == 1) & (piece["at"] < last["at"]))
-        emptied = F.transform(shallow["text"], lambda piece: F.concat(piece, F.translate(F.right(piece, F.lit(1)), "[{", "]}")))
+        emptied = F.transform(shallow["text"], _closed_at_once)
         members = F.regexp_extract_all(F.concat_ws("", emptied, last["text"]), F.lit(_MEMBER), 0)
         return F.when(sound, F.when(pieces[0].endswith("{"), _object_of(members)).otherwise("[]"))
 
     return let(F.get(F.filter(closing, lambda piece, closed: piece["at"] - 2 * closed == 1), 0), up_to)
 
 
+def _closed_at_once(piece: Column) -> Column:
+    return F.concat(piece, F.when(piece.endswith("["), "]").otherwise("}"))
+
+
 def _object_of(members: Column) -> Column:
     def described(member: Column, at: Column) -> Column:
         name, value = F.regexp_extract(member, _MEMBER, 1), F.regexp_extract(member, _MEMBER, 2)

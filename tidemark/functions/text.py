@@ -13,8 +13,9 @@ def decimal_text(value: Column) -> Column:
     printed = value.cast("string")
     fifteen, sixteen, seventeen = (F.format_string(f"%.{decimals}E", value) for decimals in (14, 15, 16))
     # Doubles lie twice as far apart above a power of two, so there a decimal may read back that is not the nearest.
-    larger = F.substring_index(sixteen, "E", 1).try_cast("decimal(17,15)") + (F.signum(value) * 1e-15).try_cast("decimal(17,15)")
-    attempts = [fifteen, sixteen, F.concat(larger.cast("string"), F.lit("E"), F.substring_index(sixteen, "E", -1)), seventeen]
+    digits = F.substring_index(sixteen, "E", 1).try_cast("decimal(17,15)")
+    larger = (digits + (F.signum(value) * 1e-15).try_cast("decimal(17,15)")).cast("string")
+    attempts = [fifteen, sixteen, F.concat(larger, F.lit("E"), F.substring_index(sixteen, "E", -1)), seventeen]
     shortest = F.coalesce(*[F.when(attempt.cast("double") == value, attempt) for attempt in attempts], printed)
     tidied = F.regexp_replace(shortest, r"(\.\d+?)0*E\+?(-?)0*", "$1E$2")
     return F.when((F.length(printed) > 17) & printed.contains("E"), tidied).otherwise(printed)

@@ -29,8 +29,12 @@ def append_features(history: History, rows: DataFrame) -> DataFrame:
 
 
 def reconcile_writes(history: History) -> DataFrame:
-    """Per writer and date, the ``rows_written`` by its own reports, beside the ``rows_stored`` there by anyone."""
+    """Per writer and date, the ``rows_written`` by its own reports, beside the ``rows_stored`` there by anyone.
+
+    Rows that a writer replaced count against those that it added, and a date on which they cancel out is left out.
+    """
     written = history.write_reports().groupBy("writer", "feature_date").agg(F.sum("rows_written").alias("rows_written"))
+    written = written.where(F.col("rows_written") != 0)
     stored = history.read_dated().groupBy("feature_date").agg(F.count("*").alias("rows_stored"))
     return written.join(stored, "feature_date", "left").select(*written.columns, "rows_stored").fillna(0)
 

@@ -105,7 +105,7 @@ def land_updates(updates: DataFrame, outputs: Outputs, state_folder: str, schedu
 
 
 def list_rejects(spark: SparkSession, state_folder: str) -> DataFrame:
-    """All that an ingest job, running or not, has rejected, numbered per partition, and whether it is still ``held``."""
+    """What an ingest job, running or not, has rejected, numbered per partition, and whether it is still ``held``."""
     quarantine = quarantine_of(spark, state_folder)
     rejects = numbered_rejects(quarantine.read())
     held = quarantine.held().select(*MESSAGE_ID, F.lit(True).alias("held"))

@@ -22,7 +22,8 @@ def quarantine_and_replay(messages: DataFrame, quarantine: Quarantine, repair: C
     """:func:`quarantine_rejects` followed by :func:`replay_repaired`, reading and parsing the messages only once."""
     rejected = F.col("reason").isNotNull()
     payload = F.when(rejected, F.col("payload")).alias("payload")
-    judged = materialize(validate(messages).select(*MESSAGE_ID, "arrival_ms", *EVENT_COLUMNS, "reason", payload), "judged")
+    judged = validate(messages).select(*MESSAGE_ID, "arrival_ms", *EVENT_COLUMNS, "reason", payload)
+    judged = materialize(judged, "judged")
     quarantine.add(judged, EVENT_CONTRACT)
     return replay_repaired(judged.where(~rejected), quarantine, repair)
 

@@ -130,7 +130,8 @@ def plan_cuts(rows: DataFrame, keys: Sequence[str], order_by: str, total: int |
 def _within_broadcast_limit(table: DataFrame) -> bool:
     """The size check by which Spark picks a broadcast join, with the estimate that ``EXPLAIN COST`` gives."""
     spark = table.sparkSession
-    (plan,) = spark.sql("EXPLAIN COST SELECT * FROM {table}", table=table).first()
+    # The view that this makes is dropped with any cache of the same rows, so it gets a column that they lack.
+    (plan,) = spark.sql("EXPLAIN COST SELECT * FROM {table}", table=table.withColumn("_probe", F.lit(True))).first()
     estimate = re.search(r"sizeInBytes=([^,)]+)", plan)
     return bool(estimate) and _bytes(estimate[1]) <= _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 

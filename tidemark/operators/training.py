@@ -17,7 +17,8 @@ def training_rows(
     labels: DataFrame, history: DataFrame, max_age_ms: int | None = None, total: int | None = None
 ) -> DataFrame:
     """The point-in-time training set: each label with the features that its entity had at label time."""
-    return asof_join(labels.select(*LABEL_COLUMNS), history.select(*FEATURE_COLUMNS), max_age_ms=max_age_ms, total=total)
+    features = history.select(*FEATURE_COLUMNS)
+    return asof_join(labels.select(*LABEL_COLUMNS), features, max_age_ms=max_age_ms, total=total)
 
 
 def time_ranges(history: DataFrame) -> DataFrame:

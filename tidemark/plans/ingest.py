@@ -72,7 +72,7 @@ def quarantine_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_write_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a batch, the ingest job and a stream of feature rows each report per date of one history, and what it holds."""
+    """The rows per date that a batch and two streams report having added to one history, and those it holds."""
     outputs = Outputs(history_root=scratch_folder(spark, "history"))
     history = History(spark, outputs.history_root, writer="append")
     history.append(read_table(spark, data_dir, "feature_history"))

@@ -53,10 +53,11 @@ class History:
         """Put feature rows in the place of others, even under other dates, once per ``write_id``."""
         days = removed.select(utc_date("feature_timestamp").cast("string")).distinct().collect()
         folders = sorted({f"date={day}" for (day,) in days}.intersection(self._table.entries()))
-        self._table.amend(removed.select(*FEATURE_COLUMNS), added.select(*FEATURE_COLUMNS), write_id, folders, _laid_out)
+        removed, added = removed.select(*FEATURE_COLUMNS), added.select(*FEATURE_COLUMNS)
+        self._table.amend(removed, added, write_id, folders, _laid_out)
 
     def write_reports(self) -> DataFrame:
-        """One row per write and ``feature_date``, with its ``writer`` and the ``rows_written`` beyond those replaced."""
+        """Per write and ``feature_date``: the ``writer``, and the ``rows_written`` beyond those that it replaced."""
         day = F.col("partition").cast("date").alias("feature_date")
         return self._table.reports().select("writer", day, F.col("rows").alias("rows_written"))
 

@@ -95,7 +95,8 @@ class TableFolder:
         if self.complete(write_id):
             return
         self.complete_replacements()
-        located = self.read(entries).withColumn("_file", F.input_file_name()).join(removed, removed.columns, "left_semi")
+        stored = self.read(entries).withColumn("_file", F.input_file_name())
+        located = stored.join(removed, removed.columns, "left_semi")
         files = [self._relative(uri) for (uri,) in located.select("_file").distinct().collect()]
         kept = self.read(files).select(*removed.columns).exceptAll(removed)
         self._change(lay_out(kept.unionByName(added)), write_id, files)
@@ -153,7 +154,8 @@ class TableFolder:
         self._move_remaining({name: f"_replaced/{write_id}/{name}" for name in note["replaced"]})
         self._files.move(f"{_OPEN_NOTES}/{write_id}", f"{_DONE_NOTES}/{write_id}")
         for value, rows in sorted(note.get("gained", {}).items()):
-            logger.info("%s added %d rows to %s", note["writer"], rows, self._files.path(f"{self._partition_by}={value}"))
+            folder = self._files.path(f"{self._partition_by}={value}")
+            logger.info("%s added %d rows to %s", note["writer"], rows, folder)
 
     def _rows_per_partition(self, rows: DataFrame) -> Counter[str]:
         """Only the files' footers are read for this."""

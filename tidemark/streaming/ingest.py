@@ -144,17 +144,18 @@ class Ingest(StreamJob):
         return progress.with_landed(until)
 
     def _land(self, progress: Progress, until: int, write_id: str) -> None:
-        """Record the rows of the windows that close before any output sees them, so that a repetition sends the same."""
+        """Record the closing windows' rows before any output sees them, so that a repetition sends the same."""
         closing = F.col("window_start").between(self._window_start(progress.open_from), until - 1)
         rows = self._open.read().where(closing)
         may_correct = progress.has_open_before(progress.landed_until)
         if may_correct:
             earlier = self._landed.read(pick=lambda landed: narrowed(landed.where(closing), rows, _WINDOW))
             earlier = earlier.select(*rows.columns, F.struct(*FEATURE_COLUMNS).alias(REPLACES))
+            grew = F.bool_or(F.isnull(REPLACES)).alias("grew")
             rows = (
                 rows.unionByName(earlier, allowMissingColumns=True)
                 .groupBy(*_WINDOW)
-                .agg(*feature_aggregates(), F.max(REPLACES).alias(REPLACES), F.bool_or(F.isnull(REPLACES)).alias("grew"))
+                .agg(*feature_aggregates(), F.max(REPLACES).alias(REPLACES), grew)
                 .where("grew")
                 .drop("grew")
             )
@@ -211,7 +212,8 @@ class Ingest(StreamJob):
 
     def _windows_of(self, events: DataFrame) -> DataFrame:
         """Sorted by time, so that reading a range of them skips most of each file."""
-        return tumbling_windows(events, clock="arrival_ms", length_ms=self._window_ms).sortWithinPartitions("window_start")
+        windows = tumbling_windows(events, clock="arrival_ms", length_ms=self._window_ms)
+        return windows.sortWithinPartitions("window_start")
 
     def _window_start(self, time_ms: int) -> int:
         return time_ms - time_ms % self._window_ms
