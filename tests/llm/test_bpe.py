@@ -39,7 +39,7 @@ def test_forgetting_pieces_changes_no_id(tokenizer, library, monkeypatch):
         assert tokenizer.get().encode(pa.array([text])).to_pylist() == [ids_of(library, text)]
 
 
-@pytest.mark.parametrize("pieces", [SPLINTERS, ["a"], ["ab", "a"], [" "], ["\n", " "], ["0"], ["="], ["漢", "\U0001f600"]])
+@pytest.mark.parametrize("pieces", [SPLINTERS, "a", ["ab", "a"], " ", "\n ", "0", "=", "漢\U0001f600"])
 def test_joins_are_mended_wherever_they_fall(tokenizer, library, pieces):
     draw = random.Random(1)
     for _ in range(8):
@@ -53,15 +53,14 @@ def test_joins_are_mended_wherever_they_fall(tokenizer, library, pieces):
 def test_odd_rows_are_encoded_whole_and_decode_to_themselves(table, tokenizer, library, leaf_bytes):
     rows = [*odd_rows(), (1, "".join(random.Random(2).choices(SPLINTERS, k=5000))), (None, "\U0001f600漢" * 999)]
     docs = table(TEXTS, rows).selectExpr("*", "'mine' AS token_ids", "7 AS leaf")
-    encoded = encode_documents(docs, tokenizer, keep=("doc_id", "leaf"), leaf_bytes=leaf_bytes)
-    ids = F.col("token_ids")
+    encoded = encode_documents(docs, tokenizer, keep=("doc_id", "leaf"), leaf_bytes=leaf_bytes, round_trip=True)
     expected = [(doc_id, 7, str(ids_of(library, text)), text or "") for doc_id, text in rows]
-    assert_rows(encoded.select("doc_id", "leaf", ids.cast("string"), decoded(ids, tokenizer)), expected)
+    assert_rows(encoded.withColumn("token_ids", F.col("token_ids").cast("string")), expected)
 
 
 def test_any_ids_decode_as_in_the_library(table, tokenizer, library):
     draw = random.Random(3)
-    lists = [[draw.choice([draw.randrange(256), draw.randrange(50_300), 50_256]) for _ in range(30)] for _ in range(200)]
+    lists = [[*(draw.randrange(draw.choice([256, 50_300])) for _ in range(30)), 50_256] for _ in range(200)]
     texts = table("ids array<int>", zip([*lists, None, [None, -1]])).select(decoded(F.col("ids"), tokenizer))
     assert_rows(texts, [(library.decode(ids, skip_special_tokens=False),) for ids in [*lists, [], []]])
 

@@ -6,7 +6,7 @@ and doubled until its outer parts agree exactly with both sides. A token sequenc
 adjacent pairs are (Berglund and van der Merwe, 2023), so the result equals that of encoding the text in one go.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,51 +14,58 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.binding import let
-from tidemark.llm.batches import offsets_of
+from tidemark.llm.batches import offsets_of, slices
 from tidemark.llm.byte_bpe import ByteBpe, SharedTokenizer
 
 # Tokens on either side of a join. Half as many outreach an added token and all that the word splitting looks at.
 _FIRST_REACH = 128
+_BYTES_AT_ONCE = 2 * 2**20
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer: SharedTokenizer, keep: Sequence[str] = ("doc_id",), leaf_bytes: int = 32_768
+    docs: DataFrame,
+    tokenizer: SharedTokenizer,
+    keep: Sequence[str] = ("doc_id",),
+    leaf_bytes: int = 32_768,
+    round_trip: bool = False,
 ) -> DataFrame:
     """One row per input row, in any order: the columns in ``keep`` and the ``token_ids`` of the whole ``text``.
 
-    A text of up to ``leaf_bytes`` is its own leaf and is not shuffled. That size changes only the cost. Null and
-    empty texts have no tokens. Null ids and repeated rows come out like any other, columns outside ``keep`` are
-    ignored, and an empty table gives an empty result.
+    ``round_trip`` adds the text that the ids are ``decoded`` to, without the second Python process per task that
+    :func:`decoded` would take. A text of up to ``leaf_bytes`` is its own leaf and is not shuffled; that size changes
+    only the cost. Null and empty texts have no tokens. Null ids and repeated rows come out like any other, columns
+    outside ``keep`` are ignored, and an empty table gives an empty result.
     """
     if leaf_bytes < 8:
         raise ValueError("a leaf must have room for at least 8 bytes")
 
-    @F.arrow_udf("array<int>")
-    def encode_leaf(texts: pa.Array) -> pa.Array:
-        return tokenizer.get().encode(texts)
+    def finished(ids: pa.Array) -> dict[str, pa.Array]:
+        return {"token_ids": ids} | ({"decoded": tokenizer.get().decode(ids)} if round_trip else {})
 
-    @F.arrow_udf("array<int>")
-    def join_leaves(trees: pa.Array) -> pa.Array:
+    def join_leaves(trees: pa.Array) -> dict[str, pa.Array]:
         joined = [concatenate_tree(tokenizer.get(), [leaf.values.to_numpy() for leaf in tree]) for tree in trees]
-        return pa.ListArray.from_arrays(offsets_of([len(ids) for ids in joined]), np.concatenate(joined))
+        return finished(pa.ListArray.from_arrays(offsets_of([len(ids) for ids in joined]), np.concatenate(joined)))
 
+    results = "token_ids array<int>, decoded string" if round_trip else "token_ids array<int>"
     texts = docs.select(F.struct(*keep).alias("kept"), F.coalesce("text", F.lit("")).alias("text"))
     is_long = F.octet_length("text") > leaf_bytes
-    short = texts.where(~is_long).select("kept.*", encode_leaf("text").alias("token_ids"))
-    long = (
+    short = _replace(texts.where(~is_long), "text", lambda some: finished(tokenizer.get().encode(some)), results)
+
+    leaves = (
         texts.where(is_long)
         .withColumn("content", F.sha2("text", 256))
         .select("kept", "content", F.posexplode(_leaves(F.col("text"), leaf_bytes)).alias("place", "leaf"))
         .groupBy("kept", "content", "place", "leaf")
         .agg(F.count("*").alias("copies"))
-        .withColumn("leaf", encode_leaf("leaf"))
+    )
+    trees = (
+        _replace(leaves, "leaf", lambda some: {"ids": tokenizer.get().encode(some)}, "ids array<int>")
         .groupBy("kept", "content", "copies")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "leaf")))["leaf"].alias("tree"))
-        .select("kept", "copies", join_leaves("tree").alias("token_ids"))
-        .select("kept", "token_ids", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("kept.*", "token_ids")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"].alias("tree"))
     )
-    return short.union(long)
+    long = _replace(trees, "tree", join_leaves, results, size_at_once=_BYTES_AT_ONCE // leaf_bytes)
+    long = long.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*short.columns)
+    return short.union(long).select("kept.*", *short.columns[1:])
 
 
 def decoded(token_ids: Column, tokenizer: SharedTokenizer) -> Column:
@@ -95,6 +102,26 @@ def concatenate_tree(tokenizer: ByteBpe, leaves: Sequence[np.ndarray]) -> np.nda
         reach *= 2
 
 
+def _replace(
+    rows: DataFrame,
+    column: str,
+    function: Callable[[pa.Array], dict[str, pa.Array]],
+    schema: str,
+    size_at_once: int = _BYTES_AT_ONCE,
+) -> DataFrame:
+    """Put a function's columns in the place of its argument, holding the results of only one slice at a time."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others, done = batch.drop_columns(column), 0
+            for values in slices(batch[column], size_at_once):
+                passed = others.slice(done, len(values))
+                yield pa.record_batch(dict(zip(passed.column_names, passed.columns)) | function(values))
+                done += len(values)
+
+    return rows.mapInArrow(apply, f"{rows.drop(column).schema.toDDL()}, {schema}")
+
+
 def _leaves(text: Column, leaf_bytes: int) -> Column:
     """The parts that halving a text leaves. They are found in its bytes, where reaching a place takes no scan."""
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import recipe
-from tidemark.llm.bpe import decoded, encode_documents
+from tidemark.llm.bpe import encode_documents
 from tidemark.llm.curriculum import place_documents
 from tidemark.llm.html_templates import extract_main_text
 from tidemark.llm.quality_classifier import score_quality
@@ -50,7 +50,8 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's article and its length."""
-    return extract_main_text(read_corpus_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+    articles = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +62,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    tokenizer, ids = recipe.tokenizer(spark), F.col("token_ids")
-    return encode_documents(_texts(spark, data_dir), tokenizer).select(
+    ids = F.col("token_ids")
+    return encode_documents(_texts(spark, data_dir), recipe.tokenizer(spark), round_trip=True).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decoded(ids, tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
