@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import recipe
-from tidemark.llm.bpe import decoded, encode_documents
+from tidemark.llm.bpe import encode_documents
 from tidemark.llm.curriculum import training_order
 from tidemark.llm.quality_rules import passing_documents
 from tidemark.llm.simhash import drop_near_duplicates
@@ -45,10 +45,10 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Sorting by ``shard`` and ``shard_row`` restores the order in which the input was stored.
     """
-    tokenizer, ids = recipe.tokenizer(spark), F.col("token_ids")
-    placed = docs.select("doc_id", "source", "text", *stored_place(docs))
-    encoded = encode_documents(placed, tokenizer, keep=("doc_id", "source", "shard", "shard_row"))
-    return encoded.withColumns({"n_tokens": F.size(ids).cast("long"), "decoded_sha256": F.sha2(decoded(ids, tokenizer), 256)})
+    placed = docs.select("doc_id", "source", *stored_place(docs), "text")
+    encoded = encode_documents(placed, recipe.tokenizer(spark), keep=placed.columns[:-1], round_trip=True)
+    digests = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
+    return encoded.withColumns(digests).drop("decoded")
 
 
 STAGES = [
