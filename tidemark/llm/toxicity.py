@@ -6,6 +6,8 @@ minimises this corrected risk, and steps back whenever its estimate falls below
 
 The classifier is linear in the counts of words and word stems. Spark counts all terms of the training sample and
 keeps those that toxic texts use more than chance explains, so that only a small sparse matrix is left to fit.
+Several classifiers, each against its own part of the unlabelled text, are averaged (Mordelet and Vert, 2014). A
+toxic text among the unlabelled then misleads only one of them, even if the prior is a little too low.
 """
 
 import math
@@ -26,6 +28,7 @@ from tidemark.sources.scratch import ScratchTable
 _STEM_LENGTHS = (4, 5, 6, 7)
 _MIN_TOXIC_SHARE = 1 / 3
 _SMOOTHING_WORDS, _TYPICAL_WORDS = 20, 200
+_CLASSIFIERS = 8
 _STEPS, _LEARNING_RATE, _WEIGHT_PENALTY = 600, 0.05, 1e-5
 
 
@@ -60,6 +63,11 @@ class SparseMatrix:
         """The product with a vector."""
         return np.bincount(self.row, self.value * vector[self.column], self.shape[0])
 
+    def rows_from(self, first: int, step: int) -> "SparseMatrix":
+        """Every ``step``-th row, for a ``first`` below ``step``."""
+        taken, shape = self.row % step == first, (len(range(first, self.shape[0], step)), self.shape[1])
+        return SparseMatrix(self.row[taken] // step, self.column[taken], self.value[taken], shape)
+
     def transposed(self) -> "SparseMatrix":
         """The same cells with rows and columns swapped."""
         return SparseMatrix(self.column, self.row, self.value, self.shape[::-1])
@@ -103,7 +111,9 @@ def fit_toxicity_model(
         return ToxicityModel(terms, np.zeros(0), float(np.log(prior / (1 - prior))))
     positives = _matrix(cells.filter(pc.field("toxic")), (n_toxic, len(terms)))
     mixture = _matrix(cells.filter(~pc.field("toxic")), (sample.count - n_toxic, len(terms)))
-    return ToxicityModel(terms, *minimise_corrected_risk(positives, mixture, prior))
+    parts = (mixture.rows_from(first, _CLASSIFIERS) for first in range(min(_CLASSIFIERS, mixture.shape[0])))
+    weights, biases = zip(*(minimise_corrected_risk(positives, part, prior) for part in parts))
+    return ToxicityModel(terms, np.mean(weights, axis=0), float(np.mean(biases)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -179,12 +189,12 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _term_rates(texts: pa.Array, terms: pa.Array) -> SparseMatrix:
-    """Term counts over the root of the text's length, so that neither long nor short texts stand out by chance."""
+    """Term counts damped by the text's length, so that neither long nor short texts stand out by chance."""
     words = Words.of(texts)
     found = [_occurrences(words, pc.index_in(spelling, terms), len(terms)) for spelling in _spellings(words)]
     text, term, count = map(np.concatenate, zip(*found))
     length = (np.bincount(words.text, minlength=len(texts)) + _SMOOTHING_WORDS) / _TYPICAL_WORDS
-    return SparseMatrix(text, term, count / np.sqrt(length[text]), (len(texts), len(terms)))
+    return SparseMatrix(text, term, count / np.cbrt(length[text]), (len(texts), len(terms)))
 
 
 def _rate_cells(batches: Iterator[pa.RecordBatch], terms: pa.Array) -> Iterator[pa.RecordBatch]:
