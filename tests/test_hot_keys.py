@@ -43,6 +43,13 @@ def test_a_table_that_spark_broadcasts_is_not_salted(spark, configure, capsys):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+def test_sizing_a_join_leaves_the_table_cached(spark):
+    values = spark.range(9).toDF("key").cache()
+    lookup_join(skewed(spark, "id"), values, ["key"])
+    assert values.storageLevel.useMemory
+    values.unpersist()
+
+
 def test_slices_follow_the_order(spark, wide_shuffle):
     rows = skewed(spark, "id")
     sliced = plan_cuts(rows, ["key"], "position").with_slice(rows, hot_only=True)

@@ -6,6 +6,7 @@ and its values are then cut out of the text, at a fraction of the cost of parsin
 """
 
 import re
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,6 +83,14 @@ def version_failure(contract: Contract) -> Column:
 
 
 def _judged(messages: DataFrame, contract: Contract) -> DataFrame:
+    compact, document, members, values, reason = _steps(contract)
+    parsed = computed_once(messages, compact).withColumns(document)
+    return computed_once(computed_once(parsed, members), values).withColumns(reason)
+
+
+@cache
+def _steps(contract: Contract) -> tuple[dict[str, Column], ...]:
+    """The columns that each step of validation adds. Building them takes longer than judging a small batch."""
     payload, compact, document = F.col("payload"), F.col("_compact"), F.col("_document")
     members = (VERSION, *contract.members)
     values = {
@@ -93,11 +102,13 @@ def _judged(messages: DataFrame, contract: Contract) -> DataFrame:
     parsed = payload.isNotNull() & (compact | document.isNotNull() | payload.rlike(_MEMBERLESS))
     patched = document.isNotNull() & F.greatest(F.lit(False), *[_needs_patch(document, member) for member in members])
 
-    rows = computed_once(messages, {"_compact": payload.rlike(_compact_form(members))})
-    rows = rows.withColumn("_document", F.when(~compact, json_values.parse(payload)))
-    rows = computed_once(rows, {member.column: _value_of(document, member) for member in members})
-    rows = computed_once(rows, {"parsed": parsed, **values, "patched": patched})
-    return rows.withColumn("reason", _first_failure(contract))
+    return (
+        {"_compact": payload.rlike(_compact_form(members))},
+        {"_document": F.when(~compact, json_values.parse(payload))},
+        {member.column: _value_of(document, member) for member in members},
+        {"parsed": parsed, **values, "patched": patched},
+        {"reason": _first_failure(contract)},
+    )
 
 
 def _first_failure(contract: Contract) -> Column:
