@@ -65,6 +65,10 @@ def test_a_template_finds_the_article_where_markup_says_nothing(table, either_pa
         host, paragraphs = ("copies", shared) if n % 2 else ("edits", [*shared, prose(draw, 60)])
         rows.append((n, f"http://{host}.example.org/{n}", "<article><p>" + "<p>".join(paragraphs)))
         expected.append((n, "\n".join(paragraphs)))
+    for n in range(200, 216):
+        tag, paragraphs = ("blockquote", shared[:1]) if n % 4 == 0 else ("p", [prose(draw, 60)])
+        rows.append((n, f"http://reposts.example.org/{n}", f"<article><{tag}>{paragraphs[0]}"))
+        expected.append((n, paragraphs[0]))
 
     pages = table(PAGES, rows)
     templates = deduce_templates(pages)

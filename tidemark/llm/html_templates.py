@@ -166,7 +166,11 @@ def _template(host: str, tokens: list[dict], classes: list[dict]) -> Iterator[tu
     nested = _nested_classes(tokens, classes)
     names = {name for name, _ in nested}
     template = [token for token in tokens if token["class"] in names]
-    boilerplate = [token for token in template if token["kind"] == TEXT]
+    page = next((token for token in template if not token["parent"]), None)
+    if page is None:
+        return
+    # Text on a minority of the pages may be an article that several URLs serve.
+    boilerplate = [token for token in template if token["kind"] == TEXT and 2 * token["pages"] > page["pages"]]
 
     by_key = {token["key"]: token for token in tokens}
     varying = {token["key"]: token["chars"] for token in tokens}
@@ -174,8 +178,7 @@ def _template(host: str, tokens: list[dict], classes: list[dict]) -> Iterator[tu
         element = text
         while element := by_key.get(element["parent"]):
             varying[element["key"]] -= text["chars"]
-    page = next((token for token in template if not token["parent"]), None)
-    if page is None or varying[page["key"]] <= _MIN_VARYING_SHARE * page["chars"]:
+    if varying[page["key"]] <= _MIN_VARYING_SHARE * page["chars"]:
         return
     slots = [one for one in template if one["kind"] >= FRAME and one["most_times"] == 1 and varying[one["key"]]]
     articles = _article_slots(page, slots, varying)
