@@ -29,7 +29,9 @@ def one_row_per(docs: DataFrame, key: Column) -> DataFrame:
 
     Surplus rows are dropped before the shuffle. The choice among them depends only on their contents.
     """
-    packed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    # Keys that are read back from files may be null in every field. With that type, a join needs no second shuffle.
+    ((_, stored_type),) = docs.select(key).dtypes
+    packed = docs.select(F.coalesce(key, F.lit(None).cast(stored_type)).alias("key"), F.struct("*").alias("row"))
     rest = F.to_json(F.col("row").withField("text", F.lit("")))
     place = F.row_number().over(Window.partitionBy("key").orderBy(rest))
     return packed.withColumn("place", place).where(F.col("place") == 1).drop("place")
