@@ -114,11 +114,12 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, pivots: int
 
     linked = leaders.rows.withColumnRenamed("node", "fingerprint")
     firsts = distinct.rows.join(linked, "fingerprint").groupBy("leader").agg(F.min("first").alias("keeper"))
-    followers = lookup_join(linked, firsts, ["leader"], total=leaders.count)
+    firsts = ScratchTable(firsts, "firsts")
+    followers = lookup_join(linked, firsts.rows, ["leader"], total=leaders.count)
     keepers = distinct.rows.join(followers, "fingerprint", "left")
     keepers = ScratchTable(keepers.select("fingerprint", F.coalesce("keeper", "first").alias("keeper")), "keepers")
-    distinct.free()
-    leaders.free()
+    for table in (distinct, leaders, firsts):
+        table.free()
     return lookup_join(signed.rows, keepers.rows, ["fingerprint"], total=signed.count)
 
 
