@@ -46,6 +46,21 @@ def test_drift_is_zero_for_the_same_amounts_and_large_for_a_changed_unit(table):
     assert changed.stability_index > 1
 
 
+@pytest.mark.parametrize(("report", "passes"), [("daily_profile", 3), ("amount_drift", 2)])
+def test_a_large_history_is_read_no_more_often_than_needed(spark, table, tiny_tasks, report, passes):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    known = table(FEATURES, [("a", float(n), 1, n % 2 * DAY_MS) for n in range(1000)]).mapInArrow(counted, FEATURES)
+    updates = table(UPDATES, [(0, "a", 1.0, 1, 0, 0)])
+    (history.daily_profile(known) if report == "daily_profile" else history.amount_drift(known, updates)).collect()
+    assert read.value == passes * 1000
+
+
 def test_a_write_is_stale_only_if_it_is_strictly_older(table):
     times = [50, 50, 40, 60, 10]
     updates = table(UPDATES, [(number, "a", 1.0, 1, time, 100 * number) for number, time in enumerate(times)])

@@ -20,6 +20,13 @@ def test_percentiles_are_nearest_ranks(table):
     assert_rows(levels, [(1, 1, 1, 1, 1), (10, 1, 5, 10, 10), (100, 7, 50, 99, 100), (2000, 140, 1000, 1980, 2000)])
 
 
+@pytest.mark.parametrize("few_groups", [False, True])
+def test_a_percentiles_rank_includes_its_ties(table, few_groups):
+    rows = table("key int, x double", [(0, x) for x in (None, 1.0, 1000.0, 1000.0, 1000.0, 1000.5, 1001.0, 5000.0)])
+    levels = exact_percentiles(rows, ["key"], "x", {"p25": 25, "p80": 80, "max": 100}, few_groups, with_ranks=True)
+    assert_rows(levels, [(0, (1000.0, 4), (1001.0, 6), (5000.0, 7))])
+
+
 @pytest.mark.parametrize("max_wanted_bins", [1, 5, 1000])
 def test_percentiles_of_huge_groups_equal_brute_force(table, tiny_tasks, monkeypatch, max_wanted_bins):
     monkeypatch.setattr(percentiles, "_MAX_WANTED_BINS", max_wanted_bins)

@@ -20,22 +20,32 @@ _MAX_WANTED_BINS = 1_000_000
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, int], **counts: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percentiles: Mapping[str, int],
+    few_groups: bool = False,
+    with_ranks: bool = False,
+    **counts: Column,
 ) -> DataFrame:
     """One row per group: its keys, how many rows meet each condition in ``counts``, and the named percentiles.
 
     Percentile p of n values is the one at ascending rank ceil(p * n / 100), so it is always an observed value; 0 is
     the minimum and 100 the maximum. Null values are not ranked, and a group with no others gets nulls.
+
+    A caller that knows there to be ``few_groups`` spares the pass that sizes them. ``with_ranks`` makes each
+    percentile a struct of its ``value`` and its ``rank``: the number of values up to it, its ties included.
     """
     conditions = {"_weight": F.col(value).isNotNull(), **counts}
     tallies = rows.select(*keys, value, *[F.when(met, 1).otherwise(0).alias(name) for name, met in conditions.items()])
-    if _groups_are_huge(rows, keys):
+    if few_groups or _groups_are_huge(rows, keys):
         tallies = _condensed(tallies, keys, value, percentiles.values())
 
     weight = F.col("_weight")
     ranked = with_running(tallies, keys, value, {"_rank": running_sum(weight), "_values": group_sum(weight)})
+    picked = F.struct(F.col(value).alias("value"), F.col("_rank").alias("rank")) if with_ranks else F.col(value)
     picks = [
-        F.min(F.when(F.col("_rank") >= _wanted_rank(percent), F.col(value))).alias(name)
+        F.min(F.when(F.col("_rank") >= _wanted_rank(percent), picked)).alias(name)
         for name, percent in percentiles.items()
     ]
     return ranked.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts], *picks)
@@ -46,11 +56,9 @@ def _wanted_rank(percent: int) -> Column:
 
 
 def _groups_are_huge(rows: DataFrame, keys: Sequence[str]) -> bool:
-    total, least = rows.count(), task_rows(rows.sparkSession)
-    if total <= 10 * least:
-        return False
-    groups = rows.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0]
-    return groups <= _MAX_WANTED_BINS and total / groups >= least / 10
+    total, groups = rows.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*keys))).first()
+    least = task_rows(rows.sparkSession)
+    return total > 10 * least and groups <= _MAX_WANTED_BINS and total / groups >= least / 10
 
 
 def _condensed(tallies: DataFrame, keys: Sequence[str], value: str, percents: Collection[int]) -> DataFrame:

@@ -1,5 +1,7 @@
 """The size, shape and soundness of the offline history."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +76,8 @@ def daily_profile(history: DataFrame) -> DataFrame:
         F.avg(amount).alias("mean_amount"),
     )
     levels = {"p50_amount": 50, "p99_amount": 99, "max_amount": 100}
-    return totals.join(exact_percentiles(dated, ["feature_date"], "total_amount", levels), "feature_date")
+    spread = exact_percentiles(dated, ["feature_date"], "total_amount", levels, few_groups=True)
+    return totals.join(spread, "feature_date")
 
 
 def amount_drift(history: DataFrame, updates: DataFrame) -> DataFrame:
@@ -83,16 +86,28 @@ def amount_drift(history: DataFrame, updates: DataFrame) -> DataFrame:
     Below 0.1 the distribution is commonly taken to be stable, and above 0.25 to have shifted. Every decile is
     credited half a row, so that an empty one gives a finite index. The index is null without a history.
     """
-    deciles = {f"p{percent}": percent for percent in range(10, 100, 10)}
-    pooled = history.withColumn("source", F.lit("history"))
-    edges = exact_percentiles(pooled, ["source"], "total_amount", deciles).select(*deciles).first() or ()
+    edges, usual_shares = _amount_deciles(history)
     decile = sum(((F.col("total_amount") > edge).cast("int") for edge in edges), F.lit(0))
     shares = [(F.count_if(decile == number) + 0.5) / (F.count("*") + 5) for number in range(10)]
-    index = sum((share - usual) * F.log(share / usual) for share, usual in zip(shares, history.agg(*shares).first()))
+    terms = [(share - usual) * F.log(share / usual) for share, usual in zip(shares, usual_shares)]
+    index = sum(terms) if terms else F.lit(None).cast("double")
     return updates.groupBy(utc_date("emitted_ms").alias("emitted_date")).agg(
-        F.count("*").alias("feature_rows"), F.when(F.lit(bool(edges)), index).alias("stability_index")
+        F.count("*").alias("feature_rows"), index.alias("stability_index")
     )
 
 
+def _amount_deciles(history: DataFrame) -> tuple[list[float], list[float]]:
+    """The nine edges between the deciles, and the ten shares of the rows, which ties make uneven; none if empty."""
+    deciles = {f"p{percent}": percent for percent in range(10, 101, 10)}
+    pooled = history.withColumn("source", F.lit("history"))
+    found = exact_percentiles(
+        pooled, ["source"], "total_amount", deciles, few_groups=True, with_ranks=True, total=F.lit(True)
+    ).first()
+    if found is None or found.p100 is None:
+        return [], []
+    edges, ranks = zip(*(found[name] for name in deciles))
+    return list(edges[:-1]), [(high - low + 0.5) / (found.total + 5) for low, high in pairwise((0, *ranks))]
+
+
 def _distinct_rows(history: DataFrame) -> DataFrame:
     return history.groupBy(*FEATURE_COLUMNS).agg(F.count("*").alias("copies"))
