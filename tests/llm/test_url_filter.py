@@ -7,7 +7,8 @@ import pytest
 from tests.rows import assert_rows, stored_rows
 from tidemark.llm.queries import url_verdicts
 from tidemark.llm.recipe import URL_RULES
-from tidemark.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from tidemark.llm.url_filter import judge_urls
+from tidemark.llm.url_rules import ALLOW, BLOCK, UrlRule
 
 PAGES = "page_id bigint, url string, html string"
 BLOCKED = "http://spam.example.net/es/1"
@@ -66,6 +67,26 @@ def test_allow_wins_a_tie_between_rules(table):
         UrlRule(BLOCK, "Example.org")
 
 
+def test_a_large_table_of_rules_with_odd_rows(spark, table, either_path):
+    listed = spark.range(100_000).selectExpr("'block' AS verdict", "'site' || id || '.test' AS host", "'/' AS path")
+    odd = [("ALLOW", "Site7.test", "/open/"), ("allow", "test", None), ("block", "site8.test", "/"), (None,) * 3]
+    odd += [("block", "", ""), ("maybe", "site9.test", "/x"), ("block", "a.b.c.site7.test", "")]
+    rules = listed.union(table("verdict string, host string, path string", odd))
+    expected = {
+        "http://www.site7.test/open/1": ("site7.test/open/", ALLOW),
+        "http://site7.test/ope": ("site7.test/", BLOCK),
+        "http://a.b.c.site7.test": ("a.b.c.site7.test", BLOCK),
+        "http://site9.test/x": ("site9.test/", BLOCK),
+        "http://site100000.test/": ("test/", ALLOW),
+        "http://" + "a." * 50_000 + "site99999.test/": ("site99999.test/", BLOCK),
+        None: (None, ALLOW),
+        **{f"http://site8.test/{number}": ("site8.test/", BLOCK) for number in range(100)},
+    }
+    pages = table(PAGES, [(number, url, None) for number, url in enumerate(expected)])
+    judged = judge_urls(pages, rules).select("page_id", "rule", "verdict")
+    assert_rows(judged, [(number, *outcome) for number, outcome in enumerate(expected.values())])
+
+
 def test_an_empty_table_gives_no_verdicts(table):
     assert judge_urls(table(PAGES, []), []).collect() == []
 

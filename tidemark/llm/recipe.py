@@ -9,7 +9,7 @@ from tidemark.llm.curriculum import Curriculum, Schedule
 from tidemark.llm.labels import in_fold
 from tidemark.llm.quality_classifier import QualityModel, fit_quality_model
 from tidemark.llm.tables import read_corpus_table
-from tidemark.llm.url_filter import ALLOW, BLOCK, UrlRule
+from tidemark.llm.url_rules import ALLOW, BLOCK, UrlRule
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3

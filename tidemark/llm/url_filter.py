@@ -8,79 +8,52 @@ the whole class is blocked, except for the URLs that a rule explicitly allows.
 import html
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
 from urllib.parse import urljoin
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.binding import let
+from tidemark.llm.url_rules import ALLOW, BLOCK, UrlRule, rule_table, with_best_rule
 from tidemark.llm.urls import address_of, host_of, path_of
 from tidemark.operators.components import component_leaders
 from tidemark.operators.skew import lookup_join
-from tidemark.sources.scratch import ScratchTable
-
-ALLOW, BLOCK = "allow", "block"
+from tidemark.sources.scratch import ScratchTable, materialize
 
 # Comments and scripts are matched only to pass over the tags inside them.
 _LINK_OR_META = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^>]*+))"
 _REFRESH_TARGET = r"""(?is)\A[\s\d.]*+[;,]\s*+(?:url\s*+=\s*+)?['"]?([^'"]*)"""
 
 
-@dataclass(frozen=True)
-class UrlRule:
-    """Fits the URLs on a host or its subdomains whose path starts with ``path``."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-    def __post_init__(self):
-        if self.verdict not in (ALLOW, BLOCK) or not self.host or self.host != self.host.lower():
-            raise ValueError(f"expected {ALLOW!r} or {BLOCK!r} and a host in lower case")
-
-    @property
-    def name(self) -> str:
-        """Host and path, as in ``example.com/en/``."""
-        return self.host + self.path
-
-
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], redirects: DataFrame | None = None) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] | DataFrame, redirects: DataFrame | None = None) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_alias``.
 
-    ``redirects`` may add a crawler's redirects from ``url`` to ``target``. The longest fitting rule decides, and
-    allow wins a tie. A page without one is blocked if an alias is, the smallest such URL being its
-    ``blocked_alias``, and is otherwise allowed. A null URL or one without ``://`` has an empty host and path, no
-    alias, and is allowed. Null or empty HTML links nowhere. Null ids and repeated rows come out like any other,
-    further columns are ignored, and an empty table gives an empty result.
+    ``rules`` may be a table of any size, with the columns ``verdict``, ``host`` and ``path``. ``redirects`` may add a
+    crawler's redirects from ``url`` to ``target``. The longest fitting rule decides, and allow wins a tie. A page
+    without one is blocked if an alias is, the smallest such URL being its ``blocked_alias``, and is otherwise allowed.
+
+    A null URL or one without ``://`` has an empty host and path, no alias, and is allowed. Null or empty HTML links
+    nowhere. Null ids and repeated rows come out like any other, further columns are ignored, and an empty table gives
+    an empty result.
     """
     url = F.col("url")
-    facts = [address_of(url).alias("address"), _best_rule(url, rules).alias("rule")]
-    crawled = ScratchTable(pages.select("page_id", url, *facts, _alias_targets(F.col("html")).alias("targets")), "urls")
+    rules = rules if isinstance(rules, DataFrame) else rule_table(pages.sparkSession, rules)
+    page = F.struct("page_id", F.monotonically_increasing_id().alias("number")).alias("page")
+    crawled = ScratchTable(pages.select(page, url, _alias_targets(F.col("html")).alias("targets")), "urls")
     written = crawled.rows.select(url, F.explode("targets").alias("target"))
     links = written.select(url, F.arrow_udf(_resolve, "string")(url, "target").alias("target"))
     links = ScratchTable(links if redirects is None else links.union(redirects.select("url", "target")), "aliases")
 
-    ends = links.rows.select(address_of(url).alias("node"), address_of(F.col("target")).alias("other"))
-    leaders = component_leaders(ends.where(F.col("node") != F.col("other")))
-    classes = leaders.rows.withColumnRenamed("node", "address")
-    linked = links.rows.select(F.explode(F.array("url", "target")).alias("url")).select(url, *facts)
-    blocked = (
-        linked.unionByName(crawled.rows.select(*linked.columns))
-        .where((F.col("rule.verdict") == BLOCK) & F.col("address").isNotNull())
-        .groupBy("address")
-        .agg(F.min(url).alias("blocked_alias"))
-    )
-    of_class = blocked.join(classes, "address").groupBy("leader").agg(F.min("blocked_alias").alias("blocked_alias"))
-    spread = lookup_join(classes, of_class, ["leader"], "inner", total=leaders.count).drop("leader")
-    all_blocked = ScratchTable(spread.unionByName(blocked.join(classes, "address", "left_anti")), "blocked")
+    linked = links.rows.select(F.explode(F.array("url", "target")).alias("url"))
+    known = with_best_rule(crawled.rows.drop("targets").unionByName(linked, allowMissingColumns=True), rules)
+    ruled = ScratchTable(known.withColumn("address", address_of(url)), "ruled")
+    blocked = _blocked_addresses(ruled.rows, links.rows)
+    crawled.free()
     links.free()
-    leaders.free()
 
     inherited = F.when(F.col("rule").isNull(), F.col("blocked_alias"))
-    return lookup_join(crawled.rows, all_blocked.rows, ["address"], total=crawled.count).select(
-        "page_id",
+    return lookup_join(ruled.rows.where(F.col("page").isNotNull()), blocked, ["address"], total=crawled.count).select(
+        "page.page_id",
         host_of(url).alias("host"),
         path_of(url).alias("path"),
         F.col("rule.name").alias("rule"),
@@ -89,18 +62,18 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], redirects: DataFrame
     )
 
 
-def _best_rule(url: Column, rules: Sequence[UrlRule]) -> Column:
-    def first_fitting(parts: Column) -> Column:
-        fitting = [
-            F.when(
-                parts["host"].endswith(f".{rule.host}") & parts["path"].startswith(rule.path),
-                F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")),
-            )
-            for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != ALLOW, rule.name))
-        ]
-        return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
-
-    return let(F.struct(F.concat(F.lit("."), host_of(url)).alias("host"), path_of(url).alias("path")), first_fitting)
+def _blocked_addresses(ruled: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``address`` of a class in which a rule blocks some URL, with the smallest of those as ``blocked_alias``."""
+    ends = links.select(address_of(F.col("url")).alias("node"), address_of(F.col("target")).alias("other"))
+    leaders = component_leaders(ends.where(F.col("node") != F.col("other")))
+    classes = leaders.rows.withColumnRenamed("node", "address")
+    blocked = ruled.where((F.col("rule.verdict") == BLOCK) & F.col("address").isNotNull())
+    blocked = blocked.groupBy("address").agg(F.min("url").alias("blocked_alias"))
+    of_class = blocked.join(classes, "address").groupBy("leader").agg(F.min("blocked_alias").alias("blocked_alias"))
+    spread = lookup_join(classes, of_class, ["leader"], "inner", total=leaders.count).drop("leader")
+    addresses = materialize(spread.unionByName(blocked.join(classes, "address", "left_anti")), "blocked")
+    leaders.free()
+    return addresses
 
 
 def _alias_targets(page: Column) -> Column:
