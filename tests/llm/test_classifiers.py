@@ -99,6 +99,28 @@ def test_toxicity_is_learned_without_a_single_harmless_label(table):
     assert {row.score for row in scored if not words_of(row.text)} == {min(row.score for row in scored)}
 
 
+def test_every_unlabelled_row_counts_however_the_corpus_is_partitioned(table):
+    draw = random.Random(3)
+    rows = [(n, prose(draw, 30) + ("" if n % 10 else " zyxwq qwxyz")) for n in range(400)]
+    heap = [(None, "a harmless text that says qwxyz")] * 200
+    confirmed = table("doc_id bigint", zip(range(0, 400, 10)))
+    first, second = (
+        fit_toxicity_model(table(TEXTS, rows + heap).repartition(parts), confirmed, prior=40 / 600, shard_rows=50)
+        for parts in (1, 7)
+    )
+    assert "zyxwq" in first.terms.to_pylist() and "qwxyz" not in first.terms.to_pylist()
+    assert (first.terms, first.weights.tolist(), first.bias) == (second.terms, second.weights.tolist(), second.bias)
+
+
+def test_a_row_with_copies_weighs_as_much_as_these():
+    def with_term(users: int, rows: int, copies=1) -> SparseMatrix:
+        return SparseMatrix(np.arange(users), np.zeros(users, int), np.ones(users), (rows, 1), copies)
+
+    spelled_out = minimise_corrected_risk(with_term(10, 10), with_term(40, 100), 0.35)
+    counted = minimise_corrected_risk(with_term(1, 1), with_term(1, 2, np.array([40, 60])), 0.35)
+    assert np.append(*counted) == pytest.approx(np.append(*spelled_out))
+
+
 def test_the_risk_is_corrected_by_the_prior():
     def with_term(share: float) -> SparseMatrix:
         rows = np.arange(round(100 * share))

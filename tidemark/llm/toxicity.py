@@ -4,16 +4,14 @@ Unlabelled text is a mixture of both classes. Given the toxic share, the risk on
 text minus the toxic examples' part in it. Non-negative positive-unlabelled learning (Kiryo et al., NeurIPS 2017)
 minimises this corrected risk, and steps back whenever its estimate falls below zero, which signals overfitting.
 
-The classifier is linear in the counts of words and word stems. Spark counts all terms of the training sample and
-keeps those that toxic texts use more than chance explains, so that only a small sparse matrix is left to fit.
-Several classifiers, each against its own part of the unlabelled text, are averaged (Mordelet and Vert, 2014). A
-toxic text among the unlabelled then misleads only one of them, even if the prior is a little too low.
+The classifier is linear in the rates of the terms that :mod:`tidemark.llm.toxic_terms` selects. Every document of the
+corpus serves as unlabelled text: Spark deals them into shards, fits one classifier per shard against the confirmed
+examples, and averages these (Mordelet and Vert, 2014). A toxic text among the unlabelled then misleads only one of
+them, even if the prior is a little too low. Most documents use no such term, so very little is shuffled.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import Words, slices
+from tidemark.llm.batches import slices
 from tidemark.llm.labels import document_labels, draw_ids, with_texts
+from tidemark.llm.toxic_terms import telling_terms, term_rates
 from tidemark.sources.scratch import ScratchTable
 
-_STEM_LENGTHS = (4, 5, 6, 7)
-_MIN_TOXIC_SHARE = 1 / 3
-_SMOOTHING_WORDS, _TYPICAL_WORDS = 20, 200
-_CLASSIFIERS = 8
+_FEWEST_SHARDS = 8
 _STEPS, _LEARNING_RATE, _WEIGHT_PENALTY = 600, 0.05, 1e-5
 
 
@@ -44,33 +40,40 @@ class ToxicityModel:
         """From 0 to 1; at least 0.5 means toxic. A null or blank text gets the lowest score, that of the bias alone."""
 
         def scores(texts: pa.Array) -> pa.Array:
-            margins = [_term_rates(block, self.terms).times(self.weights) for block in slices(texts)]
-            return pa.array(_sigmoid(np.concatenate(margins) + self.bias))
+            blocks = (SparseMatrix.of(term_rates(block, self.terms), len(self.terms)) for block in slices(texts))
+            return pa.array(_sigmoid(np.concatenate([block.times(self.weights) for block in blocks]) + self.bias))
 
         return F.arrow_udf(scores, "double")(text)
 
 
 @dataclass(frozen=True)
 class SparseMatrix:
-    """The non-zero cells of a matrix."""
+    """The non-zero cells of a matrix of examples, each row of which stands for some ``copies``."""
 
     row: np.ndarray
     column: np.ndarray
     value: np.ndarray
     shape: tuple[int, int]
+    copies: np.ndarray | int = 1
+
+    @classmethod
+    def of(cls, rates: pa.Array, width: int, copies: np.ndarray | int = 1) -> "SparseMatrix":
+        """From one list of ``term`` and ``rate`` per row."""
+        term, rate = (field.to_numpy() for field in rates.flatten().flatten())
+        return cls(pc.list_parent_indices(rates).to_numpy(), term, rate, (len(rates), width), copies)
 
     def times(self, vector: np.ndarray) -> np.ndarray:
         """The product with a vector."""
         return np.bincount(self.row, self.value * vector[self.column], self.shape[0])
 
-    def rows_from(self, first: int, step: int) -> "SparseMatrix":
-        """Every ``step``-th row, for a ``first`` below ``step``."""
-        taken, shape = self.row % step == first, (len(range(first, self.shape[0], step)), self.shape[1])
-        return SparseMatrix(self.row[taken] // step, self.column[taken], self.value[taken], shape)
+    def transposed_times(self, vector: np.ndarray) -> np.ndarray:
+        """The product of the transposed matrix with a vector."""
+        return np.bincount(self.column, self.value * vector[self.row], self.shape[1])
 
-    def transposed(self) -> "SparseMatrix":
-        """The same cells with rows and columns swapped."""
-        return SparseMatrix(self.column, self.row, self.value, self.shape[::-1])
+    def shares(self) -> np.ndarray:
+        """Each row's share of all examples."""
+        copies = np.broadcast_to(self.copies, self.shape[0])
+        return copies / copies.sum()
 
 
 def toxic_share(labels: DataFrame, label: str = "toxic") -> float:
@@ -84,36 +87,29 @@ def fit_toxicity_model(
     confirmed: DataFrame,
     prior: float,
     max_confirmed: int = 5_000,
-    max_unlabelled: int = 20_000,
     max_terms: int = 4096,
+    shard_rows: int = 50_000,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Fit on at most ``max_confirmed`` documents whose ``doc_id`` is in ``confirmed``, and ``max_unlabelled`` of all.
+    """Fit on at most ``max_confirmed`` documents whose ``doc_id`` is in ``confirmed``, against all documents.
 
-    ``prior`` is the toxic share of all documents. Ids that are null or name no document are ignored, and repeated
-    ones count once. Without a telling term, as with no toxic example, the model scores every text as the prior.
+    ``prior`` is the toxic share of all documents, and one task fits on about ``shard_rows`` of them at most.
+    ``max_confirmed`` and ``max_terms`` bound what is broadcast. Confirmed ids that are null or name no document are
+    ignored, and repeated ones count once. Every row of ``docs`` counts as unlabelled text, a null one as empty.
+    Without a telling term, as with no toxic example, the model scores every text as the prior.
     """
     if not 0 < prior < 1:
         raise ValueError("the prior must lie strictly between 0 and 1")
-    ids = docs.select("doc_id").dropna().distinct()
-    toxic = draw_ids(ids.join(confirmed.select("doc_id"), "doc_id", "left_semi"), max_confirmed, seed)
-    unlabelled = draw_ids(ids, max_unlabelled, seed + 1)
-    drawn = toxic.withColumn("toxic", F.lit(True)).union(unlabelled.withColumn("toxic", F.lit(False)))
-    sample = ScratchTable(with_texts(drawn, docs), "sample")
-    n_toxic = sample.rows.where("toxic").count()
-
-    terms = _telling_terms(sample.rows, n_toxic, sample.count - n_toxic, prior, max_terms)
-    named = sample.rows.select("toxic", F.xxhash64("doc_id").alias("example"), "text")
-    cells = named.mapInArrow(partial(_rate_cells, terms=terms), "toxic boolean, example long, term long, rate double")
-    cells = cells.toArrow().sort_by([("example", "ascending"), ("term", "ascending")])
-    sample.free()
-    if not len(terms):
+    ids = confirmed.select("doc_id").distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
+    toxic, n_docs = ScratchTable(with_texts(draw_ids(ids, max_confirmed, seed), docs), "confirmed"), docs.count()
+    terms = telling_terms(toxic.rows, toxic.count, docs, n_docs, prior, max_terms)
+    positives = _examples(_profiles(toxic.rows, terms, F.lit(0)).toArrow(), len(terms)) if len(terms) else None
+    toxic.free()
+    if positives is None:
         return ToxicityModel(terms, np.zeros(0), float(np.log(prior / (1 - prior))))
-    positives = _matrix(cells.filter(pc.field("toxic")), (n_toxic, len(terms)))
-    mixture = _matrix(cells.filter(~pc.field("toxic")), (sample.count - n_toxic, len(terms)))
-    parts = (mixture.rows_from(first, _CLASSIFIERS) for first in range(min(_CLASSIFIERS, mixture.shape[0])))
-    weights, biases = zip(*(minimise_corrected_risk(positives, part, prior) for part in parts))
-    return ToxicityModel(terms, np.mean(weights, axis=0), float(np.mean(biases)))
+    shard = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(max(_FEWEST_SHARDS, -(-n_docs // shard_rows))))
+    parameters = _mean_classifier(positives, _profiles(docs, terms, shard), prior)
+    return ToxicityModel(terms, parameters[:-1], float(parameters[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -130,9 +126,9 @@ def minimise_corrected_risk(
     """Weights and bias that minimise the non-negative risk under the sigmoid loss, by projected Adam steps."""
 
     def risk_as_harmless(examples: SparseMatrix) -> tuple[float, np.ndarray]:
-        loss = _sigmoid(examples.times(parameters[:-1]) + parameters[-1])
-        slope = loss * (1 - loss) / len(loss)
-        return loss.mean(), np.append(examples.transposed().times(slope), slope.sum())
+        loss, shares = _sigmoid(examples.times(parameters[:-1]) + parameters[-1]), examples.shares()
+        slope = loss * (1 - loss) * shares
+        return (loss * shares).sum(), np.append(examples.transposed_times(slope), slope.sum())
 
     parameters, momentum, scale = np.zeros((3, positives.shape[1] + 1))
     for step in range(1, _STEPS + 1):
@@ -149,67 +145,38 @@ def minimise_corrected_risk(
     return parameters[:-1], float(parameters[-1])
 
 
-def _telling_terms(sample: DataFrame, n_toxic: int, n_unlabelled: int, prior: float, limit: int) -> pa.Array:
-    """The terms whose users are often toxic, best attested first. A larger sample has more flukes to rule out."""
-    counts = sample.mapInArrow(_count_terms, "term string, toxic long, unlabelled long")
-    counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
-    seen, expected = F.col("toxic"), F.greatest("unlabelled", F.lit(1)) * (n_toxic / max(n_unlabelled, 1))
-    lift = F.try_divide(seen, expected)
-    evidence = seen * F.log(lift) - (seen - expected)
-    telling = counts.where((lift >= max(1.0, _MIN_TOXIC_SHARE / prior)) & (evidence >= math.log(2 * n_toxic + 1)))
-    return pa.array([row.term for row in telling.orderBy(evidence.desc(), "term").limit(limit).collect()], pa.string())
-
-
-def _spellings(words: Words) -> Iterator[pa.Array]:
-    """For each kind of term, that of every word in the vocabulary; null where the word is too short for it."""
-    plain = words.plain_vocabulary().cast(pa.string())
-    length, nothing = pc.utf8_length(plain), pa.scalar(None, pa.string())
-    yield pc.if_else(pc.greater(length, 0), plain, nothing)
-    for stem_length in _STEM_LENGTHS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, stem_length), "*", "")
-        yield pc.if_else(pc.greater_equal(length, stem_length), stems, nothing)
-
-
-def _occurrences(words: Words, term_of_word: pa.Array, n_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, term and count for each term that a text uses."""
-    term = term_of_word.fill_null(-1).to_numpy()[words.code]
-    cells, counts = np.unique(words.text[term >= 0] * n_terms + term[term >= 0], return_counts=True)
-    return *np.divmod(cells, max(n_terms, 1)), counts
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for is_toxic in (True, False):
-            for texts in slices(batch["text"].filter(pc.equal(batch["toxic"], is_toxic))):
-                words = Words.of(texts)
-                for spelling in map(pc.dictionary_encode, _spellings(words)):
-                    users = np.bincount(_occurrences(words, spelling.indices, len(spelling.dictionary))[1])
-                    counts = {"toxic": users * is_toxic, "unlabelled": users * (not is_toxic)}
-                    yield pa.record_batch({"term": spelling.dictionary, **counts})
-
-
-def _term_rates(texts: pa.Array, terms: pa.Array) -> SparseMatrix:
-    """Term counts damped by the text's length, so that neither long nor short texts stand out by chance."""
-    words = Words.of(texts)
-    found = [_occurrences(words, pc.index_in(spelling, terms), len(terms)) for spelling in _spellings(words)]
-    text, term, count = map(np.concatenate, zip(*found))
-    length = (np.bincount(words.text, minlength=len(texts)) + _SMOOTHING_WORDS) / _TYPICAL_WORDS
-    return SparseMatrix(text, term, count / np.cbrt(length[text]), (len(texts), len(terms)))
-
-
-def _rate_cells(batches: Iterator[pa.RecordBatch], terms: pa.Array) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        done = 0
-        for texts in slices(batch["text"]):
-            rates = _term_rates(texts, terms)
-            cells = batch.select(["toxic", "example"]).take(done + rates.row)
-            yield cells.append_column("term", pa.array(rates.column)).append_column("rate", pa.array(rates.value))
-            done += len(texts)
-
-
-def _matrix(cells: pa.Table, shape: tuple[int, int]) -> SparseMatrix:
-    _, row = np.unique(cells["example"].to_numpy(), return_inverse=True)
-    return SparseMatrix(row, cells["term"].to_numpy(), cells["rate"].to_numpy(), shape)
+def _profiles(docs: DataFrame, terms: pa.Array, shard: Column) -> DataFrame:
+    """The distinct term ``rates`` of each ``shard``, with the ``count`` of their documents and a fixed ``order``."""
+
+    def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rates = pa.concat_arrays([term_rates(texts, terms) for texts in slices(batch["text"])])
+            yield pa.record_batch({"shard": batch["shard"], "rates": rates})
+
+    dealt = docs.select(shard.cast("long").alias("shard"), "text")
+    profiles = dealt.mapInArrow(rated, "shard long, rates array<struct<term: long, rate: double>>")
+    return profiles.groupBy("shard", "rates").count().withColumn("order", F.xxhash64("rates"))
+
+
+def _examples(profiles: pa.Table, width: int) -> SparseMatrix:
+    profiles = profiles.sort_by("order")
+    return SparseMatrix.of(profiles["rates"].combine_chunks(), width, profiles["count"].to_numpy())
+
+
+def _mean_classifier(positives: SparseMatrix, profiles: DataFrame, prior: float) -> np.ndarray:
+    """The weights followed by the bias, averaged over the shards' classifiers."""
+    shared, width = profiles.sparkSession.sparkContext.broadcast(positives), positives.shape[1]
+
+    def fit(shard: pa.Table) -> pa.Table:
+        parameters = np.append(*minimise_corrected_risk(shared.value, _examples(shard, width), prior))
+        return pa.table({"place": np.arange(width + 1), "value": parameters})
+
+    # Shards are small to move and long to fit, so their tasks are not left to be merged by size.
+    tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fitted = profiles.repartition(tasks, "shard").groupBy("shard").applyInArrow(fit, "place long, value double")
+    # Decimals add up alike in any order, so that reruns give the very same model.
+    mean = F.avg(F.col("value").cast("decimal(20, 12)")).cast("double")
+    return fitted.groupBy("place").agg(mean.alias("value")).toArrow().sort_by("place")["value"].to_numpy()
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
