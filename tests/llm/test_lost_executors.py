@@ -1,0 +1,55 @@
+"""What a lost executor takes along is its shuffle output. Here that is dropped while jobs run."""
+
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+
+import pytest
+from py4j.protocol import Py4JJavaError
+
+import corpus_pipeline
+from tidemark.llm import queries
+
+
+@contextmanager
+def losing_shuffle_output(spark) -> Iterator[set[int]]:
+    """Drop the output of every new shuffle once, as soon as it is complete. Gives the ids of those shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    tracker, first, lost, done = context.env().mapOutputTracker(), context.newShuffleId(), set(), threading.Event()
+
+    def drop() -> None:
+        while not done.wait(0.002):
+            registered = map(int, tracker.shuffleStatuses().keys().mkString(" ").split())
+            for shuffle in [number for number in registered if number > first and number not in lost]:
+                # Spark may clean a finished shuffle up at any moment.
+                with suppress(Py4JJavaError):
+                    if tracker.findMissingPartitions(shuffle).get().isEmpty():
+                        tracker.unregisterAllMapAndMergeOutput(shuffle)
+                        lost.add(shuffle)
+
+    dropping = threading.Thread(target=drop)
+    dropping.start()
+    try:
+        yield lost
+    finally:
+        done.set()
+        dropping.join()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.toxicity_scores,
+        queries.page_main_text,
+        queries.nearest_embeddings,
+        queries.token_file_index,
+        queries.url_verdicts,
+        corpus_pipeline.run,
+    ],
+)
+def test_lost_shuffle_output_changes_no_result(spark, small_dir, query):
+    undisturbed = Counter(map(repr, query(spark, small_dir).collect()))
+    with losing_shuffle_output(spark) as lost:
+        assert Counter(map(repr, query(spark, small_dir).collect())) == undisturbed
+    assert lost
