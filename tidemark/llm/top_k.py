@@ -2,7 +2,9 @@
 
 Queries and candidates are cut into blocks, and each task scores one tile of a query block by a candidate block.
 Scores are never stored. Instead, each pass adds up a global histogram per query and narrows the search to the bin
-that holds its kth score, until bins are one unit wide. A last pass keeps the candidates that reach that score.
+that holds its kth score. A query is settled, and sits out the later passes, once that bin holds no lower score. A
+last pass keeps the candidates that reach each query's bin.
+
 Neither vectors nor thresholds are broadcast or collected, so both sides may be of any size.
 """
 
@@ -49,18 +51,20 @@ def top_k(
     bound = int(_longest(asked.rows) * _longest(offered.rows) * (1 + 1e-9)) + 1
     if bound > _EXACT_IN_LONGS:
         raise ValueError("the vectors are too long for their inner products to fit 64 bits")
-    tiles = _Tiles(offered.rows, asked.count // query_block + 1, offered.count // candidate_block + 1, bound)
+    tiles = _Tiles(offered.rows, offered.count // candidate_block + 1, query_block, bound)
 
     # Each query's kth score lies less than ``width`` above its floor. With too few candidates, the floor stays.
-    floored, width, previous = asked.rows.withColumn("floor", F.lit(-bound).cast("long")), 2 * bound + 1, asked
-    while width > 1:
+    floored = asked.rows.withColumns({"floor": F.lit(-bound).cast("long"), "settled": F.lit(False)})
+    width, unsettled, previous = 2 * bound + 1, asked.count, asked
+    while width > 1 and unsettled:
         width = -(-width // bins)
-        counts = tiles.apply(floored, partial(_top_bins, width=width, bins=bins, k=k), ("row", "bin", "count"))
+        count = partial(_top_bins, width=width, bins=bins, k=k)
+        counts = tiles.apply(floored.where(~F.col("settled")), unsettled, count, ("row", "bin", "count"))
         narrowed = ScratchTable(_raise_floors(floored, counts, width, k), "floors")
         previous.free()
-        floored, previous = narrowed.rows, narrowed
+        floored, unsettled, previous = narrowed.rows, narrowed.rows.where(~F.col("settled")).count(), narrowed
 
-    finalists = tiles.apply(floored, partial(_reaching_floor, k=k), ("row", "query_id", "vec_id", "score"))
+    finalists = tiles.apply(floored, asked.count, partial(_reaching_floor, k=k), ("row", "query_id", "vec_id", "score"))
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
     return finalists.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -82,11 +86,11 @@ _Reducer = Callable[[_Scores], tuple[np.ndarray, ...]]
 @dataclass(frozen=True)
 class _Tiles:
     candidates: DataFrame
-    query_blocks: int
     candidate_blocks: int
+    query_block: int
     bound: int
 
-    def apply(self, queries: DataFrame, reducer: _Reducer, names: tuple[str, ...]) -> DataFrame:
+    def apply(self, queries: DataFrame, n_queries: int, reducer: _Reducer, names: tuple[str, ...]) -> DataFrame:
         """Score every tile and return the integer columns that the reducer makes of the scores."""
         bound, schema = self.bound, pa.schema({name: pa.int64() for name in names})
 
@@ -94,7 +98,7 @@ class _Tiles:
             parts = [pa.record_batch(list(reducer(scores)), schema) for scores in _score_tile(asked, offered, bound)]
             return pa.Table.from_batches(parts, schema)
 
-        rows, columns = self.query_blocks, self.candidate_blocks
+        rows, columns = n_queries // self.query_block + 1, self.candidate_blocks
         first_in_row, first_in_column = F.col("row") % rows * columns, F.col("row") % columns
         row_of_tiles = F.sequence(first_in_row, first_in_row + columns - 1)
         column_of_tiles = F.sequence(first_in_column, F.lit(rows * columns - 1), F.lit(columns))
@@ -123,9 +127,10 @@ def _longest(vectors: DataFrame) -> float:
 def _raise_floors(queries: DataFrame, counts: DataFrame, width: int, k: int) -> DataFrame:
     histogram = counts.groupBy("row", "bin").agg(F.sum("count").alias("count"))
     from_top = histogram.withColumn("reached", F.sum("count").over(Window.partitionBy("row").orderBy(F.desc("bin"))))
-    kth_bins = from_top.where(F.col("reached") >= k).groupBy("row").agg(F.max("bin").alias("bin"))
-    floor = F.col("floor") + width * F.coalesce("bin", F.lit(0))
-    return queries.join(kth_bins, "row", "left").withColumn("floor", floor).drop("bin")
+    kth_bins = from_top.where(F.col("reached") >= k).groupBy("row")
+    kth_bins = kth_bins.agg(F.max("bin").alias("bin"), F.min("reached").alias("reached"))
+    floor, settled = F.col("floor") + width * F.coalesce("bin", F.lit(0)), F.coalesce("reached", F.lit(k)) == k
+    return queries.join(kth_bins, "row", "left").withColumns({"floor": floor, "settled": settled})[queries.columns]
 
 
 def _score_tile(asked: pa.Table, offered: pa.Table, bound: int) -> Iterator[_Scores]:
@@ -141,7 +146,7 @@ def _score_tile(asked: pa.Table, offered: pa.Table, bound: int) -> Iterator[_Sco
         some = slice(start, start + step)
         values = (queries[some, :shared] @ candidates[:, :shared].T).astype(np.int64)
         values[query_id[some, None] == vec_id] = -bound - 1
-        yield _Scores(row[some], query_id[some], floor[some, None], vec_id, values)
+        yield _Scores(row[some], query_id[some], floor[some], vec_id, values)
 
 
 def _matrix(vectors: pa.ChunkedArray, kind: type) -> np.ndarray:
@@ -154,16 +159,32 @@ def _matrix(vectors: pa.ChunkedArray, kind: type) -> np.ndarray:
 
 def _top_bins(scores: _Scores, width: int, bins: int, k: int) -> tuple[np.ndarray, ...]:
     """The histogram above each floor, the last bin open-ended. Bins with k scores above them cannot hold the kth."""
-    n_queries = len(scores.row)
-    cell = np.clip((scores.values - scores.floor) // width + 1, 0, bins) + (bins + 1) * np.arange(n_queries)[:, None]
-    counts = np.bincount(cell.ravel(), minlength=n_queries * (bins + 1)).reshape(n_queries, -1)[:, 1:]
+    first_bin = np.clip((_reached_by_k(scores, k) - scores.floor) // width, 0, bins - 1)
+    query, _, values = _at_least(scores, scores.floor + width * first_bin)
+    cell = query * bins + np.minimum((values - scores.floor[query]) // width, bins - 1)
+    counts = np.bincount(cell, minlength=len(scores.row) * bins).reshape(-1, bins)
     above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
     query, number = np.nonzero((counts > 0) & (above < k))
     return scores.row[query], number, counts[query, number]
 
 
+def _reached_by_k(scores: _Scores, k: int) -> np.ndarray:
+    """A cheap lower bound on each kth score: the lowest among the best scores of k parts of the candidates."""
+    if len(scores.vec_id) < k:
+        return scores.floor
+    return np.maximum.reduceat(scores.values, np.arange(k) * len(scores.vec_id) // k, axis=1).min(axis=1)
+
+
 def _reaching_floor(scores: _Scores, k: int) -> tuple[np.ndarray, ...]:
-    """All scores above the kth. Of those that tie with it, only the k smallest ids can win."""
-    tied = scores.values == scores.floor
-    query, candidate = np.nonzero((scores.values > scores.floor) | tied & (tied.cumsum(axis=1) <= k))
-    return scores.row[query], scores.query_id[query], scores.vec_id[candidate], scores.values[query, candidate]
+    """All scores above the floor. Of those that tie with it, only the k smallest ids can win."""
+    query, candidate, values = _at_least(scores, scores.floor)
+    tied = values == scores.floor[query]
+    earlier_ties = np.cumsum(tied) - tied
+    kept = ~tied | (earlier_ties - earlier_ties[np.searchsorted(query, query)] < k)
+    return scores.row[query[kept]], scores.query_id[query[kept]], scores.vec_id[candidate[kept]], values[kept]
+
+
+def _at_least(scores: _Scores, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, candidate and value, in that order, of the scores that reach their query's bound."""
+    cells = np.flatnonzero(scores.values >= least[:, None])
+    return *np.divmod(cells, len(scores.vec_id)), scores.values.ravel()[cells]
