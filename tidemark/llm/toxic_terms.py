@@ -24,20 +24,23 @@ _CANDIDATES_PER_TERM, _LONGEST_WORD = 128, 64
 def telling_terms(toxic: DataFrame, n_toxic: int, docs: DataFrame, n_docs: int, prior: float, limit: int) -> pa.Array:
     """At most ``limit`` terms whose users are often toxic, best attested first. Stems end in ``*``.
 
-    The candidates are the terms that several of the ``toxic`` texts share. Their uses are counted in all ``docs``.
+    The candidates are the terms that several of the ``toxic`` texts share, and use often enough to be telling if no
+    harmless text does. Their uses are then counted in all ``docs``.
     """
     used = toxic.select("text").mapInArrow(_count_all_terms, "term string, users long, uses long")
     used = used.groupBy("term").agg(F.sum("users").alias("users"), F.sum("uses").alias("uses"))
     shared = used.where(F.col("users") > 1).orderBy(F.desc("uses"), "term")
     candidates = shared.limit(_CANDIDATES_PER_TERM * limit).toArrow()
+    candidates = candidates.take(_best_attested(candidates["uses"].to_numpy(), 0, n_toxic, prior))
     terms = candidates["term"].combine_chunks()
     if not len(terms):
         return terms
 
     count = partial(_count_known_terms, terms=docs.sparkSession.sparkContext.broadcast(terms))
     counted = docs.select("text").mapInArrow(count, "term long, uses long").groupBy("term").sum("uses")
-    uses = np.bincount(*(column.to_numpy() for column in counted.toArrow().columns), len(terms))
-    return terms.take(_best_attested(candidates["uses"].to_numpy(), uses * (n_toxic / n_docs), n_toxic, prior)[:limit])
+    term, uses = (column.to_numpy() for column in counted.toArrow().columns)
+    by_chance = np.bincount(term, uses, len(terms)) * (n_toxic / n_docs)
+    return terms.take(_best_attested(candidates["uses"].to_numpy(), by_chance, n_toxic, prior)[:limit])
 
 
 def term_rates(texts: pa.Array, terms: pa.Array) -> pa.ListArray:
@@ -52,7 +55,7 @@ def term_rates(texts: pa.Array, terms: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(np.bincount(text, minlength=len(texts))), cells)
 
 
-def _best_attested(seen: np.ndarray, by_chance: np.ndarray, n_toxic: int, prior: float) -> np.ndarray:
+def _best_attested(seen: np.ndarray, by_chance: np.ndarray | int, n_toxic: int, prior: float) -> np.ndarray:
     """The places of the telling terms, by a Poisson likelihood ratio. More examples have more flukes to rule out."""
     # Even a term that only toxic texts use is to be expected at the rate of the prior.
     expected = np.maximum(by_chance, prior * seen)
