@@ -29,6 +29,9 @@ LONE_PAGES = {
     "<article><p>post</p><section><article><p>reply</p></article></section></article>": "post",
     "<div class='has-sidebar'><main><ul><li>one<li>two</ul><p hidden>no</main></div><footer>f</footer>": "one\ntwo",
     "<div><a href=/a>Home</a> | <a href=/b>News</a></div><p>Prose with a <a href=/c>link</a>": "Prose with a link",
+    "<form><div class='sidebar-left'><nav>x</nav><article><h1>Title</h1><p>Body<p class=ad>y</article>": "Title\nBody",
+    "<p>Prose</p><div class='related'><article><h1>Teaser</h1></article></div>": "Prose",
+    "<aside><article><h1>Teaser</h1></article></aside>": "",
     "<table><tr><td>a<td>b<tr><td>c</table></div></p>": "a\nb\nc",
     "<div>" * 5000 + "deep": "deep",
     "<article>" + "<p>long line</p>" * 20_000: "\n".join(["long line"] * 20_000),

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import takewhile
 
 from xxhash import xxh3_64_intdigest
 
@@ -36,6 +37,7 @@ _FURNITURE_NAME = re.compile(
     r"|related|share|sidebar|social|sponsor[a-z]*|subscribe)(?![a-z])"
 )
 _HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
+_BOXES = frozenset("div form section".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -71,9 +73,19 @@ class _Element:
 
 
 def tokenize(html: str | None) -> list[Token]:
-    """The tokens of a page in order, well nested however broken its markup is, in time linear in its length."""
-    page, done = _Page(), 0
-    html = html or ""
+    """The tokens of a page in order, well nested however broken its markup is, in time linear in its length.
+
+    If all of a page seems to be furniture, the boxes around an article with a headline are taken for mere layout,
+    like ``<div class="sidebar-left">`` or a form around the whole page.
+    """
+    page = _read(html or "", layout=frozenset())
+    if not page.tokens[0].chars and page.around_article:
+        page = _read(html, layout=page.around_article)
+    return page.tokens
+
+
+def _read(html: str, layout: frozenset[int]) -> "_Page":
+    page, done = _Page(layout), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > done:
             page.add_text(html[done : markup.start()])
@@ -85,12 +97,14 @@ def tokenize(html: str | None) -> list[Token]:
             page.start(tag.lower(), attributes)
     page.add_text(html[done:])
     page.end("")
-    return page.tokens
+    return page
 
 
 class _Page:
-    def __init__(self):
+    def __init__(self, layout: frozenset[int]):
         self.tokens = [Token(key=1, parent=0, kind=FRAME, furniture=False)]
+        self.around_article: frozenset[int] | None = None
+        self._layout = layout
         self._stack = [_Element("", False, self.tokens[0], "")]
         self._open = Counter([""])
         self._pieces: list[str] = []
@@ -113,9 +127,14 @@ class _Page:
             self.end(self._stack[-1].block_tag)
         outer = self._stack[-1]
         names, hidden = _describe(attributes) if attributes and kind != FRAME else ("", False)
-        furniture = kind != MAIN and (outer.furniture or hidden or self._is_furniture(tag, names))
+        key = _key(f"<{tag} {names}", outer.block) if kind else None
+        marked = key not in self._layout and self._is_furniture(tag, names)
+        furniture = kind != MAIN and (outer.furniture or hidden or marked)
+        if kind == HEADLINE and self._open["article"] and self.around_article is None:
+            around = takewhile(lambda element: element.tag != "article", self._stack)
+            self.around_article = frozenset(element.block.key for element in around if element.tag in _BOXES)
         if kind:
-            self.tokens.append(Token(_key(f"<{tag} {names}", outer.block), outer.block.key, kind, furniture))
+            self.tokens.append(Token(key, outer.block.key, kind, furniture))
             self._stack.append(_Element(tag, furniture, self.tokens[-1], tag))
         else:
             self._stack.append(_Element(tag, furniture, outer.block, outer.block_tag))
