@@ -26,13 +26,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 class ScratchTable:
-    """Rows computed once, with their ``count``, for a job that frees them when a later table supersedes them."""
+    """Rows computed once, with their ``count``, for a job that frees them when a later table supersedes them.
 
-    def __init__(self, rows: DataFrame, purpose: str):
+    ``options`` go to the Parquet writer.
+    """
+
+    def __init__(self, rows: DataFrame, purpose: str, **options: str | int):
         spark, written = rows.sparkSession, Observation()
         self._files = Files(spark, _application_folder(spark))
         self._name = self._files.new_folder(purpose)
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(self._files.path(self._name))
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.options(**options).parquet(self._files.path(self._name))
         self.rows = spark.read.schema(rows.schema).parquet(self._files.path(self._name))
         self.count: int = written.get["rows"]
 
