@@ -4,10 +4,11 @@ A token folder holds three tables. Parquet only frames their rows, so that Spark
 
 * ``frequencies``: the rANS table that all blocks share, from the token counts of the whole corpus.
 * ``blocks``: independent runs of whole documents, each with its documents' ids and lengths, its coded stream, its
-  checkpoints and its ``offset`` within its ``part``. A part is one file and one range of ids.
+  checkpoints and its ``offset`` within its ``part``. A part is one folder and one range of ids.
 * ``parts``: each part's number of tokens. It is written last, so a folder without it is incomplete.
 
-The corpus is tokenized twice, to count and to encode, which spares the disk an uncompressed copy of all ids.
+Tokenizing costs most, so it is done once: the sorted texts become draft blocks of compressed ids in a scratch table,
+which is read to count the tokens and again to encode them.
 """
 
 import posixpath
@@ -26,20 +27,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tidemark.llm.batches import byte_strings, offsets_of, slices
 from tidemark.llm.byte_bpe import SharedTokenizer
 from tidemark.llm.rans import Checkpoint, Coder, DamagedDataError, scaled_frequencies
+from tidemark.sources.scratch import ScratchTable
 
 _CHECKPOINT = pa.struct({"word": pa.int64(), "states": pa.binary(), "length": pa.int64(), "crc32": pa.int64()})
-_BLOCK = pa.schema(
-    {
-        "part": pa.int32(),
-        "offset": pa.int64(),
-        "n_tokens": pa.int64(),
-        "doc_ids": pa.list_(pa.int64()),
-        "lengths": pa.list_(pa.int64()),
-        "index_crc32": pa.int64(),
-        "checkpoints": pa.list_(_CHECKPOINT),
-        "stream": pa.binary(),
-    }
-)
+_INDEX = {
+    "part": pa.int32(),
+    "offset": pa.int64(),
+    "n_tokens": pa.int64(),
+    "doc_ids": pa.list_(pa.int64()),
+    "lengths": pa.list_(pa.int64()),
+    "index_crc32": pa.int64(),
+}
+_DRAFT = pa.schema(_INDEX | {"id_bytes": pa.int32(), "packed_ids": pa.binary()})
+_BLOCK = pa.schema(_INDEX | {"checkpoints": pa.list_(_CHECKPOINT), "stream": pa.binary()})
 # Rows of about a megabyte that nothing compresses further.
 _BLOCK_FILE_OPTIONS = {
     "compression": "none",
@@ -72,25 +72,24 @@ def write_token_files(
     than ``doc_id`` and ``text`` are ignored. An empty table gives a folder that reads as empty.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    tokenized = partial(_tokenized, tokenizer=tokenizer, end_id=end_id)
 
-    counts = texts.mapInArrow(lambda batches: _count_tokens(tokenized(batches)), "id long, n long")
+    def draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _draft_blocks(_in_blocks(_tokenized(batches, tokenizer, end_id), block_tokens))
+
+    drafted = _in_id_order(docs).mapInArrow(draft, from_arrow_schema(_DRAFT))
+    drafts = ScratchTable(drafted, "drafts", **_BLOCK_FILE_OPTIONS)
+
+    counts = drafts.rows.select("n_tokens", "id_bytes", "packed_ids").mapInArrow(_count_tokens, "id long, n long")
     counts = _dense(counts.groupBy("id").agg(F.sum("n")), end_id + 1)
     counts[end_id] = max(counts[end_id], 1)
     frequencies = scaled_frequencies(counts)
     table = pa.table({"id": np.flatnonzero(frequencies), "frequency": frequencies[frequencies > 0]})
     spark.createDataFrame(table).coalesce(1).write.parquet(posixpath.join(path, "frequencies"))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _encode_blocks(_in_blocks(tokenized(batches), block_tokens), Coder(frequencies), checkpoint_tokens)
-
-    # Equal rows may go in any order, so their input partition serves to spread a heap of them over several parts.
-    spread = texts.withColumns({"content": F.xxhash64("text"), "origin": F.spark_partition_id()})
-    order = [F.col("doc_id").asc_nulls_last(), "content", "origin"]
-    ordered = spread.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-    blocks = ordered.mapInArrow(encode, from_arrow_schema(_BLOCK))
-    blocks.write.options(**_BLOCK_FILE_OPTIONS).parquet(posixpath.join(path, "blocks"))
+    encode = partial(_encode_blocks, frequencies=frequencies, checkpoint_tokens=checkpoint_tokens)
+    blocks = drafts.rows.mapInArrow(encode, from_arrow_schema(_BLOCK)).sortWithinPartitions("part", "offset")
+    blocks.write.options(**_BLOCK_FILE_OPTIONS).partitionBy("part").parquet(posixpath.join(path, "blocks"))
+    drafts.free()
     _part_sizes(spark, path).coalesce(1).write.parquet(posixpath.join(path, "parts"))
 
 
@@ -110,15 +109,25 @@ def read_token_files(spark: SparkSession, path: str, start: int = 0, stop: int |
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Coder(frequencies)
-        for batch in batches:
-            for row in range(batch.num_rows):
-                (block,) = batch.slice(row, 1).to_pylist()
-                yield from _decode_block(block, coder, part_starts[block["part"]] + block["offset"], wanted)
+        for block in _one_by_one(batches):
+            yield from _decode_block(block, coder, part_starts[block["part"]] + block["offset"], wanted)
 
     blocks = _stored_blocks(spark, path).where(F.col("part").between(first, last))
     return blocks.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _in_id_order(docs: DataFrame) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    # Equal rows may go in any order, so their input partition serves to spread a heap of them over several parts.
+    spread = texts.withColumns({"content": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    order = [F.col("doc_id").asc_nulls_last(), "content", "origin"]
+    return spread.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
+
+
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows))
+
+
 def _stored_blocks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_BLOCK)).parquet(posixpath.join(path, "blocks"))
 
@@ -146,12 +155,6 @@ def _tokenized(batches: Iterator[pa.RecordBatch], tokenizer: SharedTokenizer, en
             done += len(texts)
 
 
-def _count_tokens(runs: Iterator[_Documents]) -> Iterator[pa.RecordBatch]:
-    for run in runs:
-        counts = np.bincount(run.ids)
-        yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-
 def _in_blocks(runs: Iterator[_Documents], block_tokens: int) -> Iterator[_Documents]:
     doc_ids, lengths, ids = [], np.zeros(0, np.int64), np.zeros(0, np.int32)
     for run in runs:
@@ -165,18 +168,39 @@ def _in_blocks(runs: Iterator[_Documents], block_tokens: int) -> Iterator[_Docum
         yield _Documents(doc_ids, lengths, ids)
 
 
-def _encode_blocks(blocks: Iterator[_Documents], coder: Coder, checkpoint_tokens: int) -> Iterator[pa.RecordBatch]:
+def _draft_blocks(blocks: Iterator[_Documents]) -> Iterator[pa.RecordBatch]:
     part, offset = TaskContext.get().partitionId(), 0
     for block in blocks:
-        segments = max(1, round(len(block.ids) / checkpoint_tokens))
-        stream, checkpoints = coder.encode(block.ids, -(-len(block.ids) // segments))
+        id_bytes = np.min_scalar_type(block.ids.max()).itemsize
+        packed_ids = pa.compress(block.ids.astype(f"<u{id_bytes}"), "zstd", asbytes=True)
         row = {"part": part, "offset": offset, "doc_ids": block.doc_ids, "lengths": block.lengths.tolist()}
         row |= {"index_crc32": _index_checksum(row), "n_tokens": len(block.ids)}
-        row |= {"checkpoints": [asdict(checkpoint) for checkpoint in checkpoints], "stream": stream}
-        yield pa.RecordBatch.from_pylist([row], _BLOCK)
+        yield pa.RecordBatch.from_pylist([row | {"id_bytes": id_bytes, "packed_ids": packed_ids}], _DRAFT)
         offset += len(block.ids)
 
 
+def _unpacked(draft: dict) -> np.ndarray:
+    data = pa.decompress(draft["packed_ids"], draft["n_tokens"] * draft["id_bytes"], "zstd")
+    return np.frombuffer(data, f"<u{draft['id_bytes']}").astype(np.int64)
+
+
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for draft in _one_by_one(batches):
+        counts = np.bincount(_unpacked(draft))
+        yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+
+def _encode_blocks(
+    batches: Iterator[pa.RecordBatch], frequencies: np.ndarray, checkpoint_tokens: int
+) -> Iterator[pa.RecordBatch]:
+    coder = Coder(frequencies)
+    for draft in _one_by_one(batches):
+        segments = max(1, round(draft["n_tokens"] / checkpoint_tokens))
+        stream, checkpoints = coder.encode(_unpacked(draft), -(-draft["n_tokens"] // segments))
+        coded = {"checkpoints": [asdict(checkpoint) for checkpoint in checkpoints], "stream": stream}
+        yield pa.RecordBatch.from_pylist([draft | coded], _BLOCK)
+
+
 def _index_checksum(block: dict) -> int:
     numbers = [block["part"], block["offset"], *block["doc_ids"], *block["lengths"]]
     return zlib.crc32(",".join("" if number is None else str(number) for number in numbers).encode())
