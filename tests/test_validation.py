@@ -1,5 +1,6 @@
 """All payloads here are made up for the tests, and many are corrupted on purpose."""
 
+import hashlib
 import json
 import random
 
@@ -147,6 +148,18 @@ def test_numbers_of_any_length_decode_to_the_nearest_double(payloads):
     assert_rows(valid_events(payloads(texts)).select("amount"), [(float(number),) for number in numbers] * 2)
 
 
+def test_no_member_name_is_too_long(payloads):
+    names = ["n" * 50_000, "n" * 50_001, "\U0001f600" * 25_001, "\\u00e9" * 60_000, '\\"{' * 40_000]
+    names += ["n" * 60_000 + fault for fault in ("\\x", "\\u12", "\t", '"')]
+    extras = [shape % name for name in names for shape in ('"%s":1', '"inner":[{"%s":1}]')]
+    texts = [VALID.replace("1000", f"1000,{extra}") for extra in extras]
+    judged = validate(payloads(texts)).select("payload", "reason", *EVENT_COLUMNS).collect()
+    verdicts = {text: reason or tuple(event) for text, reason, *event in judged}
+    assert [verdicts[text] for text in texts] == [judge(text) for text in texts]
+    listed = sent_members(payloads(texts[:4])).where("length(member_name) > 20").select("member_name")
+    assert_rows(listed, [(names[0],), (hashlib.sha256(names[1].encode()).hexdigest(),)])
+
+
 def test_no_depth_or_length_makes_a_payload_malformed(payloads):
     deep, deeper = "[" * 1001 + '"]"' + "]" * 1001, '{"amount":' * 12_000 + "1" + "}" * 12_000
     edits = [

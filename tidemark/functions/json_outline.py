@@ -1,4 +1,4 @@
-"""Reduce JSON that Spark's parser refuses, for its depth, long numbers or repeated names, to a form that it takes.
+"""Reduce JSON that Spark's parser refuses, for depth, long numbers or long or repeated names, to a form it takes.
 
 Only top-level members matter to a contract. No step here recurses, so no depth can exhaust a task's stack.
 """
@@ -11,7 +11,8 @@ from tidemark.functions.binding import let
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_A_BRACKET = rf'(?s)\G(?:[^"\[\]{{}}]++|{_STRING})*+[\[\]{{}}]'
 _MEMBER = rf"(?s)({_STRING})\s*+:\s*+({_STRING}|\{{\}}|[^\s,}}]++)"
-_LONGEST_NUMBER = 500
+_UP_TO_A_SOUND_STRING = r'\G([^"]*+)"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_LONGEST_NUMBER, _LONGEST_NAME_BYTES = 500, 100_000
 
 # Spark's reader of JSON records skips unknown members without recursion, and lets its limits be lifted.
 _STRICT_AND_UNLIMITED = {
@@ -25,6 +26,7 @@ _STRICT_AND_UNLIMITED = {
 def outline(text: Column) -> Column:
     """The object that a text starts with, its nested values emptied, its long numbers rounded and each name once.
 
+    A name of over 50,000 UTF-16 units, which a variant cannot be parsed with, is replaced by its SHA-256 digest.
     A text that starts with an array gives an empty one. Any other, and any that is broken, gives null.
     """
     return let(F.regexp_extract_all(text, F.lit(_UP_TO_A_BRACKET), 0), _outline_of_pieces)
@@ -38,7 +40,9 @@ def _outline_of_pieces(pieces: Column) -> Column:
 
     def up_to(last: Column) -> Column:
         record = F.concat_ws("", F.lit('{"":'), F.slice(pieces, 1, last["at"] + 1), F.lit("}"))
-        sound = F.from_json(record, "broken string", _STRICT_AND_UNLIMITED)["broken"].isNull()
+        # The limit on names cannot be lifted, so the reader is shown no string before the first broken one.
+        skeleton = F.regexp_replace(record, _UP_TO_A_SOUND_STRING, '$1""')
+        sound = F.from_json(skeleton, "broken string", _STRICT_AND_UNLIMITED)["broken"].isNull()
         shallow = F.filter(opening, lambda piece, opened: (2 * opened - piece["at"] == 1) & (piece["at"] < last["at"]))
         emptied = F.transform(shallow["text"], _closed_at_once)
         members = F.regexp_extract_all(F.concat_ws("", emptied, last["text"]), F.lit(_MEMBER), 0)
@@ -55,8 +59,11 @@ def _object_of(members: Column) -> Column:
     def described(member: Column, at: Column) -> Column:
         name, value = F.regexp_extract(member, _MEMBER, 1), F.regexp_extract(member, _MEMBER, 2)
         number = F.when(F.length(value) > _LONGEST_NUMBER, value.try_cast("double").cast("string"))
+        spelled = F.try_parse_json(name).try_cast("string")
+        too_long = F.length(F.encode(spelled, "UTF-16LE")) > _LONGEST_NAME_BYTES
+        name = F.when(too_long, F.format_string('"%s"', F.sha2(spelled, 256))).otherwise(name)
         text = F.concat(name, F.lit(":"), F.coalesce(F.replace(number, F.lit("Infinity"), F.lit("1e999")), value))
-        return F.struct(F.try_parse_json(name).try_cast("string").alias("name"), at.alias("at"), text.alias("text"))
+        return F.struct(spelled.alias("name"), at.alias("at"), text.alias("text"))
 
     def last_of_each_name(ordered: Column) -> Column:
         return F.filter(ordered, lambda member, at: ~member["name"].eqNullSafe(F.get(ordered, at + 1)["name"]))["text"]

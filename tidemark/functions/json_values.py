@@ -18,7 +18,7 @@ def parse(text: Column) -> Column:
     """The first JSON value of a text; null if it has none.
 
     A text that Spark's parser refuses is read again by its :func:`~tidemark.functions.json_outline.outline`, so
-    neither depth nor long numbers make it broken, and a repeated member name takes its last value.
+    neither depth nor long numbers or names make it broken, and a repeated member name takes its last value.
 
     An escape that is only half of a surrogate pair becomes U+FFFD. Left in a member name, it would pass Spark's
     parser and then raise an error when the value is read.
