@@ -6,7 +6,6 @@ into an empty one. Run it with ``spark-submit corpus_pipeline.py DATA_FOLDER OUT
 """
 
 import argparse
-import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from tidemark.llm.curriculum import training_order
 from tidemark.llm.quality_rules import passing_documents
 from tidemark.llm.simhash import drop_near_duplicates
 from tidemark.llm.tables import read_corpus_table, stored_place
+from tidemark.sources.files import Files
 from tidemark.sources.scratch import scratch_folder
 
 
@@ -60,16 +60,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the ``documents`` in ``sf_dir``, and return what the last one wrote.
 
     Each stage gets a folder of its name below ``output``, by default a new folder under ``spark.checkpoint.dir``.
+    With ``resume``, the stages that an earlier run completed there are read instead of being run again, so the input
+    and the settings must be those of that run. Nothing is overwritten: a stage whose folder holds files of an
+    unfinished or outdated write raises an error.
     """
-    output = output or scratch_folder(spark, "corpus")
+    folder = Files(spark, output or scratch_folder(spark, "corpus"))
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(posixpath.join(output, name))
-        docs = spark.read.parquet(posixpath.join(output, name))
+        resume = resume and folder.exists(f"{name}/_SUCCESS")
+        if not resume:
+            # A failed write leaves an empty folder, but a killed one leaves task output that the next would commit.
+            in_use = folder.children(name) or folder.exists(f"{name}/_temporary")
+            stage(spark, docs, sf_dir).write.mode("error" if in_use else "append").parquet(folder.path(name))
+        docs = spark.read.parquet(folder.path(name))
     return docs
 
 
@@ -78,8 +85,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into token ids in training order.")
     parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="go on after the last stage that is complete in output")
     options = parser.parse_args()
-    run(SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate(), options.data, options.output)
+    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    run(spark, options.data, options.output, options.resume)
 
 
 if __name__ == "__main__":

@@ -1,10 +1,12 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from tests.llm.texts import DOCUMENTS, odd_rows, words_of
-from tests.rows import arrow_table, stored_rows
+from tests.rows import arrow_table, assert_rows, data_files, stored_rows
 
 CLASHING = ", ".join(f"{name} string" for name in ("score", "kept", "key", "row", "position", "token_ids", "shard"))
 
@@ -40,6 +42,28 @@ def test_every_stage_takes_effect_and_keeps_what_is_clean(spark, medium_dir, tmp
     assert in_order == [(row[0], encoding.ids) for row, encoding in zip(mixed, expected)]
 
 
+def test_a_failed_run_resumes_after_its_last_complete_stage(spark, small_dir, tmp_path, monkeypatch):
+    # The failure is made up for the test.
+    failing = ("source_mix", lambda spark, docs, sf_dir: docs.where("assert_true(n_chars < 0, 'outage') IS NULL"))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="outage"):
+        patch.setattr(corpus_pipeline, "STAGES", [*corpus_pipeline.STAGES[:3], failing])
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    completed = data_files(tmp_path / "simhash_near_dedup")
+    with pytest.raises(AnalysisException, match="already exists"):
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
+
+    resumed = corpus_pipeline.run(spark, small_dir, str(tmp_path), resume=True)
+    assert data_files(tmp_path / "simhash_near_dedup") == completed
+    columns = ["doc_id", "n_tokens", "decoded_sha256"]
+    assert_rows(resumed[columns], corpus_pipeline.run(spark, small_dir)[columns].collect())
+
+
+def test_the_remains_of_a_killed_write_are_refused(spark, small_dir, tmp_path):
+    (tmp_path / "quality_rules" / "_temporary").mkdir(parents=True)
+    with pytest.raises(AnalysisException, match="already exists"):
+        corpus_pipeline.run(spark, small_dir, str(tmp_path), resume=True)
+
+
 def test_the_classifier_stage_drops_junk_by_itself(spark, table, medium_dir):
     good_ids = {row["doc_id"] for row in stored_rows(medium_dir, "labels") if row["quality"]}
     good = max((row["text"] for row in stored_rows(medium_dir, "documents") if row["doc_id"] in good_ids), key=len)
