@@ -1,6 +1,8 @@
 """Arrow helpers for work inside tasks."""
 
+import ctypes
 import string
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +27,16 @@ def slices(values: pa.Array, max_size: int = _SLICE_BYTES, max_rows: int = _SLIC
         start = stop
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Python workers outlive their tasks, so what their allocators hoard would burden the executor in all later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.binding import let
-from tidemark.llm.batches import offsets_of, slices
+from tidemark.llm.batches import offsets_of, release_memory, slices
 from tidemark.llm.byte_bpe import ByteBpe, SharedTokenizer
 
 # Tokens on either side of a join. Half as many outreach an added token and all that the word splitting looks at.
@@ -118,6 +118,7 @@ def _replace(
                 passed = others.slice(done, len(values))
                 yield pa.record_batch(dict(zip(passed.column_names, passed.columns)) | function(values))
                 done += len(values)
+            release_memory()
 
     return rows.mapInArrow(apply, f"{rows.drop(column).schema.toDDL()}, {schema}")
 

@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tidemark.llm.batches import byte_strings, offsets_of, slices, text_bytes
+from tidemark.llm.batches import byte_strings, offsets_of, release_memory, slices, text_bytes
 
 _MAX_REMEMBERED_PIECES = 2**20
 _SLICE_BYTES, _SLICE_ROWS = 4 * 2**20, 2**16
@@ -121,6 +121,7 @@ class SharedTokenizer:
         local = self._shared.value
         if "tokenizer" not in local:
             local["tokenizer"] = ByteBpe(local["definition"])
+            release_memory()
         return local["tokenizer"]
 
 

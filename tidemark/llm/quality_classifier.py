@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import Words, offsets_of, slices, text_bytes
+from tidemark.llm.batches import Words, offsets_of, release_memory, slices, text_bytes
 from tidemark.llm.labels import document_labels, draw_ids, with_texts
 
 _WORD_TERMS, _SHAPE_TERMS, _REPEAT_TERMS = 1536, 509, 3
@@ -43,6 +43,7 @@ class QualityModel:
         shared = spark.sparkContext.broadcast(vars(self))
 
         def scores(texts: pa.Array) -> pa.Array:
+            release_memory()
             model = QualityModel(**shared.value)
             return pa.array(np.concatenate([model.vote(block) for block in slices(texts, max_rows=_BLOCK_ROWS)]))
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.binding import let
-from tidemark.llm.batches import offsets_of, slices
+from tidemark.llm.batches import offsets_of, release_memory, slices
 from tidemark.llm.columns import ascii_lower, one_row_per, shingle, words
 from tidemark.operators.components import component_leaders
 from tidemark.operators.skew import lookup_join
@@ -125,6 +125,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, pivots: int
 
 def _fingerprint_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        release_memory()
         majorities = [_majority_bits(lists) for lists in slices(batch["hashes"], _SLICE_VALUES)]
         yield batch.select(["key"]).append_column("fingerprint", pa.array(np.concatenate(majorities)))
 
